@@ -1,0 +1,17 @@
+"""The run times and periods that the plans use unless they are given others."""
+
+from datetime import datetime
+
+REPORT_TIME = datetime(2025, 4, 6, 11, 0)
+ALERT_TIME = datetime(2025, 4, 6, 11, 7)
+
+INTRADAY_REFRESH_TIMES = (datetime(2025, 4, 4, 11, 7), datetime(2025, 4, 5, 11, 7), ALERT_TIME)
+DAILY_REFRESH_TIMES = (datetime(2025, 3, 30, 11, 0), datetime(2025, 4, 2, 11, 0), REPORT_TIME)
+
+# The period in which the logs are complete and incidents were marked; the end is excluded.
+HISTORY_START = datetime(2025, 3, 3)
+HISTORY_END = datetime(2025, 4, 7)
+
+# Models train before their cutoff and are applied from it on.
+DETECTOR_CUTOFF = datetime(2025, 3, 24)
+PREDICTION_CUTOFF = datetime(2025, 3, 31)
