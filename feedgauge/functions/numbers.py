@@ -42,8 +42,20 @@ def mean_of(values: Sequence[Column]) -> Column:
     return F.try_divide(sum(F.coalesce(value, F.lit(0.0)) for value in values), present)
 
 
-def sorted_quantile(values: Column, share: float) -> Column:
-    """The linearly interpolated quantile of an ascending array, null if it is empty."""
+def burstiness(events: Column | str, users: Column | str) -> Column:
+    """How many times more a count varies than a Poisson one, when each user's events come in a burst."""
+    return F.greatest(2 * F.try_divide(events, users) - 1, F.lit(1.0))
+
+
+def sorted_quantile(values: Column, share: float, size: int | None = None) -> Column:
+    """The linearly interpolated quantile of an ascending array, null if it is empty.
+
+    Giving the ``size`` where it is fixed reduces the expression to one or two lookups.
+    """
+    if size is not None:
+        index, fraction = divmod((size - 1) * share, 1)
+        below, above = F.get(values, int(index)), F.get(values, int(index) + 1)
+        return below + (above - below) * fraction if fraction else below
     position = (F.size(values) - 1) * share
     index = F.floor(position).cast("int")
     below, above = F.get(values, index), F.get(values, index + 1)

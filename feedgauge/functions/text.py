@@ -41,7 +41,6 @@ def signed_percent(pct: Column) -> Column:
     return F.when(pct.isNotNull(), F.format_string("%+.2f%%", pct))
 
 
-def clock_text(time: Column, pattern: str) -> Column:
-    """Format a ``timestamp_ntz`` as it reads, even if the session's zone skips that hour."""
-    as_json = F.to_json(F.struct(time.alias("time")), {"timestampNTZFormat": pattern})
-    return F.get_json_object(as_json, "$.time")
+def minute_text(time: Column) -> Column:
+    """A ``timestamp_ntz`` as ``yyyy-MM-dd HH:mm``; ``date_format`` would shift hours that the zone skips."""
+    return F.substring_index(time.cast("string"), ":", 2)

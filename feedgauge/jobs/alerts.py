@@ -1,5 +1,6 @@
 """The alert jobs, from logs or node readings to the outbox. An alert's period is its bucket."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,10 @@ def run_alerts(
     spark: SparkSession,
     feed: Source,
     messages: Source,
-    catalog: Source,
     as_of: datetime,
     output: str,
     channel: str | None = None,
+    catalog: Source | None = None,
     detector: Detector = DEFAULT_DETECTOR,
 ) -> DataFrame:
     """Judge the latest closed bucket, publish a message and chart per alert, and return the verdicts.
@@ -58,8 +59,7 @@ def run_alerts(
 
     outbox = Outbox(spark, output)
     if period := publish_alert_chart(outbox, banded):
-        alerts = digests.alert_messages(verdicts, open_table(spark, catalog, CATALOG))
-        outbox.publish(alerts.select(*ALERT_COLUMNS), ALERT_KIND, period, channel)
+        outbox.publish(_messages(verdicts, catalog).select(*ALERT_COLUMNS), ALERT_KIND, period, channel)
     return verdicts.select("metric", *bands.VERDICT_COLUMNS, "pct")
 
 
@@ -69,8 +69,8 @@ def backfill_alerts(
     messages: Source,
     job_runs: Source,
     output: str,
-    catalog: Source | None = None,
     channel: str | None = None,
+    catalog: Source | None = None,
     detector: Detector = DEFAULT_DETECTOR,
 ) -> DataFrame:
     """Publish, once each, the alerts that the scheduler's recorded attempts raised, and return them.
@@ -82,8 +82,7 @@ def backfill_alerts(
     runs = attempts.attempts_of(open_table(spark, job_runs, JOB_RUNS), ALERT_KIND)
     raised = checkpointed(attempts.first_alerts(attempts.attempt_verdicts(feed, messages, runs, detector)))
 
-    labels = None if catalog is None else open_table(spark, catalog, CATALOG)
-    alerts = digests.alert_messages(raised, labels).select(*ALERT_COLUMNS, "run_id", "raised")
+    alerts = _messages(raised, catalog).select(*ALERT_COLUMNS, "run_id", "raised")
     Outbox(spark, output).publish_periods(alerts, ALERT_KIND, channel)
     return raised.select("metric", "ts", "value", "run_id", "raised")
 
@@ -91,13 +90,17 @@ def backfill_alerts(
 def run_node_alerts(
     spark: SparkSession,
     readings: Source,
-    catalog: Source,
     output: str,
+    catalog: Source | None = None,
     detector: Detector = DEFAULT_DETECTOR,
 ) -> DataFrame:
     """Publish a labelled, routed message for every alert in the node readings, and return them."""
     verdicts = monitoring.node_verdicts(open_table(spark, readings, READINGS), detector)
-    labels = open_table(spark, catalog, CATALOG)
-    alerts = checkpointed(digests.alert_messages(verdicts, labels, scope=["node_id"]))
+    alerts = checkpointed(_messages(verdicts, catalog, scope=["node_id"]))
     Outbox(spark, output).publish_periods(alerts.select(*ALERT_COLUMNS, "node_id"), NODE_ALERT_KIND)
     return alerts
+
+
+def _messages(verdicts: DataFrame, catalog: Source | None, scope: Sequence[str] = ()) -> DataFrame:
+    labels = None if catalog is None else open_table(verdicts.sparkSession, catalog, CATALOG)
+    return digests.alert_messages(verdicts, labels, scope)

@@ -44,11 +44,11 @@ def refresh_intraday(
     messages: Source,
     as_of: datetime,
     output: str,
-    days_ago: int | None = 1,
+    full: bool = False,
 ) -> None:
-    """Rewrite the closed buckets of yesterday and today; ``days_ago=None`` loads all history."""
+    """Rewrite the closed buckets of yesterday and today, or with ``full`` of all history."""
     feed, messages = _seen(spark, feed, FEED, as_of), _seen(spark, messages, MESSAGES, as_of)
-    buckets = intraday.recent_bucket_metrics(feed, messages, as_of, days_ago)
+    buckets = intraday.recent_bucket_metrics(feed, messages, as_of, days_ago=None if full else 1)
     rows = buckets.withColumn("refreshed_at", instant(as_of)).select(INTRADAY_SCHEMA.names)
     replace_partitions(rows, output, ["date"])
 
@@ -59,12 +59,13 @@ def refresh_daily(
     messages: Source,
     as_of: datetime,
     output: str,
-    days: int | None = 7,
+    full: bool = False,
 ) -> None:
-    """Rewrite both reports' figures for the last finished days; ``days=None`` loads all history."""
+    """Rewrite both reports' figures for the last seven finished days, or with ``full`` for all."""
     feed, messages = _seen(spark, feed, FEED, as_of), _seen(spark, messages, MESSAGES, as_of)
-    totals = audience.recent_app_totals(feed, messages, as_of, days).where(F.col("feed_rows") > 0)
-    rows = kpis.with_ctr(totals).withColumn("refreshed_at", instant(as_of)).select(DAILY_SCHEMA.names)
+    totals = audience.recent_app_totals(feed, messages, as_of, days=None if full else 7)
+    figures = kpis.with_ctr(totals.where(F.col("feed_rows") > 0))
+    rows = figures.withColumn("refreshed_at", instant(as_of)).select(DAILY_SCHEMA.names)
     replace_partitions(rows, output, ["day"])
 
 

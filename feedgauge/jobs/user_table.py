@@ -1,9 +1,10 @@
 """A stored table of each user's activity, merged forward so that reports needn't rescan history."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import WEEK, instant, slot_of
@@ -11,7 +12,7 @@ from feedgauge.operators.activity import both_logs, sums
 from feedgauge.sinks.tables import read_stored
 from feedgauge.sources.schemas import FEED, LONG, MESSAGES, TEXT, TIME, struct_of
 from feedgauge.sources.tables import Source, open_table
-from feedgauge.workspace import exists
+from feedgauge.workspace import exists, stored
 
 USER_SCHEMA = struct_of(
     user_id=LONG,
@@ -54,57 +55,62 @@ class UserTable:
         rows = read_stored(self.spark, f"{self.folder}/{self.current}", USER_SCHEMA)
         return (rows if self.merged_through else rows.limit(0)).drop("merged_through")
 
-    def unmerged(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
-        """The rows of both logs that arrived after the table's mark."""
-        rows = both_logs(feed, messages, "user_id", "time", "received_at")
-        if self.merged_through:
-            rows = rows.where(F.col("received_at") > instant(self.merged_through))
-        return rows
+    def merge(self, batch: DataFrame, through: datetime) -> None:
+        """Insert and update the users of a batch, unless the table has merged that far already.
 
-    def merge(self, feed: DataFrame, messages: DataFrame, through: datetime) -> None:
-        """Insert and update users with the rows received up to ``through``, unless that is done.
-
-        The logs must be complete up to that moment: rows that turn up behind the mark are not merged.
+        ``batch`` is the :func:`activity` of the rows received after the table's mark and up to ``through``.
         """
         if self.merged_through and through <= self.merged_through:
             return
-        batch = self.unmerged(feed, messages).where(F.col("received_at") <= instant(through))
-        in_feed = (F.col("log_name") == "feed").cast("long")
-        additions = batch.dropna(subset=["user_id", "time"]).select(
-            "user_id",
-            in_feed.alias("feed_events"),
-            (1 - in_feed).alias("messages"),
-            F.col("time").alias("first_time"),
-            F.col("time").alias("last_time"),
-        )
         segment = (
             F.when(F.col("messages") == 0, "feed_only")
             .when(F.col("feed_events") == 0, "messenger_only")
             .otherwise("both")
         )
-        merged = (
-            additions.unionByName(self.read().drop("segment"))
-            .groupBy("user_id")
-            .agg(
-                *sums("feed_events", "messages"),
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-            )
-            .withColumns({"segment": segment, "merged_through": instant(through)})
-        )
+        known = self.read().drop("segment")
+        merged = _combined(known.unionByName(batch.select(known.columns)))
         (spare,) = set(_COPIES) - {self.current}
-        merged.write.mode("overwrite").parquet(f"{self.folder}/{spare}")
+        rows = merged.withColumns({"segment": segment, "merged_through": instant(through)})
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{spare}")
         self.current, self.merged_through = spare, through
 
 
+def activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each log row that has a user and a time, in the table's columns and with its ``received_at``."""
+    rows = both_logs(feed, messages, "user_id", "time", "received_at").dropna(subset=["user_id", "time"])
+    in_feed = (F.col("log_name") == "feed").cast("long")
+    return rows.select(
+        "user_id",
+        in_feed.alias("feed_events"),
+        (1 - in_feed).alias("messages"),
+        F.col("time").alias("first_time"),
+        F.col("time").alias("last_time"),
+        "received_at",
+    )
+
+
+def _combined(rows: DataFrame, groups: Sequence[Column] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    return rows.groupBy(*groups, "user_id").agg(
+        *sums("feed_events", "messages"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        *extra,
+    )
+
+
 def merge_user_activity(spark: SparkSession, feed: Source, messages: Source, output: str) -> DataFrame:
-    """Merge all unmerged rows, one week of arrivals at a time, and return the table as stored.
+    """Merge the rows that arrived after the table's mark, a week at a time; return the table as stored.
 
-    A run that is stopped resumes after its last finished week.
+    The logs are scanned once, however many weeks are due, and a run that is stopped resumes after its
+    last finished week. The logs must grow in order of arrival: a row that turns up behind the mark is
+    not merged.
     """
-    feed, messages = open_table(spark, feed, FEED), open_table(spark, messages, MESSAGES)
     table = UserTable.open(spark, output)
-    weeks = table.unmerged(feed, messages).groupBy(slot_of("received_at", WEEK))
-    for _, last_arrival in sorted(weeks.agg(F.max("received_at")).collect()):
-        table.merge(feed, messages, last_arrival)
+    due = activity(open_table(spark, feed, FEED), open_table(spark, messages, MESSAGES))
+    if table.merged_through:
+        due = due.where(F.col("received_at") > instant(table.merged_through))
+    week, last_arrival = slot_of("received_at", WEEK).alias("week"), F.max("received_at").alias("received_at")
+    batches = stored(_combined(due, [week], [last_arrival]), partitions=["week"])
+    for number, through in sorted(batches.groupBy("week").agg(last_arrival).collect()):
+        table.merge(batches.where(F.col("week") == number), through)
     return table.read()

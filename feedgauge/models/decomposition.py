@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKETS_PER_DAY, BUCKETS_PER_HOUR, BUCKETS_PER_WEEK, quotient, slot_number
-from feedgauge.functions.numbers import outside
+from feedgauge.functions.numbers import burstiness, outside
 from feedgauge.operators import intraday
 from feedgauge.operators.periods import timed_between
 from feedgauge.operators.series import to_long
@@ -15,6 +15,7 @@ from feedgauge.workspace import checkpointed
 COMPONENTS = ("trend", "daily", "weekly", "remainder")
 
 _SERIES = ("country", "metric")
+_COUNTS = ("dau", "views", "likes", "sent", "senders")
 _IQR_PER_SIGMA = 1.349
 
 
@@ -28,42 +29,39 @@ def decompose_metrics(
     then by hour of the week, so incidents stay in the remainder; each averages zero.
 
     A remainder alerts beyond the interquartile fences of its series at that hour of the day. The fences
-    are never tighter than the counting noise, or every event of a quiet country would alert.
+    are never tighter than the counting noise, or every visit from a quiet country would alert.
     """
-    slot, value = F.col("slot"), F.col("value")
-    detrended = value - F.col("trend")
+    slot, remainder = F.col("slot"), F.col("remainder")
+    detrended = F.col("value") - F.col("trend")
     hour_of_week = quotient(slot % BUCKETS_PER_WEEK, BUCKETS_PER_HOUR)
     points = _with_trend(_country_points(feed, messages, start, end))
     points = _with_rhythm(points, "daily", detrended, slot % BUCKETS_PER_DAY)
     points = _with_rhythm(points, "weekly", detrended - F.col("daily"), hour_of_week)
 
-    remainder = F.col("remainder")
-    same_hour = Window.partitionBy(*_SERIES, hour_of_week % 24)
-    trials = F.when(F.col("metric") == "ctr", F.col("trials")).otherwise(1)
-    noise = F.try_divide(F.sqrt(F.greatest((value - remainder) * trials, F.lit(1.0))), trials)
+    quartiles = F.percentile(remainder, [0.25, 0.75]).over(Window.partitionBy(*_SERIES, hour_of_week % 24))
     q25, q75 = F.get("quartiles", 0), F.get("quartiles", 1)
-    reach = fence_width * F.greatest(q75 - q25, _IQR_PER_SIGMA * noise)
+    reach = fence_width * F.greatest(q75 - q25, _IQR_PER_SIGMA * _counting_noise(F.col("value") - remainder))
     return (
         points.withColumn("remainder", detrended - F.col("daily") - F.col("weekly"))
-        .withColumn("quartiles", F.percentile(remainder, [0.25, 0.75]).over(same_hour))
-        .select(*_SERIES, "ts", "value", *COMPONENTS, outside(remainder, q25 - reach, q75 + reach).alias("is_alert"))
+        .withColumn("quartiles", quartiles)
+        .withColumn("is_alert", outside(remainder, q25 - reach, q75 + reach))
+        .select(*_SERIES, "ts", "value", *COMPONENTS, "is_alert")
     )
 
 
 def _country_points(feed: DataFrame, messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The five metrics of every country with rows, on a gapless grid; ``trials`` are the bucket's views."""
-    counts = [name for name in intraday.ALERT_METRICS if name != "ctr"]
-    totals = intraday.slot_totals(timed_between(feed, start, end), timed_between(messages, start, end), ["country"])
-    totals = checkpointed(totals.select("country", "slot", *counts))
+    """The five metrics of every country with rows, on a gapless grid, each beside its bucket's ``counts``."""
+    feed, messages = timed_between(feed, start, end), timed_between(messages, start, end)
+    totals = checkpointed(intraday.slot_totals(feed, messages, ["country"]).select("country", "slot", *_COUNTS))
     slots = F.sequence(F.lit(slot_number(start)), F.lit(slot_number(end) - 1))
     grid = totals.select("country").distinct().withColumn("slot", F.explode(slots))
     filled = (
         totals.unionByName(grid, allowMissingColumns=True)
         .groupBy("country", "slot")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
     )
-    wide = intraday.with_ts_and_ctr(filled).withColumn("trials", F.col("views"))
-    return to_long(wide, ["country", "slot", "ts", "trials"], intraday.ALERT_METRICS)
+    wide = intraday.with_ts_and_ctr(filled).withColumn("counts", F.struct("dau", "views", "senders"))
+    return to_long(wide, ["country", "slot", "ts", "counts"], intraday.ALERT_METRICS)
 
 
 def _with_trend(points: DataFrame) -> DataFrame:
@@ -74,21 +72,30 @@ def _with_trend(points: DataFrame) -> DataFrame:
     """
     series = Window.partitionBy(*_SERIES)
     in_order, half = series.orderBy("slot"), BUCKETS_PER_WEEK // 2
+    running = {"sum": F.sum(F.zeroifnull("value")).over(in_order), "count": F.count("value").over(in_order)}
+    in_week = (F.lead(name, half).over(in_order) - F.lag(name, half).over(in_order) for name in running)
 
-    def over_week(running: str) -> Column:
-        return F.lead(running, half).over(in_order) - F.lag(running, half).over(in_order)
-
-    centred_at = F.when(F.col("centred").isNotNull(), F.col("slot"))
-    nearest = F.coalesce(F.last("centred", ignorenulls=True).over(in_order), F.min_by("centred", centred_at).over(series))
+    latest = F.last("centred", ignorenulls=True).over(in_order)
+    earliest = F.min_by("centred", F.when(F.col("centred").isNotNull(), F.col("slot"))).over(series)
     return (
-        points.withColumns({"sum": F.sum(F.zeroifnull("value")).over(in_order), "count": F.count("value").over(in_order)})
-        .withColumn("centred", F.try_divide(over_week("sum"), over_week("count")))
-        .withColumn("trend", F.coalesce(nearest, F.avg("value").over(series)))
-        .drop("sum", "count", "centred")
+        points.withColumns(running)
+        .withColumn("centred", F.try_divide(*in_week))
+        .withColumn("trend", F.coalesce(latest, earliest, F.avg("value").over(series)))
+        .drop(*running, "centred")
     )
 
 
 def _with_rhythm(points: DataFrame, name: str, residual: Column, phase: Column) -> DataFrame:
     """Add the median ``residual`` of each ``phase`` of a cycle, shifted to average zero."""
     typical = F.zeroifnull(F.median(residual).over(Window.partitionBy(*_SERIES, phase)))
-    return points.withColumn(name, typical).withColumn(name, F.col(name) - F.avg(name).over(Window.partitionBy(*_SERIES)))
+    centred = F.col(name) - F.avg(name).over(Window.partitionBy(*_SERIES))
+    return points.withColumn(name, typical).withColumn(name, centred)
+
+
+def _counting_noise(fitted: Column) -> Column:
+    """The standard deviation that chance alone gives a count, or a rate per view, around ``fitted``."""
+    metric, series = F.col("metric"), Window.partitionBy(*_SERIES)
+    users = F.when(metric == "sent", F.col("counts.senders")).otherwise(F.col("counts.dau"))
+    dispersion = burstiness(F.sum("value").over(series), F.sum(users).over(series))
+    trials = F.when(metric == "ctr", F.col("counts.views")).otherwise(1)
+    return F.try_divide(F.sqrt(F.greatest(fitted * trials, F.lit(1.0)) * dispersion), trials)

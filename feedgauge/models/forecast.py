@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKETS_PER_DAY, BUCKETS_PER_HOUR, quotient, slot_number, slot_start
+from feedgauge.functions.clock import BUCKETS_PER_DAY, BUCKETS_PER_HOUR, DAY, quotient, slot_number, slot_start
 from feedgauge.operators.activity import is_view, sums
 from feedgauge.operators.intraday import slot_grid
 from feedgauge.operators.periods import by_slot, timed_between
@@ -13,66 +13,74 @@ from feedgauge.workspace import checkpointed
 
 # A country's own share of an hour weighs as much as its overall share once it has this many views there.
 PRIOR_VIEWS = 2000
-# A day's weight in the level of its weekday halves over this many days.
-HALF_LIFE_DAYS = 14
+# Buckets this many interquartile ranges beyond the quartiles of their time of day are not learnt from.
+OUTLIER_WIDTH = 2.0
 
 
 def views_forecast(feed: DataFrame, start: datetime, cutoff: datetime, end: datetime) -> DataFrame:
     """``country, ts, views, forecast`` from ``cutoff`` to before ``end``, fitted from ``start`` to ``cutoff``.
 
     The forecast is the app's usual views at that time of day, times the level of the weekday, times the
-    country's share of that hour. The first two are medians over all countries together, so incidents
-    don't distort them and a small country borrows their precision. A large country keeps its own hours.
+    country's share of that hour. The first two are learnt from the ordinary buckets of all countries
+    together, so incidents don't distort them and a small country borrows their precision. A large
+    country keeps its own hours.
     """
-    slot = F.col("slot")
-    calendar = {
-        "day": quotient(slot, BUCKETS_PER_DAY),
-        "weekday": quotient(slot, BUCKETS_PER_DAY) % 7,
-        "time_of_day": slot % BUCKETS_PER_DAY,
-        "hour": quotient(slot % BUCKETS_PER_DAY, BUCKETS_PER_HOUR),
-    }
     views = by_slot(timed_between(feed, start, end)).where(is_view()).dropna(subset="country")
     counts = checkpointed(views.groupBy("country", "slot").agg(F.count("*").alias("views")))
-    training = counts.where(slot < slot_number(cutoff))
+    training = counts.where(F.col("slot") < slot_number(cutoff))
+    ordinary = checkpointed(_ordinary_buckets(training, start, cutoff))
 
-    grid = slot_grid(feed.sparkSession, start, cutoff).withColumn("views", F.lit(0))
-    pooled = training.drop("country").unionByName(grid).groupBy("slot").agg(*sums("views"))
-    usual = F.median("views").over(Window.partitionBy("time_of_day"))
-    pooled = checkpointed(pooled.withColumns(calendar).withColumn("usual", usual))
-
-    horizon = slot_grid(feed.sparkSession, cutoff, end).withColumns(calendar)
-    factors = (F.coalesce("usual", F.lit(0.0)), F.coalesce("level", F.lit(1.0)), F.col("share"))
+    forecast = F.zeroifnull("usual") * F.coalesce("level", F.lit(1.0)) * F.col("share")
     return (
-        horizon.join(pooled.select("time_of_day", "usual").distinct(), "time_of_day", "left")
-        .join(_weekday_levels(pooled, slot_number(cutoff) // BUCKETS_PER_DAY), "weekday", "left")
-        .join(_hourly_shares(training.withColumns(calendar)), "hour")
+        _with_calendar(slot_grid(feed.sparkSession, cutoff, end))
+        .join(ordinary.select("time_of_day", "usual").distinct(), "time_of_day", "left")
+        .join(_weekday_levels(ordinary, cutoff), "weekday", "left")
+        .join(_hourly_shares(_with_calendar(training)), "hour")
         .join(counts, ["country", "slot"], "left")
-        .select(
-            "country",
-            slot_start(slot).alias("ts"),
-            F.coalesce("views", F.lit(0)).alias("views"),
-            (factors[0] * factors[1] * factors[2]).alias("forecast"),
-        )
+        .withColumns({"ts": slot_start(F.col("slot")), "views": F.zeroifnull("views"), "forecast": forecast})
+        .select("country", "ts", "views", "forecast")
     )
 
 
-def _weekday_levels(pooled: DataFrame, today: int) -> DataFrame:
-    """``weekday, level``: how a day's traffic compares with the usual, with recent days weighing more."""
-    weight = F.pow(0.5, (today - F.col("day")) / HALF_LIFE_DAYS)
+def _with_calendar(buckets: DataFrame) -> DataFrame:
+    day, time_of_day = quotient(F.col("slot"), BUCKETS_PER_DAY), F.col("slot") % BUCKETS_PER_DAY
+    hour = quotient(time_of_day, BUCKETS_PER_HOUR)
+    return buckets.withColumns({"day": day, "weekday": day % 7, "time_of_day": time_of_day, "hour": hour})
+
+
+def _ordinary_buckets(training: DataFrame, start: datetime, cutoff: datetime) -> DataFrame:
+    """The whole app's views per bucket, without outliers, beside the ``usual`` mean of that time of day."""
+    empty = slot_grid(training.sparkSession, start, cutoff).withColumn("views", F.lit(0))
+    pooled = training.drop("country").unionByName(empty).groupBy("slot").agg(*sums("views"))
+    same_time = Window.partitionBy("time_of_day")
+    q25, q75 = F.col("quartiles")[0], F.col("quartiles")[1]
+    reach = OUTLIER_WIDTH * (q75 - q25)
     return (
-        pooled.groupBy("day", "weekday")
-        .agg(F.median(F.try_divide("views", "usual")).alias("level"))
-        .groupBy("weekday")
-        .agg(F.try_divide(F.sum(weight * F.col("level")), F.sum(weight)).alias("level"))
+        _with_calendar(pooled)
+        .withColumn("quartiles", F.percentile("views", [0.25, 0.75]).over(same_time))
+        .where(F.col("views").between(q25 - reach, q75 + reach))
+        .withColumn("usual", F.avg("views").over(same_time))
+        .drop("quartiles")
     )
 
 
+def _weekday_levels(ordinary: DataFrame, cutoff: datetime) -> DataFrame:
+    """``weekday, level``: a weekday's typical traffic relative to the usual, scaled to the last week's."""
+    days = (
+        ordinary.groupBy("day", "weekday")
+        .agg(F.try_divide(F.sum("views"), F.sum("usual")).alias("level"))
+        .withColumn("typical", F.median("level").over(Window.partitionBy("weekday")))
+    )
+    last_week = days.where(F.col("day") >= slot_number(cutoff, DAY) - 7)
+    growth = last_week.agg(F.median(F.try_divide("level", "typical"))).scalar()
+    return days.select("weekday", (F.col("typical") * growth).alias("level")).distinct()
+
+
 def _hourly_shares(training: DataFrame) -> DataFrame:
     """``country, hour, share`` for all 24 hours, drawn toward the country's overall share."""
-    every_hour = training.select("country").distinct().select(
-        "country", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), F.lit(0).alias("views")
-    )
-    hours = training.select(every_hour.columns).unionByName(every_hour).groupBy("country", "hour").agg(*sums("views"))
+    all_hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    empty = training.select("country").distinct().select("country", all_hours, F.lit(0).alias("views"))
+    hours = training.select(empty.columns).unionByName(empty).groupBy("country", "hour").agg(*sums("views"))
     overall = F.sum("views").over(Window.partitionBy("country")) / training.agg(F.sum("views")).scalar()
     expected = F.col("overall") * F.sum("views").over(Window.partitionBy("hour"))
     share = F.col("overall") * (F.col("views") + PRIOR_VIEWS) / (expected + PRIOR_VIEWS)

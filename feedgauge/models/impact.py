@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKETS_PER_DAY, DAY, HOUR, MICROSECOND, instant, quotient, slot_of
 from feedgauge.operators.activity import per_user, sums, tagged_events
-from feedgauge.operators.incidents import marked_slots
+from feedgauge.operators.incidents import marked_slots, with_assumed_ends
 from feedgauge.operators.intraday import slot_grid
 from feedgauge.operators.periods import by_slot, timed_between
 from feedgauge.operators.series import to_long
@@ -41,11 +41,7 @@ def incident_impact(
     closed is taken to last ``open_duration`` and has ``end_assumed``. Incidents that overlap each get
     the whole effect, so their rows must not be added up.
     """
-    unclosed = F.col("ended_at").isNull() | (F.col("ended_at") <= F.col("started_at"))
-    assumed_end = F.when(unclosed, F.col("started_at") + F.lit(open_duration)).otherwise(F.col("ended_at"))
-    incidents = incidents.select(
-        "incident_id", "kind", "started_at", assumed_end.alias("ended_at"), unclosed.alias("end_assumed")
-    )
+    incidents = with_assumed_ends(incidents, open_duration)
     marked = marked_slots(incidents, start, end)
     span_slots = stored(_span_slots(incidents, marked, start, end, control_days))
     events = by_slot(timed_between(tagged_events(feed, messages), start, end))
@@ -108,9 +104,11 @@ def _span_slots(
 def _span_counts(events: DataFrame, span_slots: DataFrame) -> DataFrame:
     """The metrics of every span, 0 if it was empty. Events meet spans by bucket, not by a range join."""
     span = ["incident_id", "shift", "day"]
-    inside = events.join(span_slots, "slot").where((F.col("time") >= F.col("opens")) & (F.col("time") < F.col("closes")))
-    counts = per_user(inside, *span).groupBy(span).agg(
-        F.count("user_id").alias("users"), *sums("views", "likes"), F.sum("sent").alias("messages")
+    inside = (F.col("time") >= F.col("opens")) & (F.col("time") < F.col("closes"))
+    counts = (
+        per_user(events.join(span_slots, "slot").where(inside), *span)
+        .groupBy(span)
+        .agg(F.count("user_id").alias("users"), *sums("views", "likes"), F.sum("sent").alias("messages"))
     )
     return span_slots.select(span).distinct().join(counts, span, "left").fillna(0)
 

@@ -52,6 +52,26 @@ def first_alerts(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def alert_revisions(live: DataFrame, final: DataFrame) -> DataFrame:
+    """Compare the attempts' verdicts with those on the complete logs, wherever either alerts.
+
+    The ``outcome`` is ``confirmed`` if both alert, ``refuted`` if only an attempt did, ``missed`` if the
+    attempts judged the bucket normal, and ``unjudged`` if none of them judged it. ``live_value`` is what the
+    first alerting attempt saw, or else the first attempt.
+    """
+    attempted = live.groupBy("metric", "ts").agg(
+        F.bool_or("is_alert").alias("raised"),
+        F.min_by("value", F.struct(~F.col("is_alert"), "run_id")).alias("live_value"),
+    )
+    raised, stands = F.col("raised"), F.col("is_alert")
+    outcome = F.when(raised & stands, "confirmed").when(raised, "refuted").when(~raised, "missed").otherwise("unjudged")
+    return (
+        final.join(attempted, ["metric", "ts"], "left")
+        .where(raised | stands)
+        .select("metric", "ts", "live_value", F.col("value").alias("final_value"), outcome.alias("outcome"))
+    )
+
+
 def _arrivals(feed: DataFrame, messages: DataFrame, attempts: DataFrame) -> DataFrame:
     """What each bucket gained by ``visible_at``: a few hundred rows per bucket at most.
 

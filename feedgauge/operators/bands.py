@@ -68,7 +68,7 @@ def iqr_bands(
 
     smoothing = series.rowsBetween(-detector.smoothing_back, detector.smoothing_ahead * centred)
     fences = _fences(F.lit(detector.fence_width), F.col("q25"), F.col("q75"))
-    return _with_quartiles(points).withColumns(
+    return _with_quartiles(points, detector.window_rows).withColumns(
         {side: F.avg(fence).over(smoothing) for side, fence in fences.items()}
     )
 
@@ -97,8 +97,7 @@ def verdict_from_earlier(points: DataFrame, detector: Detector = DEFAULT_DETECTO
 
     def fences_at(age: int) -> dict[str, Column]:
         history = F.col(f"history_{age}")
-        q25, q75 = sorted_quantile(history, 0.25), sorted_quantile(history, 0.75)
-        fences = _fences(F.lit(detector.fence_width), q25, q75)
+        fences = _fences(F.lit(detector.fence_width), **_quartiles(history, detector.window_rows))
         return {side: F.when(history[0].isNotNull(), fence) for side, fence in fences.items()}
 
     ages = range(detector.smoothing_back, -1, -1)
@@ -159,10 +158,13 @@ def seasonal_verdicts(
     return with_verdict(band).drop("slot")
 
 
-def _with_quartiles(points: DataFrame) -> DataFrame:
+def _quartiles(history: Column, size: int | None) -> dict[str, Column]:
+    return {"q25": sorted_quantile(history, 0.25, size), "q75": sorted_quantile(history, 0.75, size)}
+
+
+def _with_quartiles(points: DataFrame, size: int | None = None) -> DataFrame:
     """Replace the sorted ``history`` array by its quartiles and their distance."""
-    history = F.col("history")
-    quartiles = {"q25": sorted_quantile(history, 0.25), "q75": sorted_quantile(history, 0.75)}
+    quartiles = _quartiles(F.col("history"), size)
     return points.withColumns(quartiles).withColumn("iqr", F.col("q75") - F.col("q25")).drop("history")
 
 

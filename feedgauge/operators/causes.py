@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import slot_of, slot_start
-from feedgauge.functions.numbers import total
+from feedgauge.functions.numbers import burstiness, total
 from feedgauge.operators import bands, intraday
 from feedgauge.operators.activity import has_user, is_view, per_user, sums, tagged_events
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
@@ -19,6 +19,9 @@ DEVICE_DIMENSIONS = ("os", "country", "app_version")
 DIMENSIONS = (*DEVICE_DIMENSIONS, "acquired_via")
 EVERYWHERE = "all"
 
+# Each count of events, and the count of the users behind it.
+_ACTORS = {"views": "viewers", "likes": "likers", "sent": "senders"}
+
 
 def slice_contributions(
     feed: DataFrame, dimensions: Sequence[str] = DEVICE_DIMENSIONS, detector: Detector = DEFAULT_DETECTOR
@@ -72,12 +75,14 @@ def root_causes(
     cells = _cells(feed, messages, users, compared.select("slot"))
     evidence = checkpointed(_evidence(cells.join(compared, "slot")))
 
-    alert, measures = ["metric", "ts"], ("actual", "basis", "past_likes", "past_views")
-    rate = F.when(F.col("metric") == "ctr", F.try_divide("past_likes", "past_views"))
+    alert, measures = ["metric", "ts"], ("actual", "basis", "actors", "past_likes", "past_views")
+    is_rate = F.col("metric") == "ctr"
+    rate = F.when(is_rate, F.try_divide("past_likes", "past_views")).otherwise(1 / detector.window_rows)
+    dispersion = F.when(is_rate, 1.0).otherwise(burstiness("basis", "actors"))
     wholes = (
         evidence.groupBy(alert)
         .agg(*sums(*measures))
-        .select(*alert, "actual", "basis", rate.otherwise(1 / detector.window_rows).alias("rate"))
+        .select(*alert, "actual", "basis", rate.alias("rate"), dispersion.alias("dispersion"))
     )
     slices = _all_slices(evidence, alert).join(
         wholes.withColumnsRenamed({"actual": "whole_actual", "basis": "whole_basis"}), alert
@@ -117,7 +122,7 @@ def _cells(feed: DataFrame, messages: DataFrame, users: DataFrame, slots: DataFr
         .join(users.select("user_id", "acquired_via"), "user_id", "left")
         .withColumn("dau", F.try_divide(in_feed, F.sum(in_feed).over(Window.partitionBy("user_id", "slot"))))
         .groupBy("slot", *DIMENSIONS)
-        .agg(*sums("dau", "views", "likes", "sent"))
+        .agg(*sums("dau", *_ACTORS), *(F.count_if(F.col(n) > 0).alias(who) for n, who in _ACTORS.items()))
         .fillna(0, ["dau"])
     )
 
@@ -127,9 +132,11 @@ def _evidence(cells: DataFrame) -> DataFrame:
     metric, current = F.col("metric"), F.col("slot") == slot_of("ts")
     is_rate = metric == "ctr"
     count = F.coalesce(*(F.when(metric == name, F.col(name)) for name in ("dau", "views", "sent")), "likes")
+    actors = F.coalesce(*(F.when(metric == name, F.col(who)) for name, who in _ACTORS.items()), "dau")
     return cells.groupBy("metric", "ts", *DIMENSIONS).agg(
         total(count, current).alias("actual"),
         (total("views", is_rate & current) + total(count, ~is_rate & ~current)).alias("basis"),
+        total(actors, ~current).alias("actors"),
         total("likes", ~current).alias("past_likes"),
         total("views", ~current).alias("past_views"),
     )
@@ -151,7 +158,8 @@ def _with_scores(slices: DataFrame) -> DataFrame:
     whole_actual, whole_basis = F.col("whole_actual"), F.col("whole_basis")
     expected, move = basis * F.col("rate"), whole_actual - whole_basis * F.col("rate")
     pooled = F.try_divide(actual + basis, whole_actual + whole_basis)
-    variance = pooled * (1 - pooled) * F.try_divide(whole_actual + whole_basis, whole_actual * whole_basis)
+    scarcity = F.try_divide(whole_actual + whole_basis, whole_actual * whole_basis)
+    variance = pooled * (1 - pooled) * scarcity * F.col("dispersion")
     share_change = F.try_divide(actual, whole_actual) - F.try_divide(basis, whole_basis)
     return slices.withColumns(
         {
@@ -184,7 +192,7 @@ def _smallest_sets(suspects: DataFrame, alert: Sequence[str], min_explained: flo
         .where(F.col("set_explained") >= min_explained)
     )
     dimensions = F.col("dimensions")
-    preference: list[Column] = [
+    preference = [
         dimensions == EVERYWHERE,
         F.col("set_size"),
         F.desc("set_surprise"),

@@ -1,12 +1,14 @@
-"""Label each daily feed figure as ``up``, ``down`` or ``flat`` against the day before."""
+"""How each daily feed figure changed from the day before, and why the click-through rate did."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.numbers import TOLERANCE, percent, rounded
+from feedgauge.functions.numbers import TOLERANCE, mean_of, percent, rounded, total
+from feedgauge.operators.activity import view_and_like_counts
 from feedgauge.operators.kpis import FEED_METRICS
+from feedgauge.operators.periods import by_day
 from feedgauge.operators.series import to_long
 
 
@@ -56,3 +58,42 @@ def day_over_day(
             "pct": F.when(moved, rounded(move, 2)),
         }
     )
+
+
+def ctr_breakdown(feed: DataFrame, dimensions: Sequence[str] = ("os", "country", "app_version")) -> DataFrame:
+    """Split each day's change in click-through rate into effects of the slices of each dimension.
+
+    ``mix_effect`` comes from a slice with an unusual rate gaining or losing share of the views, and
+    ``rate_effect`` from the slice's own rate moving. Within a dimension the effects sum to the change in the
+    unrounded rate. A day has rows only if both it and the day before have views.
+    """
+    today = F.col("shift") == 0
+    counts = ("views", "likes")
+    slices = (
+        by_day(feed)
+        .groupBy("day", *dimensions)
+        .agg(*view_and_like_counts())
+        .unpivot(["day", *counts], list(dimensions), "dimension", "slice")
+        .withColumn("shift", F.explode(F.lit([0, 1])))
+        .groupBy(F.date_add("day", "shift").alias("day"), "dimension", "slice")
+        .agg(
+            *(total(name, today).alias(name) for name in counts),
+            *(total(name, ~today).alias(f"previous_{name}") for name in counts),
+        )
+    )
+
+    def whole(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("day", "dimension"))
+
+    def gain_per_view(name: str) -> Column:
+        return F.try_divide(name, whole("views")) - F.try_divide(f"previous_{name}", whole("previous_views"))
+
+    rates = {"ctr": F.try_divide("likes", "views"), "previous_ctr": F.try_divide("previous_likes", "previous_views")}
+    own_rate = F.zeroifnull(mean_of(list(rates.values())))
+    overall_rate = mean_of([F.try_divide(whole(f"{day}likes"), whole(f"{day}views")) for day in ("", "previous_")])
+    effects = {
+        "mix_effect": gain_per_view("views") * (own_rate - overall_rate),
+        "rate_effect": gain_per_view("likes") - gain_per_view("views") * own_rate,
+    }
+    explained = slices.withColumns({**rates, **effects}).dropna(subset="mix_effect")
+    return explained.select("day", "dimension", "slice", "views", "previous_views", *rates, *effects)

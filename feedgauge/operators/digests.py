@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.text import clock_text, escape_html, figure, render, signed_percent
+from feedgauge.functions.text import escape_html, figure, minute_text, render, signed_percent
 from feedgauge.operators.audience import APP_METRICS
 from feedgauge.operators.kpis import FEED_METRICS
 from feedgauge.sinks.outbox import DEFAULT_CHANNEL, bucket_period
@@ -92,7 +92,7 @@ def alert_messages(
         template,
         name=escape_html(F.col("display_name")),
         scope=escape_html(F.concat_ws("", *places)),
-        time=clock_text(F.col("ts"), "yyyy-MM-dd HH:mm"),
+        time=minute_text(F.col("ts")),
         value=figure(F.col("shown_value")),
         change=signed_percent(F.col("pct")),
         link=link.otherwise(""),

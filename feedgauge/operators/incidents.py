@@ -1,28 +1,64 @@
-"""Hand-marked incidents as bucket labels, and the detector's backtest against them."""
+"""Hand-marked incidents as bucket labels, and how well the detector finds them."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import MICROSECOND, slot_number, slot_of
+from feedgauge.functions.clock import BUCKET, HOUR, MICROSECOND, micros_between, slot_number, slot_of
 from feedgauge.operators import bands, intraday
 from feedgauge.operators.periods import timed_between
+from feedgauge.workspace import checkpointed
 
 FENCE_WIDTHS = (1.5, 3.0, 5.0)
 WINDOW_SIZES = (5, 8, 12)
 
 
-def marked_slots(incidents: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """``slot, in_incident``: the buckets of a period that overlap an incident that has an end."""
+def with_assumed_ends(incidents: DataFrame, open_duration: timedelta = HOUR) -> DataFrame:
+    """Let each incident without a usable end last ``open_duration``, and flag it with ``end_assumed``."""
+    started, ended = F.col("started_at"), F.col("ended_at")
+    unclosed = ended.isNull() | (ended <= started)
+    end = F.when(unclosed, started + F.lit(open_duration)).otherwise(ended)
+    return incidents.select("incident_id", "kind", started, end.alias("ended_at"), unclosed.alias("end_assumed"))
+
+
+def incident_slots(incidents: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """``incident_id, slot``: the buckets of a period that each incident with an end overlaps."""
     first = F.greatest(slot_of("started_at"), F.lit(slot_number(start)))
     last = F.least(slot_of(F.col("ended_at") - F.lit(MICROSECOND)), F.lit(slot_number(end) - 1))
-    return (
-        incidents.where(F.col("ended_at").isNotNull() & (first <= last))
-        .select(F.explode(F.sequence(first, last)).alias("slot"), F.lit(True).alias("in_incident"))
-        .distinct()
+    closed = incidents.where(F.col("ended_at").isNotNull() & (first <= last))
+    return closed.select("incident_id", F.explode(F.sequence(first, last)).alias("slot"))
+
+
+def marked_slots(incidents: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """``slot, in_incident``: the buckets of a period that overlap any incident with an end."""
+    return incident_slots(incidents, start, end).select("slot", F.lit(True).alias("in_incident")).distinct()
+
+
+def detection_delays(verdicts: DataFrame, incidents: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Per incident, how many ``alerts`` fell in its buckets, and how soon and on which metric the first came.
+
+    An alert can be raised once its bucket has closed, so ``minutes_to_detect`` runs to the bucket's end.
+    It is null for an incident that went unnoticed.
+    """
+    incidents = with_assumed_ends(incidents)
+    alerts = verdicts.where("is_alert").select(slot_of("ts").alias("slot"), F.struct("ts", "metric").alias("alert"))
+    noticed = (
+        incident_slots(incidents, start, end)
+        .join(alerts, "slot")
+        .groupBy("incident_id")
+        .agg(F.count("*").alias("alerts"), F.min("alert").alias("first"))
+    )
+    wait = micros_between("started_at", F.col("first.ts") + F.lit(BUCKET))
+    return incidents.join(noticed, "incident_id", "left").select(
+        "incident_id",
+        "kind",
+        "started_at",
+        F.zeroifnull("alerts").alias("alerts"),
+        F.col("first.metric").alias("first_metric"),
+        (wait / (timedelta(minutes=1) / MICROSECOND)).alias("minutes_to_detect"),
     )
 
 
@@ -66,5 +102,6 @@ def backtest_detector(
         )
     )
     f1 = F.coalesce(F.try_divide(2 * F.col("hits"), F.col("flagged") + F.col("marked")), F.lit(0.0))
-    best_first = Window.orderBy(F.desc("f1"), F.desc("fence_width"), "window_rows")
-    return counts.withColumn("f1", f1).withColumn("chosen", F.row_number().over(best_first) == 1)
+    scored = checkpointed(counts.withColumn("f1", f1))
+    merit = F.array("f1", "fence_width", -F.col("window_rows"))
+    return scored.withColumn("chosen", merit == scored.agg(F.max(merit)).scalar())

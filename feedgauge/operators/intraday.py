@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKET, BUCKETS_PER_DAY, day_of, quotient, slot_number, slot_start
 from feedgauge.functions.numbers import total
-from feedgauge.functions.text import clock_text
+from feedgauge.functions.text import minute_text
 from feedgauge.operators.activity import group_totals, has_user, is_view, per_user, tagged_events
 from feedgauge.operators.periods import by_slot, closed_buckets, since_day, timed_between
 from feedgauge.operators.series import to_long
@@ -44,7 +44,7 @@ def bucket_metrics(
         *slices,
         "ts",
         day_of("ts").alias("date"),
-        clock_text(F.col("ts"), "HH:mm").alias("hm"),
+        F.substring_index(minute_text(F.col("ts")), " ", -1).alias("hm"),
         *ALERT_METRICS,
     )
 

@@ -58,13 +58,18 @@ def along_series(
     back: int,
     ahead: int = 0,
     max_rows: int = MAX_SERIES_ROWS,
+    skip_nulls: bool = False,
 ) -> DataFrame:
     """``operator(points, keys)``, with long series worked on in blocks of ``max_rows`` points.
 
     The operator must keep its input columns, and its result for a row may depend on at most ``back``
     earlier and ``ahead`` later rows. Each block borrows that many rows from its neighbours.
+    ``skip_nulls`` leaves out the points without a value.
     """
-    if all_short(points, max_rows):
+    short = all_short(points, max_rows)
+    if skip_nulls:
+        points = points.dropna(subset="value")
+    if short:
         return operator(points, keys)
     position = F.col("position")
     first_reader = quotient(F.greatest(position - ahead, F.lit(0)), max_rows)

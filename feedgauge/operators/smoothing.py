@@ -46,7 +46,7 @@ def smoothed_verdicts(
         return frame.groupBy(*groups).applyInArrow(track, StructType([*columns, *_ADDED]))
 
     memory = max(warm_up, _rows_until_forgotten(weight))
-    tracked = along_series(points.dropna(subset="value"), keys, operator, memory, max_rows=max_rows)
+    tracked = along_series(points, keys, operator, memory, max_rows=max_rows, skip_nulls=True)
     far = F.abs(F.col("value") - F.col("expected")) > spreads * F.col("spread") + TOLERANCE
     is_alert = (F.col("predecessors") >= warm_up) & F.coalesce(far, F.lit(False))
     return tracked.withColumn("is_alert", is_alert).drop("predecessors")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import alerts
-from feedgauge.operators import bands, causes, incidents, intraday
+from feedgauge.operators import attempts, bands, causes, incidents, intraday
 from feedgauge.operators.bands import VERDICT_COLUMNS
 from feedgauge.operators.series import to_long, with_deviation
 from feedgauge.plans.calendar import ALERT_TIME, HISTORY_END, HISTORY_START
@@ -23,7 +23,7 @@ def intraday_alert_run(
 ) -> DataFrame:
     """Judge the latest closed bucket and publish its alerts; return the five verdicts."""
     data, output = Warehouse(spark, data_dir), output or new_folder(spark, "alerts")
-    return alerts.run_alerts(spark, data.feed, data.messages, data.catalog, as_of, output, channel)
+    return alerts.run_alerts(spark, data.feed, data.messages, as_of, output, channel, data.catalog)
 
 
 def alert_context_series(
@@ -40,7 +40,15 @@ def scheduled_alert_outbox(
 ) -> DataFrame:
     """Publish once each the alerts of all recorded runs, from what each run could see; return them."""
     data, output = Warehouse(spark, data_dir), output or new_folder(spark, "alerts")
-    return alerts.backfill_alerts(spark, data.feed, data.messages, data.job_runs, output, channel=channel)
+    return alerts.backfill_alerts(spark, data.feed, data.messages, data.job_runs, output, channel)
+
+
+def alert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alerts of the recorded runs the complete logs confirm or refute, and which the runs missed."""
+    data = Warehouse(spark, data_dir)
+    runs = attempts.attempts_of(data.job_runs, alerts.ALERT_KIND)
+    live = attempts.attempt_verdicts(data.feed, data.messages, runs)
+    return attempts.alert_revisions(live, bands.replay(_metric_history(data)))
 
 
 def intraday_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,26 +69,21 @@ def intraday_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed percentage move of each metric from its previous bucket."""
-    moves = with_deviation(_metric_history(spark, data_dir))
+    moves = with_deviation(_metric_history(Warehouse(spark, data_dir)))
     return moves.select("metric", "ts", "value", "shown_value", "previous", "pct")
 
 
 def anomaly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's verdict on every bucket and metric of the complete logs."""
-    return bands.replay(_metric_history(spark, data_dir)).select("metric", *VERDICT_COLUMNS)
+    return bands.replay(_metric_history(Warehouse(spark, data_dir))).select("metric", *VERDICT_COLUMNS)
 
 
 def seasonal_band_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bucket judged against the same time of day in the week before."""
-    verdicts = bands.seasonal_verdicts(_metric_history(spark, data_dir))
+    verdicts = bands.seasonal_verdicts(_metric_history(Warehouse(spark, data_dir)))
     return verdicts.select("metric", "ts", "value", "baseline_points", "up", "down", "is_alert")
 
 
-def _metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Warehouse(spark, data_dir)
-    return intraday.metric_points(intraday.bucket_metrics(data.feed, data.messages))
-
-
 def gap_filled_anomalies(
     spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
 ) -> DataFrame:
@@ -116,3 +119,15 @@ def detector_tuning(
     """A grid of detector settings, scored against the marked incidents."""
     data = Warehouse(spark, data_dir)
     return incidents.backtest_detector(data.feed, data.messages, data.incidents, start, end)
+
+
+def incident_detection_delays(
+    spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
+) -> DataFrame:
+    """Whether the detector notices each marked incident, and after how many minutes."""
+    data = Warehouse(spark, data_dir)
+    return incidents.detection_delays(bands.replay(_metric_history(data)), data.incidents, start, end)
+
+
+def _metric_history(data: Warehouse) -> DataFrame:
+    return intraday.metric_points(intraday.bucket_metrics(data.feed, data.messages))

@@ -47,12 +47,24 @@ _ATTEMPT_BUCKETS = bucket_metrics(
     _seen_by_attempts("feed_actions"), _seen_by_attempts("message_actions"), "run_id"
 )
 
+_ATTEMPT_VERDICTS = f"""(
+    SELECT * FROM {verdicts(long_form(_ATTEMPT_BUCKETS, "run_id, ts"), "run_id, metric")}
+    QUALIFY ts = max(ts) OVER (PARTITION BY run_id))"""
+
 ALERTS_OF_ALL_ATTEMPTS = f"""
     SELECT metric, ts, arg_min(value, run_id) AS value, min(run_id) AS run_id, count(*) AS raised
-    FROM (
-        SELECT * FROM {verdicts(long_form(_ATTEMPT_BUCKETS, "run_id, ts"), "run_id, metric")}
-        QUALIFY ts = max(ts) OVER (PARTITION BY run_id))
-    WHERE is_alert GROUP BY metric, ts"""
+    FROM {_ATTEMPT_VERDICTS} WHERE is_alert GROUP BY metric, ts"""
+
+ALERT_REVISIONS = f"""
+    SELECT metric, ts, live.value AS live_value, final.value AS final_value,
+        CASE WHEN live.is_alert THEN if(final.is_alert, 'confirmed', 'refuted')
+             WHEN live.run_id IS NULL THEN 'unjudged' ELSE 'missed' END AS outcome
+    FROM {verdicts(_points())} final
+    LEFT JOIN (
+        SELECT * FROM {_ATTEMPT_VERDICTS}
+        QUALIFY row_number() OVER (PARTITION BY metric, ts ORDER BY is_alert DESC, run_id) = 1
+    ) live USING (metric, ts)
+    WHERE live.is_alert OR final.is_alert"""
 
 BUCKET_METRICS = f"""
     SELECT ts, ts::DATE AS date, strftime(ts, '%H:%M') AS hm, dau, likes, views, ctr, sent
@@ -146,3 +158,12 @@ DETECTOR_BACKTEST = f"""
             count(*) FILTER (is_flagged AND is_marked) AS hits,
             coalesce(2 * hits / nullif(flagged + marked, 0), 0) AS f1
         FROM settings LEFT JOIN buckets USING (fence_width, window_rows) GROUP BY 1, 2)"""
+
+DETECTION_DELAYS = f"""
+    SELECT incident_id, kind, started_at, count(ts) AS alerts, first(metric ORDER BY ts, metric) AS first_metric,
+        (epoch_us(min(ts)) - epoch_us(started_at)) / 6e7 + 15 AS minutes_to_detect
+    FROM incident_labels
+    LEFT JOIN (SELECT *, ts AS time FROM {verdicts(_points())} WHERE is_alert AND {HISTORY})
+        ON started_at < ts + INTERVAL 15 MINUTE
+        AND ts < if(ended_at > started_at, ended_at, started_at + INTERVAL 1 HOUR)
+    GROUP BY 1, 2, 3"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.operators import audience, kpis
 from feedgauge.operators.activity import both_logs
-from feedgauge.operators.changes import day_over_day
+from feedgauge.operators.changes import ctr_breakdown, day_over_day
 from feedgauge.sinks.tables import read_stored, replace_partitions
 from feedgauge.sources.tables import Warehouse
 from feedgauge.workspace import new_folder
@@ -25,6 +25,11 @@ def day_over_day_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_over_day(kpis.daily_feed_kpis(Warehouse(spark, data_dir).feed), "symmetric")
 
 
+def ctr_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's change in click-through rate, as mix and rate effects of every os, country and app version."""
+    return ctr_breakdown(Warehouse(spark, data_dir).feed)
+
+
 def audience_overlap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's feed users, split into those who ever send a message and those who never do."""
     data = Warehouse(spark, data_dir)

@@ -30,6 +30,32 @@ SYMMETRIC_CHANGE_LABELS = f"""
         SELECT *, abs(value - previous) * 100 / nullif(previous, 0) AS move, move > 10 + 1e-9 AS moved
         FROM {_WITH_PREVIOUS_DAY})"""
 
+CTR_EFFECTS = """
+    WITH slices AS (
+        SELECT day, dimension, slice,
+            count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes
+        FROM (
+            SELECT time::DATE AS day, action, unnest(['os', 'country', 'app_version']) AS dimension,
+                unnest([os, country, app_version]) AS slice
+            FROM feed_actions)
+        GROUP BY ALL),
+    days AS (
+        SELECT day, sum(views) AS all_views, sum(likes) / all_views AS rate
+        FROM slices WHERE dimension = 'os' GROUP BY 1 HAVING all_views > 0),
+    pairs AS (
+        SELECT coalesce(a.day, b.day + 1) AS day, coalesce(a.dimension, b.dimension) AS dimension,
+            coalesce(a.slice, b.slice) AS slice, coalesce(a.views, 0) AS views, coalesce(a.likes, 0) AS likes,
+            coalesce(b.views, 0) AS previous_views, coalesce(b.likes, 0) AS previous_likes,
+            a.likes / nullif(a.views, 0) AS ctr, b.likes / nullif(b.views, 0) AS previous_ctr,
+            coalesce((ctr + previous_ctr) / 2, ctr, previous_ctr, 0) AS own_rate
+        FROM slices a FULL JOIN slices b
+            ON a.day = b.day + 1 AND a.dimension = b.dimension AND a.slice IS NOT DISTINCT FROM b.slice)
+    SELECT pairs.day, dimension, slice, views, previous_views, ctr, previous_ctr,
+        (views / a.all_views - previous_views / b.all_views) * (own_rate - (a.rate + b.rate) / 2) AS mix_effect,
+        (likes - views * own_rate) / a.all_views - (previous_likes - previous_views * own_rate) / b.all_views
+            AS rate_effect
+    FROM pairs JOIN days a ON a.day = pairs.day JOIN days b ON b.day = pairs.day - 1"""
+
 AUDIENCE_OVERLAP = """
     SELECT time::DATE AS day, count(DISTINCT user_id) AS dau,
         count(DISTINCT user_id) FILTER (is_member) AS shared,

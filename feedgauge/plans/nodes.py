@@ -31,7 +31,7 @@ def series_latest_verdicts(spark: SparkSession, data_dir: str, as_of: datetime =
 def series_alert_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every alert as a labelled, routed HTML message; return the messages."""
     data, output = Warehouse(spark, data_dir), output or new_folder(spark, "alerts")
-    return run_node_alerts(spark, data.readings, data.catalog, output).select(
+    return run_node_alerts(spark, data.readings, output, data.catalog).select(
         *NODE_METRIC, "ts", "display_name", "channel", "dashboard_url", "shown_value", "pct", "body"
     )
 

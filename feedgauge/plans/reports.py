@@ -83,7 +83,7 @@ def refresh_intraday_table(
     """Load the table of 15-minute metrics at the first run time and refresh it at the others."""
     data, output = Warehouse(spark, data_dir), output or new_folder(spark, "intraday")
     first, *later = run_times
-    refresh.refresh_intraday(spark, data.feed, data.messages, first, output, days_ago=None)
+    refresh.refresh_intraday(spark, data.feed, data.messages, first, output, full=True)
     for as_of in later:
         refresh.refresh_intraday(spark, data.feed, data.messages, as_of, output)
     return refresh.read_intraday(spark, output)
@@ -98,7 +98,7 @@ def refresh_daily_table(
     """Load the table of daily figures at the first run time and refresh it at the others; return its counts."""
     data, output = Warehouse(spark, data_dir), output or new_folder(spark, "daily")
     first, *later = run_times
-    refresh.refresh_daily(spark, data.feed, data.messages, first, output, days=None)
+    refresh.refresh_daily(spark, data.feed, data.messages, first, output, full=True)
     for as_of in later:
         refresh.refresh_daily(spark, data.feed, data.messages, as_of, output)
     return refresh.read_daily(spark, output).select(

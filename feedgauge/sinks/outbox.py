@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.functions.text import clock_text
+from feedgauge.functions.text import minute_text
 from feedgauge.sinks.tables import append_unseen, read_stored, replace_partitions
 from feedgauge.sources.schemas import BOOLEAN, DOUBLE, TEXT, TIME, struct_of
 
@@ -25,13 +25,13 @@ CHART_SCHEMA = struct_of(kind=TEXT, period=TEXT, panel=TEXT, series=TEXT, x=TIME
 
 
 def day_period(day: Column) -> Column:
-    """The period of a daily digest."""
+    """The period of a daily digest, ``yyyyMMdd``."""
     return F.date_format(day, "yyyyMMdd")
 
 
 def bucket_period(ts: Column) -> Column:
-    """The period of an alert."""
-    return clock_text(ts, "yyyyMMddHHmm")
+    """The period of an alert, ``yyyyMMddHHmm``."""
+    return F.translate(minute_text(ts), "- :", "")
 
 
 def envelope(messages: DataFrame, kind: str, channel: str | None = None) -> DataFrame:

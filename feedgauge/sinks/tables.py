@@ -36,15 +36,16 @@ def replace_partitions(
 def append_unseen(frame: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
     """Append the rows whose ``keys`` the table doesn't hold yet.
 
-    ``partition`` is a day or period that rows with equal keys share. Only the partitions in ``frame``
-    are searched, so the cost follows the batch rather than the table. ``frame`` is read twice, and one
-    writer at a time may append to a table.
+    ``partition`` is a day or period that rows with equal keys share. Only the partitions of ``frame``
+    and its range of the first key are searched, so the cost follows the batch rather than the table.
+    ``frame`` is read twice, and one writer at a time may append to a table.
     """
     spark = frame.sparkSession
     if exists(spark, path):
-        touched = [value for (value,) in frame.select(partition).distinct().collect()]
+        touched, least, greatest = frame.agg(F.collect_set(partition), F.min(keys[0]), F.max(keys[0])).first()
         if not touched:
             return
-        held = read_stored(spark, path, frame.schema).where(F.col(partition).isin(touched))
+        nearby = F.col(partition).isin(touched) & F.col(keys[0]).between(least, greatest)
+        held = read_stored(spark, path, frame.schema).where(nearby)
         frame = frame.join(held.select(*keys), list(keys), "left_anti")
     frame.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)

@@ -7,8 +7,14 @@ ACCEPTED = "ok"
 FEED_TOPIC = "feed"
 MESSAGE_TOPIC = "message"
 
-_PAYLOADS = "array<struct<user_id:string,receiver_id:string,action:string,time:string,seal:string>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WRAPPER = """
+    items array<struct<user_id: string, receiver_id: string, action: string, time: string, seal: string>>,
+    malformed string"""
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 _OBJECT_START = r"\A[ \t\r\n]*\{"
 _TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 _INTEGER = r"\A-?\d+\z"
@@ -25,10 +31,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # as the first item of an array, followed by an item sealed with the payload's own hash, shows
     # whether it was exactly one complete value.
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = lines.withColumn("items", F.from_json(sealed, _PAYLOADS, _STRICT_JSON))
+    wrapped = F.concat(F.lit('{"items":['), "payload", F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    parsed = lines.withColumn("wrapper", F.from_json(wrapped, _WRAPPER, _STRICT_JSON))
+    one_value = F.col("wrapper.malformed").isNull() & (F.get("wrapper.items", 1)["seal"] == seal)
 
-    event = F.get("items", 0)
+    event = F.get("wrapper.items", 0)
     is_message = F.col("topic") == MESSAGE_TOPIC
     receiver = F.when(is_message, event["receiver_id"])
     typed = parsed.withColumns(
@@ -41,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
     known_topic = F.col("topic").isin(FEED_TOPIC, MESSAGE_TOPIC)
-    one_object = F.col("payload").rlike(_OBJECT_START) & (F.get("items", 1)["seal"] == seal)
+    one_object = F.col("payload").rlike(_OBJECT_START) & one_value
     bad_sender = event["user_id"].isNotNull() & F.col("user_id").isNull()
     bad_receiver = receiver.isNotNull() & F.col("receiver_id").isNull()
     status = (

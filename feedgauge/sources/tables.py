@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.sources import schemas
 from feedgauge.sources.schemas import EVENT_DAY, Table
+from feedgauge.workspace import exists
 
 Source = str | DataFrame
 
@@ -76,6 +77,10 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return open_table(self.spark, self.path(table.name), table)
 
+    def optional(self, table: Table) -> DataFrame | None:
+        """The table, or ``None`` if the warehouse doesn't have it."""
+        return self.read(table) if exists(self.spark, self.path(table.name)) else None
+
     @cached_property
     def feed(self) -> DataFrame:
         return self.read(schemas.FEED)

@@ -3,9 +3,10 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.clock import HOUR
+from feedgauge.functions.clock import HOUR, quotient
 from feedgauge.jobs.alerts import ALERT_COLUMNS, ALERT_KIND
 from feedgauge.jobs.ingest import EventLogs
 from feedgauge.operators import digests, intraday
@@ -20,6 +21,7 @@ from feedgauge.streaming.silence import silence_notices
 from feedgauge.streaming.verdicts import stream_verdicts
 
 SILENCE_KIND = "silence"
+_NODES_PER_STATE_ROW = 32
 
 BUCKET_METRICS = Table(
     "bucket_metrics", struct_of(ts=TIME, dau=LONG, likes=LONG, views=LONG, ctr=DOUBLE, sent=LONG)
@@ -75,7 +77,8 @@ def run_node_verdicts(
     readings: DataFrame, runner: Runner, detector: Detector = DEFAULT_DETECTOR
 ) -> StreamingQuery:
     """Append the verdict of each new reading to :data:`NODE_VERDICTS`."""
-    verdicts = stream_verdicts(readings, NODE_METRIC, detector, arrival="received_at")
+    neighbours = quotient(F.col("node_id"), _NODES_PER_STATE_ROW)
+    verdicts = stream_verdicts(readings, NODE_METRIC, detector, "received_at", bundle=neighbours)
     return runner.append(verdicts.select(*NODE_METRIC, *VERDICT_COLUMNS), NODE_VERDICTS)
 
 

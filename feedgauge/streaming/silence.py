@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import HOUR, to_event_time
-from feedgauge.functions.text import clock_text, escape_html, render
+from feedgauge.functions.text import escape_html, minute_text, render
 from feedgauge.operators.series import NODE_METRIC
 from feedgauge.sinks.outbox import bucket_period
 from feedgauge.streaming.buckets import duration
@@ -36,7 +36,7 @@ def silence_notices(
         template,
         metric=escape_html(F.col("metric")),
         node_id=F.col("node_id"),
-        last_seen=clock_text(last_seen, "yyyy-MM-dd HH:mm:ss"),
+        last_seen=minute_text(last_seen),
     )
     return sessions.agg(F.max("received_at").alias("last_seen")).select(
         *NODE_METRIC,

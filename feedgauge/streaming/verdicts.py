@@ -4,9 +4,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from feedgauge.functions.clock import epoch_micros, from_epoch_micros
 from feedgauge.functions.numbers import finite
@@ -15,8 +16,8 @@ from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.series import METRIC
 from feedgauge.sources.schemas import DOUBLE, LONG, struct_of
 
-_STATE = "last_ts long, recent array<double>"
-_NEVER = np.iinfo(np.int64).min
+# The arrival time of the points that come from the state: before all others.
+_REMEMBERED = np.iinfo(np.int64).min
 
 
 def stream_verdicts(
@@ -24,57 +25,55 @@ def stream_verdicts(
     keys: Sequence[str] = METRIC,
     detector: Detector = DEFAULT_DETECTOR,
     arrival: str = "ts",
+    bundle: Column | None = None,
 ) -> DataFrame:
     """The verdict and deviation of every point that moves its series forward.
 
     Points are taken in order of the ``arrival`` column. One whose ``ts`` is not later than all before
     it, such as a repeat or a correction, is skipped, so no verdict is ever revisited. The state of a
-    series is its last ``ts`` and the few values that the next verdict depends on. Python only keeps
-    that state; the band itself is computed by the same expressions as in batch.
+    series is the few points that its next verdict depends on. Python only keeps that state; the band
+    is computed by the same expressions as in batch.
+
+    A call into Python costs far more than a point. ``bundle``, an expression of the keys, lets a
+    bounded number of series share one call and one state row.
     """
     keys = list(keys)
-    lags = [f"lag_{age}" for age in range(1, detector.memory + 1)]
+    point = {**{key: points.schema[key].dataType for key in keys}, "ts": LONG, "value": DOUBLE}
+    lags = {f"lag_{age}": age for age in range(1, detector.memory + 1)}
+
+    def advancing(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["arrival", "ts"], ignore_index=True)
+        newest = rows.groupby(keys, dropna=False, sort=False)["ts"].cummax()
+        return rows[rows["ts"] == newest].drop_duplicates([*keys, "ts"])
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Drop, ahead of the shuffle, the rows that another row of the same task already outdates."""
-        for rows in batches:
-            rows = rows.sort_values(["arrival", "ts"])
-            newest = rows.groupby(keys, dropna=False, sort=False)["ts"].cummax()
-            yield rows[rows["ts"] == newest].drop_duplicates([*keys, "ts"])
+        """Ahead of the shuffle, drop the rows that another row of the same batch already outdates."""
+        yield from map(advancing, batches)
 
-    def remember(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_ts, recent = state.get if state.exists else (_NEVER, [np.nan] * detector.memory)
-        ts, values = _advancing(list(batches), last_ts)
-        if len(ts):
-            history = np.concatenate([recent, values])
-            state.update((int(ts[-1]), history[-detector.memory :].tolist()))
-            newest_first = np.lib.stride_tricks.sliding_window_view(history, len(ts))[::-1]
-            columns = zip([*keys, "ts", "value", *lags], [*key, ts, *newest_first])
-            yield pd.DataFrame(dict(columns))
+    def remember(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = [rows.drop(columns="bundle") for rows in batches]
+        if state.exists:
+            parts.append(pd.DataFrame(dict(zip(point, state.get), arrival=_REMEMBERED)))
+        rows = advancing(pd.concat(parts))
+        series = rows.groupby(keys, dropna=False, sort=False)
+        recent = series.tail(detector.memory)
+        state.update(tuple(recent[name].tolist() for name in point))
+        rows = rows.assign(**{name: series["value"].shift(age) for name, age in lags.items()})
+        yield rows[rows["arrival"] != _REMEMBERED].drop(columns="arrival")
 
     rows = points.select(
         *keys,
         epoch_micros("ts").alias("ts"),
-        epoch_micros(arrival).alias("arrival"),
         finite(F.col("value")).alias("value"),
+        epoch_micros(arrival).alias("arrival"),
     )
-    key_types = {key: points.schema[key].dataType for key in keys}
-    output = struct_of(**key_types, ts=LONG, value=DOUBLE, **dict.fromkeys(lags, DOUBLE))
+    output = struct_of(**point, **dict.fromkeys(lags, DOUBLE))
+    state = struct_of(**{name: ArrayType(kind) for name, kind in point.items()})
     accepted = (
-        rows.mapInPandas(thin, rows.schema)
-        .groupBy(keys)
-        .applyInPandasWithState(remember, output, _STATE, "append", GroupStateTimeout.NoTimeout)
-        .select(*keys, from_epoch_micros(F.col("ts")).alias("ts"), "value", F.array(lags).alias("earlier"))
+        rows.mapInPandas(thin, rows.schema.toNullable())
+        .withColumn("bundle", F.xxhash64(*keys) if bundle is None else bundle)
+        .groupBy("bundle")
+        .applyInPandasWithState(remember, output, state, "append", GroupStateTimeout.NoTimeout)
+        .select(*keys, from_epoch_micros(F.col("ts")).alias("ts"), "value", F.array(*lags).alias("earlier"))
     )
     return bands.verdict_from_earlier(accepted, detector)
-
-
-def _advancing(batches: Sequence[pd.DataFrame], last_ts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The times and values of the rows that, in order of arrival, are later than all before them."""
-    arrival, ts, values = (
-        np.concatenate([rows[name].to_numpy() for rows in batches]) for name in ("arrival", "ts", "value")
-    )
-    order = np.lexsort((ts, arrival))
-    ts, values = ts[order], values[order]
-    accepted = ts > np.maximum.accumulate(np.append(last_ts, ts[:-1]))
-    return ts[accepted], values[accepted]

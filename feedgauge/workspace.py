@@ -6,7 +6,9 @@ Everything goes under the shared folder that the session names in ``spark.checkp
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -32,8 +34,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whichever file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -42,13 +44,21 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into a Parquet table.
 
     Unlike a checkpoint, a table has a measured size. Spark then broadcasts it in a join only while
     it is under the session's threshold, and size estimates don't compound from one iteration of a
-    loop to the next.
+    loop to the next. The table gets a new folder of its own, which goes when the application ends.
     """
-    path = new_folder(frame.sparkSession, "intermediate")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = new_folder(spark, "intermediate")
+    frame.write.mode("errorifexists").partitionBy(*partitions).parquet(path)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
