@@ -29,18 +29,23 @@ def engagement_clusters(feed: DataFrame, messages: DataFrame, clusters: int = 5,
     """
     engagement = checkpointed(user_engagement(feed, messages))
     scaled = [F.log1p(name) for name in ENGAGEMENT]
-    profiles = checkpointed(engagement.groupBy(*ENGAGEMENT).count())
-    if profiles.isEmpty():
-        return engagement.withColumn("cluster", F.lit(0))
-
-    points = profiles.select(array_to_vector(F.array(scaled)).alias("features"), "count")
-    fits = (KMeans(k=clusters, weightCol="count", tol=0.01, seed=seed).fit(points) for seed in range(starts))
-    centres = sorted(min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters(), key=sum)
-    choices = (
+    profiles = checkpointed(engagement.groupBy(F.array(scaled).alias("profile")).count())
+    choices = [
         F.struct(
-            sum((value - float(mean)) ** 2 for value, mean in zip(scaled, centre)).alias("distance"),
+            sum((value - mean) ** 2 for value, mean in zip(scaled, centre)).alias("distance"),
             F.lit(number).alias("cluster"),
         )
-        for number, centre in enumerate(centres)
-    )
-    return engagement.withColumn("cluster", F.array_min(F.array(*choices))["cluster"])
+        for number, centre in enumerate(sorted(_centres(profiles, clusters, starts), key=sum))
+    ]
+    nearest = F.array_min(F.array(choices))["cluster"] if choices else F.lit(0)
+    return engagement.withColumn("cluster", nearest)
+
+
+def _centres(profiles: DataFrame, clusters: int, starts: int) -> list[list[float]]:
+    few = profiles.take(clusters + 1)
+    if len(few) <= clusters:
+        return [row.profile for row in few]
+    points = profiles.select(array_to_vector("profile").alias("features"), "count")
+    method = KMeans(k=clusters, weightCol="count", initMode="random", tol=0.01)
+    fits = (method.setSeed(seed).fit(points) for seed in range(starts))
+    return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]

@@ -70,10 +70,10 @@ def _features(totals: DataFrame, training: Column) -> DataFrame:
 
     # Only what exceeds the signal's ordinary noise counts, and with diminishing weight.
     noise = F.median(F.when(training, F.abs("now"))).over(Window.partitionBy("signal"))
-    sides = {"above": 1, "below": -1}
-    excesses = (
-        F.max(F.log(F.greatest(F.try_divide(sign * F.col(span), 2 * F.col("noise")), F.lit(1.0)))).alias(f"{span}_{side}")
+    multiples = {
+        f"{span}_{side}": F.try_divide(sign * F.col(span), 2 * F.col("noise"))
         for span in ("now", "lately")
-        for side, sign in sides.items()
-    )
+        for side, sign in (("above", 1), ("below", -1))
+    }
+    excesses = (F.max(F.log(F.greatest(multiple, F.lit(1.0)))).alias(name) for name, multiple in multiples.items())
     return surprises.withColumn("noise", noise).groupBy("slot").pivot("signal", list(SIGNALS)).agg(*excesses)
