@@ -88,3 +88,8 @@ def to_event_time(time: Column | str) -> Column:
 def from_event_time(event_time: Column | str) -> Column:
     """The inverse of :func:`to_event_time`."""
     return from_epoch_micros(F.unix_micros(event_time))
+
+
+def duration(span: timedelta) -> str:
+    """A span of time in the form that stream windows and watermarks take."""
+    return f"{span // timedelta(milliseconds=1)} milliseconds"

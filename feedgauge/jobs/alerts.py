@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.functions.addressing import bucket_period
 from feedgauge.operators import attempts, bands, charts, digests, intraday, monitoring
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.series import METRIC, latest_rows, with_deviation
-from feedgauge.sinks.outbox import Outbox, bucket_period
+from feedgauge.sinks.outbox import Outbox
 from feedgauge.sources.schemas import CATALOG, FEED, JOB_RUNS, MESSAGES, READINGS
 from feedgauge.sources.tables import Source, open_table
 from feedgauge.workspace import checkpointed

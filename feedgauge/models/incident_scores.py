@@ -19,6 +19,9 @@ SIGNALS = {
     "send_rate": ("sent", "dau"),
 }
 
+# A signal's usual value is scaled to its level over this many preceding buckets.
+LEVEL_BUCKETS = BUCKETS_PER_DAY // 2
+
 
 def incident_scores(
     feed: DataFrame,
@@ -35,17 +38,20 @@ def incident_scores(
     with it. They use nothing after the bucket's end, so the same scores can be given live.
     """
     training = F.col("slot") < slot_number(cutoff)
-    features = _features(gapless_totals(feed, messages, start, end), training)
-    labelled = features.join(marked_slots(incidents, start, end), "slot", "left").fillna(False)
-    labelled = checkpointed(labelled)
+    features = _features(_surprises(gapless_totals(feed, messages, start, end), training), training)
+    labelled = checkpointed(features.join(marked_slots(incidents, start, end), "slot", "left").fillna(False))
     names = [name for name in features.columns if name != "slot"]
     score = fit_probability(labelled.where(training), names, "in_incident", penalty=0.01)
     ts = slot_start(F.col("slot")).alias("ts")
     return labelled.where(~training).select(ts, "in_incident", score.alias("score"))
 
 
-def _features(totals: DataFrame, training: Column) -> DataFrame:
-    pairs = (
+def _surprises(totals: DataFrame, training: Column) -> DataFrame:
+    """``slot, signal, now, lately``: how far each signal is from its usual value at that time of day.
+
+    The distance is taken between square roots, on which a count's noise is the same by night as at the peak.
+    """
+    signals = (
         F.struct(
             F.lit(name).alias("signal"),
             F.col(count).alias("count"),
@@ -53,25 +59,25 @@ def _features(totals: DataFrame, training: Column) -> DataFrame:
         )
         for name, (count, base) in SIGNALS.items()
     )
-    count, usual = F.col("count"), F.col("usual")
-    signal = Window.partitionBy("signal").orderBy("slot")
-    time_of_day = Window.partitionBy("signal", F.col("slot") % BUCKETS_PER_DAY)
-    usual_rate = F.median(F.when(training, F.try_divide(count, "base"))).over(time_of_day)
-    recent_level = F.percentile(F.try_divide(count, usual), 0.5).over(signal.rowsBetween(-BUCKETS_PER_DAY // 2, -1))
-
-    # On the square-root scale a count's noise is the same by night as at the peak.
-    surprise = F.sqrt(count) - F.sqrt(usual * F.coalesce(F.nullif(recent_level, F.lit(0.0)), F.lit(1.0)))
-    surprises = (
-        totals.select("slot", F.inline(F.array(*pairs)))
-        .withColumn("usual", F.coalesce(usual_rate, F.lit(0.0)) * F.col("base"))
-        .withColumn("now", surprise)
-        .withColumn("lately", F.avg("now").over(signal.rowsBetween(-1, 0)))
+    in_order = Window.partitionBy("signal").orderBy("slot")
+    same_time = Window.partitionBy("signal", F.col("slot") % BUCKETS_PER_DAY)
+    usual_rate = F.median(F.when(training, F.try_divide("count", "base"))).over(same_time)
+    level = F.percentile(F.try_divide("count", "usual"), 0.5).over(in_order.rowsBetween(-LEVEL_BUCKETS, -1))
+    expected = F.col("usual") * F.when(F.col("level") > 0, F.col("level")).otherwise(1.0)
+    return (
+        totals.select("slot", F.inline(F.array(*signals)))
+        .withColumn("usual", F.zeroifnull(usual_rate) * F.col("base"))
+        .withColumn("level", level)
+        .select("slot", "signal", (F.sqrt("count") - F.sqrt(expected)).alias("now"))
+        .withColumn("lately", F.avg("now").over(in_order.rowsBetween(-1, 0)))
     )
 
-    # Only what exceeds the signal's ordinary noise counts, and with diminishing weight.
-    noise = F.median(F.when(training, F.abs("now"))).over(Window.partitionBy("signal"))
+
+def _features(surprises: DataFrame, training: Column) -> DataFrame:
+    """One row per ``slot``. Only what exceeds a signal's ordinary noise counts, and with diminishing weight."""
+    noise = 2 * F.median(F.when(training, F.abs("now"))).over(Window.partitionBy("signal"))
     multiples = {
-        f"{span}_{side}": F.try_divide(sign * F.col(span), 2 * F.col("noise"))
+        f"{span}_{side}": F.try_divide(sign * F.col(span), "noise")
         for span in ("now", "lately")
         for side, sign in (("above", 1), ("below", -1))
     }

@@ -45,6 +45,11 @@ def both_logs(feed: DataFrame, messages: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def anonymous(log: DataFrame) -> DataFrame:
+    """The log without its users. Where they aren't counted, it then shuffles one row per group."""
+    return log.withColumn("user_id", F.lit(None).cast("long"))
+
+
 def tagged_events(feed: DataFrame, messages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Both logs as ``user_id``, ``time``, ``carry`` and a 0 or 1 for each of :data:`COUNTERS`.
 

@@ -8,13 +8,13 @@ they became visible, and the attempts are joined to those.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.addressing import day_period
 from feedgauge.functions.clock import BUCKETS_PER_DAY, MICROSECOND, day_of, quotient, slot_of, slot_start
 from feedgauge.operators import audience, bands, digests, intraday, kpis
 from feedgauge.operators.activity import has_user, sums, tagged_events
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.changes import day_over_day
 from feedgauge.operators.periods import by_day, by_slot
-from feedgauge.sinks.outbox import day_period
 from feedgauge.workspace import checkpointed, stored
 
 _BUCKET_COUNTS = ("feed_rows", "views", "likes", "sent")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.addressing import DEFAULT_CHANNEL, bucket_period
 from feedgauge.functions.text import escape_html, figure, minute_text, render, signed_percent
 from feedgauge.operators.audience import APP_METRICS
 from feedgauge.operators.kpis import FEED_METRICS
-from feedgauge.sinks.outbox import DEFAULT_CHANNEL, bucket_period
 
 FEED_TEMPLATE = """\
 Feed report for <b>{day}</b>

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import BUCKET, BUCKETS_PER_DAY, day_of, quotient, slot_number, slot_start
 from feedgauge.functions.numbers import total
 from feedgauge.functions.text import minute_text
-from feedgauge.operators.activity import group_totals, has_user, is_view, per_user, tagged_events
+from feedgauge.operators.activity import anonymous, group_totals, has_user, is_view, per_user, tagged_events
 from feedgauge.operators.periods import by_slot, closed_buckets, since_day, timed_between
 from feedgauge.operators.series import to_long
 
@@ -39,7 +39,7 @@ def bucket_metrics(
     A bucket without feed rows has no row, so a full outage leaves nothing to alert on. Use
     :func:`gapless_totals` or :func:`feedgauge.operators.quality.silence_gaps` to see those.
     """
-    totals = slot_totals(feed, messages, slices, width).where(F.col("feed_rows") > 0)
+    totals = slot_totals(feed, anonymous(messages), slices, width).where(F.col("feed_rows") > 0)
     return with_ts_and_ctr(totals, width).select(
         *slices,
         "ts",

@@ -8,7 +8,7 @@ from feedgauge.jobs import alerts
 from feedgauge.operators import attempts, bands, causes, incidents, intraday
 from feedgauge.operators.bands import VERDICT_COLUMNS
 from feedgauge.operators.series import to_long, with_deviation
-from feedgauge.plans.calendar import ALERT_TIME, HISTORY_END, HISTORY_START
+from feedgauge.plans.dates import ALERT_TIME, HISTORY_END, HISTORY_START
 from feedgauge.sinks.outbox import Outbox
 from feedgauge.sources.tables import Warehouse
 from feedgauge.workspace import new_folder

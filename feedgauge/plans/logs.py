@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.jobs import ingest
 from feedgauge.operators import kpis, quality
 from feedgauge.operators.activity import both_logs
-from feedgauge.plans.calendar import HISTORY_END, HISTORY_START
+from feedgauge.plans.dates import HISTORY_END, HISTORY_START
 from feedgauge.sources.tables import Warehouse, feed_actions
 from feedgauge.workspace import new_folder
 

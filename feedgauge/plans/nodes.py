@@ -11,7 +11,7 @@ from feedgauge.operators.baselines import trimmed_baseline
 from feedgauge.operators.level_shifts import level_shifts
 from feedgauge.operators.series import NODE_METRIC, resolve_readings
 from feedgauge.operators.smoothing import smoothed_verdicts
-from feedgauge.plans.calendar import ALERT_TIME
+from feedgauge.plans.dates import ALERT_TIME
 from feedgauge.sources.tables import Warehouse
 from feedgauge.workspace import new_folder
 

@@ -12,7 +12,7 @@ from feedgauge.models.impact import incident_impact
 from feedgauge.models.incident_scores import incident_scores
 from feedgauge.models.joint_anomalies import joint_anomalies
 from feedgauge.models.like_chance import like_scores
-from feedgauge.plans.calendar import DETECTOR_CUTOFF, HISTORY_END, HISTORY_START, PREDICTION_CUTOFF
+from feedgauge.plans.dates import DETECTOR_CUTOFF, HISTORY_END, HISTORY_START, PREDICTION_CUTOFF
 from feedgauge.sources.tables import Warehouse
 
 

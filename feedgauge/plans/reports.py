@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import refresh, reports
 from feedgauge.operators import audience, charts, kpis
-from feedgauge.plans.calendar import DAILY_REFRESH_TIMES, INTRADAY_REFRESH_TIMES, REPORT_TIME
+from feedgauge.plans.dates import DAILY_REFRESH_TIMES, INTRADAY_REFRESH_TIMES, REPORT_TIME
 from feedgauge.sinks.outbox import Outbox
 from feedgauge.sources.tables import Warehouse
 from feedgauge.workspace import new_folder

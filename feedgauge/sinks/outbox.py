@@ -7,15 +7,14 @@ they are about). Every way of publishing can be repeated without publishing anyt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.functions.text import minute_text
+from feedgauge.functions.addressing import DEFAULT_CHANNEL
 from feedgauge.sinks.tables import append_unseen, read_stored, replace_partitions
 from feedgauge.sources.schemas import BOOLEAN, DOUBLE, TEXT, TIME, struct_of
 
-DEFAULT_CHANNEL = "default"
 PARTITIONS = ("kind", "period")
 
 MESSAGE_SCHEMA = struct_of(
@@ -24,16 +23,6 @@ MESSAGE_SCHEMA = struct_of(
 CHART_SCHEMA = struct_of(kind=TEXT, period=TEXT, panel=TEXT, series=TEXT, x=TIME, y=DOUBLE)
 
 
-def day_period(day: Column) -> Column:
-    """The period of a daily digest, ``yyyyMMdd``."""
-    return F.date_format(day, "yyyyMMdd")
-
-
-def bucket_period(ts: Column) -> Column:
-    """The period of an alert, ``yyyyMMddHHmm``."""
-    return F.translate(minute_text(ts), "- :", "")
-
-
 def envelope(messages: DataFrame, kind: str, channel: str | None = None) -> DataFrame:
     """Address rows that have a ``body`` as silent HTML messages; their other columns stay.
 

@@ -43,9 +43,8 @@ def append_unseen(frame: DataFrame, path: str, keys: Sequence[str], partition: s
     spark = frame.sparkSession
     if exists(spark, path):
         touched, least, greatest = frame.agg(F.collect_set(partition), F.min(keys[0]), F.max(keys[0])).first()
-        if not touched:
-            return
-        nearby = F.col(partition).isin(touched) & F.col(keys[0]).between(least, greatest)
-        held = read_stored(spark, path, frame.schema).where(nearby)
-        frame = frame.join(held.select(*keys), list(keys), "left_anti")
+        folders = (f"{path}/{partition}={value}" for value in touched)
+        if searched := [folder for folder in folders if exists(spark, folder)]:
+            held = spark.read.schema(frame.select(*keys).schema).parquet(*searched)
+            frame = frame.join(held.where(F.col(keys[0]).between(least, greatest)), list(keys), "left_anti")
     frame.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)

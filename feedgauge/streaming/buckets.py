@@ -1,38 +1,52 @@
-"""Time windows over both logs, each emitted once, after it has closed.
-
-Only rows received within ``delay`` after their time count. As long as the logs are delivered in order
-of arrival, no counted row is then ever behind the watermark, and a device clock that runs ahead cannot
-close windows early, so the results don't depend on how the rows are cut into batches. The watermark is
-set after the logs are united: an idle messenger holds nothing back.
-"""
+"""Time windows over both logs, each emitted once, after it has closed."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKET, HOUR, from_event_time, to_event_time
-from feedgauge.operators.activity import group_totals, has_user, per_user, tagged_events
+from feedgauge.functions.clock import BUCKET, HOUR, duration, from_event_time, to_event_time
+from feedgauge.operators.activity import anonymous, both_logs, group_totals, has_user, per_user, tagged_events
 from feedgauge.operators.intraday import ALERT_METRICS
 from feedgauge.operators.sketches import SKETCH_BITS
 
-ALLOWED_DELAY = timedelta(minutes=30)
 
+@dataclass(frozen=True)
+class Lateness:
+    """Which rows count, and how long a window stays open for them.
+
+    Only rows received within ``delay`` after their time count. If the logs are delivered in order of
+    arrival, no counted row is then ever behind the watermark, and a device clock that runs ahead cannot
+    close windows early, so the results don't depend on how the rows are cut into batches. Where one log
+    can be delivered later than the other, ``slack`` keeps windows open that much longer.
+    """
+
+    delay: timedelta = timedelta(minutes=30)
+    slack: timedelta = timedelta(0)
+
+    def watermarked(self, events: DataFrame) -> DataFrame:
+        """The counted rows of the united logs. One watermark serves both, so an idle log holds nothing back."""
+        lag = F.col("received_at") - F.col("time")
+        return (
+            events.where(lag.between(F.lit(timedelta(0)), F.lit(self.delay)))
+            .withColumn("event_time", to_event_time("time"))
+            .withWatermark("event_time", duration(self.delay + self.slack))
+        )
 
-def duration(span: timedelta) -> str:
-    """A span of time in the form that windows and watermarks take."""
-    return f"{span // timedelta(milliseconds=1)} milliseconds"
+
+DEFAULT_LATENESS = Lateness()
 
 
 def closed_bucket_metrics(
-    feed: DataFrame, messages: DataFrame, delay: timedelta = ALLOWED_DELAY, width: timedelta = BUCKET
+    feed: DataFrame, messages: DataFrame, lateness: Lateness = DEFAULT_LATENESS, width: timedelta = BUCKET
 ) -> DataFrame:
     """``ts`` and the five alert metrics of each bucket with feed rows.
 
     Two chained aggregations keep ``dau`` exact with one small state row per open bucket and user,
     spread over all partitions, instead of one set of users per bucket.
     """
-    events = _on_time(tagged_events(feed, messages, ["received_at"]), delay)
+    events = lateness.watermarked(tagged_events(feed, anonymous(messages), ["received_at"]))
     users = per_user(events, F.window("event_time", duration(width)))
     buckets = users.groupBy("window").agg(*group_totals()).where(F.col("feed_rows") > 0)
     derived = {"ts": from_event_time("window.start"), "ctr": F.try_divide("likes", "views")}
@@ -40,24 +54,18 @@ def closed_bucket_metrics(
 
 
 def sliding_users(
-    feed: DataFrame, messages: DataFrame, delay: timedelta = ALLOWED_DELAY, span: timedelta = HOUR
+    feed: DataFrame, messages: DataFrame, lateness: Lateness = DEFAULT_LATENESS, span: timedelta = HOUR
 ) -> DataFrame:
     """``window_start, events, users``: an estimate of the app's users over ``span``, every quarter hour.
 
     Each event updates one bucket's sketch, and the overlapping windows merge those sketches. The state
     is a few sketches of fixed size, whatever the number of users.
     """
-    events = _on_time(tagged_events(feed, messages, ["received_at"]).where(has_user()), delay)
-    buckets = events.groupBy(F.window("event_time", duration(BUCKET))).agg(
-        F.count("*").alias("events"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
-    )
-    windows = buckets.groupBy(F.window("window", duration(span), duration(BUCKET))).agg(
-        F.sum("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users")
+    events = lateness.watermarked(both_logs(feed, messages, "user_id", "time", "received_at").where(has_user()))
+    return (
+        events.groupBy(F.window("event_time", duration(BUCKET)))
+        .agg(F.count("*").alias("events"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+        .groupBy(F.window("window", duration(span), duration(BUCKET)))
+        .agg(F.sum("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
+        .select(from_event_time("window.start").alias("window_start"), "events", "users")
     )
-    return windows.select(from_event_time("window.start").alias("window_start"), "events", "users")
-
-
-def _on_time(events: DataFrame, delay: timedelta) -> DataFrame:
-    lag = F.col("received_at") - F.col("time")
-    counted = events.where(lag.between(F.lit(timedelta(0)), F.lit(delay)))
-    return counted.withColumn("event_time", to_event_time("time")).withWatermark("event_time", duration(delay))

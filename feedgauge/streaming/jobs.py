@@ -15,7 +15,7 @@ from feedgauge.operators.series import METRIC, NODE_METRIC
 from feedgauge.sinks.outbox import Outbox
 from feedgauge.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIME, Table, struct_of
 from feedgauge.streaming import buckets, daily
-from feedgauge.streaming.buckets import ALLOWED_DELAY
+from feedgauge.streaming.buckets import DEFAULT_LATENESS, Lateness
 from feedgauge.streaming.runner import Runner, arriving
 from feedgauge.streaming.silence import silence_notices
 from feedgauge.streaming.verdicts import stream_verdicts
@@ -36,10 +36,10 @@ DAILY_AUDIENCES = Table("daily_audiences", struct_of(day=DATE, shared=LONG, feed
 
 
 def run_bucket_metrics(
-    feed: DataFrame, messages: DataFrame, runner: Runner, delay: timedelta = ALLOWED_DELAY
+    feed: DataFrame, messages: DataFrame, runner: Runner, lateness: Lateness = DEFAULT_LATENESS
 ) -> StreamingQuery:
     """Append each closed bucket to :data:`BUCKET_METRICS`."""
-    return runner.append(buckets.closed_bucket_metrics(feed, messages, delay), BUCKET_METRICS)
+    return runner.append(buckets.closed_bucket_metrics(feed, messages, lateness), BUCKET_METRICS)
 
 
 def run_alerts(
@@ -47,7 +47,7 @@ def run_alerts(
     messages: DataFrame,
     runner: Runner,
     catalog: DataFrame | None = None,
-    delay: timedelta = ALLOWED_DELAY,
+    lateness: Lateness = DEFAULT_LATENESS,
     detector: Detector = DEFAULT_DETECTOR,
 ) -> list[StreamingQuery]:
     """Store the closed buckets, judge them, and publish each alert once to the outbox.
@@ -56,7 +56,7 @@ def run_alerts(
     the bucket table. A bucket's metrics reach it together, and so its period is written whole.
     """
     spark = feed.sparkSession
-    storing = run_bucket_metrics(feed, messages, runner, delay)
+    storing = run_bucket_metrics(feed, messages, runner, lateness)
     points = intraday.metric_points(arriving(spark, runner.path(BUCKET_METRICS), BUCKET_METRICS))
     alerts = digests.alert_messages(stream_verdicts(points, METRIC, detector), catalog)
 
@@ -67,10 +67,10 @@ def run_alerts(
 
 
 def run_hourly_users(
-    feed: DataFrame, messages: DataFrame, runner: Runner, delay: timedelta = ALLOWED_DELAY
+    feed: DataFrame, messages: DataFrame, runner: Runner, lateness: Lateness = DEFAULT_LATENESS
 ) -> StreamingQuery:
     """Append each closed hour's estimated users to :data:`HOURLY_USERS`."""
-    return runner.append(buckets.sliding_users(feed, messages, delay), HOURLY_USERS)
+    return runner.append(buckets.sliding_users(feed, messages, lateness), HOURLY_USERS)
 
 
 def run_node_verdicts(

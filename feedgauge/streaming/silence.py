@@ -5,11 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import HOUR, to_event_time
+from feedgauge.functions.addressing import bucket_period
+from feedgauge.functions.clock import HOUR, duration, slot_of, slot_start, to_event_time
 from feedgauge.functions.text import escape_html, minute_text, render
 from feedgauge.operators.series import NODE_METRIC
-from feedgauge.sinks.outbox import bucket_period
-from feedgauge.streaming.buckets import duration
 
 SILENCE_TEMPLATE = "<b>{metric}</b> on node {node_id} has not reported since <b>{last_seen}</b>"
 
@@ -42,6 +41,6 @@ def silence_notices(
         *NODE_METRIC,
         last_seen,
         overdue_at.alias("overdue_at"),
-        bucket_period(overdue_at).alias("period"),
+        bucket_period(slot_start(slot_of(overdue_at))).alias("period"),
         body.alias("body"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from feedgauge.jobs.ingest import clean_feed_log
 from feedgauge.operators import attribution, intraday, kpis, sessions
 from feedgauge.plans import alerts, daily, engagement, estimates, logs, nodes
-from feedgauge.plans.calendar import ALERT_TIME
+from feedgauge.plans.dates import ALERT_TIME
 from feedgauge.sources.tables import Warehouse
 
 # Plans that run as one query, and how many table scans each needs.

@@ -12,8 +12,8 @@ from feedgauge.models.incident_scores import incident_scores
 from feedgauge.models.like_chance import like_scores
 from feedgauge.models.logistic import fit_probability
 from feedgauge.plans import predictions
-from feedgauge.plans.calendar import DETECTOR_CUTOFF, HISTORY_END, HISTORY_START, PREDICTION_CUTOFF
 from feedgauge.plans.common_sql import BOTH_LOGS, BUCKET, HISTORY_GRID, bucket_metrics
+from feedgauge.plans.dates import DETECTOR_CUTOFF, HISTORY_END, HISTORY_START, PREDICTION_CUTOFF
 from feedgauge.sources.schemas import FEED, MESSAGES
 from feedgauge.sources.tables import Warehouse
 from tests.tables import assert_same_rows, at, frame, run_sql, sample_folder

@@ -15,6 +15,7 @@ from feedgauge.session import STREAMING_SETTINGS
 from feedgauge.sinks.outbox import Outbox
 from feedgauge.sources.schemas import CATALOG, COLLECTOR_LINES, FEED, LONG, MESSAGES, READINGS, TIME, Table, struct_of
 from feedgauge.streaming import jobs
+from feedgauge.streaming.buckets import Lateness
 from feedgauge.streaming.runner import Runner, arriving
 from tests.tables import arrow_table, assert_same_rows, at, frame
 
@@ -87,6 +88,13 @@ def test_a_bucket_is_emitted_once_when_it_closes(spark, stream, configure, state
     assert_same_rows(metrics.runner.read(spark, jobs.BUCKET_METRICS), [first, (minute(30), 1, 0, 1, 0.0, 0)])
 
 
+def test_slack_waits_for_a_log_that_is_delivered_later(spark, stream):
+    metrics = stream(partial(jobs.run_bucket_metrics, lateness=Lateness(slack=timedelta(minutes=10))), FEED, MESSAGES)
+    metrics.deliver([event(1, 0), event(1, 54)])
+    metrics.deliver([event(1, 55)], [event(9, 5)])
+    assert_same_rows(metrics.runner.read(spark, jobs.BUCKET_METRICS).select("ts", "sent"), [(minute(0), 1)])
+
+
 def test_hourly_users_span_both_logs(spark, stream):
     users = stream(jobs.run_hourly_users, FEED, MESSAGES)
     users.deliver([event(1, 0), event(2, 20)], [event(1, 20), event(3, 20)])
@@ -161,6 +169,14 @@ def test_daily_figures_are_corrected_by_late_rows(spark, stream):
     assert all(path.exists() for path in untouched)
 
 
+def test_a_backlog_can_be_worked_off_in_small_batches(spark, stream):
+    days = stream(jobs.run_daily_kpis, FEED)
+    days.sources = [arriving(spark, str(days.inboxes[FEED.name]), FEED, batch_bytes=1)]
+    days.drop(FEED, [event(1, 0)])
+    assert len(days.deliver([event(1, 1), event(2, 1)]).recentProgress) == 2
+    assert_same_rows(days.runner.read(spark, jobs.DAILY_KPIS), [(NINTH, 2, 3, 0, 0.0)])
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, stream):
     days = stream(jobs.run_daily_kpis, FEED)
     days.runner = Runner(days.runner.output, interval="200 milliseconds")
