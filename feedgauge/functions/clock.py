@@ -1,8 +1,7 @@
 """Clock arithmetic on ``timestamp_ntz`` columns, independent of the session's time zone.
 
-A *slot* is the number of a fixed-width span of time. Raw events are grouped by slot, a plain
-integer, and slots are turned back into timestamps only after aggregation. A *bucket* is the
-quarter-hour slot that the intraday metrics use.
+A *slot* is a fixed-width span of time, named by its first instant or by its number; numbers make it easy
+to step to a neighbouring slot. A *bucket* is the quarter-hour slot that the intraday metrics use.
 """
 
 from datetime import datetime, timedelta
@@ -55,8 +54,19 @@ def day_of(time: Column | str) -> Column:
     return _time(time).cast("date")
 
 
+def start_of(time: Column | str, width: timedelta = BUCKET) -> Column:
+    """The first instant of the slot that holds a time: the key to group or join raw events by.
+
+    It is integer arithmetic, where :func:`day_of` and :func:`slot_of` go through the calendar and take longer
+    than reading the column. As with any Spark window, rows without a time are dropped, and one ``select`` or
+    ``groupBy`` can hold only one.
+    """
+    offset = (_ORIGIN - _UNIX_EPOCH) % width
+    return F.window(_time(time), duration(width), startTime=duration(offset)).start
+
+
 def slot_of(time: Column | str, width: timedelta = BUCKET) -> Column:
-    """The slot that holds a time; a slot includes its start and excludes its end."""
+    """The number of the slot that holds a time; a slot includes its start and excludes its end."""
     return quotient(_time(time) - instant(_ORIGIN), width)
 
 
@@ -91,5 +101,5 @@ def from_event_time(event_time: Column | str) -> Column:
 
 
 def duration(span: timedelta) -> str:
-    """A span of time in the form that stream windows and watermarks take."""
-    return f"{span // timedelta(milliseconds=1)} milliseconds"
+    """A span of time in the form that windows and watermarks take."""
+    return f"{span // MICROSECOND} microseconds"

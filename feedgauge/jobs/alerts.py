@@ -98,7 +98,7 @@ def run_node_alerts(
     """Publish a labelled, routed message for every alert in the node readings, and return them."""
     verdicts = monitoring.node_verdicts(open_table(spark, readings, READINGS), detector)
     alerts = checkpointed(_messages(verdicts, catalog, scope=["node_id"]))
-    Outbox(spark, output).publish_periods(alerts.select(*ALERT_COLUMNS, "node_id"), NODE_ALERT_KIND)
+    Outbox(spark, output).publish_periods(alerts.select(*ALERT_COLUMNS, "node_id"), NODE_ALERT_KIND, large=True)
     return alerts
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import BUCKETS_PER_DAY, BUCKETS_PER_HOUR, DAY, quotient, slot_number, slot_start
 from feedgauge.operators.activity import is_view, sums
 from feedgauge.operators.intraday import slot_grid
-from feedgauge.operators.periods import by_slot, timed_between
+from feedgauge.operators.periods import per_slot, timed_between
 from feedgauge.workspace import checkpointed
 
 # A country's own share of an hour weighs as much as its overall share once it has this many views there.
@@ -25,8 +25,8 @@ def views_forecast(feed: DataFrame, start: datetime, cutoff: datetime, end: date
     together, so incidents don't distort them and a small country borrows their precision. A large
     country keeps its own hours.
     """
-    views = by_slot(timed_between(feed, start, end)).where(is_view()).dropna(subset="country")
-    counts = checkpointed(views.groupBy("country", "slot").agg(F.count("*").alias("views")))
+    views = timed_between(feed, start, end).where(is_view()).dropna(subset="country")
+    counts = checkpointed(per_slot(views, ["country"], F.count("*").alias("views")).drop("ts"))
     training = counts.where(F.col("slot") < slot_number(cutoff))
     ordinary = checkpointed(_ordinary_buckets(training, start, cutoff))
 

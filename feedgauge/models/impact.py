@@ -6,11 +6,21 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKETS_PER_DAY, DAY, HOUR, MICROSECOND, instant, quotient, slot_of
+from feedgauge.functions.clock import (
+    BUCKETS_PER_DAY,
+    DAY,
+    HOUR,
+    MICROSECOND,
+    instant,
+    quotient,
+    slot_of,
+    slot_start,
+    start_of,
+)
 from feedgauge.operators.activity import per_user, sums, tagged_events
 from feedgauge.operators.incidents import marked_slots, with_assumed_ends
 from feedgauge.operators.intraday import slot_grid
-from feedgauge.operators.periods import by_slot, timed_between
+from feedgauge.operators.periods import per_slot, timed_between
 from feedgauge.operators.series import to_long
 from feedgauge.workspace import stored
 
@@ -44,7 +54,7 @@ def incident_impact(
     incidents = with_assumed_ends(incidents, open_duration)
     marked = marked_slots(incidents, start, end)
     span_slots = stored(_span_slots(incidents, marked, start, end, control_days))
-    events = by_slot(timed_between(tagged_events(feed, messages), start, end))
+    events = timed_between(tagged_events(feed, messages), start, end)
     counts = _span_counts(events, span_slots).join(_day_levels(events, marked, start, end), "day", "left")
 
     own, level, controls = F.col("shift") == 0, F.coalesce("level", F.lit(1.0)), F.col("controls")
@@ -105,8 +115,9 @@ def _span_counts(events: DataFrame, span_slots: DataFrame) -> DataFrame:
     """The metrics of every span, 0 if it was empty. Events meet spans by bucket, not by a range join."""
     span = ["incident_id", "shift", "day"]
     inside = (F.col("time") >= F.col("opens")) & (F.col("time") < F.col("closes"))
+    buckets = span_slots.withColumn("ts", slot_start(F.col("slot")))
     counts = (
-        per_user(events.join(span_slots, "slot").where(inside), *span)
+        per_user(events.withColumn("ts", start_of("time")).join(buckets, "ts").where(inside), *span)
         .groupBy(span)
         .agg(F.count("user_id").alias("users"), *sums("views", "likes"), F.sum("sent").alias("messages"))
     )
@@ -119,7 +130,7 @@ def _day_levels(events: DataFrame, marked: DataFrame, start: datetime, end: date
     return (
         slot_grid(events.sparkSession, start, end)
         .join(marked, "slot", "left_anti")
-        .join(events.groupBy("slot").count(), "slot", "left")
+        .join(per_slot(events, [], F.count("*").alias("count")), "slot", "left")
         .fillna(0)
         .withColumn("usual", F.avg("count").over(Window.partitionBy(slot % BUCKETS_PER_DAY)))
         .groupBy(quotient(slot, BUCKETS_PER_DAY).alias("day"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import day_of, instant
 from feedgauge.models.logistic import fit_probability
 from feedgauge.operators.activity import is_like, is_view
-from feedgauge.operators.periods import by_day
+from feedgauge.operators.periods import per_day
 from feedgauge.workspace import stored
 
 # A like rate starts as if this many exposures at the overall rate had been seen.
@@ -25,18 +25,13 @@ _HABITS = {"user_habit": "user_id", "post_appeal": "post_id", "os_habit": "os"}
 
 def exposures(feed: DataFrame) -> DataFrame:
     """``user_id, post_id, day, views, liked`` and a code for the ``os``, for each post a user saw on a day."""
-    return (
-        by_day(feed)
-        .dropna(subset=["user_id", "post_id"])
-        .where(is_view() | is_like())
-        .groupBy("user_id", "post_id", "day")
-        .agg(
-            F.count_if(is_view()).alias("views"),
-            F.bool_or(is_like()).alias("liked"),
-            F.min(F.when(is_view(), F.hash(F.lower(F.trim("os"))))).alias("os"),
-        )
-        .where(F.col("views") > 0)
-    )
+    return per_day(
+        feed.dropna(subset=["user_id", "post_id"]).where(is_view() | is_like()),
+        ["user_id", "post_id"],
+        F.count_if(is_view()).alias("views"),
+        F.bool_or(is_like()).alias("liked"),
+        F.min(F.when(is_view(), F.hash(F.lower(F.trim("os"))))).alias("os"),
+    ).where(F.col("views") > 0)
 
 
 def like_scores(feed: DataFrame, users: DataFrame, cutoff: datetime) -> DataFrame:

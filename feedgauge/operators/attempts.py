@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.addressing import day_period
-from feedgauge.functions.clock import BUCKETS_PER_DAY, MICROSECOND, day_of, quotient, slot_of, slot_start
+from feedgauge.functions.clock import BUCKETS_PER_DAY, MICROSECOND, day_of, quotient, slot_of, start_of
 from feedgauge.operators import audience, bands, digests, intraday, kpis
 from feedgauge.operators.activity import has_user, sums, tagged_events
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.changes import day_over_day
-from feedgauge.operators.periods import by_day, by_slot
+from feedgauge.operators.periods import join_days, per_slot
 from feedgauge.workspace import checkpointed, stored
 
 _BUCKET_COUNTS = ("feed_rows", "views", "likes", "sent")
@@ -75,39 +75,30 @@ def alert_revisions(live: DataFrame, final: DataFrame) -> DataFrame:
 def _arrivals(feed: DataFrame, messages: DataFrame, attempts: DataFrame) -> DataFrame:
     """What each bucket gained by ``visible_at``: a few hundred rows per bucket at most.
 
-    A user is gained with their first row to arrive. Arrival times are rounded up to the next attempt
-    or the end of their quarter hour, whichever is sooner, which no attempt can tell from the real time.
+    A user is gained with their first row to arrive. Rows that arrived in one quarter hour with no attempt
+    starting between them are merged, since every attempt saw either all of them or none.
     """
-    first_visits = (
-        by_slot(feed)
-        .where(has_user())
-        .groupBy("slot", "user_id")
-        .agg(F.min("received_at").alias("received_at"))
-        .select("slot", "received_at", F.lit(1).alias("dau"))
-    )
-    rows = by_slot(tagged_events(feed, messages, ["received_at"]))
-    gains = rows.select("slot", "received_at", *_BUCKET_COUNTS).unionByName(
-        first_visits, allowMissingColumns=True
-    )
-
-    # An attempt looks only at buckets that have closed, and none from before yesterday.
-    slot, arrival_slot = F.col("slot"), F.col("arrival_slot")
-    gains = gains.withColumn("arrival_slot", F.greatest(slot, slot_of("received_at"))).where(
-        quotient(arrival_slot, BUCKETS_PER_DAY) <= quotient(slot, BUCKETS_PER_DAY) + 1
+    first_visits = per_slot(feed.where(has_user()), ["user_id"], F.min("received_at").alias("received_at"))
+    rows = tagged_events(feed, messages, ["received_at"])
+    gains = rows.select(start_of("time").alias("ts"), "received_at", *_BUCKET_COUNTS).unionByName(
+        first_visits.select("ts", "received_at", F.lit(1).alias("dau")), allowMissingColumns=True
     )
 
-    starts = attempts.select(slot_of("started_at").alias("start_slot"), "started_at").distinct()
-    in_slot = Window.partitionBy("start_slot").orderBy("started_at")
-    starts = stored(starts.withColumn("previous_start", F.lag("started_at").over(in_slot)))
+    starts = attempts.select(start_of("started_at").alias("start_bucket"), "started_at").distinct()
+    in_bucket = Window.partitionBy("start_bucket").orderBy("started_at")
+    starts = stored(starts.withColumn("previous_start", F.lag("started_at").over(in_bucket)))
     received, previous = F.col("received_at"), F.col("previous_start")
     is_next_start = (received <= F.col("started_at")) & (previous.isNull() | (received > previous))
+
+    # An attempt looks only at buckets that have closed, and at none from before yesterday.
     return (
-        gains.join(starts, (arrival_slot == F.col("start_slot")) & is_next_start, "left")
-        .groupBy("slot", "arrival_slot", "started_at")
-        .agg(*sums("dau", *_BUCKET_COUNTS))
+        gains.withColumn("arrival_bucket", F.greatest("ts", start_of("received_at")))
+        .join(starts, (F.col("arrival_bucket") == F.col("start_bucket")) & is_next_start, "left")
+        .groupBy("ts", "arrival_bucket", "started_at")
+        .agg(F.max("received_at").alias("visible_at"), *sums("dau", *_BUCKET_COUNTS))
+        .where(F.datediff(day_of("visible_at"), day_of("ts")) <= 1)
+        .select(slot_of("ts").alias("slot"), "visible_at", "dau", *_BUCKET_COUNTS)
         .fillna(0)
-        .withColumn("visible_at", F.coalesce("started_at", slot_start(arrival_slot + 1)))
-        .drop("arrival_slot", "started_at")
     )
 
 
@@ -178,7 +169,7 @@ def standing_app_digests(feed: DataFrame, messages: DataFrame, attempts: DataFra
 
 def _arrived(log: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """The rows of each ``day`` in ``cutoffs`` that had arrived by its ``started_at``."""
-    return by_day(log).join(cutoffs, "day").where(F.col("received_at") <= F.col("started_at"))
+    return join_days(log, cutoffs).where(F.col("received_at") <= F.col("started_at"))
 
 
 def _standing(reports: DataFrame, headline: str) -> DataFrame:

@@ -11,9 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.clock import day_of
 from feedgauge.functions.numbers import ratio
-from feedgauge.operators.activity import group_totals, has_user, per_user, tagged_events
-from feedgauge.operators.periods import by_day, timed_between, trailing_days
+from feedgauge.operators.activity import COUNTERS, group_totals, has_user, sums, tagged_events
+from feedgauge.operators.periods import per_day, timed_between, trailing_days
 
 APP_METRICS = (
     "shared",
@@ -31,8 +32,8 @@ def members(messages: DataFrame) -> DataFrame:
 
 
 def active_days(events: DataFrame) -> DataFrame:
-    """``day, user_id``: one row per user and day on which the user has a row."""
-    return by_day(events).where(has_user()).select("day", "user_id").distinct()
+    """``user_id, day``: one row per user and day on which the user has a row."""
+    return per_day(events.where(has_user()), ["user_id"])
 
 
 def shared_audience(
@@ -59,9 +60,9 @@ def _audience(
 
 def audience_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """``day, dau, shared, feed_only``. A first message also reclassifies the user's earlier days."""
-    visits = by_day(feed).select("day", "user_id").distinct()
     return (
-        visits.join(members(messages), "user_id", "left")
+        per_day(feed, ["user_id"])
+        .join(members(messages), "user_id", "left")
         .groupBy("day")
         .agg(F.count("user_id").alias("dau"), F.count("is_member").alias("shared"))
         .withColumn("feed_only", F.col("dau") - F.col("shared"))
@@ -70,7 +71,7 @@ def audience_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def audience_by_adoption(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each day's feed users, split by when they sent their first message."""
-    adoptions = by_day(messages).groupBy("user_id").agg(F.min("day").alias("adopted"))
+    adoptions = messages.groupBy("user_id").agg(day_of(F.min("time")).alias("adopted"))
     adopted, day = F.col("adopted"), F.col("day")
     return (
         active_days(feed)
@@ -88,7 +89,7 @@ def audience_by_adoption(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The counters of both logs per ``day`` and ``user_id``."""
-    return per_user(by_day(tagged_events(feed, messages)), "day")
+    return per_day(tagged_events(feed, messages), ["user_id"], *sums(*COUNTERS))
 
 
 def service_ratios(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -119,12 +120,8 @@ def event_ratio(feed: DataFrame, messages: DataFrame, as_of: datetime, days: int
 
 def events_per_user(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``keys, day, events, users, ratio`` for either log. Rows without a user are not events."""
-    return (
-        by_day(events)
-        .groupBy(*keys, "day")
-        .agg(F.count("user_id").alias("events"), F.count_distinct("user_id").alias("users"))
-        .withColumn("ratio", ratio("events", "users"))
-    )
+    days = per_day(events, keys, F.count("user_id").alias("events"), F.count_distinct("user_id").alias("users"))
+    return days.withColumn("ratio", ratio("events", "users"))
 
 
 def daily_app_totals(flagged_user_days: DataFrame) -> DataFrame:

@@ -7,14 +7,13 @@ Trimming only ever removes the smallest and the greatest values, so the kept poi
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedgauge.functions.numbers import TOLERANCE, outside
 from feedgauge.operators.bands import DEFAULT_DETECTOR
-from feedgauge.operators.long_series import MAX_SERIES_ROWS, all_short, numbered
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, all_short, numbered, packed
 from feedgauge.sources.schemas import DOUBLE, INT, LONG, struct_of
 from feedgauge.workspace import stored
 
@@ -44,22 +43,23 @@ def trimmed_baseline(
 
 
 def _trim_in_tasks(values: DataFrame, keys: Sequence[str], fence_width: float) -> DataFrame:
-    def trim(series: pa.Table) -> pa.Table:
-        kept, passes = np.sort(series["value"].to_numpy()), 0
-        while True:
-            q25, q75 = np.quantile(kept, [0.25, 0.75])
-            reach = fence_width * (q75 - q25)
-            beyond = (kept < q25 - reach - TOLERANCE) | (kept > q75 + reach + TOLERANCE)
-            if not beyond.any() or beyond.all():
-                break
-            kept, passes = kept[~beyond], passes + 1
-        summary = (np.int32(passes), len(kept), len(series) - len(kept), q25, q75, kept.mean())
-        columns = [*series.select(keys).slice(0, 1).columns, *(np.array([x]) for x in summary)]
-        return pa.table(columns, [*keys, *_SUMMARY.names])
-
-    key_columns = struct_of(**{key: values.schema[key].dataType for key in keys})
-    series = values.select(*keys, "value").groupBy(*keys)
-    return series.applyInArrow(trim, StructType([*key_columns, *_SUMMARY]))
+    @F.pandas_udf(_SUMMARY)
+    def trim(all_series: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_trim(values, fence_width) for values in all_series], columns=_SUMMARY.names)
+
+    summaries = packed(values.select(*keys, "ts", "value"), keys).withColumn("summary", trim("series.value"))
+    return summaries.select(*keys, "summary.*")
+
+
+def _trim(values: np.ndarray, fence_width: float) -> tuple:
+    kept, passes = np.sort(values), 0
+    while True:
+        q25, q75 = np.quantile(kept, [0.25, 0.75])
+        reach = fence_width * (q75 - q25)
+        beyond = (kept < q25 - reach - TOLERANCE) | (kept > q75 + reach + TOLERANCE)
+        if not beyond.any() or beyond.all():
+            return passes, len(kept), len(values) - len(kept), q25, q75, kept.mean()
+        kept, passes = kept[~beyond], passes + 1
 
 
 def _trim_across_tasks(ranked: DataFrame, keys: Sequence[str], fence_width: float) -> DataFrame:

@@ -6,12 +6,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import slot_of, slot_start
+from feedgauge.functions.clock import start_of
 from feedgauge.functions.numbers import burstiness, total
 from feedgauge.operators import bands, intraday
 from feedgauge.operators.activity import has_user, is_view, per_user, sums, tagged_events
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
-from feedgauge.operators.periods import by_slot
+from feedgauge.operators.periods import per_slot
 from feedgauge.operators.series import METRIC, in_time_order, to_long
 from feedgauge.workspace import checkpointed, stored
 
@@ -30,8 +30,8 @@ def slice_contributions(
 
     One scan counts views per bucket and cell; the alerts and the slices both come from those counts.
     """
-    cells = checkpointed(by_slot(feed).groupBy("slot", *dimensions).agg(F.count_if(is_view()).alias("views")))
-    totals = cells.groupBy("slot").agg(*sums("views")).withColumn("ts", slot_start(F.col("slot")))
+    cells = checkpointed(per_slot(feed, dimensions, F.count_if(is_view()).alias("views")))
+    totals = cells.groupBy("ts", "slot").agg(*sums("views"))
     compared = (
         bands.replay(to_long(totals, ["ts", "slot"], ["views"]), METRIC, detector)
         .withColumn("slots", F.array("slot", F.lag("slot").over(in_time_order(METRIC))))
@@ -41,6 +41,7 @@ def slice_contributions(
     current = F.col("age") == 0
     return (
         cells.where(F.col("views") > 0)
+        .drop("ts")
         .join(compared, "slot")
         .unpivot(["ts", "move", "age", "views"], list(dimensions), "dimension", "slice")
         .groupBy("ts", "dimension", "slice", "move")
@@ -71,9 +72,9 @@ def root_causes(
     is its part of the move, and ``place`` orders an alert's slices. An alert that no set accounts for
     has a single row with ``dimensions`` :data:`EVERYWHERE`.
     """
-    compared = stored(_compared_slots(feed, messages, detector))
-    cells = _cells(feed, messages, users, compared.select("slot"))
-    evidence = checkpointed(_evidence(cells.join(compared, "slot")))
+    compared = stored(_compared_buckets(feed, messages, detector))
+    cells = _cells(feed, messages, users, compared.select("bucket"))
+    evidence = checkpointed(_evidence(cells.join(compared, "bucket")))
 
     alert, measures = ["metric", "ts"], ("actual", "basis", "actors", "past_likes", "past_views")
     is_rate = F.col("metric") == "ctr"
@@ -101,27 +102,27 @@ def root_causes(
     return chosen.select(*alert, "place", "dimensions", *DIMENSIONS, "actual", "expected", "explained", "surprise")
 
 
-def _compared_slots(feed: DataFrame, messages: DataFrame, detector: Detector) -> DataFrame:
-    """``metric, ts, slot``: each alert's own bucket and those of its baseline."""
+def _compared_buckets(feed: DataFrame, messages: DataFrame, detector: Detector) -> DataFrame:
+    """``metric, ts, bucket``: each alert's own bucket and those of its baseline."""
     points = intraday.metric_points(intraday.bucket_metrics(feed, messages))
-    slots = F.collect_list(slot_of("ts")).over(in_time_order(METRIC).rowsBetween(-detector.window_rows, 0))
-    alerts = bands.replay(points, METRIC, detector).withColumn("slots", slots).where("is_alert")
-    return alerts.select("metric", "ts", F.explode("slots").alias("slot"))
+    buckets = F.collect_list("ts").over(in_time_order(METRIC).rowsBetween(-detector.window_rows, 0))
+    alerts = bands.replay(points, METRIC, detector).withColumn("buckets", buckets).where("is_alert")
+    return alerts.select("metric", "ts", F.explode("buckets").alias("bucket"))
 
 
-def _cells(feed: DataFrame, messages: DataFrame, users: DataFrame, slots: DataFrame) -> DataFrame:
+def _cells(feed: DataFrame, messages: DataFrame, users: DataFrame, buckets: DataFrame) -> DataFrame:
     """Additive counts per wanted bucket and cell of all dimensions.
 
     A user seen on several devices in one bucket is split evenly between them, so ``dau`` adds up too.
     """
     messages = messages.withColumn("app_version", F.lit(None).cast("string"))
-    events = by_slot(tagged_events(feed, messages, DEVICE_DIMENSIONS)).join(slots, "slot", "left_semi")
+    events = tagged_events(feed, messages, DEVICE_DIMENSIONS).withColumn("bucket", start_of("time"))
     in_feed = (has_user() & (F.col("feed_rows") > 0)).cast("int")
     return (
-        per_user(events, "slot", *DEVICE_DIMENSIONS)
+        per_user(events.join(buckets, "bucket", "left_semi"), "bucket", *DEVICE_DIMENSIONS)
         .join(users.select("user_id", "acquired_via"), "user_id", "left")
-        .withColumn("dau", F.try_divide(in_feed, F.sum(in_feed).over(Window.partitionBy("user_id", "slot"))))
-        .groupBy("slot", *DIMENSIONS)
+        .withColumn("dau", F.try_divide(in_feed, F.sum(in_feed).over(Window.partitionBy("user_id", "bucket"))))
+        .groupBy("bucket", *DIMENSIONS)
         .agg(*sums("dau", *_ACTORS), *(F.count_if(F.col(n) > 0).alias(who) for n, who in _ACTORS.items()))
         .fillna(0, ["dau"])
     )
@@ -129,7 +130,7 @@ def _cells(feed: DataFrame, messages: DataFrame, users: DataFrame, slots: DataFr
 
 def _evidence(cells: DataFrame) -> DataFrame:
     """Per alert and cell, the ``actual`` count and the ``basis`` count that it should be proportional to."""
-    metric, current = F.col("metric"), F.col("slot") == slot_of("ts")
+    metric, current = F.col("metric"), F.col("bucket") == F.col("ts")
     is_rate = metric == "ctr"
     count = F.coalesce(*(F.when(metric == name, F.col(name)) for name in ("dau", "views", "sent")), "likes")
     actors = F.coalesce(*(F.when(metric == name, F.col(who)) for name, who in _ACTORS.items()), "dau")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.numbers import TOLERANCE, mean_of, percent, rounded, total
 from feedgauge.operators.activity import view_and_like_counts
 from feedgauge.operators.kpis import FEED_METRICS
-from feedgauge.operators.periods import by_day
+from feedgauge.operators.periods import per_day
 from feedgauge.operators.series import to_long
 
 
@@ -70,9 +70,7 @@ def ctr_breakdown(feed: DataFrame, dimensions: Sequence[str] = ("os", "country",
     today = F.col("shift") == 0
     counts = ("views", "likes")
     slices = (
-        by_day(feed)
-        .groupBy("day", *dimensions)
-        .agg(*view_and_like_counts())
+        per_day(feed, dimensions, *view_and_like_counts())
         .unpivot(["day", *counts], list(dimensions), "dimension", "slice")
         .withColumn("shift", F.explode(F.lit([0, 1])))
         .groupBy(F.date_add("day", "shift").alias("day"), "dimension", "slice")

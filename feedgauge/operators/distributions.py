@@ -13,15 +13,14 @@ from feedgauge.functions.numbers import total
 from feedgauge.operators.activity import has_user, sums, view_and_like_counts
 from feedgauge.operators.bands import DEFAULT_DETECTOR
 from feedgauge.operators.kpis import with_ctr
-from feedgauge.operators.periods import by_day
+from feedgauge.operators.periods import per_day
 
 ACTIVITY_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 
 
 def events_by_user(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``keys, day, user_id, events``: each active user's number of rows."""
-    user_days = by_day(events).where(has_user()).groupBy(*keys, "day", "user_id")
-    return user_days.agg(F.count("*").alias("events"))
+    """``keys, user_id, day, events``: each active user's number of rows."""
+    return per_day(events.where(has_user()), [*keys, "user_id"], F.count("*").alias("events"))
 
 
 def activity_quantiles(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -41,10 +40,7 @@ def kpis_without_outliers(
 ) -> DataFrame:
     """The daily figures without the users whose rows that day exceed its upper interquartile fence."""
     histogram = (
-        by_day(feed)
-        .where(has_user())
-        .groupBy("day", "user_id")
-        .agg(F.count("*").alias("events"), *view_and_like_counts())
+        per_day(feed.where(has_user()), ["user_id"], F.count("*").alias("events"), *view_and_like_counts())
         .groupBy("day", "events")
         .agg(F.count("*").alias("users"), *sums("views", "likes"))
     )

@@ -13,24 +13,19 @@ from feedgauge.workspace import checkpointed, stored
 # A user's outgoing links are spread over join keys of about this many links each.
 LINKS_PER_SHARD = 100_000
 _STEPS_PER_CHECKPOINT = 5
+_HOPS_PER_MERGE = 4
 
 
 def component_labels(links: DataFrame) -> DataFrame:
     """``node, label`` for every node of ``links`` (two id columns) that has a neighbour.
 
-    Nodes share a label exactly if they are connected. Each pass merges every node into the neighbour
-    with the least hash, which shrinks the graph by a constant factor whatever its shape; a chain of any
-    length takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
+    Nodes share a label exactly if they are connected. Each pass merges every node into a nearby one with a
+    smaller hash, which shrinks the graph by a constant factor whatever its shape; a chain of any length
+    takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
     """
     edges, merges = stored(_simple_edges(links)), []
     while not edges.isEmpty():
-        seed = F.lit(len(merges))
-        leader = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
-        merge = stored(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("label"))
-            .groupBy("node")
-            .agg(F.min_by("label", F.xxhash64(seed, "label")).alias("label"))
-        )
+        merge = stored(_merge_targets(edges, seed=F.lit(len(merges))))
         merges.append(merge)
         relabelled = edges.join(merge.toDF("a", "label_a"), "a").join(merge.toDF("b", "label_b"), "b")
         edges = stored(_simple_edges(relabelled.select("label_a", "label_b")))
@@ -42,6 +37,19 @@ def component_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _merge_targets(edges: DataFrame, seed: Column) -> DataFrame:
+    """``node, label``: where a few hops lead that each go to the neighbour with the least hash, or stay."""
+    leader = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
+    targets = hop = stored(
+        edges.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("label"))
+        .groupBy("node")
+        .agg(F.min_by("label", F.xxhash64(seed, "label")).alias("label"))
+    )
+    for _ in range(_HOPS_PER_MERGE - 1):
+        targets = targets.join(hop.toDF("label", "next"), "label").select("node", F.col("next").alias("label"))
+    return targets
+
+
 def _simple_edges(links: DataFrame) -> DataFrame:
     one, other = (F.col(name) for name in links.columns)
     ends = [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]

@@ -6,11 +6,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKET, BUCKETS_PER_DAY, day_of, quotient, slot_number, slot_start
+from feedgauge.functions.clock import BUCKET, DAY, day_of, slot_number, slot_of, slot_start, start_of
 from feedgauge.functions.numbers import total
 from feedgauge.functions.text import minute_text
 from feedgauge.operators.activity import anonymous, group_totals, has_user, is_view, per_user, tagged_events
-from feedgauge.operators.periods import by_slot, closed_buckets, since_day, timed_between
+from feedgauge.operators.periods import closed_buckets, per_day, per_slot, since_day, timed_between
 from feedgauge.operators.series import to_long
 
 # ``dau`` here is the number of distinct feed users of the bucket, not of the day.
@@ -21,8 +21,8 @@ def slot_totals(
     feed: DataFrame, messages: DataFrame, slices: Sequence[str] = (), width: timedelta = BUCKET
 ) -> DataFrame:
     """All counts of both logs per slice and ``slot`` that has a row in either."""
-    events = by_slot(tagged_events(feed, messages, slices), width)
-    return per_user(events, *slices, "slot").groupBy(*slices, "slot").agg(*group_totals())
+    users = per_user(tagged_events(feed, messages, slices), *slices, start_of("time", width).alias("ts"))
+    return users.groupBy(*slices, "ts").agg(*group_totals()).withColumn("slot", slot_of("ts", width)).drop("ts")
 
 
 def with_ts_and_ctr(totals: DataFrame, width: timedelta = BUCKET) -> DataFrame:
@@ -70,12 +70,8 @@ def metric_points(buckets: DataFrame, slices: Sequence[str] = ()) -> DataFrame:
 
 def bucket_senders(messages: DataFrame, width: timedelta = BUCKET) -> DataFrame:
     """``ts, senders, sent`` for every bucket with messages."""
-    return (
-        by_slot(messages, width)
-        .groupBy("slot")
-        .agg(F.count_distinct("user_id").alias("senders"), F.count("receiver_id").alias("sent"))
-        .select(slot_start(F.col("slot"), width).alias("ts"), "senders", "sent")
-    )
+    counts = [F.count_distinct("user_id").alias("senders"), F.count("receiver_id").alias("sent")]
+    return per_slot(messages, [], *counts, width=width).drop("slot")
 
 
 def slot_grid(spark: SparkSession, start: datetime, end: datetime) -> DataFrame:
@@ -98,36 +94,27 @@ def running_pace(feed: DataFrame) -> DataFrame:
     A user is counted in the first bucket of their day, which turns the running distinct count into a
     running sum over at most 96 rows.
     """
-    events = by_slot(feed)
-    day = quotient(F.col("slot"), BUCKETS_PER_DAY)
-    arrivals = (
-        events.where(has_user())
-        .groupBy(day, "user_id")
-        .agg(F.min("slot").alias("slot"))
-        .select("slot", F.lit(1).alias("users"), F.lit(0).alias("views"))
-    )
-    views = events.select(
-        "slot", F.lit(0).alias("users"), F.when(is_view(), 1).otherwise(0).alias("views")
-    )
-    steps = (
-        arrivals.unionByName(views)
-        .groupBy("slot")
-        .agg(F.sum("users").alias("users"), F.sum("views").alias("views"))
+    arrivals = per_day(feed.where(has_user()), ["user_id"], F.min("time").alias("time")).select("time", "user_id")
+    steps = per_slot(
+        feed.select("time", "action").unionByName(arrivals, allowMissingColumns=True),
+        [],
+        F.count("user_id").alias("users"),
+        F.count_if(is_view()).alias("views"),
     )
 
     # Each step counts on its own day, and again as the comparison for the next day.
     own = F.col("shift") == 0
     paired = (
-        steps.withColumn("shift", F.explode(F.lit([0, BUCKETS_PER_DAY])))
-        .withColumn("slot", F.col("slot") + F.col("shift"))
-        .withColumn("day", day)
+        steps.withColumn("shift", F.explode(F.lit([0, 1])))
+        .withColumn("ts", F.col("ts") + F.lit(DAY) * F.col("shift"))
+        .withColumn("day", day_of("ts"))
     )
     whole_day = Window.partitionBy("day")
-    so_far = whole_day.orderBy("slot")
+    so_far = whole_day.orderBy("ts")
     comparable = F.bool_or(~own).over(whole_day)
     running = paired.select(
         "shift",
-        slot_start(F.col("slot")).alias("ts"),
+        "ts",
         total("users", own).over(so_far).alias("users_so_far"),
         total("views", own).over(so_far).alias("views_so_far"),
         F.when(comparable, total("users", ~own).over(so_far)).alias("previous_users"),

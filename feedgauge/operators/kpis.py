@@ -5,10 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import DAY
+from feedgauge.functions.clock import DAY, start_of
 from feedgauge.functions.numbers import ratio
 from feedgauge.operators.activity import has_user, is_like, is_view, sums, view_and_like_counts
-from feedgauge.operators.periods import by_day, on_day, trailing_days
+from feedgauge.operators.periods import on_day, per_day, trailing_days
 
 FEED_METRICS = ("dau", "likes", "views", "ctr")
 REPORT_TIME_OF_DAY = timedelta(hours=11)
@@ -29,7 +29,7 @@ def with_ctr(counts: DataFrame) -> DataFrame:
 
 def daily_feed_kpis(feed: DataFrame) -> DataFrame:
     """``day, dau, views, likes, ctr`` for every day with feed rows. Repeated rows count."""
-    return with_ctr(by_day(feed).groupBy("day").agg(*feed_counts()))
+    return with_ctr(per_day(feed, [], *feed_counts()))
 
 
 def feed_kpis(feed: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
@@ -44,18 +44,15 @@ def feed_kpis_on(feed: DataFrame, as_of: datetime, days_ago: int = 1) -> DataFra
 
 def restatements(feed: DataFrame, report_time: timedelta = REPORT_TIME_OF_DAY) -> DataFrame:
     """Each day's final figures beside those that the next morning's report could see."""
-    deadline = F.col("day").cast("timestamp_ntz") + F.lit(DAY + report_time)
+    deadline = start_of("time", DAY) + F.lit(DAY + report_time)
     in_time = F.col("in_time")
-    user_days = (
-        by_day(feed)
-        .withColumn("in_time", F.col("received_at") <= deadline)
-        .groupBy("day", "user_id")
-        .agg(
-            F.bool_or(in_time).alias("reported"),
-            F.count_if(in_time & is_view()).alias("reported_views"),
-            F.count_if(in_time & is_like()).alias("reported_likes"),
-            *view_and_like_counts(),
-        )
+    user_days = per_day(
+        feed.withColumn("in_time", F.col("received_at") <= deadline),
+        ["user_id"],
+        F.bool_or(in_time).alias("reported"),
+        F.count_if(in_time & is_view()).alias("reported_views"),
+        F.count_if(in_time & is_like()).alias("reported_likes"),
+        *view_and_like_counts(),
     )
     days = user_days.groupBy("day").agg(
         F.count_if(has_user() & F.col("reported")).alias("reported_dau"),
@@ -76,9 +73,7 @@ def kpi_cube(feed: DataFrame, users: DataFrame) -> DataFrame:
     """
     cell = ("day", "rolled_up", *CUBE_FLAGS)
     visits = (
-        by_day(feed)
-        .groupBy("day", "user_id", "os", "country")
-        .agg(*view_and_like_counts())
+        per_day(feed, ["user_id", "os", "country"], *view_and_like_counts())
         .repartition("user_id")
         .join(users.select("user_id", "acquired_via"), "user_id", "left")
         .withColumn("rolled_up", F.lit(0))

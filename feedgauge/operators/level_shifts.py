@@ -9,18 +9,16 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedgauge.functions.clock import quotient
 from feedgauge.functions.numbers import TOLERANCE
-from feedgauge.operators.long_series import MAX_SERIES_ROWS, all_short, numbered
-from feedgauge.sources.schemas import DOUBLE, LONG, TIME, struct_of
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, all_short, numbered, packed
 from feedgauge.workspace import stored
 
-_SEGMENT = struct_of(first_ts=TIME, last_ts=TIME, points=LONG, mean_value=DOUBLE)
+_SEGMENT_COLUMNS = ("first_ts", "last_ts", "points", "mean_value")
 
 
 @dataclass(frozen=True)
@@ -43,6 +41,19 @@ class CutRule:
         best = np.argmax(gains >= gains.max() - TOLERANCE)
         return int(before[best]) if gains[best] > self.min_gain + TOLERANCE else None
 
+    def segments(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut until no cut is worth making; return each segment's first position, size and mean."""
+        pending, final = [(0, len(values))], []
+        while pending:
+            start, end = pending.pop()
+            cut = self.best_cut(values[start:end])
+            if cut is None:
+                final.append((start, end - start))
+            else:
+                pending += [(start + cut, end), (start, start + cut)]
+        starts, sizes = np.array(final).T
+        return starts, sizes, np.add.reduceat(values, starts) / sizes
+
 
 def level_shifts(
     points: DataFrame,
@@ -68,34 +79,26 @@ def level_shifts(
     while not rows.where(~short).isEmpty():
         rows = rows.where(~short)
         segments = _best_cuts(rows, rule, max_rows)
-        finished.append(segments.where(F.col("cut").isNull()).select("segment", *_SEGMENT.names))
+        finished.append(segments.where(F.col("cut").isNull()).select("segment", *_SEGMENT_COLUMNS))
         rows = stored(_apply_cuts(rows, segments.select("segment", "cut").dropna()))
         finished.append(_segment_in_tasks(rows.where(short), ["segment"], rule))
     series = (F.col("segment")[key].alias(key) for key in keys)
-    return reduce(DataFrame.unionByName, finished).select(*series, *_SEGMENT.names)
+    return reduce(DataFrame.unionByName, finished).select(*series, *_SEGMENT_COLUMNS)
 
 
 def _segment_in_tasks(values: DataFrame, keys: Sequence[str], rule: CutRule) -> DataFrame:
-    def segment(series: pa.Table) -> pa.Table:
-        series = series.sort_by("ts")
-        levels = series["value"].to_numpy()
-        pending, final = [(0, len(levels))], []
-        while pending:
-            start, end = pending.pop()
-            cut = rule.best_cut(levels[start:end])
-            if cut is None:
-                final.append((start, end))
-            else:
-                pending += [(start + cut, end), (start, start + cut)]
-        starts, ends = np.array(final).T
-        heads = series.select([*keys, "ts"]).take(starts)
-        means = np.add.reduceat(levels, starts) / (ends - starts)
-        columns = [*heads.columns, series["ts"].take(ends - 1), ends - starts, means]
-        return pa.table(columns, [*keys, *_SEGMENT.names])
-
-    key_columns = struct_of(**{key: values.schema[key].dataType for key in keys})
-    series = values.select(*keys, "ts", "value").groupBy(*keys)
-    return series.applyInArrow(segment, StructType([*key_columns, *_SEGMENT]))
+    @F.pandas_udf("start array<long>, points array<long>, mean_value array<double>")
+    def segment(all_series: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(rule.segments, all_series), columns=["start", "points", "mean_value"])
+
+    start, times = F.col("start"), F.col("times")
+    return (
+        packed(values.select(*keys, "ts", "value"), keys)
+        .select(*keys, F.col("series.ts").alias("times"), segment("series.value").alias("found"))
+        .select(*keys, times, F.inline(F.arrays_zip("found.start", "found.points", "found.mean_value")))
+        .withColumns({"first_ts": times[start], "last_ts": times[start + F.col("points") - 1]})
+        .select(*keys, *_SEGMENT_COLUMNS)
+    )
 
 
 def _best_cuts(rows: DataFrame, rule: CutRule, block_rows: int) -> DataFrame:

@@ -24,6 +24,16 @@ def all_short(points: DataFrame, max_rows: int) -> bool:
     return points.select("ts").distinct().count() <= max_rows
 
 
+def packed(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series, with its other columns as ``series``, an array in time order.
+
+    Only for series whose length has been checked. Python then takes thousands of them in one call, where a
+    grouped map would pay for a call each. Packing shrinks nothing, so it waits until after the shuffle.
+    """
+    point = F.struct("ts", *(name for name in points.columns if name not in (*keys, "ts")))
+    return points.repartition(*keys).groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("series"))
+
+
 def numbered(points: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int) -> DataFrame:
     """Add each point's ``position`` in its series, from 0, and the series' ``length``.
 

@@ -1,15 +1,16 @@
-"""The slices of a log that a run looks at.
+"""The slices of a log that a run looks at, and aggregates by day or slot.
 
 All bounds are literals on the raw time column, so they reach the scan. Apply them to each log before
 bucketing or joining; Spark cannot push them through either.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKET, DAY, MICROSECOND, day_of, floor_time, instant, slot_of
+from feedgauge.functions.clock import BUCKET, DAY, MICROSECOND, day_of, floor_time, instant, slot_of, start_of
 from feedgauge.sources.schemas import EVENT_DAY
 
 
@@ -64,11 +65,22 @@ def received_by(events: DataFrame, as_of: datetime) -> DataFrame:
     return events.where(F.col("received_at") <= instant(as_of))
 
 
-def by_day(events: DataFrame) -> DataFrame:
-    """Rows that have a time, with its calendar ``day``."""
-    return events.where(F.col("time").isNotNull()).withColumn("day", day_of("time"))
+def per_day(events: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``keys, day`` and the aggregates: one row for each key and calendar day that has timed rows."""
+    return _per_start(events, keys, start_of("time", DAY).alias("day"), aggregates).withColumn("day", day_of("day"))
 
 
-def by_slot(events: DataFrame, width: timedelta = BUCKET) -> DataFrame:
-    """Rows that have a time, with its ``slot``."""
-    return events.where(F.col("time").isNotNull()).withColumn("slot", slot_of("time", width))
+def per_slot(events: DataFrame, keys: Sequence[str], *aggregates: Column, width: timedelta = BUCKET) -> DataFrame:
+    """``keys, ts``, the aggregates and ``slot``: one row for each key and slot that has timed rows."""
+    slots = _per_start(events, keys, start_of("time", width).alias("ts"), aggregates)
+    return slots.withColumn("slot", slot_of("ts", width))
+
+
+def join_days(events: DataFrame, days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each event beside every row of ``days`` that has the event's ``day`` and ``keys``."""
+    days = days.withColumn("midnight", F.col("day").cast("timestamp_ntz"))
+    return events.withColumn("midnight", start_of("time", DAY)).join(days, ["midnight", *keys]).drop("midnight")
+
+
+def _per_start(events: DataFrame, keys: Sequence[str], start: Column, aggregates: Sequence[Column]) -> DataFrame:
+    return events.groupBy(*keys, start).agg(*aggregates) if aggregates else events.select(*keys, start).distinct()

@@ -11,7 +11,7 @@ from feedgauge.functions.clock import BUCKET, day_of, slot_number, slot_start
 from feedgauge.functions.numbers import total
 from feedgauge.operators.activity import is_like, is_view
 from feedgauge.operators.kpis import feed_counts, with_ctr
-from feedgauge.operators.periods import by_day, by_slot, timed_between
+from feedgauge.operators.periods import per_day, per_slot, timed_between
 
 # Feed rows that agree in these columns are one event.
 EVENT_IDENTITY = ("user_id", "post_id", "time", "action")
@@ -47,7 +47,7 @@ def silence_gaps(events: DataFrame, keys: Sequence[str], start: datetime, end: d
 
     Keys are watched if they have any row in the period, and runs at either end of it count.
     """
-    active = by_slot(timed_between(events, start, end)).select(*keys, "slot").distinct()
+    active = per_slot(timed_between(events, start, end), keys)
     in_order = Window.partitionBy(*keys).orderBy("slot")
     neighbours = active.withColumns(
         {
@@ -94,4 +94,4 @@ def cleaned_feed(feed: DataFrame) -> DataFrame:
 def cleaned_kpis(cleaned: DataFrame) -> DataFrame:
     """The daily figures of a cleaned feed, with its ``events`` and the rows ``removed`` as copies."""
     sizes = [F.count("*").alias("events"), F.sum(F.col("copies") - 1).alias("removed")]
-    return with_ctr(by_day(cleaned).groupBy("day").agg(*sizes, *feed_counts()))
+    return with_ctr(per_day(cleaned, [], *sizes, *feed_counts()))

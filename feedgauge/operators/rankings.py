@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedgauge.operators.activity import is_view, view_and_like_counts
 from feedgauge.operators.distributions import events_by_user
 from feedgauge.operators.kpis import with_ctr
-from feedgauge.operators.periods import by_day
+from feedgauge.operators.periods import join_days, per_day
 from feedgauge.workspace import stored
 
 
@@ -38,13 +38,10 @@ def top_posts(feed: DataFrame, places: int = 10) -> DataFrame:
     Viewers are counted in a second pass, for the leading posts only. Counting them for every post
     would shuffle nearly the whole log.
     """
-    post_day = ["day", "post_id"]
-    events = by_day(feed).dropna(subset="post_id")
-    viewed = events.groupBy(post_day).agg(*view_and_like_counts()).where(F.col("views") > 0)
+    viewed = per_day(feed.dropna(subset="post_id"), ["post_id"], *view_and_like_counts()).where(F.col("views") > 0)
     leaders = stored(top(viewed, ["day"], [F.desc("views"), F.asc("post_id")], places))
     reach = (
-        events.where(is_view())
-        .join(leaders, post_day)
+        join_days(feed.where(is_view()), leaders, ["post_id"])
         .groupBy("day", "place", "post_id", "views", "likes")
         .agg(F.count_distinct("user_id").alias("viewers"))
     )

@@ -11,7 +11,7 @@ from feedgauge.functions.clock import WEEK, day_of, slot_start
 from feedgauge.functions.numbers import total
 from feedgauge.operators.activity import both_logs, has_user
 from feedgauge.operators.audience import active_days
-from feedgauge.operators.periods import by_slot
+from feedgauge.operators.periods import per_slot
 
 # The audiences of a day, and how many days ending with it each one spans.
 AUDIENCE_SPANS = {"dau": 1, "wau": 7, "mau": 30}
@@ -55,7 +55,7 @@ def retention_cohorts(feed: DataFrame, users: DataFrame) -> DataFrame:
 def weekly_audience_flow(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each week's users of either log as new, retained or returned, and those lost since the last."""
     events = both_logs(feed, messages, "user_id", "time").where(has_user())
-    user_weeks = by_slot(events, WEEK).select("user_id", "slot").distinct()
+    user_weeks = per_slot(events, ["user_id"], width=WEEK)
     absence = F.col("slot") - F.lag("slot").over(Window.partitionBy("user_id").orderBy("slot"))
     kinds = user_weeks.withColumn("absence", absence).groupBy("slot", "absence").count()
 

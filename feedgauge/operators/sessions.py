@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import HOUR, slot_of
+from feedgauge.functions.clock import HOUR, start_of
 from feedgauge.operators.activity import is_like, is_view
 
 # An aggregate that can be applied to its own results, such as a sum, and the value it aggregates.
@@ -23,7 +23,7 @@ def merge_runs(
     slots then sees at most one row per slot, however busy the key is.
     """
     first, last = f"first_{time}", f"last_{time}"
-    slots = rows.groupBy(*keys, slot_of(time, gap)).agg(
+    slots = rows.groupBy(*keys, start_of(time, gap)).agg(
         F.min(time).alias(first),
         F.max(time).alias(last),
         *(merge(value).alias(name) for name, (merge, value) in measures.items()),

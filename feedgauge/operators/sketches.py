@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import day_of, micros_between
+from feedgauge.functions.clock import DAY, day_of, micros_between, start_of
 from feedgauge.operators.activity import has_user
-from feedgauge.operators.periods import by_day
+from feedgauge.operators.periods import per_day
 from feedgauge.operators.retention import AUDIENCE_SPANS
 
 # A HyperLogLog sketch of 2**14 registers takes 8 KB and has a standard error of 0.8%.
@@ -20,9 +20,9 @@ DELAY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def user_summaries(feed: DataFrame, keys: Sequence[str] = (), bits: int = SKETCH_BITS) -> DataFrame:
-    """``day, keys, events, users``: the exact number of rows with a user, and a sketch of those users."""
-    days = by_day(feed).where(has_user()).groupBy("day", *keys)
-    return days.agg(F.count("*").alias("events"), F.hll_sketch_agg("user_id", bits).alias("users"))
+    """``keys, day, events, users``: the exact number of rows with a user, and a sketch of those users."""
+    summary = [F.count("*").alias("events"), F.hll_sketch_agg("user_id", bits).alias("users")]
+    return per_day(feed.where(has_user()), keys, *summary)
 
 
 def rolling_estimates(summaries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +68,7 @@ def delay_quantiles(events: DataFrame, keys: Sequence[str] = (), rank_error: flo
     shares, accuracy = list(DELAY_QUANTILES.values()), math.ceil(1 / rank_error)
     days = (
         events.dropna(subset="time")
-        .select(*keys, day_of("received_at").alias("arrival_day"), delay.alias("delay"))
+        .select(*keys, start_of("received_at", DAY).alias("arrival_day"), delay.alias("delay"))
         .groupBy(*keys, "arrival_day")
         .agg(
             F.count("*").alias("row_count"),
@@ -77,7 +77,7 @@ def delay_quantiles(events: DataFrame, keys: Sequence[str] = (), rank_error: flo
         )
     )
     quantiles = {name: F.col("quantiles")[i] for i, name in enumerate(DELAY_QUANTILES)}
-    return days.withColumns(quantiles).drop("quantiles")
+    return days.withColumns({"arrival_day": day_of("arrival_day"), **quantiles}).drop("quantiles")
 
 
 def heavy_accounts(events: DataFrame, keys: Sequence[str] = (), share: float = 0.002) -> DataFrame:

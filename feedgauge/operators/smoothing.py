@@ -5,16 +5,12 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedgauge.functions.numbers import TOLERANCE
-from feedgauge.operators.long_series import MAX_SERIES_ROWS, along_series
-from feedgauge.sources.schemas import DOUBLE, LONG, struct_of
-
-_ADDED = struct_of(expected=DOUBLE, spread=DOUBLE, predecessors=LONG)
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, along_series, packed
 
 
 def smoothed_verdicts(
@@ -33,17 +29,26 @@ def smoothed_verdicts(
     if not 0 < weight < 1:
         raise ValueError("The weight must lie between 0 and 1")
 
-    def track(series: pa.Table) -> pa.Table:
-        series = series.sort_by("ts")
-        means, variances = _running_moments(series["value"].to_numpy().tolist(), weight)
-        predecessors = np.arange(len(series))
-        first = predecessors == 0
-        added = (pa.array(means, mask=first), pa.array(np.sqrt(variances), mask=first), predecessors)
-        return pa.table([*series.columns, *added], [*series.column_names, *_ADDED.names])
+    @F.pandas_udf("mean array<double>, variance array<double>")
+    def track(all_series: pd.Series) -> pd.DataFrame:
+        moments = [_running_moments(values.tolist(), weight) for values in all_series]
+        return pd.DataFrame(moments, columns=["mean", "variance"])
 
     def operator(frame: DataFrame, groups: Sequence[str]) -> DataFrame:
-        columns = struct_of(**{field.name: field.dataType for field in frame.schema})
-        return frame.groupBy(*groups).applyInArrow(track, StructType([*columns, *_ADDED]))
+        steps = F.posexplode(F.arrays_zip("series", "moments.mean", "moments.variance"))
+        has_past = F.col("predecessors") > 0
+        return (
+            packed(frame, groups)
+            .withColumn("moments", track("series.value"))
+            .select(*groups, steps.alias("predecessors", "step"))
+            .select(
+                *groups,
+                "step.series.*",
+                F.when(has_past, F.col("step.mean")).alias("expected"),
+                F.when(has_past, F.sqrt("step.variance")).alias("spread"),
+                "predecessors",
+            )
+        )
 
     memory = max(warm_up, _rows_until_forgotten(weight))
     tracked = along_series(points, keys, operator, memory, max_rows=max_rows, skip_nulls=True)

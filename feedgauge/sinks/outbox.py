@@ -55,10 +55,11 @@ class Outbox:
         """Make ``messages`` the content of one period, even if there are none."""
         _replace_period(envelope(messages, kind, channel), self.messages_path, kind, period)
 
-    def publish_periods(self, messages: DataFrame, kind: str, channel: str | None = None) -> None:
-        """Replace every period that the ``period`` column of ``messages`` names."""
-        addressed = envelope(messages, kind, channel)
-        replace_partitions(addressed, self.messages_path, PARTITIONS)
+    def publish_periods(
+        self, messages: DataFrame, kind: str, channel: str | None = None, *, large: bool = False
+    ) -> None:
+        """Replace every period that ``messages`` names; ``large`` if one period's messages have no bound."""
+        replace_partitions(envelope(messages, kind, channel), self.messages_path, PARTITIONS, large=large)
 
     def publish_unseen(self, messages: DataFrame, kind: str, keys: Sequence[str]) -> None:
         """Add messages to their periods, except those whose ``keys`` are there already."""

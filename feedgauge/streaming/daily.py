@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from feedgauge.functions.clock import day_of
 from feedgauge.operators.activity import has_user, sums, view_and_like_counts
 from feedgauge.operators.kpis import with_ctr
-from feedgauge.operators.periods import by_day
 
 # Audience state is kept per block of neighbouring user ids, as one bit per user and day.
 _BLOCK_BITS = 10
@@ -26,7 +26,7 @@ _MEMBERSHIP = int(np.iinfo(np.int32).min)
 
 def live_feed_kpis(feed: DataFrame) -> DataFrame:
     """``day, dau, views, likes, ctr``. A user counts when they are first seen on a day, so ``dau`` is exact."""
-    events = by_day(feed)
+    events = _dated(feed)
     first_sightings = _thinned(events.where(has_user()).select("day", "user_id")).dropDuplicates()
     increments = events.select("day", "action").unionByName(first_sightings, allowMissingColumns=True)
     return with_ctr(increments.groupBy("day").agg(F.count("user_id").alias("dau"), *view_and_like_counts()))
@@ -34,7 +34,7 @@ def live_feed_kpis(feed: DataFrame) -> DataFrame:
 
 def live_audiences(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """``day, shared, feed_only``. A user's first message moves all their days over to ``shared``."""
-    visits = by_day(feed).select("user_id", F.unix_date("day").alias("day"))
+    visits = _dated(feed).select("user_id", F.unix_date("day").alias("day"))
     memberships = messages.select("user_id", F.lit(_MEMBERSHIP).alias("day"))
     facts = _thinned(visits.unionByName(memberships).where(has_user())).select(
         F.shiftright("user_id", _BLOCK_BITS).alias("block"),
@@ -51,6 +51,10 @@ def live_audiences(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return changes.groupBy(F.date_from_unix_date("day").alias("day")).agg(*sums("shared", "feed_only"))
 
 
+def _dated(feed: DataFrame) -> DataFrame:
+    return feed.dropna(subset="time").withColumn("day", day_of("time"))
+
+
 def _thinned(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch.
 
