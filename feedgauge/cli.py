@@ -3,14 +3,15 @@
 import argparse
 import inspect
 import json
+import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from feedgauge.jobs import alerts, ingest, refresh, reports, user_table
+from feedgauge.jobs import alerts, delivery, ingest, refresh, reports, user_table
 from feedgauge.operators.changes import RULES
 from feedgauge.plans import all_plans
 from feedgauge.session import STREAMING_SETTINGS, build_session
@@ -69,6 +70,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
         reports.backfill_report(spark, args.job, *sources, args.output, args.channel)
 
 
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Send the messages in the outbox that haven't gone out yet."""
+    outcomes = delivery.deliver(spark, args.output, args.sender, args.since, args.connections)
+    if failures := outcomes.dropna(subset="error").count():
+        raise SystemExit(f"{failures} of the messages could not be sent; their receipts say why")
+
+
 def refresh_table(spark: SparkSession, args: Namespace) -> None:
     """Recompute the recent days of a stored metrics table."""
     data = Warehouse(spark, args.data)
@@ -143,6 +151,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(merge_users)
     command(ingest_lines)
 
+    sub = command(deliver, data=False)
+    sub.add_argument("--sender", type=pkgutil.resolve_name, required=True, help="module:function that sends a message")
+    sub.add_argument("--since", type=date.fromisoformat, help="skip the periods before this day")
+    sub.add_argument("--connections", type=int, default=1)
+
     sub = command(refresh_table, as_of=True)
     sub.add_argument("table", choices=("daily", "intraday"))
     sub.add_argument("--full", action="store_true", help="load all history")

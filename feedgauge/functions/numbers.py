@@ -62,6 +62,12 @@ def sorted_quantile(values: Column, share: float, size: int | None = None) -> Co
     return F.when(position == index, below).otherwise(below + (above - below) * (position - index))
 
 
+def fences(width: Column | float, q25: Column, q75: Column) -> dict[str, Column]:
+    """``up`` and ``down``, each ``width`` interquartile ranges beyond its quartile."""
+    reach = width * (q75 - q25)
+    return {"up": q75 + reach, "down": q25 - reach}
+
+
 def outside(value: Column, down: Column, up: Column) -> Column:
     """Whether a value lies beyond a band; false where the value or the band is missing."""
     return F.coalesce((value > up + TOLERANCE) | (value < down - TOLERANCE), F.lit(False))

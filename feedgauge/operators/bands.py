@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKETS_PER_DAY, slot_of
-from feedgauge.functions.numbers import mean_of, outside, sorted_quantile
+from feedgauge.functions.numbers import fences, mean_of, outside, sorted_quantile
 from feedgauge.operators.series import METRIC, deviating_from, in_time_order, latest_rows, with_deviation
 
 VERDICT_COLUMNS = ("ts", "value", "up", "down", "is_alert")
@@ -67,9 +67,9 @@ def iqr_bands(
     points = points.withColumn("history", earlier).withColumn("history", complete)
 
     smoothing = series.rowsBetween(-detector.smoothing_back, detector.smoothing_ahead * centred)
-    fences = _fences(F.lit(detector.fence_width), F.col("q25"), F.col("q75"))
+    raw = fences(detector.fence_width, F.col("q25"), F.col("q75"))
     return _with_quartiles(points, detector.window_rows).withColumns(
-        {side: F.avg(fence).over(smoothing) for side, fence in fences.items()}
+        {side: F.avg(fence).over(smoothing) for side, fence in raw.items()}
     )
 
 
@@ -97,15 +97,15 @@ def verdict_from_earlier(points: DataFrame, detector: Detector = DEFAULT_DETECTO
 
     def fences_at(age: int) -> dict[str, Column]:
         history = F.col(f"history_{age}")
-        fences = _fences(F.lit(detector.fence_width), **_quartiles(history, detector.window_rows))
-        return {side: F.when(history[0].isNotNull(), fence) for side, fence in fences.items()}
+        raw = fences(detector.fence_width, **_quartiles(history, detector.window_rows))
+        return {side: F.when(history[0].isNotNull(), fence) for side, fence in raw.items()}
 
     ages = range(detector.smoothing_back, -1, -1)
     histories = {
         f"history_{age}": F.sort_array(F.slice("earlier", age + 1, detector.window_rows)) for age in ages
     }
-    fences = [fences_at(age) for age in ages]
-    band = {side: mean_of([fence[side] for fence in fences]) for side in ("up", "down")}
+    recent = [fences_at(age) for age in ages]
+    band = {side: mean_of([fence[side] for fence in recent]) for side in ("up", "down")}
     banded = points.withColumns(histories).withColumns(band)
     return with_verdict(deviating_from(banded, F.get("earlier", 0))).drop("earlier", *histories)
 
@@ -128,8 +128,8 @@ def replay_with_settings(
     points = points.withColumn("history", own).withColumn("history", complete)
 
     frames = {size: series.rowsBetween(-(size // 2), 0) for size in sorted(window_sizes)}
-    fences = _fences(F.col("fence_width"), F.col("q25"), F.col("q75"))
-    band = {side: _own_average(fence, frames) for side, fence in fences.items()}
+    raw = fences(F.col("fence_width"), F.col("q25"), F.col("q75"))
+    band = {side: _own_average(fence, frames) for side, fence in raw.items()}
     return with_verdict(_with_quartiles(points).withColumns(band))
 
 
@@ -154,7 +154,7 @@ def seasonal_verdicts(
         .withColumn("baseline_points", F.size("history").cast("long"))
         .withColumn("history", F.when(F.col("baseline_points") >= min_points, F.sort_array("history")))
     )
-    band = _with_quartiles(points).withColumns(_fences(F.lit(fence_width), F.col("q25"), F.col("q75")))
+    band = _with_quartiles(points).withColumns(fences(fence_width, F.col("q25"), F.col("q75")))
     return with_verdict(band).drop("slot")
 
 
@@ -168,11 +168,6 @@ def _with_quartiles(points: DataFrame, size: int | None = None) -> DataFrame:
     return points.withColumns(quartiles).withColumn("iqr", F.col("q75") - F.col("q25")).drop("history")
 
 
-def _fences(width: Column, q25: Column, q75: Column) -> dict[str, Column]:
-    reach = width * (q75 - q25)
-    return {"up": q75 + reach, "down": q25 - reach}
-
-
 def _own_average(fence: Column, frames: dict[int, WindowSpec]) -> Column:
     """The average of ``fence`` over the frame that belongs to the row's ``window_rows``."""
     rows = F.col("window_rows")

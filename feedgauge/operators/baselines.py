@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.numbers import TOLERANCE, outside
+from feedgauge.functions.numbers import TOLERANCE, fences, outside
 from feedgauge.operators.bands import DEFAULT_DETECTOR
 from feedgauge.operators.long_series import MAX_SERIES_ROWS, all_short, numbered, packed
 from feedgauge.sources.schemas import DOUBLE, INT, LONG, struct_of
@@ -70,8 +70,7 @@ def _trim_across_tasks(ranked: DataFrame, keys: Sequence[str], fence_width: floa
     )
     ranges = stored(ranges)
 
-    reach = fence_width * (F.col("q75") - F.col("q25"))
-    inside = ~outside(F.col("value"), F.col("q25") - reach, F.col("q75") + reach)
+    inside = ~outside(F.col("value"), **fences(fence_width, F.col("q25"), F.col("q75")))
     while True:
         quartiles = (
             ranked.join(ranges, "series")

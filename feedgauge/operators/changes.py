@@ -1,4 +1,4 @@
-"""How each daily feed figure changed from the day before, and why the click-through rate did."""
+"""How each daily feed figure changed from the day before, and why and whether the click-through rate did."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import TOLERANCE, mean_of, percent, rounded, total
-from feedgauge.operators.activity import view_and_like_counts
+from feedgauge.operators.activity import has_user, view_and_like_counts
 from feedgauge.operators.kpis import FEED_METRICS
 from feedgauge.operators.periods import per_day
 from feedgauge.operators.series import to_long
+from feedgauge.workspace import stored
 
 
 def _symmetric(value: Column, previous: Column, threshold: float) -> tuple[Column, Column]:
@@ -95,3 +96,35 @@ def ctr_breakdown(feed: DataFrame, dimensions: Sequence[str] = ("os", "country",
     }
     explained = slices.withColumns({**rates, **effects}).dropna(subset="mix_effect")
     return explained.select("day", "dimension", "slice", "views", "previous_views", *rates, *effects)
+
+
+def ctr_significance(feed: DataFrame, errors: float = 3.0, min_users: int = 30) -> DataFrame:
+    """``day, users, ctr, previous_ctr, standard_error, is_significant``: is a day's change more than chance?
+
+    One user's views are not independent trials, so the error is taken over the ``users`` of either day, by the
+    delta method (Deng, Knoblich and Lu, 2018). Each user pulls a day's rate by their likes beyond that rate; the
+    error of the change comes from how much those pulls differ between the two days. A change is significant if
+    it exceeds ``errors`` standard errors and rests on ``min_users``. Rows without a user don't count, and a day
+    has a row only if both it and the day before have views.
+    """
+    user_days = stored(per_day(feed.where(has_user()), ["user_id"], *view_and_like_counts()))
+    rate = F.try_divide(F.sum("likes"), F.sum("views"))
+    days = stored(user_days.groupBy("day").agg(F.sum("views").alias("all_views"), rate.alias("ctr")).dropna())
+
+    pull = (F.col("likes") - F.col("ctr") * F.col("views")) / F.col("all_views")
+    noise = (
+        user_days.join(days, "day")
+        .withColumn("shift", F.explode(F.lit([0, 1])))
+        .groupBy(F.date_add("day", "shift").alias("day"), "user_id")
+        .agg(F.sum(F.when(F.col("shift") == 0, pull).otherwise(-pull)).alias("swing"))
+        .groupBy("day")
+        .agg(F.count("*").alias("users"), F.sqrt(F.sum(F.col("swing") ** 2)).alias("standard_error"))
+    )
+    days_before = days.select(F.date_add("day", 1).alias("day"), F.col("ctr").alias("previous_ctr"))
+    beyond_chance = F.abs(F.col("ctr") - F.col("previous_ctr")) > errors * F.col("standard_error") + TOLERANCE
+    return (
+        noise.join(days, "day")
+        .join(days_before, "day")
+        .select("day", "users", "ctr", "previous_ctr", "standard_error")
+        .withColumn("is_significant", beyond_chance & (F.col("users") >= min_users))
+    )

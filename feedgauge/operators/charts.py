@@ -1,6 +1,6 @@
 """Charts as tables of points, ``panel, series, x, y``, for any tool to draw. Null points are kept."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,19 +44,16 @@ def app_trend(figures: DataFrame) -> DataFrame:
     return daily_trend(figures, APP_PANELS)
 
 
+def band_lines(banded: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys`` and one panel per metric, with the lines ``metric``, ``up`` and ``down``."""
+    lines = banded.select(
+        *keys, F.col("metric").alias("panel"), F.col("ts").alias("x"), F.col("value").alias("metric"), "up", "down"
+    )
+    points = lines.unpivot([*keys, "panel", "x"], ["metric", "up", "down"], "series", "y")
+    return points.select(*keys, "panel", "series", "x", "y")
+
+
 def alert_context(verdicts: DataFrame) -> DataFrame:
-    """The lines ``metric``, ``up`` and ``down`` of each metric whose latest point alerts."""
+    """The :func:`band_lines` of each metric whose latest point alerts."""
     alerting = F.max_by("is_alert", "ts").over(Window.partitionBy("metric"))
-    lines = (
-        verdicts.withColumn("alerting", alerting)
-        .where("alerting")
-        .select(
-            F.col("metric").alias("panel"),
-            F.col("ts").alias("x"),
-            F.col("value").alias("metric"),
-            "up",
-            "down",
-        )
-    )
-    points = lines.unpivot(["panel", "x"], ["metric", "up", "down"], "series", "y")
-    return points.select("panel", "series", "x", "y")
+    return band_lines(verdicts.withColumn("alerting", alerting).where("alerting"))

@@ -1,12 +1,13 @@
-"""Exact quantiles of events per user and day.
+"""Exact quantiles of groups that no task could hold, above all of events per user and day.
 
-Quantiles are taken over a histogram of the users' counts. A day with ``n`` rows has fewer than
-``sqrt(2n)`` distinct counts, so no task ever holds a day's users.
+Spark's exact percentile keeps one entry per distinct value. That is little for the users' counts: a day with
+``n`` rows has fewer than ``sqrt(2n)`` different ones. Other values are first narrowed down by a sketch.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import total
@@ -14,10 +15,39 @@ from feedgauge.operators.activity import has_user, sums, view_and_like_counts
 from feedgauge.operators.bands import DEFAULT_DETECTOR
 from feedgauge.operators.kpis import with_ctr
 from feedgauge.operators.periods import per_day
+from feedgauge.workspace import stored
 
 ACTIVITY_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 
 
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
+    """``keys, count`` and one linearly interpolated quantile of ``column`` for each named share.
+
+    A sketch finds a narrow bracket that is sure to contain the quantile. Moving every value outside it to its
+    edge leaves the quantile as it is, and leaves few distinct values. For ``n`` rows, the sketch and the bracket
+    both hold on the order of ``sqrt(n)``. ``rows`` is read three times, so it should be a stored table.
+    """
+    accuracy = math.isqrt(rows.count()) + 1
+    margin = 3 / accuracy
+    values = rows.select(F.struct(*keys).alias("group"), column).dropna(subset=column)
+
+    def bracket(share: float) -> Column:
+        edges = F.percentile_approx(column, [max(share - margin, 0.0), min(share + margin, 1.0)], accuracy)
+        # In a small group the margin is less than the two rows that a quantile lies between.
+        return F.when(F.count("*") >= 4 * accuracy, edges)
+
+    def quantile(name: str) -> Column:
+        return F.percentile(F.least(F.greatest(column, F.get(name, 0)), F.get(name, 1)), shares[name])
+
+    brackets = values.groupBy("group").agg(*(bracket(share).alias(name) for name, share in shares.items()))
+    return (
+        values.join(stored(brackets), "group")
+        .groupBy("group")
+        .agg(F.count("*").alias("count"), *(quantile(name).alias(name) for name in shares))
+        .select("group.*", "count", *shares)
+    )
+
+
 def events_by_user(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``keys, user_id, day, events``: each active user's number of rows."""
     return per_day(events.where(has_user()), [*keys, "user_id"], F.count("*").alias("events"))

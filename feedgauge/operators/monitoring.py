@@ -12,6 +12,7 @@ from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.long_series import MAX_SERIES_ROWS, along_series
 from feedgauge.operators.periods import closed_buckets, received_by, since_day
 from feedgauge.operators.series import NODE_METRIC, resolve_readings
+from feedgauge.workspace import stored
 
 
 def node_bands(
@@ -38,9 +39,13 @@ def latest_node_verdicts(
     readings: DataFrame, as_of: datetime, detector: Detector = DEFAULT_DETECTOR
 ) -> DataFrame:
     """Judge each series' last closed point since yesterday's midnight, as known at ``as_of``."""
-    recent = since_day(received_by(readings, as_of), as_of, column="ts")
-    points = resolve_readings(closed_buckets(recent, as_of, column="ts"))
-    return bands.latest_verdicts(points, NODE_METRIC, detector)
+    return bands.latest_verdicts(resolve_readings(_recent(readings, as_of)), NODE_METRIC, detector)
+
+
+def alerting_node_bands(readings: DataFrame, as_of: datetime, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
+    """The points and centred band, since yesterday's midnight, of each series that alerts at ``as_of``."""
+    alerting = stored(latest_node_verdicts(readings, as_of, detector).where("is_alert").select(*NODE_METRIC))
+    return node_bands(_recent(readings, as_of).join(alerting, list(NODE_METRIC), "left_semi"), detector)
 
 
 def configured_verdicts(
@@ -66,5 +71,9 @@ def configured_verdicts(
     return along_series(points, NODE_METRIC, operator, memory, max_rows=max_rows)
 
 
+def _recent(readings: DataFrame, as_of: datetime) -> DataFrame:
+    return closed_buckets(since_day(received_by(readings, as_of), as_of, column="ts"), as_of, column="ts")
+
+
 def _positive_or(setting: Column, fallback: float) -> Column:
     return F.when(setting > 0, setting).otherwise(fallback)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.operators import audience, kpis
 from feedgauge.operators.activity import both_logs
-from feedgauge.operators.changes import ctr_breakdown, day_over_day
+from feedgauge.operators.changes import ctr_breakdown, ctr_significance, day_over_day
 from feedgauge.sinks.tables import read_stored, replace_partitions
 from feedgauge.sources.tables import Warehouse
 from feedgauge.workspace import new_folder
@@ -30,6 +30,11 @@ def ctr_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctr_breakdown(Warehouse(spark, data_dir).feed)
 
 
+def ctr_change_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's change in click-through rate is more than chance, given how much users differ."""
+    return ctr_significance(Warehouse(spark, data_dir).feed)
+
+
 def audience_overlap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's feed users, split into those who ever send a message and those who never do."""
     data = Warehouse(spark, data_dir)

@@ -56,6 +56,23 @@ CTR_EFFECTS = """
             AS rate_effect
     FROM pairs JOIN days a ON a.day = pairs.day JOIN days b ON b.day = pairs.day - 1"""
 
+CTR_SIGNIFICANCE = """
+    WITH user_days AS (
+        SELECT time::DATE AS day, user_id,
+            count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes
+        FROM feed_actions WHERE user_id IS NOT NULL AND time IS NOT NULL GROUP BY ALL),
+    days AS (
+        SELECT day, sum(views) AS all_views, sum(likes) / all_views AS ctr
+        FROM user_days GROUP BY 1 HAVING all_views > 0),
+    pulls AS (SELECT day, user_id, (likes - ctr * views) / all_views AS pull FROM user_days JOIN days USING (day)),
+    noise AS (
+        SELECT coalesce(a.day, b.day + 1) AS day, count(*) AS users,
+            sqrt(sum((coalesce(a.pull, 0) - coalesce(b.pull, 0)) ^ 2)) AS standard_error
+        FROM pulls a FULL JOIN pulls b ON a.day = b.day + 1 AND a.user_id = b.user_id GROUP BY 1)
+    SELECT a.day, users, a.ctr, b.ctr AS previous_ctr, standard_error,
+        abs(a.ctr - b.ctr) > 3 * standard_error + 1e-9 AND users >= 30 AS is_significant
+    FROM noise JOIN days a ON a.day = noise.day JOIN days b ON b.day = noise.day - 1"""
+
 AUDIENCE_OVERLAP = """
     SELECT time::DATE AS day, count(DISTINCT user_id) AS dau,
         count(DISTINCT user_id) FILTER (is_member) AS shared,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.operators import graph
+from feedgauge.operators import graph, outreach
 from feedgauge.sources.tables import Warehouse
 
 
@@ -20,3 +20,8 @@ def messenger_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def messenger_adoption_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who brought each sender to the messenger, back to the start of the chain."""
     return graph.adoption_chains(Warehouse(spark, data_dir).messages)
+
+
+def spam_wave_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that wrote to three or more strangers within a clock hour, and how many of those answered."""
+    return outreach.contact_bursts(Warehouse(spark, data_dir).messages)

@@ -46,3 +46,12 @@ ADOPTION_CHAINS = """
         UNION ALL
         SELECT s.*, root_id, depth + 1 FROM chains c JOIN senders s ON s.inviter_id = c.user_id)
     SELECT * FROM chains"""
+
+CONTACT_BURSTS = """
+    WITH openings AS (
+        SELECT user_id, time, count(DISTINCT user_id) OVER pair = 2 AS answered
+        FROM message_actions WHERE user_id <> receiver_id AND time IS NOT NULL
+        WINDOW pair AS (PARTITION BY least(user_id, receiver_id), greatest(user_id, receiver_id))
+        QUALIFY row_number() OVER (pair ORDER BY time, user_id) = 1)
+    SELECT user_id, date_trunc('hour', time) AS ts, count(*) AS contacts, count(*) FILTER (answered) AS answered
+    FROM openings GROUP BY 1, 2 HAVING contacts >= 3"""

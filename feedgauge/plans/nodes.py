@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs.alerts import run_node_alerts
-from feedgauge.operators import monitoring, sessions
+from feedgauge.operators import charts, gauges, monitoring, sessions
 from feedgauge.operators.bands import VERDICT_COLUMNS
 from feedgauge.operators.baselines import trimmed_baseline
+from feedgauge.operators.drawings import draw
 from feedgauge.operators.level_shifts import level_shifts
 from feedgauge.operators.series import NODE_METRIC, resolve_readings
 from feedgauge.operators.smoothing import smoothed_verdicts
@@ -36,6 +37,12 @@ def series_alert_messages(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def series_alert_drawings(spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME) -> DataFrame:
+    """An SVG picture for each node that alerts now: its alerting gauges and their bands since yesterday."""
+    banded = monitoring.alerting_node_bands(Warehouse(spark, data_dir).readings, as_of)
+    return draw(charts.band_lines(banded, ["node_id"]), ["node_id"])
+
+
 def series_configured_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts under each metric's own multiplier and window from the catalog."""
     data = Warehouse(spark, data_dir)
@@ -62,3 +69,13 @@ def series_trimmed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series split at its lasting changes of level."""
     return level_shifts(resolve_readings(Warehouse(spark, data_dir).readings), NODE_METRIC)
+
+
+def series_stuck_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a gauge reports the same value, other than zero, for eight buckets or more."""
+    return gauges.stuck_gauges(Warehouse(spark, data_dir).readings)
+
+
+def fleet_outlier_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that lie far from those of the other nodes in the same bucket."""
+    return gauges.fleet_outliers(Warehouse(spark, data_dir).readings)

@@ -1,6 +1,6 @@
 """The results of :mod:`feedgauge.plans.nodes`, in DuckDB SQL. Message bodies are left out."""
 
-from feedgauge.plans.common_sql import NODE_POINTS, verdicts, verdicts_with_settings
+from feedgauge.plans.common_sql import IS_ALERT, NODE_POINTS, verdicts, verdicts_with_settings
 
 _SERIES = "node_id, metric"
 _VERDICTS = verdicts(NODE_POINTS, _SERIES)
@@ -75,3 +75,20 @@ TRIMMED_BASELINES = f"""
         list_aggregate(rest, 'quantile_cont', 0.25) AS q25, list_aggregate(rest, 'quantile_cont', 0.75) AS q75,
         list_avg(rest) AS mean_value
     FROM passes QUALIFY rounds = max(rounds) OVER (PARTITION BY node_id, metric)"""
+
+STUCK_GAUGES = f"""
+    SELECT node_id, metric, value, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS points
+    FROM (
+        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY node_id, metric, value ORDER BY ts) AS run
+        FROM (
+            SELECT *, ts > lag(ts) OVER (PARTITION BY node_id, metric, value ORDER BY ts) + INTERVAL 15 MINUTE AS starts
+            FROM {NODE_POINTS} WHERE value <> 0))
+    GROUP BY node_id, metric, value, run HAVING points >= 8"""
+
+FLEET_OUTLIERS = f"""
+    SELECT node_id, metric, ts, value, nodes, q75 + 5 * (q75 - q25) AS up, q25 - 5 * (q75 - q25) AS down
+    FROM (
+        SELECT *, count(value) OVER peers AS nodes,
+            quantile_cont(value, 0.25) OVER peers AS q25, quantile_cont(value, 0.75) OVER peers AS q75
+        FROM {NODE_POINTS} WINDOW peers AS (PARTITION BY metric, ts))
+    WHERE nodes >= 5 AND {IS_ALERT}"""

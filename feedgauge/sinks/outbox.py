@@ -38,7 +38,7 @@ def envelope(messages: DataFrame, kind: str, channel: str | None = None) -> Data
 
 @dataclass(frozen=True)
 class Outbox:
-    """The ``outbox`` and ``charts`` tables in one output folder."""
+    """The ``outbox``, ``charts`` and ``receipts`` tables in one output folder."""
 
     spark: SparkSession
     folder: str
@@ -51,6 +51,10 @@ class Outbox:
     def charts_path(self) -> str:
         return f"{self.folder}/charts"
 
+    @property
+    def receipts_path(self) -> str:
+        return f"{self.folder}/receipts"
+
     def publish(self, messages: DataFrame, kind: str, period: str, channel: str | None) -> None:
         """Make ``messages`` the content of one period, even if there are none."""
         _replace_period(envelope(messages, kind, channel), self.messages_path, kind, period)

@@ -63,7 +63,7 @@ def write_awkward_warehouse(folder: Path, seed: int = 1) -> None:
     write_table(folder, schemas.MESSAGES, _with_repeats(rng, messages))
     write_table(folder, schemas.USERS, [_user(rng, user) for user in range(-5, 15)])
     write_table(folder, schemas.COLLECTOR_LINES, _with_repeats(rng, lines))
-    write_table(folder, schemas.READINGS, _with_repeats(rng, _readings(rng)))
+    write_table(folder, schemas.READINGS, _with_repeats(rng, _readings(rng)) + _frozen_fleet())
     write_table(folder, schemas.CATALOG, _catalog())
     write_table(folder, schemas.JOB_RUNS, [_run(rng, number) for number in range(300)])
     write_table(folder, schemas.INCIDENTS, [_incident(rng, number) for number in range(20)])
@@ -121,6 +121,15 @@ def _readings(rng: random.Random) -> list[dict]:
     return rows
 
 
+def _frozen_fleet() -> list[dict]:
+    """Nodes whose gauges stand still, until two of them leap in the last closed bucket."""
+    return [
+        {"node_id": node, "metric": "<fan>", "ts": at("2025-04-06 10:45") - QUARTER * age, "value": value}
+        for node, last in enumerate([1.0, 1.0, 1.0, 1.0, 1 + 1e-10, math.nan, None, -1.0, 1e12], start=100)
+        for age, value in enumerate([last, *[1.0] * 7])
+    ]
+
+
 def _catalog() -> list[dict]:
     return [
         {"metric": "views", "display_name": "Views <all>", "dashboard_url": "https://example.invalid/?a=1&b=2"},

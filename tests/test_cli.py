@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedgauge import cli
+from feedgauge.jobs.delivery import backlog
 from feedgauge.plans import all_plans
 from feedgauge.sinks.outbox import Outbox
 from feedgauge.sources import schemas
@@ -65,6 +66,14 @@ def test_table_commands(spark, warehouse, tmp_path, command, table, rows):
     assert spark.read.parquet(str(tmp_path / "out" / table)).count() == rows
 
 
+def test_the_deliver_command_fails_until_everything_is_sent(spark, warehouse, tmp_path):
+    run(spark, "node-alerts", "--data", warehouse, "--output", tmp_path)
+    with pytest.raises(SystemExit, match="1 of the messages"):
+        run(spark, "deliver", "--output", tmp_path, "--sender", "json:dumps")
+    run(spark, "deliver", "--output", tmp_path, "--sender", "builtins:repr")
+    assert backlog(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_stream_command_catches_up_and_stops(spark, tmp_path):
     inbox = tmp_path / "feed_actions.parquet"
     inbox.mkdir()

@@ -9,6 +9,7 @@ import pytest
 from feedgauge.models.decomposition import COMPONENTS, decompose_metrics
 from feedgauge.models.impact import incident_impact
 from feedgauge.operators import causes
+from feedgauge.operators.changes import ctr_significance
 from feedgauge.plans import alerts, alerts_sql, predictions
 from feedgauge.sources.schemas import FEED, INCIDENTS, MESSAGES, USERS
 from tests.tables import QUARTER, assert_same_rows, at, frame, run_sql
@@ -59,6 +60,20 @@ def test_every_alert_in_awkward_rows_gets_one_explanation(spark, awkward_folder)
     assert_same_rows(found, run_sql(awkward_folder, every_alert))
 
 
+def test_a_real_change_in_ctr_is_told_from_the_noise_of_moody_users(spark):
+    rng, days, users, views = np.random.default_rng(5), 61, 100, 20
+    moods = rng.beta(0.5, 2, (days, users))
+    moods[-1] = rng.beta(2, 2, users)
+    rows = [
+        {"user_id": user, "action": action, "time": START + timedelta(days=day)}
+        for (day, user), likes in np.ndenumerate(rng.binomial(views, moods))
+        for action in ["view"] * views + ["like"] * likes
+    ]
+    *ordinary, planted = ctr_significance(frame(spark, FEED, rows)).orderBy("day").collect()
+    assert planted.is_significant and sum(day.is_significant for day in ordinary) <= 1
+    assert np.std([(day.ctr - day.previous_ctr) / day.standard_error for day in ordinary]) == pytest.approx(1, abs=0.25)
+
+
 DAYS = 21
 OUTAGE = START + timedelta(days=10, hours=12)
 END = START + timedelta(days=DAYS)

@@ -6,9 +6,10 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from feedgauge.operators import graph
+from feedgauge.operators import graph, outreach
+from feedgauge.plans import network
 from feedgauge.sources.schemas import FEED, MESSAGES
-from tests.tables import assert_same_rows, at, frame
+from tests.tables import assert_same_rows, at, frame, rows_of, run_sql, sample_folder
 
 START = at("2025-01-01")
 
@@ -60,3 +61,23 @@ def test_the_inviter_wrote_last_before_the_first_message(spark):
     only_later_in_the_hour = [(1, 8, 5), (2, 8, 90)]
     chains = graph.adoption_chains(messages_of(spark, [*inbox, *only_later_in_the_hour, (9, None, 80), (8, 8, 80)]))
     assert_same_rows(chains.where("user_id >= 8").select("user_id", "inviter_id", "depth"), [(9, 3, 1), (8, 1, 1)])
+
+
+def test_only_opening_messages_count_toward_a_burst(spark):
+    to_strangers = [(9, 1, 0), (9, 1, 1), (9, 2, 30), (9, 10, 59), (9, 4, 60), (2, 9, 500), (10, 9, 59)]
+    not_openings = [(5, 9, -1), (9, 5, 10), (6, 9, 20), (9, 6, 20), (9, 9, 5), (9, None, 5), (None, 9, 5)]
+    bursts = outreach.contact_bursts(messages_of(spark, to_strangers + not_openings))
+    assert_same_rows(bursts, [(9, START, 3, 2)])
+
+
+def test_bursts_of_first_contacts_fall_in_the_marked_spam_waves(spark):
+    folder, hour = sample_folder("sf0.1"), timedelta(hours=1)
+    waves = rows_of(run_sql(folder, "SELECT started_at, ended_at FROM incident_labels WHERE kind = 'spam_wave'"))
+    overlaps = np.array(
+        [
+            [start < burst.ts + hour and burst.ts < (end or start + hour) for start, end in waves]
+            for burst in network.spam_wave_senders(spark, folder).collect()
+        ]
+    )
+    precision, recall = overlaps.any(axis=1).mean(), overlaps.any(axis=0).mean()
+    assert precision > 0.9 and recall > 0.8

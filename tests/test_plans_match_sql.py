@@ -32,6 +32,7 @@ SQL = {
     daily.day_over_day_original: daily_sql.ORIGINAL_CHANGE_LABELS,
     daily.day_over_day_symmetric: daily_sql.SYMMETRIC_CHANGE_LABELS,
     daily.ctr_change_breakdown: daily_sql.CTR_EFFECTS,
+    daily.ctr_change_significance: daily_sql.CTR_SIGNIFICANCE,
     daily.audience_overlap_daily: daily_sql.AUDIENCE_OVERLAP,
     daily.audience_as_of_day: daily_sql.AUDIENCE_BY_ADOPTION,
     daily.service_ratios_daily: daily_sql.SERVICE_RATIOS,
@@ -60,6 +61,8 @@ SQL = {
     nodes.alert_episodes: nodes_sql.ALERT_EPISODES,
     nodes.series_smoothed_alerts: nodes_sql.SMOOTHED_VERDICTS,
     nodes.series_trimmed_baseline: nodes_sql.TRIMMED_BASELINES,
+    nodes.series_stuck_gauges: nodes_sql.STUCK_GAUGES,
+    nodes.fleet_outlier_nodes: nodes_sql.FLEET_OUTLIERS,
     engagement.rolling_active_users: engagement_sql.ROLLING_AUDIENCES,
     engagement.retention_cohorts: engagement_sql.COHORT_RETENTION,
     engagement.weekly_audience_flow: engagement_sql.WEEKLY_FLOWS,
@@ -79,6 +82,7 @@ SQL = {
     network.messenger_components: network_sql.COMPONENTS,
     network.messenger_influence_rank: network_sql.INFLUENCE_SCORES,
     network.messenger_adoption_chains: network_sql.ADOPTION_CHAINS,
+    network.spam_wave_senders: network_sql.CONTACT_BURSTS,
 }
 
 every_plan = pytest.mark.parametrize("plan", SQL, ids=lambda plan: plan.__name__)
