@@ -109,7 +109,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     data = Warehouse(spark, args.data)
     job, tables = STREAMS[args.job]
     labels = {"catalog": data.optional(CATALOG)} if job is streams.run_alerts else {}
-    job(*(arriving(spark, data.path(table.name), table) for table in tables), Runner(args.output, args.every), **labels)
+    if args.batch_bytes and len(tables) > 1:
+        raise SystemExit("--batch-bytes would let one log run ahead of the other; it is for jobs with one source")
+    sources = [arriving(spark, data.path(table.name), table, args.batch_bytes) for table in tables]
+    job(*sources, Runner(args.output, args.every), **labels)
     if args.every:
         spark.streams.awaitAnyTermination()
 
@@ -171,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(stream)
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("--every", help="keep running with this interval, such as '1 minute' (default: catch up and stop)")
+    sub.add_argument("--batch-bytes", type=int, help="work a backlog off in batches of about this size")
 
     sub = command(query)
     sub.add_argument("plan", choices=all_plans(), metavar="plan", help="one of: %(choices)s")

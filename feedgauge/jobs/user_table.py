@@ -23,7 +23,7 @@ USER_SCHEMA = struct_of(
     segment=TEXT,
     merged_through=TIME,
 )
-_COPIES = ("a", "b")
+_COPIES = ("user_activity_a", "user_activity_b")
 
 
 @dataclass

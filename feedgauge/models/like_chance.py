@@ -13,6 +13,7 @@ from feedgauge.functions.clock import day_of, instant
 from feedgauge.models.logistic import fit_probability
 from feedgauge.operators.activity import is_like, is_view
 from feedgauge.operators.periods import per_day
+from feedgauge.operators.skew import salted_join
 from feedgauge.workspace import stored
 
 # A like rate starts as if this many exposures at the overall rate had been seen.
@@ -46,17 +47,17 @@ def like_scores(feed: DataFrame, users: DataFrame, cutoff: datetime) -> DataFram
     overall = (likes + 1) / (rows + 2)
 
     age = F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age"))
-    examples = seen
+    lookups = []
     for name, key in _HABITS.items():
         habits = _earlier_rates(seen, key, training, overall).withColumnRenamed("log_odds", name)
         if key == "user_id":
             habits = habits.join(users.select("user_id", age.alias("age")), "user_id", "left")
-        examples = examples.join(stored(habits), [key, "day"])
+        lookups.append((stored(habits), [key, "day"]))
     profile = {
         "decade": F.round(F.coalesce("age", F.lit(TYPICAL_AGE)) / 10),
         "repetition": F.round(F.log2("views")),
     }
-    examples = examples.withColumns(profile)
+    examples = salted_join(seen, *lookups).withColumns(profile)
     score = fit_probability(examples.where(training), [*_HABITS, *profile], "liked")
     return examples.where(~training).select("user_id", "post_id", "day", "liked", score.alias("score"))
 

@@ -11,14 +11,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.numbers import TOLERANCE, fences, outside
+from feedgauge.functions.numbers import TOLERANCE, fences
 from feedgauge.operators.bands import DEFAULT_DETECTOR
-from feedgauge.operators.long_series import MAX_SERIES_ROWS, all_short, numbered, packed
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, numbered, packed, split_by_length
 from feedgauge.sources.schemas import DOUBLE, INT, LONG, struct_of
 from feedgauge.workspace import stored
 
 _SUMMARY = struct_of(rounds=INT, kept=LONG, removed=LONG, q25=DOUBLE, q75=DOUBLE, mean_value=DOUBLE)
 
+# Parquet is read 4,096 rows at a time, so the arrays of a stored table have to stay small.
+_BLOCK_VALUES = 1000
+
 
 def trimmed_baseline(
     points: DataFrame,
@@ -32,14 +35,13 @@ def trimmed_baseline(
     the passes that removed something. A series of up to ``max_rows`` points is trimmed inside one task,
     and longer ones by repeated aggregation over all tasks.
     """
-    values = points.select(*keys, "ts", "value").dropna(subset="value")
-    if all_short(points, max_rows):
-        return _trim_in_tasks(values, keys, fence_width)
-    ranked = stored(numbered(values, keys, ["value", "ts"], max_rows))
-    short = F.col("length") <= max_rows
-    return _trim_in_tasks(ranked.where(short), keys, fence_width).unionByName(
-        _trim_across_tasks(ranked.where(~short), keys, fence_width)
-    )
+    short, long = split_by_length(points.select(*keys, "ts", "value"), keys, max_rows)
+    trimmed = _trim_in_tasks(short.dropna(subset="value"), keys, fence_width)
+    if long is None:
+        return trimmed
+    ranked = numbered(long.dropna(subset="value"), keys, ["value", "ts"], max_rows)
+    blocks = _sorted_blocks(ranked, keys, min(max_rows, _BLOCK_VALUES))
+    return trimmed.unionByName(_trim_across_tasks(blocks, fence_width))
 
 
 def _trim_in_tasks(values: DataFrame, keys: Sequence[str], fence_width: float) -> DataFrame:
@@ -47,7 +49,7 @@ def _trim_in_tasks(values: DataFrame, keys: Sequence[str], fence_width: float) -
     def trim(all_series: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_trim(values, fence_width) for values in all_series], columns=_SUMMARY.names)
 
-    summaries = packed(values.select(*keys, "ts", "value"), keys).withColumn("summary", trim("series.value"))
+    summaries = packed(values, keys).withColumn("summary", trim("series.value"))
     return summaries.select(*keys, "summary.*")
 
 
@@ -62,46 +64,64 @@ def _trim(values: np.ndarray, fence_width: float) -> tuple:
         kept, passes = kept[~beyond], passes + 1
 
 
-def _trim_across_tasks(ranked: DataFrame, keys: Sequence[str], fence_width: float) -> DataFrame:
-    ranked = ranked.select(F.struct(*keys).alias("series"), "position", "value", "length")
-    position, low, high = F.col("position"), F.col("low"), F.col("high")
-    ranges = ranked.where(position == 0).select(
-        "series", F.lit(0).alias("rounds"), position.alias("low"), F.col("length").alias("high")
+def _sorted_blocks(ranked: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """``series, length, start, values``: each series in ascending order, as arrays of at most ``size`` values."""
+    start = F.col("position") - F.col("position") % size
+    blocks = ranked.groupBy(F.struct(*keys).alias("series"), "length", start.alias("start"))
+    return stored(blocks.agg(F.sort_array(F.collect_list("value")).alias("values")))
+
+
+def _trim_across_tasks(blocks: DataFrame, fence_width: float) -> DataFrame:
+    low, high = F.col("low"), F.col("high")
+    whole = {"rounds": F.lit(0), "low": F.col("start"), "high": F.col("length"), "shrunk": F.lit(True)}
+    ranges = stored(blocks.where(F.col("start") == 0).withColumns(whole).select("series", *whole))
+    while not ranges.where("shrunk").isEmpty():
+        ranges = stored(_trim_once(blocks, ranges.select("series", "rounds", "low", "high"), fence_width))
+
+    is_kept = (F.col("start") + F.col("index")).between(low, high - 1)
+    return (
+        blocks.join(ranges, "series")
+        .select("*", F.posexplode("values").alias("index", "value"))
+        .where(is_kept)
+        .withColumns({"kept": high - low, "removed": F.col("length") - (high - low)})
+        .groupBy("series", "rounds", "kept", "removed", "q25", "q75")
+        .agg(F.avg("value").alias("mean_value"))
+        .select("series.*", *_SUMMARY.names)
     )
-    ranges = stored(ranges)
 
-    inside = ~outside(F.col("value"), **fences(fence_width, F.col("q25"), F.col("q75")))
-    while True:
-        quartiles = (
-            ranked.join(ranges, "series")
-            .groupBy(ranges.columns)
-            .agg(_kept_quantile(0.25).alias("q25"), _kept_quantile(0.75).alias("q75"))
-        )
-        outcome = stored(
-            ranked.join(stored(quartiles), "series")
-            .where((position >= low) & (position < high))
-            .groupBy(*quartiles.columns, "length")
-            .agg(
-                F.coalesce(F.min(F.when(inside, position)), low).alias("next_low"),
-                F.coalesce(F.max(F.when(inside, position)) + 1, high).alias("next_high"),
-                F.avg("value").alias("mean_value"),
-            )
-        )
-        shrunk = F.col("next_high") - F.col("next_low") < high - low
-        if outcome.where(shrunk).isEmpty():
-            sizes = {"kept": high - low, "removed": F.col("length") - (high - low)}
-            return outcome.withColumns(sizes).select("series.*", *_SUMMARY.names)
-        ranges = outcome.select(
-            "series",
-            (F.col("rounds") + shrunk.cast("int")).alias("rounds"),
-            F.col("next_low").alias("low"),
-            F.col("next_high").alias("high"),
-        )
+
+def _trim_once(blocks: DataFrame, ranges: DataFrame, fence_width: float) -> DataFrame:
+    """The ``ranges`` after one more pass, with the quartiles that it used and whether it ``shrunk`` them."""
+    quartiles = (
+        blocks.join(ranges, "series")
+        .groupBy(ranges.columns)
+        .agg(_kept_quantile(0.25).alias("q25"), _kept_quantile(0.75).alias("q75"))
+    )
+    fence = fences(fence_width, F.col("q25"), F.col("q75"))
+    below = F.size(F.filter("values", lambda value: value < fence["down"] - TOLERANCE))
+    not_above = F.size(F.filter("values", lambda value: value <= fence["up"] + TOLERANCE))
+
+    low, high, left = F.col("low"), F.col("high"), F.col("next_high") - F.col("next_low")
+    shrunk = (left > 0) & (left < high - low)
+    changes = {
+        "shrunk": shrunk,
+        "rounds": F.col("rounds") + shrunk.cast("int"),
+        "low": F.when(shrunk, F.col("next_low")).otherwise(low),
+        "high": F.when(shrunk, F.col("next_high")).otherwise(high),
+    }
+    return (
+        blocks.join(quartiles, "series")
+        .groupBy(quartiles.columns)
+        .agg(F.greatest(low, F.sum(below)).alias("next_low"), F.least(high, F.sum(not_above)).alias("next_high"))
+        .withColumns(changes)
+    )
 
 
 def _kept_quantile(share: float) -> Column:
-    """Aggregate: the interpolated quantile of the values at positions ``low`` to before ``high``."""
+    """Aggregate over blocks: the interpolated quantile of the values at positions ``low`` to before ``high``."""
     target = F.col("low") + (F.col("high") - F.col("low") - 1) * share
-    below = F.max(F.when(F.col("position") == F.floor(target), F.col("value")))
-    above = F.max(F.when(F.col("position") == F.ceil(target), F.col("value")))
+    below, above = (
+        F.max(F.get("values", (position - F.col("start")).try_cast("int")))
+        for position in (F.floor(target), F.ceil(target))
+    )
     return below + (above - below) * (target - F.floor(target))

@@ -1,5 +1,7 @@
 """Faults of the serving nodes that a series' own band cannot see, because they last."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from feedgauge.functions.clock import BUCKET
 from feedgauge.functions.numbers import fences, outside
 from feedgauge.operators.bands import DEFAULT_DETECTOR
 from feedgauge.operators.distributions import exact_quantiles
-from feedgauge.operators.series import NODE_METRIC, resolve_readings
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, along_series
+from feedgauge.operators.series import NODE_METRIC, in_time_order, resolve_readings
 from feedgauge.operators.sessions import merge_runs
 from feedgauge.workspace import stored
 
@@ -32,12 +35,17 @@ def fleet_outliers(
     return outliers.select(*points.columns, "nodes", "up", "down")
 
 
-def stuck_gauges(readings: DataFrame, min_points: int = 8) -> DataFrame:
+def stuck_gauges(readings: DataFrame, min_points: int = 8, max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
     """``node_id, metric, value, first_ts, last_ts, points``: runs in which a gauge repeats itself every bucket.
 
     A frozen gauge never leaves its band, and so hides whatever happens to the node. One that rests at zero is
     taken to be idle rather than stuck.
     """
-    points = resolve_readings(readings).where(F.col("value") != 0)
-    runs = merge_runs(points, [*NODE_METRIC, "value"], "ts", BUCKET, {"points": (F.sum, F.lit(1))})
-    return runs.where(F.col("points") >= min_points)
+    repeats = along_series(resolve_readings(readings), NODE_METRIC, _equal_to_a_neighbour, 1, 1, max_rows)
+    runs = merge_runs(repeats, [*NODE_METRIC, "value"], "ts", BUCKET, {"points": (F.sum, F.lit(1))})
+    return runs.where((F.col("value") != 0) & (F.col("points") >= min_points))
+
+
+def _equal_to_a_neighbour(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    neighbours = (shift("value").over(in_time_order(keys)) for shift in (F.lag, F.lead))
+    return points.withColumn("repeats", F.col("value").isin(*neighbours)).where("repeats").drop("repeats")

@@ -1,53 +1,73 @@
 """The messenger as a graph of who writes to whom.
 
 Every iteration is a join and an aggregation, and the loops save their progress in the shared folder.
-Sums and minima over a hub's neighbours combine on the map side.
+Sums and minima over a hub's neighbours combine on the map side, and joins on a hub are salted.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import HOUR, quotient, slot_of
+from feedgauge.functions.clock import quotient
+from feedgauge.operators.skew import salted_join
 from feedgauge.workspace import checkpointed, stored
 
 # A user's outgoing links are spread over join keys of about this many links each.
-LINKS_PER_SHARD = 100_000
+LINKS_PER_SHARD = 10_000
 _STEPS_PER_CHECKPOINT = 5
-_HOPS_PER_MERGE = 4
+# A graph that has shrunk to this many edges costs less to finish in one task than one more pass does.
+FINISHING_EDGES = 20_000
 
 
-def component_labels(links: DataFrame) -> DataFrame:
+def component_labels(links: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
     """``node, label`` for every node of ``links`` (two id columns) that has a neighbour.
 
-    Nodes share a label exactly if they are connected. Each pass merges every node into a nearby one with a
-    smaller hash, which shrinks the graph by a constant factor whatever its shape; a chain of any length
-    takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
+    Nodes share a label exactly if they are connected. Each pass merges every node into the neighbour
+    with the least hash, which shrinks the graph by a constant factor whatever its shape; a chain of any
+    length takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020). The passes go on until
+    at most ``finishing_edges`` are left.
     """
     edges, merges = stored(_simple_edges(links)), []
-    while not edges.isEmpty():
-        merge = stored(_merge_targets(edges, seed=F.lit(len(merges))))
+    while not merges or edges.count() > finishing_edges:
+        merge = stored(_least_neighbours(edges, seed=F.lit(len(merges))))
         merges.append(merge)
-        relabelled = edges.join(merge.toDF("a", "label_a"), "a").join(merge.toDF("b", "label_b"), "b")
+        relabelled = salted_join(edges, (merge.toDF("a", "label_a"), ["a"]), (merge.toDF("b", "label_b"), ["b"]))
         edges = stored(_simple_edges(relabelled.select("label_a", "label_b")))
 
-    labels = merges.pop() if merges else edges.toDF("node", "label")
+    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node long, label long")
     for merge in reversed(merges):
-        followed = merge.join(labels.toDF("label", "final"), "label", "left")
+        followed = salted_join(merge, (labels.toDF("label", "final"), ["label"]), how="left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
 
-def _merge_targets(edges: DataFrame, seed: Column) -> DataFrame:
-    """``node, label``: where a few hops lead that each go to the neighbour with the least hash, or stay."""
+def _least_neighbours(edges: DataFrame, seed: Column) -> DataFrame:
+    """``node, label``: of each node and its neighbours, the one with the least hash."""
     leader = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
-    targets = hop = stored(
+    return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("label"))
         .groupBy("node")
         .agg(F.min_by("label", F.xxhash64(seed, "label")).alias("label"))
     )
-    for _ in range(_HOPS_PER_MERGE - 1):
-        targets = targets.join(hop.toDF("label", "next"), "label").select("node", F.col("next").alias("label"))
-    return targets
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over the few edges that the passes have left."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for one, other in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(one)] = root(other)
+    nodes = list(parents)
+    yield pa.record_batch([pa.array(ids, pa.int64()) for ids in (nodes, map(root, nodes))], ["node", "label"])
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
@@ -145,8 +165,7 @@ def _user_flows(links: DataFrame, users: DataFrame, damping: float) -> DataFrame
     receivers = users.select(F.col("node").alias("target"), F.col("sent").isNull().alias("silent"))
     targets = F.when(F.col("silent"), F.array("target", F.lit(None))).otherwise(F.array("target"))
     return (
-        links.join(senders, "source")
-        .join(receivers, "target")
+        salted_join(links, (senders, ["source"]), (receivers, ["target"]))
         .select(
             *_address(F.col("source"), F.pmod(F.xxhash64("target"), F.col("shards"))),
             (damping * F.col("messages") / F.col("sent")).alias("weight"),
@@ -191,32 +210,25 @@ def adoption_chains(messages: DataFrame) -> DataFrame:
             "depth": F.col("depth") + F.col("above.depth"),
             "settled": F.col("above.settled"),
         }
-        jumped = chains.where(~settled).join(ancestors, "root_id").withColumns(jump).drop("above")
+        jumped = salted_join(chains.where(~settled), (ancestors, ["root_id"])).withColumns(jump).drop("above")
         chains = stored(chains.where(settled).unionByName(jumped))
     return chains.drop("settled")
 
 
 def _inviters(messages: DataFrame) -> DataFrame:
-    """``user_id, first_sent, inviter_id`` per sender.
-
-    An inbox is reduced to one message per instant and then to one per hour before it is gathered, so an
-    account that receives a large share of all messages never lands in one task.
-    """
+    """``user_id, first_sent, inviter_id`` per sender."""
     sent = messages.dropna(subset=["user_id", "time"])
-    firsts = stored(sent.groupBy("user_id").agg(F.min("time").alias("first_sent")))
-    inboxes = (
-        sent.select(F.col("receiver_id").alias("user_id"), "time", F.col("user_id").alias("inviter_id"))
-        .dropna()
-        .groupBy("user_id", "time")
-        .agg(F.min("inviter_id").alias("inviter_id"))
-        .withColumn("hour", slot_of("time", HOUR))
+    firsts = sent.groupBy("user_id").agg(F.min("time").alias("first_sent"))
+    inboxes = stored(
+        sent.dropna(subset="receiver_id")
+        .groupBy("receiver_id", "time")
+        .agg(F.min("user_id").alias("inviter_id"))
+        .withColumnRenamed("receiver_id", "user_id")
     )
-    in_time = F.col("first_sent").isNull() | (F.col("time") < F.col("first_sent"))
-    eligible = F.when(in_time, F.col("time"))
-    latest = F.max_by("inviter_id", eligible).alias("inviter_id")
-    hourly = (
-        inboxes.join(firsts.withColumn("hour", slot_of("first_sent", HOUR)), ["user_id", "hour"], "left")
-        .groupBy("user_id", "hour")
-        .agg(F.max(eligible).alias("time"), latest)
+    invitations = (
+        salted_join(inboxes, (firsts, ["user_id"]))
+        .where(F.col("time") < F.col("first_sent"))
+        .groupBy("user_id")
+        .agg(F.max_by("inviter_id", "time").alias("inviter_id"))
     )
-    return firsts.join(hourly, "user_id", "left").groupBy("user_id", "first_sent").agg(latest)
+    return firsts.join(invitations, "user_id", "left")

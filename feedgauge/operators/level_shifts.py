@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import quotient
 from feedgauge.functions.numbers import TOLERANCE
-from feedgauge.operators.long_series import MAX_SERIES_ROWS, all_short, numbered, packed
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, numbered, packed, split_by_length
 from feedgauge.workspace import stored
 
 _SEGMENT_COLUMNS = ("first_ts", "last_ts", "points", "mean_value")
@@ -66,10 +66,14 @@ def level_shifts(
     A series of up to ``max_rows`` points is segmented inside one task. A longer one is cut with all
     tasks working on it, until its segments are that short or can't be cut further.
     """
-    values = points.select(*keys, "ts", "value").dropna(subset="value")
-    if all_short(points, max_rows):
-        return _segment_in_tasks(values, keys, rule)
+    short, long = split_by_length(points.select(*keys, "ts", "value"), keys, max_rows)
+    segments = _segment_in_tasks(short.dropna(subset="value"), keys, rule)
+    if long is None:
+        return segments
+    return segments.unionByName(_segment_across_tasks(long.dropna(subset="value"), keys, rule, max_rows))
 
+
+def _segment_across_tasks(values: DataFrame, keys: Sequence[str], rule: CutRule, max_rows: int) -> DataFrame:
     # A segment is named by its series, the position of its first point, and its length.
     whole = F.struct(*keys, F.lit(0).cast("long").alias("start"), "length")
     rows = numbered(values, keys, ["ts"], max_rows)

@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import quotient
 from feedgauge.workspace import stored
 
-MAX_SERIES_ROWS = 250_000
+MAX_SERIES_ROWS = 50_000
 
 SeriesOperator = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def all_short(points: DataFrame, max_rows: int) -> bool:
-    """Whether no series can have over ``max_rows`` points, judged from the ``ts`` column alone."""
-    return points.select("ts").distinct().count() <= max_rows
+def split_by_length(points: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The series of up to ``max_rows`` points, and the longer ones or ``None``.
+
+    Usually the ``ts`` column alone shows that none can be longer, and nothing else is read or stored.
+    """
+    if points.select("ts").distinct().count() <= max_rows:
+        return points, None
+    points = stored(points)
+    long = stored(points.groupBy(F.struct(*keys).alias("series")).count().where(F.col("count") > max_rows))
+    if long.isEmpty():
+        return points, None
+    is_long = F.struct(*keys) == F.col("series")
+    return points.join(long, is_long, "left_anti"), points.join(long, is_long, "left_semi")
 
 
 def packed(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,9 +48,8 @@ def numbered(points: DataFrame, keys: Sequence[str], order: Sequence[str], max_r
     """Add each point's ``position`` in its series, from 0, and the series' ``length``.
 
     The rows are sorted across all tasks in ranges of about ``max_rows``; each range numbers its own
-    rows and adds the sizes of the ranges before it.
+    rows and adds the sizes of the ranges before it. ``points`` is read three times.
     """
-    points = stored(points)
     ranges = max(1, math.ceil(points.count() / max_rows))
     ranged = points.repartitionByRange(ranges, *keys, *order)
     ranged = stored(ranged.withColumn("part", F.struct(*keys, F.spark_partition_id().alias("range"))))
@@ -76,16 +85,20 @@ def along_series(
     earlier and ``ahead`` later rows. Each block borrows that many rows from its neighbours.
     ``skip_nulls`` leaves out the points without a value.
     """
-    short = all_short(points, max_rows)
-    if skip_nulls:
-        points = points.dropna(subset="value")
-    if short:
-        return operator(points, keys)
+
+    def used(rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset="value") if skip_nulls else rows
+
+    short, long = split_by_length(points, keys, max_rows)
+    whole = operator(used(short), keys)
+    if long is None:
+        return whole
+
     position = F.col("position")
     first_reader = quotient(F.greatest(position - ahead, F.lit(0)), max_rows)
     last_reader = quotient(F.least(position + back, F.col("length") - 1), max_rows)
-    blocks = numbered(points, keys, ["ts"], max_rows).withColumn(
+    blocks = numbered(used(long), keys, ["ts"], max_rows).withColumn(
         "block", F.explode(F.sequence(first_reader, last_reader))
     )
     at_home = F.col("block") == quotient(position, max_rows)
-    return operator(blocks, [*keys, "block"]).where(at_home).drop("position", "length", "block")
+    return whole.unionByName(operator(blocks, [*keys, "block"]).where(at_home).select(whole.columns))

@@ -13,8 +13,8 @@ from feedgauge.operators.activity import is_like, is_view
 from feedgauge.operators.kpis import feed_counts, with_ctr
 from feedgauge.operators.periods import per_day, per_slot, timed_between
 
-# Feed rows that agree in these columns are one event.
-EVENT_IDENTITY = ("user_id", "post_id", "time", "action")
+# Feed rows that agree in these columns are one event. Merging them sorts the log, which is quickest by time.
+EVENT_IDENTITY = ("time", "user_id", "post_id", "action")
 
 
 def log_quality(feed: DataFrame, messages: DataFrame, late_after: timedelta = BUCKET) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +38,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a setting for a while. A stream that starts meanwhile keeps it for as long as it runs."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -12,6 +12,7 @@ from feedgauge.jobs.ingest import EventLogs
 from feedgauge.operators import digests, intraday
 from feedgauge.operators.bands import DEFAULT_DETECTOR, VERDICT_COLUMNS, Detector
 from feedgauge.operators.series import METRIC, NODE_METRIC
+from feedgauge.session import overridden
 from feedgauge.sinks.outbox import Outbox
 from feedgauge.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIME, Table, struct_of
 from feedgauge.streaming import buckets, daily
@@ -23,6 +24,9 @@ from feedgauge.streaming.verdicts import stream_verdicts
 SILENCE_KIND = "silence"
 _NODES_PER_STATE_ROW = 32
 
+# Unless this is on, session windows have no map-side step, and all rows of a busy series go to one task.
+_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 BUCKET_METRICS = Table(
     "bucket_metrics", struct_of(ts=TIME, dau=LONG, likes=LONG, views=LONG, ctr=DOUBLE, sent=LONG)
 )
@@ -94,7 +98,8 @@ def run_silence_notices(
         finally:
             notices.unpersist()
 
-    return runner.each_batch(silence_notices(readings, patience), "silences", publish)
+    with overridden(readings.sparkSession, _MERGE_SESSIONS_EARLY, True):
+        return runner.each_batch(silence_notices(readings, patience), "silences", publish)
 
 
 def run_daily_kpis(feed: DataFrame, runner: Runner) -> StreamingQuery:

@@ -35,7 +35,8 @@ def stream_verdicts(
     is computed by the same expressions as in batch.
 
     A call into Python costs far more than a point. ``bundle``, an expression of the keys, lets a
-    bounded number of series share one call and one state row.
+    bounded number of series share one call and one state row. A call holds its series' new points, one for each
+    bucket that the micro-batch spans, so limit the batch size when working off a long backlog.
     """
     keys = list(keys)
     point = {**{key: points.schema[key].dataType for key in keys}, "ts": LONG, "value": DOUBLE}
@@ -51,9 +52,12 @@ def stream_verdicts(
         yield from map(advancing, batches)
 
     def remember(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [rows.drop(columns="bundle") for rows in batches]
-        if state.exists:
-            parts.append(pd.DataFrame(dict(zip(point, state.get), arrival=_REMEMBERED)))
+        parts = [pd.DataFrame(dict(zip(point, state.get), arrival=_REMEMBERED))] if state.exists else []
+        for batch in batches:
+            # Weeding whenever the rows have doubled keeps repeats and corrections from piling up.
+            if parts and sum(map(len, parts)) > 2 * len(parts[0]):
+                parts = [advancing(pd.concat(parts))]
+            parts.append(batch.drop(columns="bundle"))
         rows = advancing(pd.concat(parts))
         series = rows.groupby(keys, dropna=False, sort=False)
         recent = series.tail(detector.memory)

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedgauge.operators import graph, outreach
 from feedgauge.plans import network
@@ -34,6 +35,20 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     )
 
 
+@pytest.mark.parametrize("finishing_edges", [0, 40, graph.FINISHING_EDGES])
+def test_labels_match_a_flood_fill_wherever_the_passes_stop(spark, finishing_edges):
+    rng = random.Random(2)
+    links = [tuple(rng.sample(range(300), 2)) for _ in range(170)] + [(-n, -n - 1) for n in range(1, 100)]
+    groups: list[set[int]] = []
+    for link in map(set, links):
+        touched = [group for group in groups if group & link]
+        groups = [*(group for group in groups if not group & link), link.union(*touched)]
+
+    labels = graph.component_labels(spark.createDataFrame(links, "one long, other long"), finishing_edges)
+    found = labels.groupBy("label").agg(F.sort_array(F.collect_list("node"))).drop("label")
+    assert_same_rows(found, [(sorted(group),) for group in groups])
+
+
 @pytest.mark.parametrize("links_per_shard", [3, graph.LINKS_PER_SHARD])
 def test_influence_matches_a_dense_power_iteration(spark, links_per_shard):
     rng, size, steps = random.Random(3), 40, 7

@@ -6,10 +6,10 @@ from itertools import groupby
 
 import pytest
 
-from feedgauge.operators import monitoring
+from feedgauge.operators import gauges, monitoring
 from feedgauge.operators.baselines import trimmed_baseline
 from feedgauge.operators.level_shifts import level_shifts
-from feedgauge.operators.long_series import all_short, numbered
+from feedgauge.operators.long_series import numbered, split_by_length
 from feedgauge.operators.series import NODE_METRIC, resolve_readings
 from feedgauge.operators.smoothing import smoothed_verdicts
 from feedgauge.sources.schemas import READINGS
@@ -31,17 +31,25 @@ def series_of(spark, *all_values):
     return resolve_readings(frame(spark, READINGS, rows))
 
 
+def test_only_the_long_series_are_set_apart(spark):
+    points = series_of(spark, range(50), [0], range(7))
+    assert split_by_length(points, NODE_METRIC, 50) == (points, None)
+    short, long = split_by_length(points, NODE_METRIC, 49)
+    assert_same_rows(short, points.where("node_id > 0"))
+    assert_same_rows(long, points.where("node_id = 0"))
+    assert split_by_length(points, [*NODE_METRIC, "value"], 49)[1] is None
+
+
 def test_points_are_numbered_across_ranges(spark):
     points = series_of(spark, range(50), [0], range(7))
-    assert all_short(points, 50) and not all_short(points, 49)
     assert_same_rows(
         numbered(points, NODE_METRIC, ["ts"], 6).select("node_id", "value", "position", "length"),
         [(node, float(n), n, size) for node, size in enumerate((50, 1, 7)) for n in range(size)],
     )
 
 
-@pytest.mark.parametrize("operator", [monitoring.node_bands, monitoring.node_verdicts])
-def test_blocks_shorter_than_the_window_give_the_same_band(data, operator):
+@pytest.mark.parametrize("operator", [monitoring.node_bands, monitoring.node_verdicts, gauges.stuck_gauges])
+def test_blocks_shorter_than_the_window_give_the_same_rows(data, operator):
     assert_same_rows(operator(data.readings, max_rows=6), operator(data.readings))
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 
 from feedgauge.jobs.ingest import clean_feed_log
 from feedgauge.operators import attribution, intraday, kpis, sessions
+from feedgauge.operators.skew import salted_join
 from feedgauge.plans import alerts, daily, engagement, estimates, logs, nodes
 from feedgauge.plans.dates import ALERT_TIME
 from feedgauge.sources.tables import Warehouse
+from tests.tables import assert_same_rows
 
 # Plans that run as one query, and how many table scans each needs.
 SCANS = {
@@ -86,6 +88,11 @@ def shuffle_sizes(result: DataFrame) -> list[list[int]]:
     return sizes
 
 
+def worst_imbalance(result: DataFrame) -> float:
+    """How many times its fair share a partition received, at worst, in the shuffles of some size."""
+    return max(max(sizes) * len(sizes) / sum(sizes) for sizes in shuffle_sizes(result) if sum(sizes) > 100_000)
+
+
 HOT_THIRDS = {
     "one user on one post": ("7", "7", "id * 8"),
     "one bucket": ("id", "id", "id % 900"),
@@ -103,5 +110,21 @@ def test_a_hot_third_of_the_feed_does_not_land_in_one_task(spark, hot, operator)
         "if(id % 5 = 0, 'like', 'view') AS action",
         f"TIMESTAMP_NTZ '2025-01-01' + if(id % 3 = 0, {second}, id * 8) * INTERVAL 1 SECOND AS time",
     )
-    large = [sizes for sizes in shuffle_sizes(operator(feed)) if sum(sizes) > 100_000]
-    assert large and all(max(sizes) < 1.3 * sum(sizes) / len(sizes) for sizes in large)
+    assert worst_imbalance(operator(feed)) < 1.3
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_keys(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(90_000).selectExpr(
+        "xxhash64(id) AS payload",
+        "if(id % 3 = 0, 7, nullif(id % 5000, 0)) AS account",
+        "if(id % 3 = 1, 8, id % 7000) AS post",
+    )
+    accounts = spark.range(4000).selectExpr("int(id) AS account", "-id AS age")
+    posts = spark.range(6000).selectExpr("id AS post", "-id AS appeal")
+
+    plain = rows.join(accounts, "account", how).join(posts, "post", how)
+    salted = salted_join(rows, (accounts, ["account"]), (posts, ["post"]), how=how)
+    assert_same_rows(salted, plain)
+    assert worst_imbalance(salted) < 1.5 < 2.5 < worst_imbalance(plain)
