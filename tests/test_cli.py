@@ -1,5 +1,7 @@
 """The command line reaches the jobs."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -86,3 +88,5 @@ def test_every_plan_is_listed_and_documented():
     plans = all_plans()
     assert {"feed_daily_report", "anomaly_replay", "user_churn_scores"} <= set(plans)
     assert all(plan.__doc__ for plan in plans.values())
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in (*plans, *cli.STREAMS) if f"| `{name}` |" not in guide] == []
