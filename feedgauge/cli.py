@@ -45,7 +45,7 @@ def feed_report(spark: SparkSession, args: Namespace) -> None:
 def app_report(spark: SparkSession, args: Namespace) -> None:
     """Publish the morning app report."""
     data = Warehouse(spark, args.data)
-    reports.run_app_report(spark, data.feed, data.messages, args.as_of, args.output, args.channel)
+    reports.run_app_report(spark, data.feed, data.messages, args.as_of, args.output, args.channel, args.user_table)
 
 
 def alert(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command(feed_report, as_of=True, channel=True).add_argument("--rule", choices=RULES, default="original")
-    command(app_report, as_of=True, channel=True)
+    command(app_report, as_of=True, channel=True).add_argument("--user-table", help="folder that merge-users keeps")
     command(alert, as_of=True, channel=True)
     command(node_alerts)
     command(backfill, channel=True).add_argument("job", choices=(*reports.REPORTS, alerts.ALERT_KIND))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import day_of, instant
+from feedgauge.jobs.user_table import UserTable
 from feedgauge.operators import attempts, audience, charts, digests, kpis
 from feedgauge.operators.changes import day_over_day
 from feedgauge.operators.periods import midnight
@@ -54,10 +55,16 @@ def run_app_report(
     as_of: datetime,
     output: str,
     channel: str | None = None,
+    user_table: str | None = None,
 ) -> DataFrame:
-    """Publish the app figures of the week's last active day and the week's chart; return the digest."""
+    """Publish the app figures of the week's last active day and the week's chart; return the digest.
+
+    Given the folder of a ``user_table``, the report takes the messenger's members from it and reads only the
+    messages that it lacks, instead of all that were ever sent. The figures are the same however old the table is.
+    """
     feed, messages = open_table(spark, feed, FEED), open_table(spark, messages, MESSAGES)
-    week = checkpointed(audience.app_figures(audience.recent_app_totals(feed, messages, as_of)))
+    history = UserTable.open(spark, user_table).sending_history(messages) if user_table else None
+    week = checkpointed(audience.app_figures(audience.recent_app_totals(feed, messages, as_of, history=history)))
     digest = digests.app_digest(week.orderBy(F.desc("day")).limit(1))
 
     outbox, period = Outbox(spark, output), report_period(as_of)

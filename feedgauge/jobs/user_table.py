@@ -20,6 +20,7 @@ USER_SCHEMA = struct_of(
     messages=LONG,
     first_time=TIME,
     last_time=TIME,
+    first_sent=TIME,
     segment=TEXT,
     merged_through=TIME,
 )
@@ -51,10 +52,19 @@ class UserTable:
         return max(complete, key=lambda table: table.merged_through, default=cls(spark, folder))
 
     def read(self) -> DataFrame:
-        """``user_id, feed_events, messages, first_time, last_time, segment``."""
+        """``user_id, feed_events, messages, first_time, last_time, first_sent, segment``."""
         rows = read_stored(self.spark, f"{self.folder}/{self.current}", USER_SCHEMA)
         return (rows if self.merged_through else rows.limit(0)).drop("merged_through")
 
+    def unmerged(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that were received after the table's mark."""
+        return rows.where(F.col("received_at") > instant(self.merged_through)) if self.merged_through else rows
+
+    def sending_history(self, messages: DataFrame) -> DataFrame:
+        """``user_id, time``: far fewer rows than the message log, but with every sender's first message."""
+        firsts = self.read().select("user_id", F.col("first_sent").alias("time")).dropna()
+        return firsts.unionByName(self.unmerged(messages).select("user_id", "time"))
+
     def merge(self, batch: DataFrame, through: datetime) -> None:
         """Insert and update the users of a batch, unless the table has merged that far already.
 
@@ -85,6 +95,7 @@ def activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
         (1 - in_feed).alias("messages"),
         F.col("time").alias("first_time"),
         F.col("time").alias("last_time"),
+        F.when(in_feed == 0, F.col("time")).alias("first_sent"),
         "received_at",
     )
 
@@ -94,6 +105,7 @@ def _combined(rows: DataFrame, groups: Sequence[Column] = (), extra: Sequence[Co
         *sums("feed_events", "messages"),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
+        F.min("first_sent").alias("first_sent"),
         *extra,
     )
 
@@ -106,9 +118,7 @@ def merge_user_activity(spark: SparkSession, feed: Source, messages: Source, out
     not merged.
     """
     table = UserTable.open(spark, output)
-    due = activity(open_table(spark, feed, FEED), open_table(spark, messages, MESSAGES))
-    if table.merged_through:
-        due = due.where(F.col("received_at") > instant(table.merged_through))
+    due = table.unmerged(activity(open_table(spark, feed, FEED), open_table(spark, messages, MESSAGES)))
     week, last_arrival = slot_of("received_at", WEEK).alias("week"), F.max("received_at").alias("received_at")
     batches = stored(_combined(due, [week], [last_arrival]), partitions=["week"])
     for number, through in sorted(batches.groupBy("week").agg(last_arrival).collect()):

@@ -142,11 +142,14 @@ def daily_app_totals(flagged_user_days: DataFrame) -> DataFrame:
 
 
 def recent_app_totals(
-    feed: DataFrame, messages: DataFrame, as_of: datetime, days: int | None = 7
+    feed: DataFrame, messages: DataFrame, as_of: datetime, days: int | None = 7, history: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`daily_app_totals` of the last finished days, with membership over all history."""
+    """:func:`daily_app_totals` of the last finished days, with membership over all history.
+
+    That takes a scan of the whole message log, unless ``history`` has each sender's first ``time``.
+    """
     recent = user_days(trailing_days(feed, as_of, days), trailing_days(messages, as_of, days))
-    senders = members(timed_between(messages, None, as_of))
+    senders = members(timed_between(messages if history is None else history, None, as_of))
     return daily_app_totals(recent.join(senders, "user_id", "left"))
 
 

@@ -29,7 +29,7 @@ def weekly_audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the logs week by week into the stored per-user table; return the table."""
     data = Warehouse(spark, data_dir)
-    return merge_user_activity(spark, data.feed, data.messages, output or new_folder(spark, "users"))
+    return merge_user_activity(spark, data.feed, data.messages, output or new_folder(spark, "users")).drop("first_sent")
 
 
 def user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,15 @@ def test_slots_ignore_the_session_zone(spark, configure, zone, width):
     assert all(timedelta(0) <= moment - start < width for moment, start in zip(moments, starts))
 
 
+@pytest.mark.parametrize("width", [clock.BUCKET, clock.DAY, clock.WEEK, timedelta(minutes=11, microseconds=1)])
+def test_both_ways_of_finding_a_slot_agree(spark, configure, width):
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    moments = [at("0001-01-01"), at("1969-12-31 23:59:59.5"), at("2025-03-10"), at("9999-12-31 23:59:59.999999")]
+    times = spark.range(1).select(F.explode(F.array(F.lit(None), *map(clock.instant, moments))).alias("time"))
+    starts = [start for (start,) in times.select(clock.start_of("time", width).cast("string")).collect()]
+    assert list(map(at, starts)) == [clock.floor_time(moment, width) for moment in moments]
+
+
 def test_weeks_start_on_monday():
     assert clock.floor_time(at("2025-03-09 23:59"), clock.WEEK) == at("2025-03-03")
 

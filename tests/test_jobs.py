@@ -226,3 +226,16 @@ def test_the_user_table_survives_repeated_and_failed_batches(spark, feed, messag
     resumed = merge_user_activity(spark, feed, messages, folder)
     assert_same_rows(resumed, merge_user_activity(spark, feed, messages, str(tmp_path / "in one go")))
     assert_same_rows(merge_user_activity(spark, feed, messages, folder), resumed)
+
+
+@pytest.mark.parametrize("merged_through", ["2024-01-01", "2024-03-09", "2024-03-11"])
+def test_the_app_report_is_the_same_with_a_user_table_of_any_age(spark, feed, outbox, tmp_path, merged_through):
+    late = {"user_id": 4, "time": at("2024-01-05"), "received_at": at("2024-03-09 12:00")}
+    after_the_run = {"user_id": 2, "time": AS_OF}
+    messages, folder = frame(spark, MESSAGES, [*MESSAGE_ROWS, late, after_the_run]), str(tmp_path / "users")
+    merge_user_activity(spark, *(log.where(f"received_at <= '{merged_through}'") for log in (feed, messages)), folder)
+
+    still_needed = messages.where(f"received_at > '{merged_through}' OR time >= '2024-03-03'")
+    digest = reports.run_app_report(spark, feed, still_needed, AS_OF, outbox.folder, user_table=folder)
+    assert_same_rows(digest, reports.run_app_report(spark, feed, messages, AS_OF, outbox.folder))
+    assert digest.first().shared == 3

@@ -1,10 +1,14 @@
 """Every plan with an exact result agrees with its plain SQL, on the sample tables and on awkward ones."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from feedgauge.plans import (
     alerts,
     alerts_sql,
+    all_plans,
     daily,
     daily_sql,
     engagement,
@@ -100,6 +104,14 @@ def test_on_awkward_rows_in_a_zone_with_summer_time(spark, configure, awkward_fo
     assert assert_matches_sql(plan(spark, awkward_folder), awkward_folder, SQL[plan]) > 0
 
 
+@pytest.mark.parametrize("plan", [plan for plan in all_plans().values() if plan not in SQL], ids=lambda p: p.__name__)
+def test_the_other_plans_run_on_empty_tables(spark, awkward_folder, tmp_path, plan):
+    for table in Path(awkward_folder).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), tmp_path / table.name)
+    quarter_hours_scored = 14 * 96 if plan.__name__ == "incident_classifier" else 0
+    assert len(plan(spark, str(tmp_path)).collect()) == quarter_hours_scored
+
+
 @pytest.mark.parametrize(("plan", "column"), [(daily.feed_kpis_daily, "day"), (alerts.intraday_metrics, "ts")])
 def test_histories_come_in_order(spark, awkward_folder, plan, column):
     times = [row[column] for row in plan(spark, awkward_folder).collect()]
