@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,20 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every start of a stream would compile its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On one machine the tables are small, and the cost per task and per file matters more than the cost per row.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # State that grows with the users belongs on disk rather than in the executors' heap.
@@ -28,13 +43,19 @@ STREAMING_SETTINGS = {
 }
 
 
+def is_local(master: str) -> bool:
+    """Whether a Spark master runs all tasks in one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def build_session(
     name: str = "feedgauge",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and is_local(master) else {}
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

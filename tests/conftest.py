@@ -12,13 +12,13 @@ from tests.awkward import write_awkward_warehouse
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Thousands of tiny queries spend more time being compiled than being run.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Above this size, the rows that a test builds are not copied into every step of the plan.
+        "spark.sql.execution.arrow.localRelationThreshold": "100k",
     }
     session = build_session("feedgauge-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

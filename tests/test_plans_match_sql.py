@@ -1,5 +1,7 @@
 """Every plan with an exact result agrees with its plain SQL, on the sample tables and on awkward ones."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -89,19 +91,28 @@ SQL = {
     network.spam_wave_senders: network_sql.CONTACT_BURSTS,
 }
 
-every_plan = pytest.mark.parametrize("plan", SQL, ids=lambda plan: plan.__name__)
 
+@pytest.fixture(scope="module", params=["sample tables", "awkward rows in a zone with summer time"])
+def comparisons(request, spark, awkward_folder) -> Iterator[dict[Callable, Future]]:
+    """The comparison of each selected plan. Several run at once, since a query this small leaves most cores idle."""
+    session, folder = spark.newSession(), awkward_folder
+    if request.param == "sample tables":
+        folder = sample_folder("sf0.01")
+    else:
+        session.conf.set("spark.sql.session.timeZone", "America/New_York")
 
-@every_plan
-def test_on_the_sample_tables(spark, plan):
-    folder = sample_folder("sf0.01")
-    assert assert_matches_sql(plan(spark, folder), folder, SQL[plan]) > 0
+    def compare(plan: Callable) -> int:
+        return assert_matches_sql(plan(session, folder), folder, SQL[plan])
 
+    selected = [test.callspec.params["plan"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {plan: pool.submit(compare, plan) for plan in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
 
-@every_plan
-def test_on_awkward_rows_in_a_zone_with_summer_time(spark, configure, awkward_folder, plan):
-    configure("spark.sql.session.timeZone", "America/New_York")
-    assert assert_matches_sql(plan(spark, awkward_folder), awkward_folder, SQL[plan]) > 0
+
+@pytest.mark.parametrize("plan", SQL, ids=lambda plan: plan.__name__)
+def test_the_result_matches_the_sql_and_is_not_empty(comparisons, plan):
+    assert comparisons[plan].result() > 0
 
 
 @pytest.mark.parametrize("plan", [plan for plan in all_plans().values() if plan not in SQL], ids=lambda p: p.__name__)
