@@ -81,7 +81,7 @@ def deliver(
     due = _with_charts(stored(backlog(spark, output, since)), outbox.charts())
     queues = due.repartition(connections, "message_id").sortWithinPartitions("period", "message_id")
     outcomes = stored(queues.mapInArrow(send_all, RECEIPT_SCHEMA))
-    outcomes.write.mode("append").parquet(outbox.receipts_path)
+    outcomes.write.mode("append").partitionBy("kind").parquet(outbox.receipts_path)
     return outcomes
 
 

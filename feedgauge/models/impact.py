@@ -22,6 +22,7 @@ from feedgauge.operators.incidents import marked_slots, with_assumed_ends
 from feedgauge.operators.intraday import slot_grid
 from feedgauge.operators.periods import per_slot, timed_between
 from feedgauge.operators.series import to_long
+from feedgauge.operators.skew import broadcast_if_small
 from feedgauge.workspace import stored
 
 IMPACT_METRICS = ("users", "views", "likes", "messages")
@@ -115,7 +116,7 @@ def _span_counts(events: DataFrame, span_slots: DataFrame) -> DataFrame:
     """The metrics of every span, 0 if it was empty. Events meet spans by bucket, not by a range join."""
     span = ["incident_id", "shift", "day"]
     inside = (F.col("time") >= F.col("opens")) & (F.col("time") < F.col("closes"))
-    buckets = span_slots.withColumn("ts", slot_start(F.col("slot")))
+    buckets = broadcast_if_small(span_slots).withColumn("ts", slot_start(F.col("slot")))
     counts = (
         per_user(events.withColumn("ts", start_of("time")).join(buckets, "ts").where(inside), *span)
         .groupBy(span)

@@ -13,7 +13,7 @@ from feedgauge.functions.clock import day_of, instant
 from feedgauge.models.logistic import fit_probability
 from feedgauge.operators.activity import is_like, is_view
 from feedgauge.operators.periods import per_day
-from feedgauge.operators.skew import salted_join
+from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored
 
 # A like rate starts as if this many exposures at the overall rate had been seen.
@@ -57,7 +57,7 @@ def like_scores(feed: DataFrame, users: DataFrame, cutoff: datetime) -> DataFram
         "decade": F.round(F.coalesce("age", F.lit(TYPICAL_AGE)) / 10),
         "repetition": F.round(F.log2("views")),
     }
-    examples = salted_join(seen, *lookups).withColumns(profile)
+    examples = look_up(seen, *lookups).withColumns(profile)
     score = fit_probability(examples.where(training), [*_HABITS, *profile], "liked")
     return examples.where(~training).select("user_id", "post_id", "day", "liked", score.alias("score"))
 

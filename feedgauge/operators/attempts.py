@@ -15,6 +15,7 @@ from feedgauge.operators.activity import has_user, sums, tagged_events
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.changes import day_over_day
 from feedgauge.operators.periods import join_days, per_slot
+from feedgauge.operators.skew import broadcast_if_small
 from feedgauge.workspace import checkpointed, stored
 
 _BUCKET_COUNTS = ("feed_rows", "views", "likes", "sent")
@@ -86,7 +87,7 @@ def _arrivals(feed: DataFrame, messages: DataFrame, attempts: DataFrame) -> Data
 
     starts = attempts.select(start_of("started_at").alias("start_bucket"), "started_at").distinct()
     in_bucket = Window.partitionBy("start_bucket").orderBy("started_at")
-    starts = stored(starts.withColumn("previous_start", F.lag("started_at").over(in_bucket)))
+    starts = broadcast_if_small(stored(starts.withColumn("previous_start", F.lag("started_at").over(in_bucket))))
     received, previous = F.col("received_at"), F.col("previous_start")
     is_next_start = (received <= F.col("started_at")) & (previous.isNull() | (received > previous))
 
@@ -160,7 +161,7 @@ def standing_app_digests(feed: DataFrame, messages: DataFrame, attempts: DataFra
     user_days = (
         audience.user_days(_arrived(feed, cutoffs), _arrived(messages, cutoffs))
         .join(memberships, "user_id", "left")
-        .join(cutoffs, "day")
+        .join(broadcast_if_small(cutoffs), "day")
         .withColumn("is_member", F.col("member_since") <= F.col("started_at"))
     )
     totals = winners.join(audience.daily_app_totals(user_days), "day", "left")

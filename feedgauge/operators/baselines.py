@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.numbers import TOLERANCE, fences
 from feedgauge.operators.bands import DEFAULT_DETECTOR
 from feedgauge.operators.long_series import MAX_SERIES_ROWS, numbered, packed, split_by_length
+from feedgauge.operators.skew import look_up
 from feedgauge.sources.schemas import DOUBLE, INT, LONG, struct_of
 from feedgauge.workspace import stored
 
@@ -80,7 +81,7 @@ def _trim_across_tasks(blocks: DataFrame, fence_width: float) -> DataFrame:
 
     is_kept = (F.col("start") + F.col("index")).between(low, high - 1)
     return (
-        blocks.join(ranges, "series")
+        look_up(blocks, (ranges, ["series"]))
         .select("*", F.posexplode("values").alias("index", "value"))
         .where(is_kept)
         .withColumns({"kept": high - low, "removed": F.col("length") - (high - low)})
@@ -93,7 +94,7 @@ def _trim_across_tasks(blocks: DataFrame, fence_width: float) -> DataFrame:
 def _trim_once(blocks: DataFrame, ranges: DataFrame, fence_width: float) -> DataFrame:
     """The ``ranges`` after one more pass, with the quartiles that it used and whether it ``shrunk`` them."""
     quartiles = (
-        blocks.join(ranges, "series")
+        look_up(blocks, (ranges, ["series"]))
         .groupBy(ranges.columns)
         .agg(_kept_quantile(0.25).alias("q25"), _kept_quantile(0.75).alias("q75"))
     )
@@ -110,7 +111,7 @@ def _trim_once(blocks: DataFrame, ranges: DataFrame, fence_width: float) -> Data
         "high": F.when(shrunk, F.col("next_high")).otherwise(high),
     }
     return (
-        blocks.join(quartiles, "series")
+        look_up(blocks, (stored(quartiles), ["series"]))
         .groupBy(quartiles.columns)
         .agg(F.greatest(low, F.sum(below)).alias("next_low"), F.least(high, F.sum(not_above)).alias("next_high"))
         .withColumns(changes)

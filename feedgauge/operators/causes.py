@@ -13,6 +13,7 @@ from feedgauge.operators.activity import has_user, is_view, per_user, sums, tagg
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.periods import per_slot
 from feedgauge.operators.series import METRIC, in_time_order, to_long
+from feedgauge.operators.skew import broadcast_if_small
 from feedgauge.workspace import checkpointed, stored
 
 DEVICE_DIMENSIONS = ("os", "country", "app_version")
@@ -73,7 +74,7 @@ def root_causes(
     has a single row with ``dimensions`` :data:`EVERYWHERE`.
     """
     compared = stored(_compared_buckets(feed, messages, detector))
-    cells = _cells(feed, messages, users, compared.select("bucket"))
+    cells = _cells(feed, messages, users, broadcast_if_small(compared.select("bucket").distinct()))
     evidence = checkpointed(_evidence(cells.join(compared, "bucket")))
 
     alert, measures = ["metric", "ts"], ("actual", "basis", "actors", "past_likes", "past_views")

@@ -10,6 +10,7 @@ from feedgauge.operators.activity import has_user, view_and_like_counts
 from feedgauge.operators.kpis import FEED_METRICS
 from feedgauge.operators.periods import per_day
 from feedgauge.operators.series import to_long
+from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored
 
 
@@ -113,7 +114,7 @@ def ctr_significance(feed: DataFrame, errors: float = 3.0, min_users: int = 30)
 
     pull = (F.col("likes") - F.col("ctr") * F.col("views")) / F.col("all_views")
     noise = (
-        user_days.join(days, "day")
+        look_up(user_days, (days, ["day"]))
         .withColumn("shift", F.explode(F.lit([0, 1])))
         .groupBy(F.date_add("day", "shift").alias("day"), "user_id")
         .agg(F.sum(F.when(F.col("shift") == 0, pull).otherwise(-pull)).alias("swing"))

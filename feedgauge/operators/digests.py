@@ -9,6 +9,7 @@ from feedgauge.functions.addressing import DEFAULT_CHANNEL, bucket_period
 from feedgauge.functions.text import escape_html, figure, minute_text, render, signed_percent
 from feedgauge.operators.audience import APP_METRICS
 from feedgauge.operators.kpis import FEED_METRICS
+from feedgauge.operators.skew import broadcast_if_small
 
 FEED_TEMPLATE = """\
 Feed report for <b>{day}</b>
@@ -76,7 +77,7 @@ def alert_messages(
     if catalog is None:
         alerts = alerts.withColumns({name: F.lit(None).cast("string") for name in labels})
     else:
-        alerts = alerts.join(catalog.select("metric", *labels), "metric", "left")
+        alerts = alerts.join(broadcast_if_small(catalog).select("metric", *labels), "metric", "left")
     alerts = alerts.withColumns(
         {
             "display_name": F.coalesce("display_name", "metric"),

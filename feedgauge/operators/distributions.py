@@ -15,6 +15,7 @@ from feedgauge.operators.activity import has_user, sums, view_and_like_counts
 from feedgauge.operators.bands import DEFAULT_DETECTOR
 from feedgauge.operators.kpis import with_ctr
 from feedgauge.operators.periods import per_day
+from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored
 
 ACTIVITY_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
@@ -25,11 +26,11 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, shares: M
 
     A sketch finds a narrow bracket that is sure to contain the quantile. Moving every value outside it to its
     edge leaves the quantile as it is, and leaves few distinct values. For ``n`` rows, the sketch and the bracket
-    both hold on the order of ``sqrt(n)``. ``rows`` is read three times, so it should be a stored table.
+    both hold on the order of ``sqrt(n)``. ``rows`` is read several times, so it should be a stored table.
     """
     accuracy = math.isqrt(rows.count()) + 1
     margin = 3 / accuracy
-    values = rows.select(F.struct(*keys).alias("group"), column).dropna(subset=column)
+    values = rows.withColumn("group", F.struct(*keys)).dropna(subset=column)
 
     def bracket(share: float) -> Column:
         edges = F.percentile_approx(column, [max(share - margin, 0.0), min(share + margin, 1.0)], accuracy)
@@ -41,7 +42,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, shares: M
 
     brackets = values.groupBy("group").agg(*(bracket(share).alias(name) for name, share in shares.items()))
     return (
-        values.join(stored(brackets), "group")
+        look_up(values, (stored(brackets), ["group"]))
         .groupBy("group")
         .agg(F.count("*").alias("count"), *(quantile(name).alias(name) for name in shares))
         .select("group.*", "count", *shares)

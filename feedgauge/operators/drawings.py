@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import micros_between
 from feedgauge.functions.numbers import finite
 from feedgauge.functions.text import escape_html, figure, minute_text, render
+from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored
 
 PLOT_WIDTH, PLOT_HEIGHT = 600, 120
@@ -53,7 +54,7 @@ def draw(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     scales = points.groupBy("plot").agg(
         F.min("x").alias("first"), F.max("x").alias("last"), F.min("y").alias("low"), F.max("y").alias("high")
     )
-    columns = _pixel_columns(points.join(stored(scales), "plot"), scales.columns).repartition("plot")
+    columns = _pixel_columns(look_up(points, (stored(scales), ["plot"])), scales.columns).repartition("plot")
     charts = _panels(columns, scales.columns).groupBy("chart").agg(
         render(_CHART, height=F.count("*") * _PANEL_HEIGHT, panels=_joined("svg", "place", "\n")).alias("svg")
     )

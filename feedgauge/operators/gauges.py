@@ -12,6 +12,7 @@ from feedgauge.operators.distributions import exact_quantiles
 from feedgauge.operators.long_series import MAX_SERIES_ROWS, along_series
 from feedgauge.operators.series import NODE_METRIC, in_time_order, resolve_readings
 from feedgauge.operators.sessions import merge_runs
+from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored
 
 
@@ -31,7 +32,7 @@ def fleet_outliers(
         .where(F.col("nodes") >= min_nodes)
         .withColumns(fences(fence_width, F.col("q25"), F.col("q75")))
     )
-    outliers = points.join(limits, peers).where(outside(F.col("value"), F.col("down"), F.col("up")))
+    outliers = look_up(points, (limits, peers)).where(outside(F.col("value"), F.col("down"), F.col("up")))
     return outliers.select(*points.columns, "nodes", "up", "down")
 
 

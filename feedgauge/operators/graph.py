@@ -1,7 +1,7 @@
 """The messenger as a graph of who writes to whom.
 
 Every iteration is a join and an aggregation, and the loops save their progress in the shared folder.
-Sums and minima over a hub's neighbours combine on the map side, and joins on a hub are salted.
+Sums and minima over a hub's neighbours combine on the map side, and no join gathers its links in one task.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import quotient
-from feedgauge.operators.skew import salted_join
+from feedgauge.operators.skew import look_up
 from feedgauge.workspace import checkpointed, stored
 
 # A user's outgoing links are spread over join keys of about this many links each.
@@ -33,12 +33,12 @@ def component_labels(links: DataFrame, finishing_edges: int = FINISHING_EDGES) -
     while not merges or edges.count() > finishing_edges:
         merge = stored(_least_neighbours(edges, seed=F.lit(len(merges))))
         merges.append(merge)
-        relabelled = salted_join(edges, (merge.toDF("a", "label_a"), ["a"]), (merge.toDF("b", "label_b"), ["b"]))
+        relabelled = look_up(edges, (merge.toDF("a", "label_a"), ["a"]), (merge.toDF("b", "label_b"), ["b"]))
         edges = stored(_simple_edges(relabelled.select("label_a", "label_b")))
 
     labels = edges.coalesce(1).mapInArrow(_label_remainder, "node long, label long")
     for merge in reversed(merges):
-        followed = salted_join(merge, (labels.toDF("label", "final"), ["label"]), how="left")
+        followed = look_up(merge, (stored(labels).toDF("label", "final"), ["label"]), how="left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
@@ -165,7 +165,7 @@ def _user_flows(links: DataFrame, users: DataFrame, damping: float) -> DataFrame
     receivers = users.select(F.col("node").alias("target"), F.col("sent").isNull().alias("silent"))
     targets = F.when(F.col("silent"), F.array("target", F.lit(None))).otherwise(F.array("target"))
     return (
-        salted_join(links, (senders, ["source"]), (receivers, ["target"]))
+        look_up(links, (senders, ["source"]), (receivers, ["target"]))
         .select(
             *_address(F.col("source"), F.pmod(F.xxhash64("target"), F.col("shards"))),
             (damping * F.col("messages") / F.col("sent")).alias("weight"),
@@ -210,7 +210,7 @@ def adoption_chains(messages: DataFrame) -> DataFrame:
             "depth": F.col("depth") + F.col("above.depth"),
             "settled": F.col("above.settled"),
         }
-        jumped = salted_join(chains.where(~settled), (ancestors, ["root_id"])).withColumns(jump).drop("above")
+        jumped = look_up(chains.where(~settled), (ancestors, ["root_id"])).withColumns(jump).drop("above")
         chains = stored(chains.where(settled).unionByName(jumped))
     return chains.drop("settled")
 
@@ -218,7 +218,7 @@ def adoption_chains(messages: DataFrame) -> DataFrame:
 def _inviters(messages: DataFrame) -> DataFrame:
     """``user_id, first_sent, inviter_id`` per sender."""
     sent = messages.dropna(subset=["user_id", "time"])
-    firsts = sent.groupBy("user_id").agg(F.min("time").alias("first_sent"))
+    firsts = stored(sent.groupBy("user_id").agg(F.min("time").alias("first_sent")))
     inboxes = stored(
         sent.dropna(subset="receiver_id")
         .groupBy("receiver_id", "time")
@@ -226,7 +226,7 @@ def _inviters(messages: DataFrame) -> DataFrame:
         .withColumnRenamed("receiver_id", "user_id")
     )
     invitations = (
-        salted_join(inboxes, (firsts, ["user_id"]))
+        look_up(inboxes, (firsts, ["user_id"]))
         .where(F.col("time") < F.col("first_sent"))
         .groupBy("user_id")
         .agg(F.max_by("inviter_id", "time").alias("inviter_id"))

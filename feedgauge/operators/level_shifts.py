@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import quotient
 from feedgauge.functions.numbers import TOLERANCE
 from feedgauge.operators.long_series import MAX_SERIES_ROWS, numbered, packed, split_by_length
+from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored
 
 _SEGMENT_COLUMNS = ("first_ts", "last_ts", "points", "mean_value")
@@ -119,7 +120,7 @@ def _best_cuts(rows: DataFrame, rule: CutRule, block_rows: int) -> DataFrame:
             F.when(F.min("value") < F.max("value"), F.var_pop("value")).alias("variance"),
         )
     )
-    centred = rows.join(summary.select("segment", "mean_value", "variance"), "segment").withColumns(
+    centred = look_up(rows, (summary.select("segment", "mean_value", "variance"), ["segment"])).withColumns(
         {"offset": F.col("value") - F.col("mean_value"), "block": quotient(F.col("position"), block_rows)}
     )
     block_sum = F.col("block_sum")
@@ -142,7 +143,7 @@ def _best_cuts(rows: DataFrame, rule: CutRule, block_rows: int) -> DataFrame:
     )
     best = stored(candidates.groupBy("segment").agg(F.max("gain").alias("best_gain")))
     cuts = (
-        candidates.join(best, "segment")
+        look_up(candidates, (best, ["segment"]))
         .where(F.col("gain") >= F.col("best_gain") - TOLERANCE)
         .groupBy("segment")
         .agg(F.min("cut").alias("cut"), F.min_by("gain", "cut").alias("gain"))
@@ -159,4 +160,4 @@ def _apply_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
         "length", segment["length"] - cut
     )
     half = F.when(F.col("position") < segment["start"] + cut, first_half).otherwise(second_half)
-    return rows.join(cuts, "segment").withColumn("segment", half).drop("cut")
+    return look_up(rows, (cuts, ["segment"])).withColumn("segment", half).drop("cut")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import quotient
+from feedgauge.operators.skew import broadcast_if_small
 from feedgauge.workspace import stored
 
 MAX_SERIES_ROWS = 50_000
@@ -30,7 +31,7 @@ def split_by_length(points: DataFrame, keys: Sequence[str], max_rows: int) -> tu
     long = stored(points.groupBy(F.struct(*keys).alias("series")).count().where(F.col("count") > max_rows))
     if long.isEmpty():
         return points, None
-    is_long = F.struct(*keys) == F.col("series")
+    long, is_long = broadcast_if_small(long), F.struct(*keys) == F.col("series")
     return points.join(long, is_long, "left_anti"), points.join(long, is_long, "left_semi")
 
 

@@ -12,6 +12,7 @@ from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.long_series import MAX_SERIES_ROWS, along_series
 from feedgauge.operators.periods import closed_buckets, received_by, since_day
 from feedgauge.operators.series import NODE_METRIC, resolve_readings
+from feedgauge.operators.skew import broadcast_if_small
 from feedgauge.workspace import stored
 
 
@@ -45,7 +46,8 @@ def latest_node_verdicts(
 def alerting_node_bands(readings: DataFrame, as_of: datetime, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
     """The points and centred band, since yesterday's midnight, of each series that alerts at ``as_of``."""
     alerting = stored(latest_node_verdicts(readings, as_of, detector).where("is_alert").select(*NODE_METRIC))
-    return node_bands(_recent(readings, as_of).join(alerting, list(NODE_METRIC), "left_semi"), detector)
+    wanted = _recent(readings, as_of).join(broadcast_if_small(alerting), list(NODE_METRIC), "left_semi")
+    return node_bands(stored(wanted), detector)
 
 
 def configured_verdicts(
@@ -63,7 +65,7 @@ def configured_verdicts(
     sizes = {fallback.window_rows, *(size for (size,) in configured)}
     points = (
         resolve_readings(readings)
-        .join(catalog.select("metric", *settings), "metric", "left")
+        .join(broadcast_if_small(catalog).select("metric", *settings), "metric", "left")
         .withColumns(settings)
     )
     operator = partial(bands.replay_with_settings, window_sizes=sizes)

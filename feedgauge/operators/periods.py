@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKET, DAY, MICROSECOND, day_of, floor_time, instant, slot_of, start_of
+from feedgauge.operators.skew import broadcast_if_small
 from feedgauge.sources.schemas import EVENT_DAY
 
 
@@ -77,8 +78,8 @@ def per_slot(events: DataFrame, keys: Sequence[str], *aggregates: Column, width:
 
 
 def join_days(events: DataFrame, days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each event beside every row of ``days`` that has the event's ``day`` and ``keys``."""
-    days = days.withColumn("midnight", F.col("day").cast("timestamp_ntz"))
+    """Each event beside every row of the stored table ``days`` that has the event's ``day`` and ``keys``."""
+    days = broadcast_if_small(days).withColumn("midnight", F.col("day").cast("timestamp_ntz"))
     return events.withColumn("midnight", start_of("time", DAY)).join(days, ["midnight", *keys]).drop("midnight")
 
 

@@ -1,7 +1,7 @@
-"""Joins of two large tables in which one key, such as a hub account or a pinned post, has many of the rows.
+"""Joins in which one key, such as a day, a hub account or a pinned post, can have many of the rows.
 
-Spark splits a skewed join by itself only while no later step relies on the join's partitioning. Salting
-doesn't depend on the rest of the plan, nor on the session's settings.
+A table is broadcast only after its rows have been counted. Beyond that size the hot keys are salted, since
+Spark splits a skewed join by itself only while no later step relies on the join's partitioning.
 """
 
 from collections.abc import Sequence
@@ -9,39 +9,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The tables that are looked up have a few short columns, so this many rows take about ten megabytes.
+BROADCAST_ROWS = 100_000
+
 # A key is hot if it has more rows than this, and is among this many keys with the most.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1000
 _SKETCH_COUNTERS = 10 * MAX_HOT_KEYS
 
-# A table with few rows per key, and the names of its key columns.
+# A stored table with few rows per key, and the names of its key columns.
 Lookup = tuple[DataFrame, Sequence[str]]
 
 
-def salted_join(rows: DataFrame, *lookups: Lookup, how: str = "inner", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Join ``rows`` to each lookup in turn, with every hot key spread over all shuffle partitions.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is small. A larger one is left to Spark's shuffle join."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
 
-    Only a lookup's hot keys are copied. Sketches find them in one more pass over ``rows``, which should therefore be
-    a stored table. The salt is a hash of the row, so a task that is repeated sends it to the same place. Copies of
-    one row thus stay together, and should be merged beforehand.
+def look_up(rows: DataFrame, *lookups: Lookup, how: str = "inner", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``rows`` to each lookup in turn, without sending all rows of a hot key to one task.
+
+    A lookup that is too large to broadcast costs one more pass over ``rows``, to find the hot keys. Only those are
+    salted. The salt is a hash of the row, so a task that is repeated sends it to the same place; copies of one row
+    thus stay together, and should be merged beforehand.
     """
     if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is inner or left, not {how!r}")
-    hashes = [F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)) for _, keys in lookups]
-    hot_hashes = rows.agg(*(_frequent(key_hash, hot_rows) for key_hash in hashes)).first()
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+        raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
     joined = rows
-    for (lookup, keys), key_hash, hot in zip(lookups, hashes, hot_hashes):
-        if hot:
-            copies = F.when(key_hash.isin(hot), salts).otherwise(1)
-            joined = joined.withColumn("salt", F.pmod(F.hash(*rows.columns), copies))
-            lookup, keys = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), copies - 1))), [*keys, "salt"]
-        joined = joined.join(lookup, list(keys), how).drop("salt")
+    for lookup, keys in lookups:
+        if lookup.count() <= broadcast_rows:
+            joined = joined.join(F.broadcast(lookup), list(keys), how)
+        else:
+            salts = _salts_per_key(rows, keys)
+            salted = joined.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+            copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            joined = salted.join(copies, [*keys, "salt"], how).drop("salt")
     return joined
 
 
-def _frequent(value: Column, hot_rows: int) -> Column:
-    """Aggregate: the values with more than about ``hot_rows`` rows."""
-    leaders = F.call_function("approx_top_k", value, F.lit(MAX_HOT_KEYS), F.lit(_SKETCH_COUNTERS))
-    return F.filter(leaders, lambda leader: leader["count"] > hot_rows)["item"]
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Enough to reach every shuffle partition for the keys that a frequent-items sketch finds hot, else 1."""
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys))
+    leaders = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(_SKETCH_COUNTERS))
+    hot = [key for key, count in rows.agg(leaders).first()[0] if count > HOT_KEY_ROWS]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(key_hash.isin(hot), 4 * partitions).otherwise(1)

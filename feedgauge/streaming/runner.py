@@ -12,13 +12,13 @@ from feedgauge.sources.schemas import Table
 
 
 def arriving(spark: SparkSession, folder: str, table: Table, batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that appear in ``folder``, read with the table's declared schema.
+    """The Parquet files that appear in or below ``folder``, read with the table's declared schema.
 
     ``batch_bytes`` works a backlog off in batches of about that size, oldest file first. Leave it unset for
     logs that share a watermark, or the smaller log would run ahead and close the other's windows.
     """
     limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(table.schema).options(**limits).parquet(folder)
+    return spark.readStream.schema(table.schema).options(**limits).parquet(folder, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

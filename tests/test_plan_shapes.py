@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from feedgauge.jobs.ingest import clean_feed_log
 from feedgauge.operators import attribution, intraday, kpis, sessions
-from feedgauge.operators.skew import salted_join
+from feedgauge.operators.skew import BROADCAST_ROWS, broadcast_if_small, look_up
 from feedgauge.plans import alerts, daily, engagement, estimates, logs, nodes
 from feedgauge.plans.dates import ALERT_TIME
 from feedgauge.sources.tables import Warehouse
@@ -114,7 +114,8 @@ def test_a_hot_third_of_the_feed_does_not_land_in_one_task(spark, hot, operator)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_keys(spark, configure, how):
+@pytest.mark.parametrize(("broadcast_rows", "broadcasts"), [(0, 0), (4000, 1)])
+def test_a_lookup_equals_a_plain_join_and_spreads_its_hot_keys(spark, configure, how, broadcast_rows, broadcasts):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = spark.range(90_000).selectExpr(
         "xxhash64(id) AS payload",
@@ -125,6 +126,14 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_keys(spark, config
     posts = spark.range(6000).selectExpr("id AS post", "-id AS appeal")
 
     plain = rows.join(accounts, "account", how).join(posts, "post", how)
-    salted = salted_join(rows, (accounts, ["account"]), (posts, ["post"]), how=how)
-    assert_same_rows(salted, plain)
-    assert worst_imbalance(salted) < 1.5 < 2.5 < worst_imbalance(plain)
+    spread = look_up(rows, (accounts, ["account"]), (posts, ["post"]), how=how, broadcast_rows=broadcast_rows)
+    assert_same_rows(spread, plain)
+    assert worst_imbalance(spread) < 1.5 < 2.5 < worst_imbalance(plain)
+    assert final_plan(spread).count("BroadcastHashJoin") == broadcasts
+
+
+@pytest.mark.parametrize("size", [BROADCAST_ROWS, BROADCAST_ROWS + 1])
+def test_only_a_table_that_was_counted_as_small_is_broadcast(spark, configure, size):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = spark.range(10).join(broadcast_if_small(spark.range(size)), "id")
+    assert ("Broadcast" in final_plan(joined)) == (size <= BROADCAST_ROWS)

@@ -32,7 +32,7 @@ class Stream:
 
     def __init__(self, spark, folder: Path, job: Callable, *tables: Table):
         self.job, self.tables, self.runner = job, tables, Runner(str(folder / "output"))
-        self.inboxes = {table.name: folder / table.name for table in tables}
+        self.inboxes = {table.name: folder / f"{table.name}.parquet" for table in tables}
         for inbox in self.inboxes.values():
             inbox.mkdir()
         self.sources = [arriving(spark, str(self.inboxes[table.name]), table) for table in tables]
@@ -212,3 +212,13 @@ def test_redelivered_lines_are_ingested_once(spark, stream):
     ingest.deliver(lines)
     counts = EventLogs(ingest.runner.output).line_counts(spark)
     assert_same_rows(counts, [(NINTH, "feed", "ok", 2), (NINTH, "message", "bad_json", 1)])
+
+
+def test_a_stream_follows_a_log_whose_day_folders_appear_later(spark, stream, tmp_path):
+    days = stream(jobs.run_daily_kpis, FEED)
+    # A made-up payload.
+    payload = '{"time":"2025-03-09 02:00:00","user_id":1,"action":"view"}'
+    line = {"line_id": 1, "topic": "feed", "payload": payload, "received_at": START}
+    EventLogs(str(tmp_path)).load(frame(spark, COLLECTOR_LINES, [line]))
+    days.deliver()
+    assert_same_rows(days.runner.read(spark, jobs.DAILY_KPIS), [(NINTH, 1, 1, 0, 0.0)])
