@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKETS_PER_DAY, BUCKETS_PER_HOUR, DAY, quotient, slot_number, slot_start
+from feedgauge.functions.numbers import fences, outside
 from feedgauge.operators.activity import is_view, sums
 from feedgauge.operators.intraday import slot_grid
 from feedgauge.operators.periods import per_slot, timed_between
@@ -53,12 +54,11 @@ def _ordinary_buckets(training: DataFrame, start: datetime, cutoff: datetime) ->
     empty = slot_grid(training.sparkSession, start, cutoff).withColumn("views", F.lit(0))
     pooled = training.drop("country").unionByName(empty).groupBy("slot").agg(*sums("views"))
     same_time = Window.partitionBy("time_of_day")
-    q25, q75 = F.col("quartiles")[0], F.col("quartiles")[1]
-    reach = OUTLIER_WIDTH * (q75 - q25)
+    usual_range = fences(OUTLIER_WIDTH, F.get("quartiles", 0), F.get("quartiles", 1))
     return (
         _with_calendar(pooled)
         .withColumn("quartiles", F.percentile("views", [0.25, 0.75]).over(same_time))
-        .where(F.col("views").between(q25 - reach, q75 + reach))
+        .where(~outside(F.col("views"), **usual_range))
         .withColumn("usual", F.avg("views").over(same_time))
         .drop("quartiles")
     )

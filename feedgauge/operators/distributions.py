@@ -19,34 +19,39 @@ from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored
 
 ACTIVITY_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
+SMALL_GROUP_ROWS = 20_000
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]) -> DataFrame:
     """``keys, count`` and one linearly interpolated quantile of ``column`` for each named share.
 
-    A sketch finds a narrow bracket that is sure to contain the quantile. Moving every value outside it to its
-    edge leaves the quantile as it is, and leaves few distinct values. For ``n`` rows, the sketch and the bracket
-    both hold on the order of ``sqrt(n)``. ``rows`` is read several times, so it should be a stored table.
+    If any group is large, a sketch first finds a narrow bracket that is sure to contain each quantile. Moving every
+    value outside it to its edge leaves the quantile as it is, and leaves few distinct values. For a group of ``n``
+    rows, the sketch and the bracket both hold on the order of ``sqrt(n)``. ``rows`` is read several times, so it
+    should be a stored table.
     """
-    accuracy = math.isqrt(rows.count()) + 1
-    margin = 3 / accuracy
-    values = rows.withColumn("group", F.struct(*keys)).dropna(subset=column)
-
-    def bracket(share: float) -> Column:
-        edges = F.percentile_approx(column, [max(share - margin, 0.0), min(share + margin, 1.0)], accuracy)
-        # In a small group the margin is less than the two rows that a quantile lies between.
-        return F.when(F.count("*") >= 4 * accuracy, edges)
+    rows, size = rows.dropna(subset=column), F.count("*").alias("count")
+    largest = rows.groupBy(*keys).agg(size).agg(F.max("count")).first()[0] or 0
+    if largest <= SMALL_GROUP_ROWS:
+        return rows.groupBy(*keys).agg(size, *(F.percentile(column, shares[name]).alias(name) for name in shares))
 
     def quantile(name: str) -> Column:
-        return F.percentile(F.least(F.greatest(column, F.get(name, 0)), F.get(name, 1)), shares[name])
-
-    brackets = values.groupBy("group").agg(*(bracket(share).alias(name) for name, share in shares.items()))
-    return (
-        look_up(values, (stored(brackets), ["group"]))
-        .groupBy("group")
-        .agg(F.count("*").alias("count"), *(quantile(name).alias(name) for name in shares))
-        .select("group.*", "count", *shares)
-    )
+        clamped = F.least(F.greatest(column, F.get(name, 0)), F.get(name, 1))
+        return F.percentile(clamped, shares[name]).alias(name)
+
+    rows, accuracy = rows.withColumn("group", F.struct(*keys)), math.isqrt(largest)
+    brackets = rows.groupBy("group").agg(*(_bracket(column, shares[name], accuracy).alias(name) for name in shares))
+    return look_up(rows, (stored(brackets), ["group"])).groupBy(*keys).agg(size, *map(quantile, shares))
+
+
+def _bracket(column: str, share: float, accuracy: int) -> Column:
+    """Aggregate: a value at or below the quantile and one at or above it.
+
+    It is null for a small group, where the margin is less than the two rows that a quantile lies between.
+    """
+    margin = 3 / accuracy
+    edges = F.percentile_approx(column, [max(share - margin, 0.0), min(share + margin, 1.0)], accuracy)
+    return F.when(F.count("*") >= 4 * accuracy, edges)
 
 
 def events_by_user(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

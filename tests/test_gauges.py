@@ -31,7 +31,7 @@ def test_quantiles_are_exact_for_groups_of_any_size_and_shape(spark, partitions)
         "ties": rng.integers(0, 3, 30_000).astype(float),
         "two halves": np.repeat([0.0, 1e9], 10_000),
         "ascending": np.arange(40_002.0),
-        **{f"{size} rows": rng.normal(size=size) for size in (1, 2, 5, 400, 1790, 1800, 1810, 2500)},
+        **{f"{size} rows": rng.normal(size=size) for size in (1, 2, 5, 400, 1263, 1264, 1265, 1790, 1800, 1810, 2500)},
     }
     table = pd.concat(pd.DataFrame({"key": key, "value": values}) for key, values in groups.items())
     rows = spark.createDataFrame(table, "key string, value double").repartition(partitions)
