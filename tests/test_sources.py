@@ -88,3 +88,11 @@ def test_an_extract_is_parallel_even_and_exact(spark, database, tmp_path):
 
     query = '(SELECT * FROM messages WHERE "user_id" = 3) chosen'
     assert_same_rows(read_database(spark, database, query), [row for row in rows if row[0] == 3])
+
+
+def test_a_crowded_quarter_hour_is_shared_between_connections(spark, database):
+    quiet = [(at("2025-01-01") + timedelta(minutes=10 * n),) for n in range(600)]
+    crowded = [(at("2025-01-02 09:30") + timedelta(seconds=n / 10),) for n in range(600)]
+    spark.createDataFrame(quiet + crowded, "time timestamp_ntz").write.jdbc(database.url, "messages")
+    parts = read_database(spark, database, "messages", connections=6).groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in parts.collect()] == pytest.approx([200] * 6, abs=12)
