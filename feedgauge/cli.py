@@ -55,9 +55,12 @@ def alert(spark: SparkSession, args: Namespace) -> None:
 
 
 def node_alerts(spark: SparkSession, args: Namespace) -> None:
-    """Publish the alerts in the node readings."""
+    """Publish the alerts on the nodes' latest readings, or on all of them."""
     data = Warehouse(spark, args.data)
-    alerts.run_node_alerts(spark, data.readings, args.output, data.optional(CATALOG))
+    if args.full:
+        alerts.run_node_alerts(spark, data.readings, args.output, data.optional(CATALOG))
+    else:
+        alerts.run_latest_node_alerts(spark, data.readings, args.as_of, args.output, data.optional(CATALOG))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -108,11 +111,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in the warehouse's table folders."""
     data = Warehouse(spark, args.data)
     job, tables = STREAMS[args.job]
-    labels = {"catalog": data.optional(CATALOG)} if job is streams.run_alerts else {}
+    extras = {"catalog": data.optional(CATALOG), "with_charts": True} if job is streams.run_alerts else {}
     if args.batch_bytes and len(tables) > 1:
         raise SystemExit("--batch-bytes would let one log run ahead of the other; it is for jobs with one source")
     sources = [arriving(spark, data.path(table.name), table, args.batch_bytes) for table in tables]
-    job(*sources, Runner(args.output, args.every), **labels)
+    job(*sources, Runner(args.output, args.every), **extras)
     if args.every:
         spark.streams.awaitAnyTermination()
 
@@ -149,7 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(feed_report, as_of=True, channel=True).add_argument("--rule", choices=RULES, default="original")
     command(app_report, as_of=True, channel=True).add_argument("--user-table", help="folder that merge-users keeps")
     command(alert, as_of=True, channel=True)
-    command(node_alerts)
+    command(node_alerts, as_of=True).add_argument("--full", action="store_true", help="replay all history")
     command(backfill, channel=True).add_argument("job", choices=(*reports.REPORTS, alerts.ALERT_KIND))
     command(merge_users)
     command(ingest_lines)

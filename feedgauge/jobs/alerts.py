@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.addressing import bucket_period
 from feedgauge.operators import attempts, bands, charts, digests, intraday, monitoring
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
-from feedgauge.operators.series import METRIC, latest_rows, with_deviation
+from feedgauge.operators.series import METRIC, NODE_METRIC, latest_rows, with_deviation
 from feedgauge.sinks.outbox import Outbox
 from feedgauge.sources.schemas import CATALOG, FEED, JOB_RUNS, MESSAGES, READINGS
 from feedgauge.sources.tables import Source, open_table
@@ -102,6 +102,25 @@ def run_node_alerts(
     return alerts
 
 
+def run_latest_node_alerts(
+    spark: SparkSession,
+    readings: Source,
+    as_of: datetime,
+    output: str,
+    catalog: Source | None = None,
+    detector: Detector = DEFAULT_DETECTOR,
+) -> DataFrame:
+    """Judge only the last closed point of each series, add the new alerts to the outbox, and return all of them.
+
+    A series that has stopped reporting raises the same alert on every run, but it is published once.
+    """
+    verdicts = monitoring.latest_node_verdicts(open_table(spark, readings, READINGS), as_of, detector)
+    alerts = checkpointed(_messages(verdicts, catalog, scope=["node_id"]))
+    rows = alerts.select(*ALERT_COLUMNS, "node_id")
+    Outbox(spark, output).publish_unseen(rows, NODE_ALERT_KIND, [*NODE_METRIC, "ts"])
+    return alerts
+
+
 def _messages(verdicts: DataFrame, catalog: Source | None, scope: Sequence[str] = ()) -> DataFrame:
     labels = None if catalog is None else open_table(verdicts.sparkSession, catalog, CATALOG)
     return digests.alert_messages(verdicts, labels, scope)

@@ -1,4 +1,4 @@
-"""Where an alert comes from: the slices of the audience that account for its move."""
+"""Where an alert comes from: the slices of the audience, or the accounts, that are responsible for its move."""
 
 from collections.abc import Sequence
 from itertools import combinations
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import start_of
 from feedgauge.functions.numbers import burstiness, total
 from feedgauge.operators import bands, intraday
-from feedgauge.operators.activity import has_user, is_view, per_user, sums, tagged_events
+from feedgauge.operators.activity import anonymous, has_user, is_view, per_user, sums, tagged_events
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.periods import per_slot
+from feedgauge.operators.rankings import top
 from feedgauge.operators.series import METRIC, in_time_order, to_long
-from feedgauge.operators.skew import broadcast_if_small
+from feedgauge.operators.skew import broadcast_if_small, look_up
 from feedgauge.workspace import checkpointed, stored
 
 DEVICE_DIMENSIONS = ("os", "country", "app_version")
@@ -32,19 +33,13 @@ def slice_contributions(
     One scan counts views per bucket and cell; the alerts and the slices both come from those counts.
     """
     cells = checkpointed(per_slot(feed, dimensions, F.count_if(is_view()).alias("views")))
-    totals = cells.groupBy("ts", "slot").agg(*sums("views"))
-    compared = (
-        bands.replay(to_long(totals, ["ts", "slot"], ["views"]), METRIC, detector)
-        .withColumn("slots", F.array("slot", F.lag("slot").over(in_time_order(METRIC))))
-        .where("is_alert")
-        .select("ts", (F.col("value") - F.col("previous")).alias("move"), F.posexplode("slots").alias("age", "slot"))
-    )
-    current = F.col("age") == 0
+    compared = _with_previous_bucket(to_long(cells.groupBy("ts").agg(*sums("views")), ["ts"], ["views"]), detector)
+    current = F.col("bucket") == F.col("ts")
     return (
         cells.where(F.col("views") > 0)
-        .drop("ts")
-        .join(compared, "slot")
-        .unpivot(["ts", "move", "age", "views"], list(dimensions), "dimension", "slice")
+        .withColumnRenamed("ts", "bucket")
+        .join(compared, "bucket")
+        .unpivot(["ts", "move", "bucket", "views"], list(dimensions), "dimension", "slice")
         .groupBy("ts", "dimension", "slice", "move")
         .agg(total("views", current).alias("views"), total("views", ~current).alias("previous_views"))
         .withColumn("delta", F.col("views") - F.col("previous_views"))
@@ -53,6 +48,33 @@ def slice_contributions(
     )
 
 
+def account_contributions(
+    feed: DataFrame, messages: DataFrame, places: int = 3, detector: Detector = DEFAULT_DETECTOR
+) -> DataFrame:
+    """For each alert on views, likes or messages sent, the accounts that moved the most in its direction.
+
+    ``delta`` is an account's change since the previous bucket and ``share`` its part of the whole move, so a share
+    near 1 points at one bot or spammer rather than at the product. The smaller id wins a tie.
+    """
+    totals = to_long(intraday.bucket_metrics(anonymous(feed), messages), ["ts"], list(_ACTORS))
+    compared = stored(_with_previous_bucket(totals, detector))
+    events = tagged_events(feed, messages).where(has_user()).withColumn("bucket", start_of("time"))
+    wanted = events.join(broadcast_if_small(compared.select("bucket").distinct()), "bucket", "left_semi")
+    counts = per_user(wanted, "bucket").unpivot(["bucket", "user_id"], list(_ACTORS), "metric", "events")
+
+    current = F.col("bucket") == F.col("ts")
+    movers = (
+        look_up(counts.where(F.col("events") > 0), (compared, ["metric", "bucket"]))
+        .groupBy("metric", "ts", "move", "user_id")
+        .agg(total("events", current).alias("events"), total("events", ~current).alias("previous_events"))
+        .withColumn("delta", F.col("events") - F.col("previous_events"))
+        .withColumn("share", F.try_divide("delta", "move"))
+        .where(F.col("share") > 0)
+    )
+    leaders = top(movers, ["metric", "ts"], [F.desc("share"), F.asc("user_id")], places)
+    return leaders.select("metric", "ts", "place", "user_id", "events", "previous_events", "delta", "share")
+
+
 def root_causes(
     feed: DataFrame,
     messages: DataFrame,
@@ -103,6 +125,17 @@ def root_causes(
     return chosen.select(*alert, "place", "dimensions", *DIMENSIONS, "actual", "expected", "explained", "surprise")
 
 
+def _with_previous_bucket(points: DataFrame, detector: Detector) -> DataFrame:
+    """``metric, ts, move, bucket``: each alert's own bucket and the one that it moved from."""
+    return (
+        bands.replay(points, METRIC, detector)
+        .withColumn("buckets", F.array("ts", F.lag("ts").over(in_time_order(METRIC))))
+        .withColumn("move", F.col("value") - F.col("previous"))
+        .where("is_alert")
+        .select("metric", "ts", "move", F.explode("buckets").alias("bucket"))
+    )
+
+
 def _compared_buckets(feed: DataFrame, messages: DataFrame, detector: Detector) -> DataFrame:
     """``metric, ts, bucket``: each alert's own bucket and those of its baseline."""
     points = intraday.metric_points(intraday.bucket_metrics(feed, messages))

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.clock import day_of
+from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector, iqr_bands
 from feedgauge.operators.series import to_long
 
 FEED_PANELS = {
@@ -57,3 +59,12 @@ def alert_context(verdicts: DataFrame) -> DataFrame:
     """The :func:`band_lines` of each metric whose latest point alerts."""
     alerting = F.max_by("is_alert", "ts").over(Window.partitionBy("metric"))
     return band_lines(verdicts.withColumn("alerting", alerting).where("alerting"))
+
+
+def alert_histories(alerts: DataFrame, points: DataFrame, detector: Detector = DEFAULT_DETECTOR) -> DataFrame:
+    """Per ``period`` of ``alerts``, the :func:`alert_context` that a run would have shown at that time."""
+    both_days = F.explode(F.array(F.date_sub(day_of("ts"), 1), day_of("ts")))
+    wanted = alerts.select("period", "metric", F.col("ts").alias("alert_ts"), both_days.alias("day"))
+    shown = points.withColumn("day", day_of("ts")).join(wanted, ["metric", "day"])
+    banded = iqr_bands(shown.where(F.col("ts") <= F.col("alert_ts")), ["period", "metric"], detector)
+    return band_lines(banded, ["period"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import quotient
 from feedgauge.operators.skew import look_up
-from feedgauge.workspace import checkpointed, stored
+from feedgauge.workspace import cached, checkpointed, stored
 
 # A user's outgoing links are spread over join keys of about this many links each.
 LINKS_PER_SHARD = 10_000
@@ -142,14 +142,11 @@ def influence_rank(
         "shards",
     )
     flows = from_pool.unionByName(_user_flows(links, users, damping), allowMissingColumns=True)
-    flows = flows.repartition("source", "shard").sortWithinPartitions("source", "shard").persist()
-    try:
+    with cached(flows.repartition("source", "shard").sortWithinPartitions("source", "shard")) as arranged:
         for step in range(1, steps + 1):
-            scores = _rank_step(scores, flows)
+            scores = _rank_step(scores, arranged)
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 scores = checkpointed(scores)
-    finally:
-        flows.unpersist()
     return scores.dropna(subset="node").select(F.col("node").alias("user_id"), "score")
 
 

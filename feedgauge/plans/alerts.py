@@ -107,6 +107,12 @@ def alert_slice_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.slice_contributions(Warehouse(spark, data_dir).feed)
 
 
+def alert_account_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three accounts that contributed most to every alert on views, likes or messages sent."""
+    data = Warehouse(spark, data_dir)
+    return causes.account_contributions(data.feed, data.messages)
+
+
 def anomaly_root_cause_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest set of slices by os, country, app version and channel that explains each alert."""
     data = Warehouse(spark, data_dir)

@@ -167,3 +167,21 @@ DETECTION_DELAYS = f"""
         ON started_at < ts + INTERVAL 15 MINUTE
         AND ts < if(ended_at > started_at, ended_at, started_at + INTERVAL 1 HOUR)
     GROUP BY 1, 2, 3"""
+
+ACCOUNT_CONTRIBUTIONS = f"""
+    WITH alerts AS (
+        SELECT metric, ts, lag(ts) OVER series AS previous_ts, value - lag(value) OVER series AS move
+        FROM ({BUCKET_VERDICTS}) WINDOW series AS (PARTITION BY metric ORDER BY ts) QUALIFY is_alert),
+    counted AS (
+        SELECT action || 's' AS metric, user_id, {BUCKET} AS bucket FROM feed_actions WHERE action IN ('view', 'like')
+        UNION ALL
+        SELECT 'sent', user_id, {BUCKET} FROM message_actions WHERE receiver_id IS NOT NULL),
+    movers AS (
+        SELECT metric, ts, user_id, count(*) FILTER (bucket = ts) AS events,
+            count(*) FILTER (bucket = previous_ts) AS previous_events,
+            events - previous_events AS delta, delta / nullif(move, 0) AS share
+        FROM (SELECT *, unnest([ts, previous_ts]) AS bucket FROM alerts) JOIN counted USING (metric, bucket)
+        WHERE user_id IS NOT NULL GROUP BY metric, ts, move, user_id)
+    SELECT metric, ts, row_number() OVER (PARTITION BY metric, ts ORDER BY share DESC, user_id)::INTEGER AS place,
+        user_id, events, previous_events, delta, share
+    FROM movers WHERE share > 0 QUALIFY place <= 3"""

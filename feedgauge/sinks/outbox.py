@@ -74,6 +74,10 @@ class Outbox:
         """Make ``points`` (``panel, series, x, y``) the chart of one period."""
         _replace_period(points, self.charts_path, kind, period)
 
+    def publish_charts(self, points: DataFrame, kind: str) -> None:
+        """Replace the chart of every period that ``points`` names."""
+        replace_partitions(points.withColumn("kind", F.lit(kind)), self.charts_path, PARTITIONS)
+
     def messages(self, details: StructType | None = None) -> DataFrame:
         """All messages. ``details`` names further columns, which are null where a job had none."""
         schema = StructType([*MESSAGE_SCHEMA, *(details or [])])

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgauge.functions.clock import HOUR, quotient
 from feedgauge.jobs.alerts import ALERT_COLUMNS, ALERT_KIND
 from feedgauge.jobs.ingest import EventLogs
-from feedgauge.operators import digests, intraday
+from feedgauge.operators import charts, digests, intraday
 from feedgauge.operators.bands import DEFAULT_DETECTOR, VERDICT_COLUMNS, Detector
 from feedgauge.operators.series import METRIC, NODE_METRIC
 from feedgauge.session import overridden
@@ -20,6 +20,7 @@ from feedgauge.streaming.buckets import DEFAULT_LATENESS, Lateness
 from feedgauge.streaming.runner import Runner, arriving
 from feedgauge.streaming.silence import silence_notices
 from feedgauge.streaming.verdicts import stream_verdicts
+from feedgauge.workspace import cached
 
 SILENCE_KIND = "silence"
 _NODES_PER_STATE_ROW = 32
@@ -53,11 +54,13 @@ def run_alerts(
     catalog: DataFrame | None = None,
     lateness: Lateness = DEFAULT_LATENESS,
     detector: Detector = DEFAULT_DETECTOR,
+    with_charts: bool = False,
 ) -> list[StreamingQuery]:
     """Store the closed buckets, judge them, and publish each alert once to the outbox.
 
     Spark allows no custom state after an aggregation, so the detector is a second stream that follows
     the bucket table. A bucket's metrics reach it together, and so its period is written whole.
+    ``with_charts`` also publishes the lines behind each alert, from the stored buckets.
     """
     spark = feed.sparkSession
     storing = run_bucket_metrics(feed, messages, runner, lateness)
@@ -65,7 +68,12 @@ def run_alerts(
     alerts = digests.alert_messages(stream_verdicts(points, METRIC, detector), catalog)
 
     def publish(batch: DataFrame) -> None:
-        Outbox(spark, runner.output).publish_periods(batch, ALERT_KIND)
+        outbox = Outbox(spark, runner.output)
+        with cached(batch):
+            if with_charts and batch.count():
+                history = intraday.metric_points(runner.read(batch.sparkSession, BUCKET_METRICS))
+                outbox.publish_charts(charts.alert_histories(batch, history, detector), ALERT_KIND)
+            outbox.publish_periods(batch, ALERT_KIND)
 
     return [storing, runner.each_batch(alerts.select(*ALERT_COLUMNS), "alerts", publish)]
 
@@ -93,10 +101,8 @@ def run_silence_notices(
 
     def publish(notices: DataFrame) -> None:
         outbox = Outbox(notices.sparkSession, runner.output)
-        try:
-            outbox.publish_unseen(notices.persist(), SILENCE_KIND, [*NODE_METRIC, "last_seen"])
-        finally:
-            notices.unpersist()
+        with cached(notices):
+            outbox.publish_unseen(notices, SILENCE_KIND, [*NODE_METRIC, "last_seen"])
 
     with overridden(readings.sparkSession, _MERGE_SESSIONS_EARLY, True):
         return runner.each_batch(silence_notices(readings, patience), "silences", publish)

@@ -5,7 +5,8 @@ Everything goes under the shared folder that the session names in ``spark.checkp
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,15 @@ def stored(frame: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for a few uses. Its lineage stays, so a lost part is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -42,7 +42,8 @@ def run(spark, *argv) -> None:
         (["feed-report", *AT, "--rule", "symmetric"], "feed"),
         (["app-report", *AT], "app"),
         (["alert", *AT], "alert"),
-        (["node-alerts"], "node_alert"),
+        (["node-alerts", "--full"], "node_alert"),
+        (["node-alerts", "--as-of", AS_OF + QUARTER], "node_alert"),
         (["backfill", "app"], "app"),
         (["backfill", "alert"], "alert"),
     ],
@@ -69,7 +70,7 @@ def test_table_commands(spark, warehouse, tmp_path, command, table, rows):
 
 
 def test_the_deliver_command_fails_until_everything_is_sent(spark, warehouse, tmp_path):
-    run(spark, "node-alerts", "--data", warehouse, "--output", tmp_path)
+    run(spark, "node-alerts", "--full", "--data", warehouse, "--output", tmp_path)
     with pytest.raises(SystemExit, match="1 of the messages"):
         run(spark, "deliver", "--output", tmp_path, "--sender", "json:dumps")
     run(spark, "deliver", "--output", tmp_path, "--sender", "builtins:repr")

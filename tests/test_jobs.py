@@ -178,6 +178,17 @@ def test_node_alerts_are_published_once_even_without_a_catalog_entry(spark, outb
     assert_same_rows(outbox.messages().select("channel", "body", "format", "silent"), [("default", body, "html", True)])
 
 
+def test_scheduled_node_runs_add_only_new_alerts(spark, outbox):
+    rows = [
+        {"node_id": node, "metric": "queue", "ts": LAST_BUCKET - QUARTER * age, "value": min(age, 1), **arrival}
+        for node, arrival in [(1, {}), (2, {"received_at": AS_OF + QUARTER})]
+        for age in range(8)
+    ]
+    for runs, as_of in enumerate([AS_OF, AS_OF + QUARTER], start=1):
+        assert alerts.run_latest_node_alerts(spark, frame(spark, READINGS, rows), as_of, outbox.folder).count() == runs
+        assert_same_rows(outbox.messages().select("kind", "period"), [("node_alert", "202403101045")] * runs)
+
+
 def late_views(*times: str) -> list[dict]:
     return [{"user_id": 9, "action": "view", "time": at(time), "received_at": AS_OF} for time in times]
 

@@ -58,6 +58,7 @@ SQL = {
     alerts.gap_filled_anomalies: alerts_sql.GAPLESS_VERDICTS,
     alerts.sliced_anomaly_replay: alerts_sql.SLICE_ALERTS,
     alerts.alert_slice_contributions: alerts_sql.SLICE_CONTRIBUTIONS,
+    alerts.alert_account_contributions: alerts_sql.ACCOUNT_CONTRIBUTIONS,
     alerts.detector_tuning: alerts_sql.DETECTOR_BACKTEST,
     alerts.incident_detection_delays: alerts_sql.DETECTION_DELAYS,
     nodes.series_iqr_bands: nodes_sql.CENTRED_BANDS,

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from feedgauge.jobs.alerts import run_alerts
 from feedgauge.jobs.ingest import EventLogs
 from feedgauge.operators import bands
 from feedgauge.operators.series import NODE_METRIC
@@ -141,6 +142,20 @@ def test_an_alert_reaches_the_outbox_once_although_its_batch_is_replayed(spark,
     assert "Posts viewed" in message.body and "+200.00%" in message.body
 
 
+def test_a_streamed_alert_has_the_message_and_chart_of_a_scheduled_one(spark, stream, tmp_path):
+    earlier_days = [event(1, -26 * 60 - 1), event(1, -26 * 60)]
+    rows = [*earlier_days, *(event(1, 15 * n) for n in range(7)), *[event(1, 105)] * 3, event(1, 120), event(1, 165)]
+    alerts = stream(partial(jobs.run_alerts, with_charts=True), FEED, MESSAGES)
+    alerts.deliver(rows[:8])
+    alerts.deliver(rows[8:])
+
+    streamed, scheduled = Outbox(spark, alerts.runner.output), Outbox(spark, str(tmp_path / "scheduled"))
+    run_alerts(spark, frame(spark, FEED, rows), frame(spark, MESSAGES, []), minute(120), scheduled.folder)
+    assert scheduled.charts().count() == 3 * 9
+    assert_same_rows(streamed.charts(), scheduled.charts())
+    assert_same_rows(streamed.messages(), scheduled.messages())
+
+
 def test_a_silence_is_more_than_an_hour_without_a_sign(spark, stream):
     silences = stream(jobs.run_silence_notices, READINGS)
 
