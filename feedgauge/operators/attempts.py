@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from feedgauge.functions.addressing import day_period
 from feedgauge.functions.clock import BUCKETS_PER_DAY, MICROSECOND, day_of, quotient, slot_of, start_of
 from feedgauge.operators import audience, bands, digests, intraday, kpis
-from feedgauge.operators.activity import has_user, sums, tagged_events
+from feedgauge.operators.activity import has_user, per_user, sums, tagged_events
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.changes import day_over_day
 from feedgauge.operators.periods import join_days, per_slot
+from feedgauge.operators.series import latest_rows
 from feedgauge.operators.skew import broadcast_if_small
 from feedgauge.workspace import checkpointed, stored
 
@@ -39,7 +40,8 @@ def attempt_verdicts(
         .agg(*sums("dau", *_BUCKET_COUNTS))
     )
     points = intraday.metric_points(intraday.with_ts_and_ctr(seen), ["run_id"])
-    return bands.latest_verdicts(points, ["run_id", "metric"], detector)
+    series = ["run_id", "metric"]
+    return latest_rows(bands.replay(points, series, detector), series)
 
 
 def first_alerts(verdicts: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def standing_feed_digests(feed: DataFrame, attempts: DataFrame, rule: str = "ori
 def standing_app_digests(feed: DataFrame, messages: DataFrame, attempts: DataFrame) -> DataFrame:
     """``period, run_id, attempts, users, body``: each day's app digest as its last attempt saw it."""
     winners = stored(winning_attempts(attempts))
-    cutoffs = winners.select("day", "started_at")
+    events = _arrived(tagged_events(feed, messages, ["received_at"]), winners.select("day", "started_at"))
     visible_at = F.greatest("received_at", F.col("time") + F.lit(MICROSECOND))
     memberships = (
         messages.dropna(subset=["user_id", "time"])
@@ -159,9 +161,8 @@ def standing_app_digests(feed: DataFrame, messages: DataFrame, attempts: DataFra
         .agg(F.min(visible_at).alias("member_since"))
     )
     user_days = (
-        audience.user_days(_arrived(feed, cutoffs), _arrived(messages, cutoffs))
+        per_user(events, "day", "started_at")
         .join(memberships, "user_id", "left")
-        .join(broadcast_if_small(cutoffs), "day")
         .withColumn("is_member", F.col("member_since") <= F.col("started_at"))
     )
     totals = winners.join(audience.daily_app_totals(user_days), "day", "left")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from feedgauge.jobs.ingest import clean_feed_log
-from feedgauge.operators import attribution, intraday, kpis, sessions
+from feedgauge.operators import attribution, distributions, intraday, kpis, quality, retention, sessions
 from feedgauge.operators.skew import BROADCAST_ROWS, broadcast_if_small, look_up
 from feedgauge.plans import alerts, daily, engagement, estimates, logs, nodes
 from feedgauge.plans.dates import ALERT_TIME
@@ -101,7 +101,18 @@ HOT_THIRDS = {
 
 
 @pytest.mark.parametrize("hot", HOT_THIRDS)
-@pytest.mark.parametrize("operator", [kpis.daily_feed_kpis, sessions.feed_sessions, attribution.like_attribution])
+@pytest.mark.parametrize(
+    "operator",
+    [
+        kpis.daily_feed_kpis,
+        intraday.running_pace,
+        sessions.feed_sessions,
+        attribution.like_attribution,
+        retention.rolling_active_users,
+        distributions.activity_quantiles,
+        quality.cleaned_feed,
+    ],
+)
 def test_a_hot_third_of_the_feed_does_not_land_in_one_task(spark, hot, operator):
     user, post, second = HOT_THIRDS[hot]
     feed = spark.range(150_000).selectExpr(
@@ -110,7 +121,7 @@ def test_a_hot_third_of_the_feed_does_not_land_in_one_task(spark, hot, operator)
         "if(id % 5 = 0, 'like', 'view') AS action",
         f"TIMESTAMP_NTZ '2025-01-01' + if(id % 3 = 0, {second}, id * 8) * INTERVAL 1 SECOND AS time",
     )
-    assert worst_imbalance(operator(feed)) < 1.3
+    assert worst_imbalance(operator(feed.withColumn("received_at", feed.time))) < 1.3
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

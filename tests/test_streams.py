@@ -104,7 +104,9 @@ def test_hourly_users_span_both_logs(spark, stream):
     assert_same_rows(users.runner.read(spark, jobs.HOURLY_USERS), [(minute(start), *rest) for start, *rest in windows])
 
 
-def test_verdicts_equal_a_replay_of_the_accepted_points_and_state_stays_small(spark, stream):
+@pytest.mark.parametrize("rows_per_call", [3, 10_000])
+def test_verdicts_equal_a_replay_of_the_accepted_points_and_state_stays_small(spark, stream, configure, rows_per_call):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_call)
     values = [10, 12, 11, 13, 12, 14, 11, 40, 12, None, 11, 13, 12, 12, 14, 11, 2, 12]
     accepted = [reading(node, 15 * n, value) for n, value in enumerate(values) for node in (-1, 0, 1, 2**62 + 1)]
     correction, straggler = reading(0, 15, 99, arrival=20), reading(1, 50, 99, arrival=140)
@@ -172,6 +174,12 @@ def test_a_silence_is_more_than_an_hour_without_a_sign(spark, stream):
     assert_same_rows(notices(), expected)
 
 
+def test_signs_of_life_are_merged_before_the_shuffle(stream, capsys):
+    stream(jobs.run_silence_notices, READINGS).deliver([reading(1, 0)]).explain()
+    _, below_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "MergingSessions" in below_the_shuffle
+
+
 NINTH, TENTH, NEXT_DAY = date(2025, 3, 9), date(2025, 3, 10), 24 * 60
 
 
