@@ -59,8 +59,8 @@ def run_app_report(
 ) -> DataFrame:
     """Publish the app figures of the week's last active day and the week's chart; return the digest.
 
-    Given the folder of a ``user_table``, the report takes the messenger's members from it and reads only the
-    messages that it lacks, instead of all that were ever sent. The figures are the same however old the table is.
+    Given the folder of a ``user_table``, the report takes the messenger's members from it and from the
+    messages that it lacks, not from all that were ever sent. The figures are the same however old the table is.
     """
     feed, messages = open_table(spark, feed, FEED), open_table(spark, messages, MESSAGES)
     history = UserTable.open(spark, user_table).sending_history(messages) if user_table else None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import WEEK, instant, slot_of
 from feedgauge.operators.activity import both_logs, sums
+from feedgauge.operators.periods import received_after
 from feedgauge.sinks.tables import read_stored
 from feedgauge.sources.schemas import FEED, LONG, MESSAGES, TEXT, TIME, struct_of
 from feedgauge.sources.tables import Source, open_table
@@ -56,9 +57,9 @@ class UserTable:
         rows = read_stored(self.spark, f"{self.folder}/{self.current}", USER_SCHEMA)
         return (rows if self.merged_through else rows.limit(0)).drop("merged_through")
 
-    def unmerged(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows that were received after the table's mark."""
-        return rows.where(F.col("received_at") > instant(self.merged_through)) if self.merged_through else rows
+    def unmerged(self, log: DataFrame) -> DataFrame:
+        """The rows of a log that were received after the table's mark."""
+        return received_after(log, self.merged_through) if self.merged_through else log
 
     def sending_history(self, messages: DataFrame) -> DataFrame:
         """``user_id, time``: far fewer rows than the message log, but with every sender's first message."""
@@ -118,7 +119,7 @@ def merge_user_activity(spark: SparkSession, feed: Source, messages: Source, out
     not merged.
     """
     table = UserTable.open(spark, output)
-    due = table.unmerged(activity(open_table(spark, feed, FEED), open_table(spark, messages, MESSAGES)))
+    due = activity(table.unmerged(open_table(spark, feed, FEED)), table.unmerged(open_table(spark, messages, MESSAGES)))
     week, last_arrival = slot_of("received_at", WEEK).alias("week"), F.max("received_at").alias("received_at")
     batches = stored(_combined(due, [week], [last_arrival]), partitions=["week"])
     for number, through in sorted(batches.groupBy("week").agg(last_arrival).collect()):

@@ -1,7 +1,8 @@
 """The slices of a log that a run looks at, and aggregates by day or slot.
 
-All bounds are literals on the raw time column, so they reach the scan. Apply them to each log before
-bucketing or joining; Spark cannot push them through either.
+Apply the bounds to each log before bucketing or joining; Spark cannot push them through either. Its Parquet
+reader skips nothing for a bound on a ``timestamp_ntz``, although the plan lists it as pushed, so each bound is
+repeated on the log's day column where it has one.
 """
 
 from collections.abc import Sequence
@@ -12,22 +13,22 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKET, DAY, MICROSECOND, day_of, floor_time, instant, slot_of, start_of
 from feedgauge.operators.skew import broadcast_if_small
-from feedgauge.sources.schemas import EVENT_DAY
+from feedgauge.sources.schemas import DAY_COLUMNS
 
 
 def timed_between(
     events: DataFrame, start: datetime | None, end: datetime | None, column: str = "time"
 ) -> DataFrame:
     """Rows from ``start`` to before ``end``; ``None`` leaves that side open."""
-    partitioned = column == "time" and EVENT_DAY in events.columns
+    day = DAY_COLUMNS.get(column)
     if start is not None:
         events = events.where(F.col(column) >= instant(start))
-        if partitioned:
-            events = events.where(F.col(EVENT_DAY) >= day_of(instant(start)))
+        if day in events.columns:
+            events = events.where(F.col(day) >= day_of(instant(start)))
     if end is not None:
         events = events.where(F.col(column) < instant(end))
-        if partitioned:
-            events = events.where(F.col(EVENT_DAY) <= day_of(instant(end - MICROSECOND)))
+        if day in events.columns:
+            events = events.where(F.col(day) <= day_of(instant(end - MICROSECOND)))
     return events
 
 
@@ -63,7 +64,12 @@ def closed_buckets(
 
 def received_by(events: DataFrame, as_of: datetime) -> DataFrame:
     """Rows that had arrived at ``as_of``, which makes a past run repeatable."""
-    return events.where(F.col("received_at") <= instant(as_of))
+    return timed_between(events, None, as_of + MICROSECOND, "received_at")
+
+
+def received_after(events: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that :func:`received_by` leaves out."""
+    return timed_between(events, moment + MICROSECOND, None, "received_at")
 
 
 def per_day(events: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

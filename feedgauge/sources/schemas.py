@@ -23,8 +23,10 @@ TEXT = StringType()
 DATE = DateType()
 TIME = TimestampNTZType()
 
-# The day of ``time``. Logs that are partitioned by it get their time filters pruned to folders.
+# The days of ``time`` and of ``received_at``. Where a log has them, a run skips the files that it doesn't need.
 EVENT_DAY = "event_day"
+ARRIVAL_DAY = "arrival_day"
+DAY_COLUMNS = {"time": EVENT_DAY, "received_at": ARRIVAL_DAY}
 
 
 def struct_of(**columns: DataType) -> StructType:

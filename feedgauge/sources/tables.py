@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.sources import schemas
-from feedgauge.sources.schemas import EVENT_DAY, Table
+from feedgauge.sources.schemas import DAY_COLUMNS, Table
 from feedgauge.workspace import exists
 
 Source = str | DataFrame
@@ -39,9 +39,8 @@ def bind(source: DataFrame, table: Table, columns: Mapping[str, str] | None = No
         for field in table.schema
         if origins[field.name].lower() in present
     ]
-    if EVENT_DAY in source.columns and "time" not in columns:
-        bound.append(F.col(EVENT_DAY))
-    return source.select(bound)
+    days = [day for time, day in DAY_COLUMNS.items() if day in source.columns and time not in columns]
+    return source.select(*bound, *days)
 
 
 def feed_actions(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from feedgauge.jobs.ingest import clean_feed_log
 from feedgauge.operators import attribution, distributions, intraday, kpis, quality, retention, sessions
+from feedgauge.operators.periods import received_after
 from feedgauge.operators.skew import BROADCAST_ROWS, broadcast_if_small, look_up
 from feedgauge.plans import alerts, daily, engagement, estimates, logs, nodes
 from feedgauge.plans.dates import ALERT_TIME
@@ -69,6 +70,15 @@ def test_time_bounds_prune_a_log_that_is_stored_by_day(spark, awkward_folder, tm
     assert re.search(r"PartitionFilters: \[.*event_day#\d+ >= 2025-04-05", text)
 
 
+def test_rows_that_arrived_long_ago_are_not_even_read(spark, awkward_folder, tmp_path):
+    stored = Warehouse(spark, str(tmp_path))
+    clean_feed_log(spark, Warehouse(spark, awkward_folder).feed, stored.path("feed_actions"))
+    new = received_after(stored.feed, ALERT_TIME)
+    assert len(new.collect()) == stored.feed.where(f"received_at > '{ALERT_TIME}'").count() > 0
+    scan = new._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 0.7 * stored.feed.count()
+
+
 @pytest.mark.parametrize("plan", [engagement.top_accounts_daily, nodes.series_latest_verdicts])
 def test_leaders_are_picked_before_the_shuffle(spark, awkward_folder, plan):
     assert re.search("WindowGroupLimit .*Partial", final_plan(plan(spark, awkward_folder)))
