@@ -17,7 +17,9 @@ from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored
 
 PLOT_WIDTH, PLOT_HEIGHT = 600, 120
-_PANEL_WIDTH, _PANEL_HEIGHT = PLOT_WIDTH + 130, PLOT_HEIGHT + 70
+_LEFT_MARGIN, _RIGHT_MARGIN, _TOP_MARGIN, _BOTTOM_MARGIN = 110, 20, 38, 32
+_PANEL_WIDTH = _LEFT_MARGIN + PLOT_WIDTH + _RIGHT_MARGIN
+_PANEL_HEIGHT = _TOP_MARGIN + PLOT_HEIGHT + _BOTTOM_MARGIN
 
 # The lines of a band recede behind the value, and differ from it by their dashes as well as their colour.
 _BAND_LINES = ("up", "down")
@@ -26,7 +28,7 @@ _VALUE_STYLE = 'stroke="#2a6fc9" stroke-width="2"'
 
 _LINE = '<path d="{path}" fill="none" {style}><title>{name}</title></path>'
 _PANEL = f"""\
-<g transform="translate(110 {{top}})">
+<g transform="translate({_LEFT_MARGIN} {{top}})">
 <text y="-16" font-weight="bold">{{title}}</text>
 <path d="M0 0H{PLOT_WIDTH}M0 {PLOT_HEIGHT}H{PLOT_WIDTH}" stroke="#dddddd"/>
 <text x="-8" y="4" text-anchor="end">{{high}}</text>
@@ -55,15 +57,15 @@ def draw(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min("x").alias("first"), F.max("x").alias("last"), F.min("y").alias("low"), F.max("y").alias("high")
     )
     columns = _pixel_columns(look_up(points, (stored(scales), ["plot"])), scales.columns).repartition("plot")
-    charts = _panels(columns, scales.columns).groupBy("chart").agg(
-        render(_CHART, height=F.count("*") * _PANEL_HEIGHT, panels=_joined("svg", "place", "\n")).alias("svg")
-    )
-    return charts.select("chart.*", "svg")
+    panels = _panels(_lines(columns, scales.columns), scales.columns)
+    svg = render(_CHART, height=F.count("*") * _PANEL_HEIGHT, panels=_joined("svg", "place", "\n"))
+    return panels.groupBy("chart").agg(svg.alias("svg")).select("chart.*", "svg")
 
 
 def _pixel_columns(points: DataFrame, plot: Sequence[str]) -> DataFrame:
     """Per line and pixel ``column``, the pixel ``rows`` of its first, top, bottom and last point."""
     across = F.try_divide(micros_between("first", "x"), micros_between("first", "last"))
+    # Halving keeps the distance between any two doubles finite.
     below_top = F.try_divide(F.col("high") / 2 - F.col("y") / 2, F.col("high") / 2 - F.col("low") / 2)
     pixels = points.withColumns(
         {"column": _pixel(across, PLOT_WIDTH), "row": F.when(F.col("y").isNotNull(), _pixel(below_top, PLOT_HEIGHT))}
@@ -72,8 +74,8 @@ def _pixel_columns(points: DataFrame, plot: Sequence[str]) -> DataFrame:
     return pixels.groupBy(*plot, "series", "column").agg(rows.alias("rows"))
 
 
-def _panels(columns: DataFrame, plot: Sequence[str]) -> DataFrame:
-    """``chart, place, svg``: each panel with its labels and lines."""
+def _lines(columns: DataFrame, plot: Sequence[str]) -> DataFrame:
+    """``plot, series, svg``: each line as a path."""
     entry, least, greatest, last = (F.get("rows", index) for index in range(4))
     left_to_right = Window.partitionBy("plot", "series").orderBy("column")
     continues = entry.isNotNull() & F.lag(last).over(left_to_right).isNotNull()
@@ -82,28 +84,29 @@ def _panels(columns: DataFrame, plot: Sequence[str]) -> DataFrame:
     # A stroke of no length shows as a dot, so a value between two gaps is still seen.
     dotted = F.when(continues, stroke).when(least.isNotNull(), F.concat(stroke, F.lit("h0")))
 
-    in_band = F.col("series").isin(*_BAND_LINES)
     line = render(
         _LINE,
         path=_joined("stroke", "column", ""),
-        style=F.when(in_band, _BAND_STYLE).otherwise(_VALUE_STYLE),
+        style=F.when(_in_band(), _BAND_STYLE).otherwise(_VALUE_STYLE),
         name=escape_html(F.col("series")),
     )
+    return columns.withColumn("stroke", dotted).groupBy(*plot, "series").agg(line.alias("svg"))
+
+
+def _panels(lines: DataFrame, plot: Sequence[str]) -> DataFrame:
+    """``chart, place, svg``: each panel with its labels and lines. A single line gives the panel its title."""
     panels = (
-        columns.withColumn("stroke", dotted)
-        .groupBy(*plot, "series")
-        .agg(line.alias("svg"))
-        .groupBy(*plot)
+        lines.groupBy(*plot)
         .agg(
             _joined("svg", "series", "\n").alias("lines"),
             F.when(F.count("*") == 1, F.max("series")).otherwise(F.col("plot.panel")).alias("title"),
-            F.when(F.bool_or(in_band), "dashed: normal range").otherwise("").alias("legend"),
+            F.when(F.bool_or(_in_band()), "dashed: normal range").otherwise("").alias("legend"),
         )
         .withColumn("place", F.row_number().over(Window.partitionBy("plot.chart").orderBy("plot.panel")))
     )
     svg = render(
         _PANEL,
-        top=F.col("place") * _PANEL_HEIGHT - PLOT_HEIGHT - 32,
+        top=(F.col("place") - 1) * _PANEL_HEIGHT + _TOP_MARGIN,
         title=escape_html(F.col("title")),
         legend=F.col("legend"),
         lines=F.col("lines"),
@@ -113,6 +116,10 @@ def _panels(columns: DataFrame, plot: Sequence[str]) -> DataFrame:
     return panels.select("plot.chart", "place", svg.alias("svg"))
 
 
+def _in_band() -> Column:
+    return F.col("series").isin(*_BAND_LINES)
+
+
 def _pixel(share: Column, size: int) -> Column:
     """A place along an axis; the middle if the axis has no extent."""
     return F.rint(F.coalesce(share, F.lit(0.5)) * size).cast("int")

@@ -38,9 +38,10 @@ def series_alert_messages(spark: SparkSession, data_dir: str, output: str | None
 
 
 def series_alert_drawings(spark: SparkSession, data_dir: str, as_of: datetime = ALERT_TIME) -> DataFrame:
-    """An SVG picture for each node that alerts now: its alerting gauges and their bands since yesterday."""
+    """An SVG picture of each series that alerts now, with its band since yesterday's midnight."""
     banded = monitoring.alerting_node_bands(Warehouse(spark, data_dir).readings, as_of)
-    return draw(charts.band_lines(banded, ["node_id"]), ["node_id"])
+    lines = charts.band_lines(banded, ["node_id"])
+    return draw(lines.withColumn("metric", lines["panel"]), NODE_METRIC)
 
 
 def series_configured_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

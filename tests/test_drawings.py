@@ -75,15 +75,15 @@ def test_a_long_line_keeps_the_ends_and_extremes_of_every_pixel_column(spark):
 
 
 @pytest.mark.parametrize("source", ["sample", "awkward"])
-def test_every_alerting_gauge_gets_a_panel_in_its_nodes_picture(spark, awkward_folder, source):
+def test_every_alerting_gauge_gets_a_picture(spark, awkward_folder, source):
     folder = sample_folder("sf0.01") if source == "sample" else awkward_folder
     drawn = [
-        {"node_id": picture.node_id, "metric": labels[0], "lines": sorted(paths)}
+        {"node_id": picture.node_id, "metric": picture.metric, "title": labels[0], "lines": sorted(paths)}
         for picture in sorted(nodes.series_alert_drawings(spark, folder).collect())
         for labels, paths in panels_of(picture.svg)
     ]
     alerting = f"""
-        SELECT node_id, metric, ['down', 'metric', 'up'] AS lines
+        SELECT node_id, metric, metric AS title, ['down', 'metric', 'up'] AS lines
         FROM ({nodes_sql.LATEST_VERDICTS}) WHERE is_alert ORDER BY ALL"""
     assert drawn == run_sql(folder, alerting).to_pylist()
     assert drawn
