@@ -7,13 +7,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.session import is_local
+from feedgauge.session import is_local, overridden
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder that ``stored`` made for each table that it returned.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,14 +56,35 @@ def stored(frame: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
 
     Unlike a checkpoint, a table has a measured size. Spark then broadcasts it in a join only while
     it is under the session's threshold, and size estimates don't compound from one iteration of a
-    loop to the next. The table gets a new folder of its own, which goes when the application ends.
+    loop to the next. The table gets a new folder of its own, which goes when the application ends
+    or the table is discarded. The shuffle files that led to it go as soon as it is written.
     """
     spark = frame.sparkSession
     path = new_folder(spark, "intermediate")
-    frame.write.mode("errorifexists").partitionBy(*partitions).parquet(path)
+    with overridden(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        frame.write.mode("errorifexists").partitionBy(*partitions).parquet(path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _own_folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that ``stored`` returned, once nothing will read them again. Any other frame is refused."""
+    for table in tables:
+        if table not in _own_folders:
+            raise ValueError("Only a table that stored() returned can be discarded, and only once")
+        file_system, location = _locate(table.sparkSession, _own_folders.pop(table))
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
+def superseding(frame: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Store ``frame``, then discard the stored tables that it takes the place of."""
+    table = stored(frame)
+    discard(*earlier)
+    return table
 
 
 @contextmanager

@@ -37,3 +37,19 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_a_local_session_gets_a_folder_of_its_own():
     assert Path(workspace.shared_folder(session_without_folder("local[2]"))).is_dir()
+
+
+def test_a_superseded_table_is_freed(spark):
+    earlier = workspace.stored(spark.range(3))
+    files = earlier.inputFiles()
+    later = workspace.superseding(earlier.where("id > 0"), earlier)
+    assert later.count() == 2
+    assert not any(workspace.exists(spark, path) for path in files)
+
+
+def test_only_its_own_tables_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs = spark.read.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(ValueError, match="stored"):
+        workspace.discard(theirs)
+    assert theirs.count() == 3
