@@ -44,7 +44,7 @@ def slot_number(moment: datetime, width: timedelta = BUCKET) -> int:
     return (moment - _ORIGIN) // width
 
 
-def quotient(dividend: Column, divisor: int | timedelta) -> Column:
+def quotient(dividend: Column, divisor: Column | int | timedelta) -> Column:
     """Exact integer division of an integer or interval column, truncating toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))
 

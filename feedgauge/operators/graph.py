@@ -4,42 +4,37 @@ Every iteration is a join and an aggregation, and the loops save their progress
 Sums and minima over a hub's neighbours combine on the map side, and no join gathers its links in one task.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import quotient
 from feedgauge.operators.skew import look_up
-from feedgauge.workspace import cached, checkpointed, stored
+from feedgauge.workspace import cached, checkpointed, discard, stored, superseding
 
 # A user's outgoing links are spread over join keys of about this many links each.
 LINKS_PER_SHARD = 10_000
 _STEPS_PER_CHECKPOINT = 5
-# A graph that has shrunk to this many edges costs less to finish in one task than one more pass does.
-FINISHING_EDGES = 20_000
 
 
-def component_labels(links: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """``node, label`` for every node of ``links`` (two id columns) that has a neighbour.
+def component_labels(links: DataFrame) -> DataFrame:
+    """A stored table of ``node, label`` for every node of ``links`` (two id columns) that has a neighbour.
 
-    Nodes share a label exactly if they are connected. Each pass merges every node into the neighbour
-    with the least hash, which shrinks the graph by a constant factor whatever its shape; a chain of any
-    length takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020). The passes go on until
-    at most ``finishing_edges`` are left.
+    Nodes share a label exactly if they are connected, and the label is one of them. Each pass merges every
+    node into the neighbour with the least hash, which shrinks the graph by a constant factor whatever its
+    shape; a chain of any length takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
     """
     edges, merges = stored(_simple_edges(links)), []
-    while not merges or edges.count() > finishing_edges:
+    while not merges or edges.count():
         merge = stored(_least_neighbours(edges, seed=F.lit(len(merges))))
         merges.append(merge)
         relabelled = look_up(edges, (merge.toDF("a", "label_a"), ["a"]), (merge.toDF("b", "label_b"), ["b"]))
-        edges = stored(_simple_edges(relabelled.select("label_a", "label_b")))
+        edges = superseding(_simple_edges(relabelled.select("label_a", "label_b")), edges)
+    discard(edges)
 
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, "node long, label long")
+    labels = merges.pop()
     for merge in reversed(merges):
-        followed = look_up(merge, (stored(labels).toDF("label", "final"), ["label"]), how="left")
-        labels = followed.select("node", F.coalesce("final", "label").alias("label"))
+        followed = look_up(merge, (labels.toDF("label", "final"), ["label"]), how="left")
+        labels = superseding(followed.select("node", F.coalesce("final", "label").alias("label")), labels, merge)
     return labels
 
 
@@ -53,23 +48,6 @@ def _least_neighbours(edges: DataFrame, seed: Column) -> DataFrame:
     )
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the few edges that the passes have left."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for one, other in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(one)] = root(other)
-    nodes = list(parents)
-    yield pa.record_batch([pa.array(ids, pa.int64()) for ids in (nodes, map(root, nodes))], ["node", "label"])
-
-
 def _simple_edges(links: DataFrame) -> DataFrame:
     one, other = (F.col(name) for name in links.columns)
     ends = [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
@@ -208,7 +186,7 @@ def adoption_chains(messages: DataFrame) -> DataFrame:
             "settled": F.col("above.settled"),
         }
         jumped = look_up(chains.where(~settled), (ancestors, ["root_id"])).withColumns(jump).drop("above")
-        chains = stored(chains.where(settled).unionByName(jumped))
+        chains = superseding(chains.where(settled).unionByName(jumped), chains)
     return chains.drop("settled")
 
 

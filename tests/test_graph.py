@@ -35,8 +35,7 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     )
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 40, graph.FINISHING_EDGES])
-def test_labels_match_a_flood_fill_wherever_the_passes_stop(spark, finishing_edges):
+def test_labels_match_a_flood_fill(spark):
     rng = random.Random(2)
     links = [tuple(rng.sample(range(300), 2)) for _ in range(170)] + [(-n, -n - 1) for n in range(1, 100)]
     groups: list[set[int]] = []
@@ -44,7 +43,7 @@ def test_labels_match_a_flood_fill_wherever_the_passes_stop(spark, finishing_edg
         touched = [group for group in groups if group & link]
         groups = [*(group for group in groups if not group & link), link.union(*touched)]
 
-    labels = graph.component_labels(spark.createDataFrame(links, "one long, other long"), finishing_edges)
+    labels = graph.component_labels(spark.createDataFrame(links, "one long, other long"))
     found = labels.groupBy("label").agg(F.sort_array(F.collect_list("node"))).drop("label")
     assert_same_rows(found, [(sorted(group),) for group in groups])
 
