@@ -1,14 +1,12 @@
 """Split each country's quarter-hour metrics into trend, daily rhythm, weekly rhythm and remainder."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKETS_PER_DAY, BUCKETS_PER_HOUR, BUCKETS_PER_WEEK, quotient, slot_number
+from feedgauge.functions.clock import BUCKETS_PER_DAY, BUCKETS_PER_HOUR, BUCKETS_PER_WEEK, quotient
 from feedgauge.functions.numbers import burstiness, outside
 from feedgauge.operators import intraday
-from feedgauge.operators.periods import timed_between
+from feedgauge.operators.coverage import logged_periods, with_covered_slots
 from feedgauge.operators.series import to_long
 from feedgauge.workspace import checkpointed
 
@@ -19,22 +17,23 @@ _COUNTS = ("dau", "views", "likes", "sent", "senders")
 _IQR_PER_SIGMA = 1.349
 
 
-def decompose_metrics(
-    feed: DataFrame, messages: DataFrame, start: datetime, end: datetime, fence_width: float = 3.0
-) -> DataFrame:
-    """``country, metric, ts, value``, the four :data:`COMPONENTS` that sum to it, and ``is_alert``.
+def decompose_metrics(feed: DataFrame, messages: DataFrame, fence_width: float = 3.0) -> DataFrame:
+    """``country, metric, ts, value``, the four :data:`COMPONENTS` that sum to it, ``is_alert`` and ``is_stray``.
 
-    Every bucket of the period has a row, with counts of 0 if it was empty. The trend is the mean over
+    Every bucket that the logs cover has a row, with counts of 0 if it was empty. The trend is the mean over
     the week around the bucket. The rhythms are medians of what is left, by quarter hour of the day and
     then by hour of the week, so incidents stay in the remainder; each averages zero.
 
     A remainder alerts beyond the interquartile fences of its series at that hour of the day. The fences
     are never tighter than the counting noise, or every visit from a quiet country would alert.
+
+    A bucket with rows on a day that the logs don't cover is stray: it has its value, but no components.
     """
+    every_point = _country_points(feed, messages)
     slot, remainder = F.col("slot"), F.col("remainder")
     detrended = F.col("value") - F.col("trend")
     hour_of_week = quotient(slot % BUCKETS_PER_WEEK, BUCKETS_PER_HOUR)
-    points = _with_trend(_country_points(feed, messages, start, end))
+    points = _with_trend(every_point.where(~F.col("is_stray")))
     points = _with_rhythm(points, "daily", detrended, slot % BUCKETS_PER_DAY)
     points = _with_rhythm(points, "weekly", detrended - F.col("daily"), hour_of_week)
 
@@ -45,32 +44,32 @@ def decompose_metrics(
         points.withColumn("remainder", detrended - F.col("daily") - F.col("weekly"))
         .withColumn("quartiles", quartiles)
         .withColumn("is_alert", outside(remainder, q25 - reach, q75 + reach))
-        .select(*_SERIES, "ts", "value", *COMPONENTS, "is_alert")
+        .unionByName(every_point.where("is_stray").withColumn("is_alert", F.lit(False)), allowMissingColumns=True)
+        .select(*_SERIES, "ts", "value", *COMPONENTS, "is_alert", "is_stray")
     )
 
 
-def _country_points(feed: DataFrame, messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The five metrics of every country with rows, on a gapless grid, each beside its bucket's ``counts``."""
-    feed, messages = timed_between(feed, start, end), timed_between(messages, start, end)
+def _country_points(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The five metrics of every country, gapless in each logged ``period``, beside their bucket's ``counts``."""
     totals = checkpointed(intraday.slot_totals(feed, messages, ["country"]).select("country", "slot", *_COUNTS))
-    slots = F.sequence(F.lit(slot_number(start)), F.lit(slot_number(end) - 1))
-    grid = totals.select("country").distinct().withColumn("slot", F.explode(slots))
+    grid = with_covered_slots(totals.select("country").distinct(), logged_periods(feed, messages))
     filled = (
         totals.unionByName(grid, allowMissingColumns=True)
         .groupBy("country", "slot")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+        .agg(F.max("period").alias("period"), *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
     )
     wide = intraday.with_ts_and_ctr(filled).withColumn("counts", F.struct("dau", "views", "senders"))
-    return to_long(wide, ["country", "slot", "ts", "counts"], intraday.ALERT_METRICS)
+    points = to_long(wide, ["country", "period", "slot", "ts", "counts"], intraday.ALERT_METRICS)
+    return points.withColumn("is_stray", F.col("period").isNull()).repartition(*_SERIES)
 
 
 def _with_trend(points: DataFrame) -> DataFrame:
     """Add the centred one-week mean, as a difference of running sums.
 
     Near either end the week can't be centred and the nearest whole one stands in; a shortened window
-    would leak the rhythms into the trend. A series of a week or less gets its overall mean.
+    would leak the rhythms into the trend. A period of a week or less gets its overall mean.
     """
-    series = Window.partitionBy(*_SERIES)
+    series = Window.partitionBy(*_SERIES, "period")
     in_order, half = series.orderBy("slot"), BUCKETS_PER_WEEK // 2
     running = {"sum": F.sum(F.zeroifnull("value")).over(in_order), "count": F.count("value").over(in_order)}
     in_week = (F.lead(name, half).over(in_order) - F.lag(name, half).over(in_order) for name in running)

@@ -1,62 +1,68 @@
 """What each marked incident cost or added, against the same clock span on ordinary days."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import (
+    BUCKET,
     BUCKETS_PER_DAY,
     DAY,
     HOUR,
     MICROSECOND,
-    instant,
+    micros_between,
     quotient,
+    slot_number,
     slot_of,
     slot_start,
     start_of,
 )
 from feedgauge.operators.activity import per_user, sums, tagged_events
-from feedgauge.operators.incidents import marked_slots, with_assumed_ends
-from feedgauge.operators.intraday import slot_grid
-from feedgauge.operators.periods import per_slot, timed_between
+from feedgauge.operators.coverage import Period, logged_periods, with_covered_slots
+from feedgauge.operators.incidents import marked_slots, with_open_ends
+from feedgauge.operators.periods import per_slot
 from feedgauge.operators.series import to_long
-from feedgauge.operators.skew import broadcast_if_small
+from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored
 
 IMPACT_METRICS = ("users", "views", "likes", "messages")
 
 _MIN_CONTROLS = 3
+_TRAFFIC = ("views", "likes", "sent")
+# A bucket speaks for an ongoing incident if one of its counts is more than this many standard deviations off.
+_CALM = 2
 
 
 def incident_impact(
-    feed: DataFrame,
-    messages: DataFrame,
-    incidents: DataFrame,
-    start: datetime,
-    end: datetime,
-    control_days: int = 14,
-    confidence: float = 0.95,
-    open_duration: timedelta = HOUR,
+    feed: DataFrame, messages: DataFrame, incidents: DataFrame, control_days: int = 14, confidence: float = 0.95
 ) -> DataFrame:
     """One row per incident and metric: ``actual``, ``expected``, and ``impact`` with its range.
 
-    The controls of an incident are its clock span on up to ``control_days`` days before and after,
-    wherever that lies in the logged period, ``start`` to ``end``, and touches no incident. Each is scaled
-    by how busy its day was outside incidents, compared with the incident's day. ``expected`` is their
-    mean, and ``impact_low`` to ``impact_high`` follows from their prediction interval, so a range that
-    includes 0 means no measurable effect. With fewer than three controls there is no range.
+    The figures are for the part of the incident that the logs cover, and ``coverage`` is that part's share.
+    Its controls are the same clock span on up to ``control_days`` days before and after, wherever the logs
+    cover that and it touches no incident. Each is scaled by how busy its day was outside incidents, compared
+    with the incident's day. ``expected`` is their mean, and ``impact_low`` to ``impact_high`` follows from their
+    prediction interval, so a range that includes 0 means no measurable effect. With fewer than three controls
+    there is no range.
 
-    ``users`` are the distinct users of either log during the whole span. An incident that was never
-    closed is taken to last ``open_duration`` and has ``end_assumed``. Incidents that overlap each get
-    the whole effect, so their rows must not be added up.
+    ``users`` are the distinct users of either log during the whole span. An incident that was never closed
+    has ``end_assumed``: it lasts while the traffic is abnormal, to the end of the log if need be. Incidents
+    that overlap each get the whole effect, so their rows must not be added up.
     """
-    incidents = with_assumed_ends(incidents, open_duration)
-    marked = marked_slots(incidents, start, end)
-    span_slots = stored(_span_slots(incidents, marked, start, end, control_days))
-    events = timed_between(tagged_events(feed, messages), start, end)
-    counts = _span_counts(events, span_slots).join(_day_levels(events, marked, start, end), "day", "left")
+    events, periods = tagged_events(feed, messages), logged_periods(feed, messages)
+    extent = (periods[0][0], periods[-1][1]) if periods else (datetime.min, datetime.min)
+    grid = with_covered_slots(feed.sparkSession.range(1), periods).select("slot")
+    traffic = stored(
+        grid.join(per_slot(events, [], F.count("*").alias("count"), *sums(*_TRAFFIC)), "slot", "left").fillna(0)
+    )
+    incidents = stored(_with_estimated_ends(with_open_ends(incidents), traffic, extent))
+    own_slots = _logged_slots(incidents, traffic, extent)
+    calm = traffic.join(own_slots, "slot", "left_anti")
+    span_slots = stored(_span_slots(own_slots, calm, control_days))
+    counts = _span_counts(events, span_slots).join(_day_levels(calm), "day", "left")
+    logged = own_slots.groupBy("incident_id").agg(F.sum(micros_between("opens", "closes")).alias("logged"))
 
     own, level, controls = F.col("shift") == 0, F.coalesce("level", F.lit(1.0)), F.col("controls")
     control, own_level = F.when(~own, F.col("value") / level), F.max(F.when(own, level))
@@ -74,10 +80,12 @@ def incident_impact(
     factor = _t_quantile((1 + confidence) / 2, controls - 1) * F.sqrt(1 + 1 / controls)
     margin = F.when(controls >= _MIN_CONTROLS, factor * F.col("spread"))
     return (
-        incidents.withColumn("metric", F.explode(F.lit(list(IMPACT_METRICS))))
+        incidents.join(logged, "incident_id", "left")
+        .withColumn("metric", F.explode(F.lit(list(IMPACT_METRICS))))
         .join(estimates, ["incident_id", "metric"], "left")
         .select(
             *incidents.columns,
+            F.zeroifnull(F.col("logged") / micros_between("started_at", "ended_at")).alias("coverage"),
             "metric",
             "actual",
             "expected",
@@ -89,26 +97,58 @@ def incident_impact(
     )
 
 
-def _span_slots(
-    incidents: DataFrame, marked: DataFrame, start: datetime, end: datetime, control_days: int
-) -> DataFrame:
-    """The buckets of each incident's own span (``shift`` 0) and of its usable controls."""
-    opens, closes, moved = F.col("opens"), F.col("closes"), F.lit(DAY) * F.col("shift")
-    touches_incident = F.count("in_incident").over(Window.partitionBy("incident_id", "shift")) > 0
+def _logged_slots(incidents: DataFrame, traffic: DataFrame, extent: Period) -> DataFrame:
+    """The ``traffic`` of each bucket that an incident overlaps, with where the overlap ``opens`` and ``closes``."""
+    first = F.greatest(slot_of("started_at"), F.lit(slot_number(extent[0])))
+    last = F.least(slot_of(F.col("ended_at") - F.lit(MICROSECOND)), F.lit(slot_number(extent[1]) - 1))
+    ts = slot_start(F.col("slot"))
+    return (
+        incidents.where(first <= last)
+        .withColumn("slot", F.explode(F.sequence(first, last)))
+        .withColumns({"opens": F.greatest("started_at", ts), "closes": F.least("ended_at", ts + F.lit(BUCKET))})
+        .join(traffic, "slot")
+    )
+
+
+def _with_estimated_ends(incidents: DataFrame, traffic: DataFrame, extent: Period) -> DataFrame:
+    """End each open incident where the evidence of abnormal traffic, summed from its start, peaks (Page's CUSUM).
+
+    Calm buckets count against it, and so do those that a closed incident explains. An incident that left no
+    trace is given an hour, so that it still gets a range.
+    """
+    same_time = Window.partitionBy(F.col("slot") % BUCKETS_PER_DAY)
+    counts = (F.when(F.col("in_incident").isNull(), F.col(name)) for name in _TRAFFIC)
+    oddities = (F.try_divide((n - F.avg(n).over(same_time)) ** 2, F.var_pop(n).over(same_time)) for n in counts)
+    judged = traffic.join(marked_slots(incidents, *extent), "slot", "left").select(
+        "slot", (F.greatest(*oddities, F.lit(0.0)) - _CALM**2).alias("evidence")
+    )
+    long_enough = F.least("closes", F.col("started_at") + F.lit(HOUR))
+    ends = (
+        _logged_slots(incidents.where("end_assumed"), judged, extent)
+        .withColumn("so_far", F.sum("evidence").over(Window.partitionBy("incident_id").orderBy("slot")))
+        .groupBy("incident_id")
+        .agg(F.max(F.struct(long_enough, "so_far", "closes"))["closes"].alias("peak"))
+    )
+    estimated = incidents.join(ends, "incident_id", "left")
+    return estimated.withColumn("ended_at", F.coalesce("ended_at", "peak")).drop("peak")
+
+
+def _span_slots(own_slots: DataFrame, calm: DataFrame, control_days: int) -> DataFrame:
+    """The buckets of each incident's own span (``shift`` 0) and of those controls that are ``calm`` throughout."""
+    shift, span = F.col("shift"), Window.partitionBy("incident_id", "shift")
     return (
-        incidents.withColumn("shift", F.explode(F.sequence(F.lit(-control_days), F.lit(control_days))))
+        own_slots.withColumn("shift", F.explode(F.sequence(F.lit(-control_days), F.lit(control_days))))
         .select(
             "incident_id",
-            "shift",
-            (F.greatest("started_at", instant(start)) + moved).alias("opens"),
-            (F.least("ended_at", instant(end)) + moved).alias("closes"),
+            shift,
+            (F.col("slot") + BUCKETS_PER_DAY * shift).alias("slot"),
+            *((F.col(edge) + F.lit(DAY) * shift).alias(edge) for edge in ("opens", "closes")),
         )
-        .where((opens >= instant(start)) & (opens < closes) & (closes <= instant(end)))
-        .withColumn("slot", F.explode(F.sequence(slot_of(opens), slot_of(closes - F.lit(MICROSECOND)))))
-        .join(marked, "slot", "left")
-        .withColumn("usable", (F.col("shift") == 0) | ~touches_incident)
+        .join(calm.select("slot", "count"), "slot", "left")
+        .withColumn("usable", (shift == 0) | F.every(F.col("count").isNotNull()).over(span))
+        .withColumn("day", quotient(F.min("slot").over(span), BUCKETS_PER_DAY))
         .where("usable")
-        .select("incident_id", "shift", slot_of(opens, DAY).alias("day"), "opens", "closes", "slot")
+        .drop("count", "usable")
     )
 
 
@@ -116,24 +156,20 @@ def _span_counts(events: DataFrame, span_slots: DataFrame) -> DataFrame:
     """The metrics of every span, 0 if it was empty. Events meet spans by bucket, not by a range join."""
     span = ["incident_id", "shift", "day"]
     inside = (F.col("time") >= F.col("opens")) & (F.col("time") < F.col("closes"))
-    buckets = broadcast_if_small(span_slots).withColumn("ts", slot_start(F.col("slot")))
+    buckets = span_slots.withColumn("ts", slot_start(F.col("slot")))
     counts = (
-        per_user(events.withColumn("ts", start_of("time")).join(buckets, "ts").where(inside), *span)
+        per_user(look_up(events.withColumn("ts", start_of("time")), (buckets, ["ts"])).where(inside), *span)
         .groupBy(span)
         .agg(F.count("user_id").alias("users"), *sums("views", "likes"), F.sum("sent").alias("messages"))
     )
     return span_slots.select(span).distinct().join(counts, span, "left").fillna(0)
 
 
-def _day_levels(events: DataFrame, marked: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def _day_levels(calm: DataFrame) -> DataFrame:
     """``day, level``: a day's rows outside incidents, relative to the usual rows at those times of day."""
     slot = F.col("slot")
     return (
-        slot_grid(events.sparkSession, start, end)
-        .join(marked, "slot", "left_anti")
-        .join(per_slot(events, [], F.count("*").alias("count")), "slot", "left")
-        .fillna(0)
-        .withColumn("usual", F.avg("count").over(Window.partitionBy(slot % BUCKETS_PER_DAY)))
+        calm.withColumn("usual", F.avg("count").over(Window.partitionBy(slot % BUCKETS_PER_DAY)))
         .groupBy(quotient(slot, BUCKETS_PER_DAY).alias("day"))
         .agg(((F.sum("count") + 1) / (F.sum("usual") + 1)).alias("level"))
     )

@@ -7,55 +7,55 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKET, HOUR, MICROSECOND, micros_between, slot_number, slot_of
+from feedgauge.functions.clock import BUCKET, DAY, MICROSECOND, micros_between, slot_number, slot_of
 from feedgauge.operators import bands, intraday
 from feedgauge.operators.periods import timed_between
-from feedgauge.workspace import checkpointed
+from feedgauge.workspace import checkpointed, stored
 
 FENCE_WIDTHS = (1.5, 3.0, 5.0)
 WINDOW_SIZES = (5, 8, 12)
 
 
-def with_assumed_ends(incidents: DataFrame, open_duration: timedelta = HOUR) -> DataFrame:
-    """Let each incident without a usable end last ``open_duration``, and flag it with ``end_assumed``."""
-    started, ended = F.col("started_at"), F.col("ended_at")
-    unclosed = ended.isNull() | (ended <= started)
-    end = F.when(unclosed, started + F.lit(open_duration)).otherwise(ended)
-    return incidents.select("incident_id", "kind", started, end.alias("ended_at"), unclosed.alias("end_assumed"))
+def with_open_ends(incidents: DataFrame) -> DataFrame:
+    """Give each incident without a usable end a null ``ended_at``, and flag it with ``end_assumed``."""
+    end = F.when(F.col("ended_at") > F.col("started_at"), F.col("ended_at")).alias("ended_at")
+    return incidents.select("incident_id", "kind", "started_at", end, end.isNull().alias("end_assumed"))
 
 
-def incident_slots(incidents: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """``incident_id, slot``: the buckets of a period that each incident with an end overlaps."""
+def marked_slots(incidents: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """``slot, in_incident``: the buckets of a period that overlap any incident with an end."""
     first = F.greatest(slot_of("started_at"), F.lit(slot_number(start)))
     last = F.least(slot_of(F.col("ended_at") - F.lit(MICROSECOND)), F.lit(slot_number(end) - 1))
     closed = incidents.where(F.col("ended_at").isNotNull() & (first <= last))
-    return closed.select("incident_id", F.explode(F.sequence(first, last)).alias("slot"))
-
-
-def marked_slots(incidents: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """``slot, in_incident``: the buckets of a period that overlap any incident with an end."""
-    return incident_slots(incidents, start, end).select("slot", F.lit(True).alias("in_incident")).distinct()
+    return closed.select(F.explode(F.sequence(first, last)).alias("slot"), F.lit(True).alias("in_incident")).distinct()
 
 
-def detection_delays(verdicts: DataFrame, incidents: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def detection_delays(verdicts: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per incident, how many ``alerts`` fell in its buckets, and how soon and on which metric the first came.
 
     An alert can be raised once its bucket has closed, so ``minutes_to_detect`` runs to the bucket's end.
-    It is null for an incident that went unnoticed.
+    It is null for an incident that went unnoticed. One that was never closed has ``end_assumed``, and lasts
+    to the end of the log. Incidents meet alerts by day, not by a range join.
     """
-    incidents = with_assumed_ends(incidents)
-    alerts = verdicts.where("is_alert").select(slot_of("ts").alias("slot"), F.struct("ts", "metric").alias("alert"))
+    incidents, ts = with_open_ends(incidents), F.col("ts")
+    alerts = stored(verdicts.where("is_alert").select(slot_of(ts, DAY).alias("day"), ts, "metric"))
+    first_day, last_day = alerts.agg(F.min("day"), F.max("day")).first()
+    first = F.greatest(slot_of("started_at", DAY), F.lit(first_day))
+    last = F.least(slot_of("ended_at", DAY), F.lit(last_day or 0))
     noticed = (
-        incident_slots(incidents, start, end)
-        .join(alerts, "slot")
+        incidents.where(first <= last)
+        .withColumn("day", F.explode(F.sequence(first, last)))
+        .join(alerts, "day")
+        .where((F.col("started_at") < ts + F.lit(BUCKET)) & (F.col("end_assumed") | (ts < F.col("ended_at"))))
         .groupBy("incident_id")
-        .agg(F.count("*").alias("alerts"), F.min("alert").alias("first"))
+        .agg(F.count("*").alias("alerts"), F.min(F.struct(ts, "metric")).alias("first"))
     )
     wait = micros_between("started_at", F.col("first.ts") + F.lit(BUCKET))
     return incidents.join(noticed, "incident_id", "left").select(
         "incident_id",
         "kind",
         "started_at",
+        "end_assumed",
         F.zeroifnull("alerts").alias("alerts"),
         F.col("first.metric").alias("first_metric"),
         (wait / (timedelta(minutes=1) / MICROSECOND)).alias("minutes_to_detect"),

@@ -65,17 +65,13 @@ def user_engagement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement_clusters(data.feed, data.messages)
 
 
-def seasonal_trend_decomposition(
-    spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
-) -> DataFrame:
+def seasonal_trend_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's metrics as trend, daily rhythm, weekly rhythm and a remainder to alert on."""
     data = Warehouse(spark, data_dir)
-    return decompose_metrics(data.feed, data.messages, start, end)
+    return decompose_metrics(data.feed, data.messages)
 
 
-def incident_impact_estimate(
-    spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
-) -> DataFrame:
+def incident_impact_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, views, likes and messages that each marked incident cost or added, with a range."""
     data = Warehouse(spark, data_dir)
-    return incident_impact(data.feed, data.messages, data.incidents, start, end)
+    return incident_impact(data.feed, data.messages, data.incidents)
