@@ -15,6 +15,7 @@ from feedgauge.operators.periods import per_slot
 from feedgauge.operators.rankings import top
 from feedgauge.operators.series import METRIC, in_time_order, to_long
 from feedgauge.operators.skew import broadcast_if_small, look_up
+from feedgauge.operators.slice_sets import smallest_sets
 from feedgauge.workspace import checkpointed, stored
 
 DEVICE_DIMENSIONS = ("os", "country", "app_version")
@@ -87,12 +88,12 @@ def root_causes(
 
     A count is compared with its mean over the buckets that the detector took as its baseline. For
     ``ctr``, likes are compared with what the bucket's views would have drawn at the baseline's rate.
-    Every combination of dimensions is searched. A slice is a suspect only if its share of the traffic
-    changed, by ``min_surprise`` standard errors, so a large slice is not blamed for moving with all the
-    others. Of the equally small sets, the most surprising one wins, which is the tightest fit.
+    Every combination of dimensions is searched, and one set may mix them. A slice is a suspect only if
+    its share of the traffic changed, by ``min_surprise`` standard errors, so a large slice is not blamed
+    for moving with all the others. Of equally small sets the most surprising wins, which is the tightest fit.
 
     One row per alert and slice: ``dimensions`` names the columns that define the slice, ``explained``
-    is its part of the move, and ``place`` orders an alert's slices. An alert that no set accounts for
+    is its part of the move less any overlap with an earlier ``place``. An alert that no set accounts for
     has a single row with ``dimensions`` :data:`EVERYWHERE`.
     """
     compared = stored(_compared_buckets(feed, messages, detector))
@@ -108,21 +109,26 @@ def root_causes(
         .agg(*sums(*measures))
         .select(*alert, "actual", "basis", rate.alias("rate"), dispersion.alias("dispersion"))
     )
-    slices = _all_slices(evidence, alert).join(
-        wholes.withColumnsRenamed({"actual": "whole_actual", "basis": "whole_basis"}), alert
-    )
-    suspects = _with_scores(slices).where((F.col("surprise") >= min_surprise) & (F.col("explained") > 0))
+    whole_counts = wholes.withColumnsRenamed({"actual": "whole_actual", "basis": "whole_basis"})
+    slices = _all_slices(_with_shares(evidence.join(whole_counts, alert), alert), alert)
+    suspects = slices.where((F.col("surprise") >= min_surprise) & (F.col("explained") > 0))
 
     everywhere = wholes.withColumns(
         {
+            "place": F.lit(1),
             "dimensions": F.lit(EVERYWHERE),
             "expected": F.col("basis") * F.col("rate"),
             "explained": F.lit(1.0),
             "surprise": F.lit(0.0),
         }
     )
-    chosen = _smallest_sets(suspects.unionByName(everywhere, allowMissingColumns=True), alert, min_explained)
-    return chosen.select(*alert, "place", "dimensions", *DIMENSIONS, "actual", "expected", "explained", "surprise")
+    return (
+        smallest_sets(suspects, alert, min_explained)
+        .unionByName(everywhere, allowMissingColumns=True)
+        .withColumn("rows", F.count("*").over(Window.partitionBy(alert)))
+        .where((F.col("dimensions") != EVERYWHERE) | (F.col("rows") == 1))
+        .select(*alert, "place", "dimensions", *DIMENSIONS, "actual", "expected", "explained", "surprise")
+    )
 
 
 def _with_previous_bucket(points: DataFrame, detector: Detector) -> DataFrame:
@@ -177,62 +183,42 @@ def _evidence(cells: DataFrame) -> DataFrame:
     )
 
 
-def _all_slices(evidence: DataFrame, alert: Sequence[str]) -> DataFrame:
-    """The evidence summed for every non-empty combination of dimensions."""
-    subsets = [
-        [*alert, *subset] for size in range(1, len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)
-    ]
-    names = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
-    grouped = evidence.groupingSets(subsets, *alert, *DIMENSIONS)
-    return grouped.agg(names.alias("dimensions"), *sums("actual", "basis"))
-
+def _with_shares(evidence: DataFrame, alert: Sequence[str]) -> DataFrame:
+    """Number each alert's cells, and add measures that add up over any set of them.
 
-def _with_scores(slices: DataFrame) -> DataFrame:
-    """Add ``expected``, ``explained`` and ``surprise``, a two-sample z-score signed by the alert's direction."""
+    ``change`` is that of the cell's share of the traffic, signed by the alert's direction, and ``pooled`` is its
+    share over both periods. ``noise`` is the variance of a change, per unit of ``pooled * (1 - pooled)``.
+    """
     actual, basis = F.col("actual"), F.col("basis")
     whole_actual, whole_basis = F.col("whole_actual"), F.col("whole_basis")
     expected, move = basis * F.col("rate"), whole_actual - whole_basis * F.col("rate")
-    pooled = F.try_divide(actual + basis, whole_actual + whole_basis)
-    scarcity = F.try_divide(whole_actual + whole_basis, whole_actual * whole_basis)
-    variance = pooled * (1 - pooled) * scarcity * F.col("dispersion")
-    share_change = F.try_divide(actual, whole_actual) - F.try_divide(basis, whole_basis)
-    return slices.withColumns(
+    return evidence.withColumns(
         {
+            "number": F.row_number().over(Window.partitionBy(*alert).orderBy(*DIMENSIONS)),
             "expected": expected,
-            "explained": F.round(F.try_divide(actual - expected, move), 9),
-            "surprise": F.round(F.signum(move) * F.try_divide(share_change, F.sqrt(variance)), 9),
+            "explained": F.try_divide(actual - expected, move),
+            "change": F.signum(move) * (F.try_divide(actual, whole_actual) - F.try_divide(basis, whole_basis)),
+            "pooled": F.try_divide(actual + basis, whole_actual + whole_basis),
+            "noise": F.try_divide(whole_actual + whole_basis, whole_actual * whole_basis) * F.col("dispersion"),
         }
     )
 
 
-def _smallest_sets(suspects: DataFrame, alert: Sequence[str], min_explained: float) -> DataFrame:
-    """Take each combination's largest suspects until they explain enough, and keep the best combination."""
-    combination = Window.partitionBy(*alert, "dimensions")
-    largest_first = combination.orderBy(F.desc("explained"), *DIMENSIONS)
-    sets = (
-        suspects.withColumns(
-            {
-                "place": F.row_number().over(largest_first),
-                "so_far": F.sum("explained").over(largest_first),
-            }
-        )
-        .where(F.col("so_far") - F.col("explained") < min_explained)
-        .withColumns(
-            {
-                "set_size": F.count("*").over(combination),
-                "set_explained": F.max("so_far").over(combination),
-                "set_surprise": F.sum(F.col("surprise") ** 2).over(combination),
-            }
-        )
-        .where(F.col("set_explained") >= min_explained)
-    )
-    dimensions = F.col("dimensions")
-    preference = [
-        dimensions == EVERYWHERE,
-        F.col("set_size"),
-        F.desc("set_surprise"),
-        F.size(F.split(dimensions, ",")),
-        dimensions,
+def _all_slices(cells: DataFrame, alert: Sequence[str]) -> DataFrame:
+    """The slices of every non-empty combination of dimensions, with their ``surprise``, a two-sample z-score."""
+    subsets = [
+        [*alert, *subset] for size in range(1, len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)
     ]
-    best_first = Window.partitionBy(*alert).orderBy(*preference)
-    return sets.withColumn("choice", F.rank().over(best_first)).where(F.col("choice") == 1)
+    names = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
+    pooled = F.sum("pooled")
+    variance = F.greatest(pooled * (1 - pooled) * F.max("noise"), F.lit(0.0))
+    slices = cells.groupingSets(subsets, *alert, *DIMENSIONS).agg(
+        names.alias("dimensions"),
+        *sums("actual", "expected"),
+        F.round(F.sum("explained"), 9).alias("explained"),
+        F.round(F.try_divide(F.sum("change"), F.sqrt(variance)), 9).alias("surprise"),
+        F.collect_list(F.struct("number", "explained", "change", "pooled")).alias("cells"),
+    )
+    largest_and_simplest = [F.desc("explained"), F.size(F.split("dimensions", ",")), "dimensions", *DIMENSIONS]
+    preference = F.row_number().over(Window.partitionBy(*alert).orderBy(largest_and_simplest))
+    return slices.withColumn("preference", preference)

@@ -4,12 +4,16 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from feedgauge.models.decomposition import COMPONENTS, decompose_metrics
 from feedgauge.models.impact import incident_impact
 from feedgauge.operators import causes
 from feedgauge.operators.changes import ctr_significance
+from feedgauge.operators.incidents import detection_delays
 from feedgauge.plans import alerts, alerts_sql, predictions
 from feedgauge.sources.schemas import FEED, INCIDENTS, MESSAGES, USERS
 from tests.tables import QUARTER, assert_same_rows, at, frame, run_sql
@@ -54,6 +58,21 @@ def test_the_search_finds_the_slices_that_went_dark(spark):
     )
 
 
+def test_one_explanation_mixes_dimensions_and_counts_their_overlap_once(spark):
+    people = [{"user_id": n, "app_version": "123456"[n % 6], "country": "ABCDEF"[n // 6 % 6]} for n in range(1800)]
+    rows = [
+        {**person, "action": "view", "time": START + QUARTER * bucket}
+        for bucket in range(9)
+        for person in people
+        if bucket < 8 or (person["app_version"] != "1" and person["country"] != "A")
+    ]
+    found = causes.root_causes(frame(spark, FEED, rows), frame(spark, MESSAGES, []), frame(spark, USERS, people))
+    assert_same_rows(
+        found.where("metric = 'views'").select("place", "dimensions", "app_version", "country", "explained"),
+        [(1, "app_version", "1", None, round(6 / 11, 9)), (2, "country", None, "A", round(5 / 11, 9))],
+    )
+
+
 def test_every_alert_in_awkward_rows_gets_one_explanation(spark, awkward_folder):
     found = alerts.anomaly_root_cause_search(spark, awkward_folder).where("place = 1").select("metric", "ts")
     every_alert = f"SELECT metric, ts FROM ({alerts_sql.BUCKET_VERDICTS}) WHERE is_alert"
@@ -103,7 +122,7 @@ def logs(spark, traffic):
 
 
 def test_the_decomposition_recovers_both_rhythms_and_alerts_on_the_outage(logs, traffic):
-    parts = decompose_metrics(*logs, START, END).where("metric = 'views'").toArrow().to_pandas()
+    parts = decompose_metrics(*logs).where("metric = 'views'").toArrow().to_pandas()
     parts = parts.set_index("ts").sort_index()
     assert parts.value.tolist() == traffic.views.tolist()
     assert (parts.trend - 30).abs().max() < 1
@@ -114,8 +133,13 @@ def test_the_decomposition_recovers_both_rhythms_and_alerts_on_the_outage(logs,
 
 def test_the_components_of_awkward_rows_add_up(spark, awkward_folder):
     parts = predictions.seasonal_trend_decomposition(spark, awkward_folder).toArrow().to_pandas()
-    assert parts.groupby(["country", "metric"], dropna=False).size().tolist() == [35 * 96] * 15
-    assert np.allclose(parts[list(COMPONENTS)].sum(axis=1, skipna=False), parts.value, equal_nan=True)
+    covered, stray = parts[~parts.is_stray], parts[parts.is_stray]
+    days = covered.ts.dt.date.nunique()
+    assert covered.groupby(["country", "metric"], dropna=False).size().tolist() == [days * 96] * 15
+    assert np.allclose(covered[list(COMPONENTS)].sum(axis=1, skipna=False), covered.value, equal_nan=True)
+    assert set(stray.ts.dt.year) == {1969, 1970} and stray.trend.isna().all()
+    views = run_sql(awkward_folder, "SELECT count(time) FROM feed_actions WHERE action = 'view'")
+    assert_same_rows(views, [(parts[parts.metric == "views"].value.sum(),)])
 
 
 def test_the_impact_range_holds_the_true_loss(spark, logs, traffic):
@@ -124,23 +148,56 @@ def test_the_impact_range_holds_the_true_loss(spark, logs, traffic):
         {"incident_id": 1, "started_at": OUTAGE, "ended_at": OUTAGE + 2 * HOUR},
         {"incident_id": 2, "started_at": harmless, "ended_at": None},
         {"incident_id": 3, "started_at": at("2020-01-01"), "ended_at": at("2020-01-02")},
+        {"incident_id": 4, "started_at": END - HOUR, "ended_at": END + 3 * HOUR},
     ]
-    estimates = incident_impact(*logs, frame(spark, INCIDENTS, incidents), START, END)
-    outage, unclosed, unlogged = estimates.where("metric = 'views'").orderBy("incident_id").collect()
+    estimates = incident_impact(*logs, frame(spark, INCIDENTS, incidents))
+    outage, unclosed, unlogged, straddling = estimates.where("metric = 'views'").orderBy("incident_id").collect()
 
     lost = (traffic.undisturbed - traffic.views).sum()
     assert (outage.actual, outage.controls) == (0, DAYS - 2)
     assert -1.1 * lost < outage.impact_low < -lost < outage.impact_high < -0.9 * lost
     assert unclosed.end_assumed and unclosed.impact_low < 0 < unclosed.impact_high
-    assert (unlogged.impact, unlogged.controls) == (None, 0)
+    assert (unlogged.impact, unlogged.controls, unlogged.coverage) == (None, 0, 0)
+    assert (outage.coverage, straddling.coverage, straddling.actual) == (1, 0.25, traffic.views[-4:].sum())
+
+
+def test_an_open_incident_lasts_as_long_as_its_effect(spark, logs, traffic):
+    incidents = frame(spark, INCIDENTS, [{"incident_id": 1, "started_at": OUTAGE - 1.5 * HOUR}])
+    outage = incident_impact(*logs, incidents).where("metric = 'views'").first()
+    assert (outage.end_assumed, outage.ended_at) == (True, OUTAGE + 2 * HOUR)
+    assert outage.impact_low < (traffic.views - traffic.undisturbed).sum() < outage.impact_high < 0
+
+
+def test_an_open_incident_is_noticed_however_late(spark):
+    verdicts = spark.sql("SELECT 'views' AS metric, TIMESTAMP_NTZ '2031-01-01 01:00' AS ts, true AS is_alert")
+    start = at("2030-12-31 23:30")
+    incidents = [{"incident_id": n, "started_at": start, "ended_at": end} for n, end in enumerate([None, start + HOUR])]
+    delays = detection_delays(verdicts, frame(spark, INCIDENTS, incidents))
+    assert_same_rows(delays.select("end_assumed", "alerts", "minutes_to_detect"), [(True, 1, 105.0), (False, 0, None)])
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [predictions.seasonal_trend_decomposition, predictions.incident_impact_estimate, alerts.incident_detection_delays],
+    ids=lambda plan: plan.__name__,
+)
+def test_moving_all_inputs_by_ten_weeks_moves_the_result(spark, awkward_folder, tmp_path, plan):
+    def moved(table: pa.Table) -> pa.Table:
+        shift = timedelta(weeks=10)
+        return pa.table([pc.add(c, shift) if pa.types.is_timestamp(c.type) else c for c in table], table.column_names)
+
+    for table in (FEED, MESSAGES, INCIDENTS):
+        name = f"{table.name}.parquet"
+        pq.write_table(moved(pq.read_table(f"{awkward_folder}/{name}")), tmp_path / name)
+    assert_same_rows(plan(spark, str(tmp_path)), moved(plan(spark, awkward_folder).toArrow()))
 
 
 def test_the_actual_figures_of_awkward_incidents_are_exact(spark, awkward_folder):
     users = """
         SELECT incident_id, count(DISTINCT user_id)
         FROM incident_labels LEFT JOIN (FROM feed_actions UNION ALL BY NAME FROM message_actions)
-            ON time >= started_at AND time < if(ended_at > started_at, ended_at, started_at + INTERVAL 1 HOUR)
-        WHERE started_at BETWEEN '2025-03-03' AND '2025-04-06 20:00' GROUP BY 1"""
+            ON time >= started_at AND time < ended_at
+        WHERE started_at > '2025-01-01' AND ended_at > started_at GROUP BY 1"""
     estimates = predictions.incident_impact_estimate(spark, awkward_folder)
-    logged = estimates.where("metric = 'users' AND started_at BETWEEN '2025-03-03' AND '2025-04-06 20:00'")
+    logged = estimates.where("metric = 'users' AND coverage = 1 AND NOT end_assumed")
     assert_same_rows(logged.select("incident_id", "actual"), run_sql(awkward_folder, users))
