@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import TOLERANCE, fences
 from feedgauge.operators.bands import DEFAULT_DETECTOR
-from feedgauge.operators.long_series import MAX_SERIES_ROWS, numbered, packed, split_by_length
-from feedgauge.operators.skew import look_up
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, block_size, numbered, packed, split_by_length
+from feedgauge.operators.skew import BROADCAST_ROWS, look_up
 from feedgauge.sources.schemas import DOUBLE, INT, LONG, struct_of
-from feedgauge.workspace import stored
+from feedgauge.workspace import stored, superseding
 
 _SUMMARY = struct_of(rounds=INT, kept=LONG, removed=LONG, q25=DOUBLE, q75=DOUBLE, mean_value=DOUBLE)
 
-# Parquet is read 4,096 rows at a time, so the arrays of a stored table have to stay small.
-_BLOCK_VALUES = 1000
-
 
 def trimmed_baseline(
     points: DataFrame,
@@ -41,8 +38,8 @@ def trimmed_baseline(
     if long is None:
         return trimmed
     ranked = numbered(long.dropna(subset="value"), keys, ["value", "ts"], max_rows)
-    blocks = _sorted_blocks(ranked, keys, min(max_rows, _BLOCK_VALUES))
-    return trimmed.unionByName(_trim_across_tasks(blocks, fence_width))
+    blocks = _sorted_blocks(ranked, keys, block_size(max_rows))
+    return trimmed.unionByName(_trim_across_tasks(blocks, block_size(max_rows), fence_width))
 
 
 def _trim_in_tasks(values: DataFrame, keys: Sequence[str], fence_width: float) -> DataFrame:
@@ -66,18 +63,20 @@ def _trim(values: np.ndarray, fence_width: float) -> tuple:
 
 
 def _sorted_blocks(ranked: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """``series, length, start, values``: each series in ascending order, as arrays of at most ``size`` values."""
+    """Each ``series`` in ascending order, as blocks of at most ``size`` ``values`` from ``least`` to ``greatest``."""
     start = F.col("position") - F.col("position") % size
     blocks = ranked.groupBy(F.struct(*keys).alias("series"), "length", start.alias("start"))
-    return stored(blocks.agg(F.sort_array(F.collect_list("value")).alias("values")))
+    values = F.sort_array(F.collect_list("value")).alias("values")
+    return stored(blocks.agg(values, F.min("value").alias("least"), F.max("value").alias("greatest")))
 
 
-def _trim_across_tasks(blocks: DataFrame, fence_width: float) -> DataFrame:
+def _trim_across_tasks(blocks: DataFrame, size: int, fence_width: float) -> DataFrame:
     low, high = F.col("low"), F.col("high")
     whole = {"rounds": F.lit(0), "low": F.col("start"), "high": F.col("length"), "shrunk": F.lit(True)}
     ranges = stored(blocks.where(F.col("start") == 0).withColumns(whole).select("series", *whole))
-    while not ranges.where("shrunk").isEmpty():
-        ranges = stored(_trim_once(blocks, ranges.select("series", "rounds", "low", "high"), fence_width))
+    while not (unfinished := ranges.where("shrunk")).isEmpty():
+        trimmed = _trim_once(blocks, unfinished.select("series", "rounds", "low", "high"), size, fence_width)
+        ranges = superseding(trimmed.unionByName(ranges.where("NOT shrunk"), allowMissingColumns=True), ranges)
 
     is_kept = (F.col("start") + F.col("index")).between(low, high - 1)
     return (
@@ -91,18 +90,28 @@ def _trim_across_tasks(blocks: DataFrame, fence_width: float) -> DataFrame:
     )
 
 
-def _trim_once(blocks: DataFrame, ranges: DataFrame, fence_width: float) -> DataFrame:
-    """The ``ranges`` after one more pass, with the quartiles that it used and whether it ``shrunk`` them."""
+def _trim_once(blocks: DataFrame, ranges: DataFrame, size: int, fence_width: float) -> DataFrame:
+    """The ``ranges`` after one more pass, with the quartiles that it used and whether it ``shrunk`` them.
+
+    Only the blocks that hold a quartile, and the kept ones that reach beyond a fence, pass the scan.
+    """
+    low, high, start, values = F.col("low"), F.col("high"), F.col("start"), F.col("values")
+    per_series = F.broadcast if ranges.count() <= BROADCAST_ROWS else lambda table: table
+    lower, upper = ((_kept_position(share) - start).between(-1, size) for share in (0.25, 0.75))
     quartiles = (
-        look_up(blocks, (ranges, ["series"]))
+        blocks.join(per_series(ranges), "series")
+        .where(lower | upper)
         .groupBy(ranges.columns)
         .agg(_kept_quantile(0.25).alias("q25"), _kept_quantile(0.75).alias("q75"))
     )
     fence = fences(fence_width, F.col("q25"), F.col("q75"))
-    below = F.size(F.filter("values", lambda value: value < fence["down"] - TOLERANCE))
-    not_above = F.size(F.filter("values", lambda value: value <= fence["up"] + TOLERANCE))
+    floor, ceiling = fence["down"] - TOLERANCE, fence["up"] + TOLERANCE
+    too_low = (F.col("least") < floor) & (start + size > low)
+    too_high = (F.col("greatest") > ceiling) & (start < high)
+    next_low = F.max(F.when(too_low, start + F.size(F.filter(values, lambda value: value < floor))))
+    next_high = F.min(F.when(too_high, start + F.size(F.filter(values, lambda value: value <= ceiling))))
 
-    low, high, left = F.col("low"), F.col("high"), F.col("next_high") - F.col("next_low")
+    left = F.col("next_high") - F.col("next_low")
     shrunk = (left > 0) & (left < high - low)
     changes = {
         "shrunk": shrunk,
@@ -111,16 +120,21 @@ def _trim_once(blocks: DataFrame, ranges: DataFrame, fence_width: float) -> Data
         "high": F.when(shrunk, F.col("next_high")).otherwise(high),
     }
     return (
-        look_up(blocks, (stored(quartiles), ["series"]))
+        blocks.join(per_series(quartiles), "series")
+        .where(too_low | too_high | (start == 0))
         .groupBy(quartiles.columns)
-        .agg(F.greatest(low, F.sum(below)).alias("next_low"), F.least(high, F.sum(not_above)).alias("next_high"))
+        .agg(F.greatest(low, next_low).alias("next_low"), F.least(high, next_high).alias("next_high"))
         .withColumns(changes)
     )
 
 
+def _kept_position(share: float) -> Column:
+    return F.col("low") + (F.col("high") - F.col("low") - 1) * share
+
+
 def _kept_quantile(share: float) -> Column:
     """Aggregate over blocks: the interpolated quantile of the values at positions ``low`` to before ``high``."""
-    target = F.col("low") + (F.col("high") - F.col("low") - 1) * share
+    target = _kept_position(share)
     below, above = (
         F.max(F.get("values", (position - F.col("start")).try_cast("int")))
         for position in (F.floor(target), F.ceil(target))

@@ -6,18 +6,15 @@ cost that it saves. Each segment is cut at its best place while that gain is lar
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import quotient
 from feedgauge.functions.numbers import TOLERANCE
-from feedgauge.operators.long_series import MAX_SERIES_ROWS, numbered, packed, split_by_length
-from feedgauge.operators.skew import look_up
-from feedgauge.workspace import stored
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, block_size, packed, split_by_length, time_blocks
+from feedgauge.workspace import stored, superseding
 
 _SEGMENT_COLUMNS = ("first_ts", "last_ts", "points", "mean_value")
 
@@ -34,7 +31,8 @@ class CutRule:
         size = len(values)
         if size < 2 * self.min_points or values.min() == values.max():
             return None
-        offsets = values - values.mean()
+        offsets = values / _unit(values)
+        offsets -= offsets[0]
         offsets -= offsets.mean()
         before = np.arange(self.min_points, size - self.min_points + 1)
         saved = np.cumsum(offsets)[before - 1] ** 2 * size / (before * (size - before))
@@ -49,11 +47,10 @@ class CutRule:
             start, end = pending.pop()
             cut = self.best_cut(values[start:end])
             if cut is None:
-                final.append((start, end - start))
+                final.append((start, end - start, _mean(values[start:end])))
             else:
                 pending += [(start + cut, end), (start, start + cut)]
-        starts, sizes = np.array(final).T
-        return starts, sizes, np.add.reduceat(values, starts) / sizes
+        return tuple(map(np.array, zip(*final)))
 
 
 def level_shifts(
@@ -68,96 +65,131 @@ def level_shifts(
     tasks working on it, until its segments are that short or can't be cut further.
     """
     short, long = split_by_length(points.select(*keys, "ts", "value"), keys, max_rows)
-    segments = _segment_in_tasks(short.dropna(subset="value"), keys, rule)
+    segments = _segment_in_tasks(packed(short.dropna(subset="value"), keys), keys, rule)
     if long is None:
         return segments
     return segments.unionByName(_segment_across_tasks(long.dropna(subset="value"), keys, rule, max_rows))
 
 
-def _segment_across_tasks(values: DataFrame, keys: Sequence[str], rule: CutRule, max_rows: int) -> DataFrame:
-    # A segment is named by its series, the position of its first point, and its length.
-    whole = F.struct(*keys, F.lit(0).cast("long").alias("start"), "length")
-    rows = numbered(values, keys, ["ts"], max_rows)
-    rows = stored(rows.select(whole.alias("segment"), "position", "ts", "value"))
-    short = F.col("segment.length") <= max_rows
-    finished = [_segment_in_tasks(rows.where(short), ["segment"], rule)]
-    while not rows.where(~short).isEmpty():
-        rows = rows.where(~short)
-        segments = _best_cuts(rows, rule, max_rows)
-        finished.append(segments.where(F.col("cut").isNull()).select("segment", *_SEGMENT_COLUMNS))
-        rows = stored(_apply_cuts(rows, segments.select("segment", "cut").dropna()))
-        finished.append(_segment_in_tasks(rows.where(short), ["segment"], rule))
-    series = (F.col("segment")[key].alias(key) for key in keys)
-    return reduce(DataFrame.unionByName, finished).select(*series, *_SEGMENT_COLUMNS)
-
-
-def _segment_in_tasks(values: DataFrame, keys: Sequence[str], rule: CutRule) -> DataFrame:
+def _segment_in_tasks(series: DataFrame, keys: Sequence[str], rule: CutRule) -> DataFrame:
     @F.pandas_udf("start array<long>, points array<long>, mean_value array<double>")
     def segment(all_series: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(rule.segments, all_series), columns=["start", "points", "mean_value"])
 
     start, times = F.col("start"), F.col("times")
     return (
-        packed(values.select(*keys, "ts", "value"), keys)
-        .select(*keys, F.col("series.ts").alias("times"), segment("series.value").alias("found"))
+        series.select(*keys, F.col("series.ts").alias("times"), segment("series.value").alias("found"))
         .select(*keys, times, F.inline(F.arrays_zip("found.start", "found.points", "found.mean_value")))
         .withColumns({"first_ts": times[start], "last_ts": times[start + F.col("points") - 1]})
         .select(*keys, *_SEGMENT_COLUMNS)
     )
 
 
-def _best_cuts(rows: DataFrame, rule: CutRule, block_rows: int) -> DataFrame:
-    """Summarise each segment, with the number of points before its ``cut`` or null.
-
-    The running sum that scores the cuts is taken per block and completed with the earlier blocks' sums.
-    """
-    summary = stored(
-        rows.groupBy("segment").agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("points"),
-            F.avg("value").alias("mean_value"),
-            F.when(F.min("value") < F.max("value"), F.var_pop("value")).alias("variance"),
+def _segment_across_tasks(values: DataFrame, keys: Sequence[str], rule: CutRule, max_rows: int) -> DataFrame:
+    """The points are stored once, in blocks. Each pass writes only the segments, from ``low`` to before ``high``."""
+    blocks, size = time_blocks(values, keys, max_rows), block_size(max_rows)
+    low, high, cut = F.col("low"), F.col("high"), F.col("cut")
+    is_long = high - low > max_rows
+    is_open = is_long & ~F.col("final")
+    wholes = blocks.where(F.col("start") == 0).select("key", "start", "length", F.lit(False))
+    segments = stored(wholes.toDF("key", "low", "high", "final"))
+    while not segments.where(is_open).isEmpty():
+        cuts = _best_cuts(_pieces(blocks, segments.where(is_open), size), rule)
+        halves = (
+            segments.join(cuts, ["key", "low"], "left")
+            .withColumn("edges", F.array_compact(F.array(low, cut, high)))
+            .select("key", "edges", cut, F.posexplode(F.array_remove("edges", high)).alias("place", "low"))
+            .select("key", low, F.get("edges", F.col("place") + 1).alias("high"), cut.isNull().alias("final"))
+        )
+        segments = superseding(halves, segments)
+
+    in_order = F.flatten(F.sort_array(F.collect_list("series"))).alias("series")
+    short = _pieces(blocks, segments.where(~is_long), size).groupBy("key", "low").agg(in_order)
+    uncut = (
+        _summaries(_pieces(blocks, segments.where(is_long), size))
+        .groupBy("key", "low", (high - low).alias("points"))
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.max(F.col("centre") * F.col("unit")).alias("mean_value"),
         )
     )
-    centred = look_up(rows, (summary.select("segment", "mean_value", "variance"), ["segment"])).withColumns(
-        {"offset": F.col("value") - F.col("mean_value"), "block": quotient(F.col("position"), block_rows)}
-    )
-    block_sum = F.col("block_sum")
-    carried = (
-        centred.groupBy("segment", "block")
-        .agg(F.sum("offset").alias("block_sum"))
-        .withColumn("carried", F.sum(block_sum).over(Window.partitionBy("segment").orderBy("block")) - block_sum)
-    )
+    found = _segment_in_tasks(short, ["key"], rule).unionByName(uncut.drop("low"))
+    return found.select("key.*", *_SEGMENT_COLUMNS)
+
 
-    running = F.col("carried") + F.sum("offset").over(Window.partitionBy("segment", "block").orderBy("position"))
-    before = F.col("position") - F.col("segment.start") + 1
-    after = F.col("segment.length") - before
-    gain = F.try_divide(running**2, F.col("variance") * before * after)
-    candidates = stored(
-        centred.join(carried, ["segment", "block"])
-        .withColumns({"cut": before, "gain": gain})
-        .where(F.least(before, after) >= rule.min_points)
-        .where(F.col("gain") > rule.min_gain)
-        .select("segment", "cut", "gain")
+def _pieces(blocks: DataFrame, segments: DataFrame, size: int) -> DataFrame:
+    """``key, low, high, start, series``: the part of each block that lies in a segment."""
+    low, high, start = F.col("low"), F.col("high"), F.col("start")
+    first = F.greatest(low, start)
+    part = F.slice("series", (first - start + 1).cast("int"), (F.least(high, start + size) - first).cast("int"))
+    return (
+        segments.withColumn("start", F.explode(F.sequence(low - low % size, high - 1, F.lit(size))))
+        .join(blocks, ["key", "start"])
+        .select("key", low, high, first.alias("start"), part.alias("series"))
     )
-    best = stored(candidates.groupBy("segment").agg(F.max("gain").alias("best_gain")))
-    cuts = (
-        look_up(candidates, (best, ["segment"]))
-        .where(F.col("gain") >= F.col("best_gain") - TOLERANCE)
-        .groupBy("segment")
-        .agg(F.min("cut").alias("cut"), F.min_by("gain", "cut").alias("gain"))
-        .where(F.col("gain") > rule.min_gain + TOLERANCE)
+
+
+def _summaries(pieces: DataFrame) -> DataFrame:
+    """Per piece, its segment's ``unit``, ``centre`` and ``cost``, and the offsets ``carried`` from earlier pieces."""
+
+    @F.pandas_udf("unit double, mean double, spread double")
+    def summary(all_values: pd.Series) -> pd.DataFrame:
+        rows = [(unit := _unit(own), _mean(own), (own / unit - own[0] / unit).std()) for own in all_values]
+        return pd.DataFrame(rows, columns=["unit", "mean", "spread"])
+
+    segment, points, unit = Window.partitionBy("key", "low"), F.col("size"), F.col("unit")
+    so_far, mean, offset = segment.orderBy("start"), F.col("own.mean") / unit, F.col("offset")
+    ends = {"first_ts": F.array_min("series.ts"), "last_ts": F.array_max("series.ts")}
+    return (
+        pieces.withColumns({**ends, "size": F.size("series"), "own": summary("series.value")})
+        .drop("series")
+        .withColumn("unit", F.max("own.unit").over(segment))
+        .withColumn("base", F.first(mean).over(so_far))
+        .withColumn("shift", F.sum(points * (mean - F.col("base"))).over(segment) / (F.col("high") - F.col("low")))
+        .withColumns({"centre": F.col("base") + F.col("shift"), "offset": mean - F.col("base") - F.col("shift")})
+        .withColumn("carried", F.sum(points * offset).over(so_far) - points * offset)
+        .withColumn("spread", F.col("own.spread") * (F.col("own.unit") / unit))
+        .withColumn("cost", F.sum(points * (F.col("spread") ** 2 + offset**2)).over(segment))
     )
-    return stored(summary.join(cuts, "segment", "left"))
 
 
-def _apply_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    """The rows of the segments that are cut, each under the name of its half."""
-    segment, cut = F.col("segment"), F.col("cut")
-    first_half = segment.withField("length", cut)
-    second_half = segment.withField("start", segment["start"] + cut).withField(
-        "length", segment["length"] - cut
+def _best_cuts(pieces: DataFrame, rule: CutRule) -> DataFrame:
+    """``key, low, cut``: the position at which each segment that is worth cutting is cut."""
+
+    @F.pandas_udf("cut array<long>, gain array<double>")
+    def leaders(all_values: pd.Series, contexts: pd.DataFrame) -> pd.DataFrame:
+        """The cuts after each piece's points that are as good as its best one."""
+        found = []
+        for values, own in zip(all_values, contexts.itertuples()):
+            cuts = own.start + 1 + np.arange(len(values))
+            running = own.carried + np.cumsum(values / own.unit - own.base - own.shift)
+            allowed = np.minimum(cuts - own.low, own.high - cuts) >= rule.min_points
+            cuts = cuts[allowed]
+            gains = running[allowed] ** 2 * (own.high - own.low) / (cuts - own.low) / (own.high - cuts) / own.cost
+            leading = gains >= gains.max(initial=rule.min_gain) - TOLERANCE
+            found.append((cuts[leading], gains[leading]))
+        return pd.DataFrame(found, columns=["cut", "gain"])
+
+    context = F.struct("low", "high", "start", "unit", "base", "shift", "carried", "cost")
+    return (
+        pieces.join(_summaries(pieces).where(F.col("cost") > 0), ["key", "low", "high", "start"])
+        .select("key", "low", leaders("series.value", context).alias("found"))
+        .select("key", "low", F.inline(F.arrays_zip("found.cut", "found.gain")))
+        .withColumn("best", F.max("gain").over(Window.partitionBy("key", "low")))
+        .where(F.col("gain") >= F.col("best") - TOLERANCE)
+        .groupBy("key", "low")
+        .agg(F.when(F.min_by("gain", "cut") > rule.min_gain + TOLERANCE, F.min("cut")).alias("cut"))
     )
-    half = F.when(F.col("position") < segment["start"] + cut, first_half).otherwise(second_half)
-    return look_up(rows, (cuts, ["segment"])).withColumn("segment", half).drop("cut")
+
+
+def _unit(values: np.ndarray) -> float:
+    """A power of two near the greatest magnitude. Dividing by it is exact, and keeps squares within range."""
+    return np.ldexp(0.5, np.frexp(np.abs(values).max(initial=np.finfo(float).smallest_subnormal))[1])
+
+
+def _mean(values: np.ndarray) -> float:
+    """The mean, exact for equal values and without overflow for huge ones."""
+    unit = _unit(values)
+    scaled = values / unit
+    return (scaled[0] + (scaled - scaled[0]).mean()) * unit

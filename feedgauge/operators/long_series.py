@@ -17,6 +17,9 @@ from feedgauge.workspace import stored
 
 MAX_SERIES_ROWS = 50_000
 
+# Parquet is read 4,096 rows at a time, so the arrays of a stored table have to stay small.
+BLOCK_POINTS = 1000
+
 SeriesOperator = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -71,6 +74,32 @@ def numbered(points: DataFrame, keys: Sequence[str], order: Sequence[str], max_r
     return placed.drop("part", "offset")
 
 
+def positioned(points: DataFrame, keys: Sequence[str], max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+    """The points that have a value, each with its ``position`` among those of its series, in time order."""
+    short, long = split_by_length(points, keys, max_rows)
+    position = (F.row_number().over(Window.partitionBy(*keys).orderBy("ts")) - 1).cast("long")
+    whole = short.dropna(subset="value").withColumn("position", position)
+    if long is None:
+        return whole
+    return whole.unionByName(numbered(long.dropna(subset="value"), keys, ["ts"], max_rows).drop("length"))
+
+
+def time_blocks(points: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """A stored table of ``key, length, start, series``: long series :func:`packed` in consecutive blocks.
+
+    ``start`` is the position of a block's first point, a multiple of :func:`block_size`.
+    """
+    rest = [name for name in points.columns if name not in keys]
+    start = F.col("position") - F.col("position") % block_size(max_rows)
+    rows = numbered(points, keys, ["ts"], max_rows)
+    blocks = rows.select(F.struct(*keys).alias("key"), "length", start.alias("start"), *rest)
+    return stored(packed(blocks, ["key", "length", "start"]))
+
+
+def block_size(max_rows: int) -> int:
+    return min(max_rows, BLOCK_POINTS)
+
+
 def along_series(
     points: DataFrame,
     keys: Sequence[str],
@@ -78,27 +107,21 @@ def along_series(
     back: int,
     ahead: int = 0,
     max_rows: int = MAX_SERIES_ROWS,
-    skip_nulls: bool = False,
 ) -> DataFrame:
     """``operator(points, keys)``, with long series worked on in blocks of ``max_rows`` points.
 
     The operator must keep its input columns, and its result for a row may depend on at most ``back``
     earlier and ``ahead`` later rows. Each block borrows that many rows from its neighbours.
-    ``skip_nulls`` leaves out the points without a value.
     """
-
-    def used(rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset="value") if skip_nulls else rows
-
     short, long = split_by_length(points, keys, max_rows)
-    whole = operator(used(short), keys)
+    whole = operator(short, keys)
     if long is None:
         return whole
 
     position = F.col("position")
     first_reader = quotient(F.greatest(position - ahead, F.lit(0)), max_rows)
     last_reader = quotient(F.least(position + back, F.col("length") - 1), max_rows)
-    blocks = numbered(used(long), keys, ["ts"], max_rows).withColumn(
+    blocks = numbered(long, keys, ["ts"], max_rows).withColumn(
         "block", F.explode(F.sequence(first_reader, last_reader))
     )
     at_home = F.col("block") == quotient(position, max_rows)

@@ -1,7 +1,7 @@
 """The interquartile detector on the gauges of the serving nodes: many series, of any length."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,21 +56,26 @@ def configured_verdicts(
     fallback: Detector = DEFAULT_DETECTOR,
     max_rows: int = MAX_SERIES_ROWS,
 ) -> DataFrame:
-    """Judge every point with its metric's catalog settings, or ``fallback`` for unusable ones."""
+    """Judge every point with its metric's catalog settings, or ``fallback`` for unusable ones.
+
+    A window's frame can't vary by row, so each size that has readings is judged apart, and pays only for itself.
+    """
     settings = {
         "fence_width": _positive_or(finite(F.col("fence_width")), float(fallback.fence_width)),
         "window_rows": _positive_or(F.col("window_rows"), fallback.window_rows),
     }
-    configured = catalog.select(settings["window_rows"]).distinct().collect()
-    sizes = {fallback.window_rows, *(size for (size,) in configured)}
-    points = (
-        resolve_readings(readings)
-        .join(broadcast_if_small(catalog).select("metric", *settings), "metric", "left")
-        .withColumns(settings)
-    )
-    operator = partial(bands.replay_with_settings, window_sizes=sizes)
-    memory = Detector(window_rows=max(sizes)).memory
-    return along_series(points, NODE_METRIC, operator, memory, max_rows=max_rows)
+    entries = broadcast_if_small(catalog).select("metric", *settings)
+
+    def configured(rows: DataFrame) -> DataFrame:
+        return rows.join(entries, "metric", "left").withColumns(settings)
+
+    def judged(size: int) -> DataFrame:
+        points = configured(resolve_readings(configured(readings).where(F.col("window_rows") == size)))
+        operator = partial(bands.replay_with_settings, window_sizes=[size])
+        return along_series(points, NODE_METRIC, operator, Detector(window_rows=size).memory, max_rows=max_rows)
+
+    in_use = configured(readings.select("metric").distinct()).select("window_rows").distinct().collect()
+    return reduce(DataFrame.unionByName, map(judged, sorted(size for (size,) in in_use) or [fallback.window_rows]))
 
 
 def _recent(readings: DataFrame, as_of: datetime) -> DataFrame:

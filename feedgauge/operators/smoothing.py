@@ -1,16 +1,22 @@
-"""A second detector: each point against the exponentially weighted mean and spread of its past."""
+"""A second detector: each point against the exponentially weighted mean and spread of its past.
+
+The recurrence runs in blocks of points, and a series of ordinary length is one block. The blocks of a longer series
+run side by side from guessed states, which are corrected until each is exactly what the block before it ends with.
+The past fades quickly, so that takes few passes, and the result is the plain recurrence's to the last bit.
+"""
 
-import math
-import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import TOLERANCE
-from feedgauge.operators.long_series import MAX_SERIES_ROWS, along_series, packed
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, packed, split_by_length, time_blocks
+from feedgauge.workspace import stored, superseding
+
+_MOMENTS = "struct<mean: double, variance: double>"
 
 
 def smoothed_verdicts(
@@ -28,49 +34,75 @@ def smoothed_verdicts(
     """
     if not 0 < weight < 1:
         raise ValueError("The weight must lie between 0 and 1")
+    short, long = split_by_length(points, keys, max_rows)
+    blocks = packed(short.dropna(subset="value"), keys).withColumns({"start": F.lit(0), "state": _first_state()})
+    if long is not None:
+        settled = _with_states(time_blocks(long.dropna(subset="value"), keys, max_rows), weight)
+        blocks = blocks.unionByName(settled.select("key.*", "series", "start", "state"))
+
+    steps = F.posexplode(F.arrays_zip("series", "tracked.before"))
+    predecessors = F.col("start") + F.col("place")
+    past = F.when(predecessors > 0, F.col("step.before"))
+    expected, spread = past["mean"], F.sqrt(past["variance"])
+    far = F.abs(F.col("step.series.value") - expected) > spreads * spread + TOLERANCE
+    return (
+        blocks.withColumn("tracked", _tracked(weight))
+        .select(*keys, "start", steps.alias("place", "step"))
+        .select(
+            *keys,
+            "step.series.*",
+            expected.alias("expected"),
+            spread.alias("spread"),
+            ((predecessors >= warm_up) & F.coalesce(far, F.lit(False))).alias("is_alert"),
+        )
+    )
+
+
+def _first_state() -> Column:
+    return F.struct(F.col("series")[0]["value"].alias("mean"), F.lit(0.0).alias("variance"))
+
+
+def _with_states(blocks: DataFrame, weight: float) -> DataFrame:
+    """Add the true ``state`` before each block."""
+    block, state, after = ["key", "start"], F.col("state"), F.col("after")
+    earlier = Window.partitionBy("key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    # A block that left its state as it was is guessed to pass on a corrected one too, as in a constant stretch.
+    handed_on = F.last(F.when((after != state) | (F.col("start") == 0), after), ignorenulls=True).over(earlier)
+
+    def run(guessed: DataFrame) -> DataFrame:
+        return guessed.select(*block, state, _tracked(weight)["after"].alias("after"))
+
+    def corrected(runs: DataFrame) -> DataFrame:
+        due = runs.withColumn("due", F.coalesce(handed_on, state))
+        return due.select(*block, F.col("due").alias("state"), F.when(F.col("due") == state, after).alias("after"))
+
+    states = stored(corrected(run(blocks.withColumn("state", _first_state()))))
+    while not (stale := states.where(after.isNull())).isEmpty():
+        states = superseding(corrected(run(blocks.join(stale, block)).union(states.dropna(subset="after"))), states)
+    return blocks.join(states, block)
+
+
+def _tracked(weight: float) -> Column:
+    """The moments ``before`` each point of a block's ``series`` and ``after`` the last, going on from its ``state``."""
 
-    @F.pandas_udf("mean array<double>, variance array<double>")
-    def track(all_series: pd.Series) -> pd.DataFrame:
-        moments = [_running_moments(values.tolist(), weight) for values in all_series]
-        return pd.DataFrame(moments, columns=["mean", "variance"])
-
-    def operator(frame: DataFrame, groups: Sequence[str]) -> DataFrame:
-        steps = F.posexplode(F.arrays_zip("series", "moments.mean", "moments.variance"))
-        has_past = F.col("predecessors") > 0
-        return (
-            packed(frame, groups)
-            .withColumn("moments", track("series.value"))
-            .select(*groups, steps.alias("predecessors", "step"))
-            .select(
-                *groups,
-                "step.series.*",
-                F.when(has_past, F.col("step.mean")).alias("expected"),
-                F.when(has_past, F.sqrt("step.variance")).alias("spread"),
-                "predecessors",
-            )
+    @F.arrow_udf(f"struct<before: array<{_MOMENTS}>, after: {_MOMENTS}>")
+    def track(blocks: pa.Array, states: pa.Array) -> pa.Array:
+        values, sizes = blocks.flatten().to_numpy(), blocks.value_lengths().to_numpy()
+        bounds, longest_first = np.append(0, np.cumsum(sizes)), np.argsort(-sizes)
+        moments = np.array([field.to_numpy()[longest_first] for field in states.flatten()])
+        before, starts = np.empty((2, len(values))), bounds[longest_first]
+        # One step takes the next point of every block that is long enough.
+        with np.errstate(over="ignore", invalid="ignore"):
+            for place, live in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1]):
+                rows, (mean, variance) = starts[:live] + place, moments[:, :live]
+                before[:, rows] = moments[:, :live]
+                step = values[rows] - mean
+                mean += weight * step
+                variance[:] = (1 - weight) * (variance + weight * step * step)
+        before, after = (
+            pa.StructArray.from_arrays(list(pair), ["mean", "variance"])
+            for pair in (before, moments[:, np.argsort(longest_first)])
         )
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, before), after], ["before", "after"])
 
-    memory = max(warm_up, _rows_until_forgotten(weight))
-    tracked = along_series(points, keys, operator, memory, max_rows=max_rows, skip_nulls=True)
-    far = F.abs(F.col("value") - F.col("expected")) > spreads * F.col("spread") + TOLERANCE
-    is_alert = (F.col("predecessors") >= warm_up) & F.coalesce(far, F.lit(False))
-    return tracked.withColumn("is_alert", is_alert).drop("predecessors")
-
-
-def _running_moments(values: list[float], weight: float) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted mean and variance as they stood before each value."""
-    mean, variance = values[0], 0.0
-    means, variances = [], []
-    for value in values:
-        means.append(mean)
-        variances.append(variance)
-        step = value - mean
-        mean += weight * step
-        variance = (1 - weight) * (variance + weight * step * step)
-    return np.array(means), np.array(variances)
-
-
-def _rows_until_forgotten(weight: float) -> int:
-    """After this many points, even the greatest double has faded to less than the smallest."""
-    double_range = math.log(sys.float_info.max) - math.log(math.ulp(0.0))
-    return math.ceil(double_range / -math.log1p(-weight))
+    return track("series.value", "state")

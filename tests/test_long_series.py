@@ -1,5 +1,7 @@
 """Series that are cut into blocks give the same results as whole ones."""
 
+import math
+import re
 import statistics
 from functools import partial
 from itertools import groupby
@@ -9,10 +11,10 @@ import pytest
 from feedgauge.operators import gauges, monitoring
 from feedgauge.operators.baselines import trimmed_baseline
 from feedgauge.operators.level_shifts import level_shifts
-from feedgauge.operators.long_series import numbered, split_by_length
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, numbered, split_by_length
 from feedgauge.operators.series import NODE_METRIC, resolve_readings
 from feedgauge.operators.smoothing import smoothed_verdicts
-from feedgauge.sources.schemas import READINGS
+from feedgauge.sources.schemas import CATALOG, READINGS
 from feedgauge.sources.tables import Warehouse
 from tests.tables import QUARTER, assert_same_rows, at, frame, rows_of, sample_folder
 
@@ -58,10 +60,31 @@ def test_blocks_keep_each_metrics_own_settings(data):
     assert_same_rows(verdicts(max_rows=25), verdicts())
 
 
-def test_blocks_give_the_same_running_mean_and_spread(spark):
-    points = series_of(spark, [None if n % 50 == 7 else 1e100 if n == 590 else n * n % 13 for n in range(2000)], [1])
-    verdicts = partial(smoothed_verdicts, points, NODE_METRIC, weight=0.9)
-    assert_same_rows(verdicts(max_rows=300), verdicts())
+def test_a_catalog_entry_without_readings_changes_no_plan(spark, data):
+    def windows(catalog) -> list[str]:
+        plan = monitoring.configured_verdicts(data.readings, catalog)._jdf.queryExecution().optimizedPlan().toString()
+        return re.findall(r"RowFrame, -\d+", plan)
+
+    unused = frame(spark, CATALOG, [{"metric": "unused", "window_rows": 672}])
+    assert windows(data.catalog.union(unused)) == windows(data.catalog) != []
+
+
+@pytest.mark.parametrize("max_rows", [70, 300, MAX_SERIES_ROWS])
+def test_blocks_of_any_size_follow_the_plain_recurrence_exactly(spark, max_rows):
+    noisy = [None if n % 50 == 7 else 1e30 if n == 590 else n * n % 13 for n in range(2000)]
+    # Rounding stalls the mean just short of the constant, so the first point is never forgotten.
+    stalled = [1.0, *[1e12] * 8000, 1e12 + 0.0005, 1e12]
+    expected = []
+    for node, values in enumerate([noisy, stalled, [1]]):
+        present = [value for value in values if value is not None]
+        mean, variance = present[0], 0.0
+        for count, value in enumerate(present):
+            step, spread = value - mean, math.sqrt(variance)
+            is_alert = count >= 5 and abs(step) > 5 * spread + 1e-9
+            expected.append((node, mean, spread, is_alert) if count else (node, None, None, False))
+            mean, variance = mean + 0.2 * step, 0.8 * (variance + 0.2 * step * step)
+    verdicts = smoothed_verdicts(series_of(spark, noisy, stalled, [1]), NODE_METRIC, max_rows=max_rows)
+    assert verdicts.orderBy("node_id", "ts").select("node_id", "expected", "spread", "is_alert").collect() == expected
 
 
 def test_trimming_across_tasks_equals_trimming_in_one(spark, data):
@@ -78,6 +101,14 @@ def test_cutting_across_tasks_equals_cutting_in_one(spark, data):
     assert_same_rows(level_shifts(points, NODE_METRIC, max_rows=25), level_shifts(points, NODE_METRIC))
 
 
+@pytest.mark.parametrize("max_rows", [15, MAX_SERIES_ROWS])
+def test_a_step_is_cut_at_any_magnitude(spark, max_rows):
+    scales = [1e-300, 1e-170, 1, 1e160, 8e307]
+    points = series_of(spark, *([scale] * 20 + [2 * scale] * 20 for scale in scales))
+    found = level_shifts(points, NODE_METRIC, max_rows=max_rows).orderBy("node_id", "first_ts")
+    assert found.select("points", "mean_value").collect() == [(20, n * scale) for scale in scales for n in (1, 2)]
+
+
 def segments_by_trying_every_cut(points: list[tuple]) -> list[tuple]:
     def cost(values: list[float]) -> float:
         mean = statistics.fmean(values)
