@@ -1,16 +1,14 @@
 """Faults of the serving nodes that a series' own band cannot see, because they last."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import BUCKET
+from feedgauge.functions.clock import MICROSECOND, from_epoch_micros
 from feedgauge.functions.numbers import fences, outside
 from feedgauge.operators.bands import DEFAULT_DETECTOR
 from feedgauge.operators.distributions import exact_quantiles
-from feedgauge.operators.long_series import MAX_SERIES_ROWS, along_series
-from feedgauge.operators.series import NODE_METRIC, in_time_order, resolve_readings
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, positioned
+from feedgauge.operators.series import NODE_METRIC, resolve_readings
 from feedgauge.operators.sessions import merge_runs
 from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored
@@ -37,16 +35,15 @@ def fleet_outliers(
 
 
 def stuck_gauges(readings: DataFrame, min_points: int = 8, max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
-    """``node_id, metric, value, first_ts, last_ts, points``: runs in which a gauge repeats itself every bucket.
+    """``node_id, metric, value, first_ts, last_ts, points, is_idle``: runs of consecutive readings with one value.
 
-    A frozen gauge never leaves its band, and so hides whatever happens to the node. One that rests at zero is
-    taken to be idle rather than stuck.
+    A frozen gauge never leaves its band, and so hides whatever happens to the node. Only another value ends a run;
+    a missing reading doesn't. A run at zero ``is_idle``, which for some gauges is just rest.
     """
-    repeats = along_series(resolve_readings(readings), NODE_METRIC, _equal_to_a_neighbour, 1, 1, max_rows)
-    runs = merge_runs(repeats, [*NODE_METRIC, "value"], "ts", BUCKET, {"points": (F.sum, F.lit(1))})
-    return runs.where((F.col("value") != 0) & (F.col("points") >= min_points))
-
-
-def _equal_to_a_neighbour(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    neighbours = (shift("value").over(in_time_order(keys)) for shift in (F.lag, F.lead))
-    return points.withColumn("repeats", F.col("value").isin(*neighbours)).where("repeats").drop("repeats")
+    points = positioned(resolve_readings(readings), NODE_METRIC, max_rows)
+    # On a clock that ticks once per reading, equal readings are one tick apart exactly if none lies between them.
+    ticks = points.withColumn("tick", from_epoch_micros(F.col("position")))
+    measures = {"first_ts": (F.min, F.col("ts")), "last_ts": (F.max, F.col("ts")), "points": (F.sum, F.lit(1))}
+    runs = merge_runs(ticks, [*NODE_METRIC, "value"], "tick", MICROSECOND, measures)
+    stuck = runs.where(F.col("points") >= min_points)
+    return stuck.select(*NODE_METRIC, "value", *measures, (F.col("value") == 0).alias("is_idle"))

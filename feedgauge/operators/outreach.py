@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import HOUR
-from feedgauge.operators.periods import per_slot
+from feedgauge.functions.clock import HOUR, MICROSECOND, slot_of
+from feedgauge.functions.numbers import total
+from feedgauge.operators.sessions import merge_runs
 
 
 def first_contacts(messages: DataFrame) -> DataFrame:
@@ -30,11 +31,35 @@ def first_contacts(messages: DataFrame) -> DataFrame:
 
 
 def contact_bursts(messages: DataFrame, min_contacts: int = 3, width: timedelta = HOUR) -> DataFrame:
-    """``user_id, ts, contacts, answered``: the senders who wrote to many strangers within one slot.
+    """``user_id, ts, contacts, answered``: the senders who wrote to many strangers within any span of ``width``.
 
-    Volume alone points at chatty friends and the support account; first contacts point at spam. Everyone is a
-    stranger when the log begins, so its first days need a grain of salt.
+    Such spans that overlap are one wave, and a wave's row is its busiest span, the earliest if tied, starting at
+    ``ts``. Volume alone points at chatty friends and the support account; first contacts point at spam. Everyone is
+    a stranger when the log begins, so its first days need a grain of salt.
     """
-    counts = [F.count("*").alias("contacts"), F.count_if("answered").alias("answered")]
-    slots = per_slot(first_contacts(messages), ["user_id"], *counts, width=width)
-    return slots.where(F.col("contacts") >= min_contacts).drop("slot")
+    spans = _sliding_counts(first_contacts(messages), width).where(F.col("contacts") >= min_contacts)
+    busiest = F.struct((-F.col("contacts")).alias("order"), "ts", "contacts", "answered")
+    waves = merge_runs(spans, ["user_id"], "ts", width - MICROSECOND, {"peak": (F.min, busiest)})
+    return waves.select("user_id", "peak.ts", "peak.contacts", "peak.answered")
+
+
+def _sliding_counts(contacts: DataFrame, width: timedelta) -> DataFrame:
+    """For each sender and time ``ts`` of a contact, the ``contacts`` and ``answered`` from then to ``width`` later.
+
+    The work is per sender and slot. A slot starts with its own total. As the span slides, the slot's contacts leave
+    it, and the next slot's enter ``width`` ahead of their time.
+    """
+    counts = {"contacts": F.count("*"), "answered": F.count_if("answered")}
+    moments = contacts.groupBy("user_id", "time").agg(*(count.alias(name) for name, count in counts.items()))
+    own, block = F.col("own"), Window.partitionBy("user_id", slot_of("ts", width))
+    passed = block.orderBy("ts", F.desc("own")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def in_span(count: Column) -> Column:
+        return total(count, own).over(block) + F.zeroifnull(F.sum(F.when(own, -count).otherwise(count)).over(passed))
+
+    return (
+        moments.withColumn("own", F.explode(F.lit([True, False])))
+        .withColumn("ts", F.when(own, F.col("time")).otherwise(F.col("time") - F.lit(width)))
+        .withColumns({name: in_span(F.col(name)) for name in counts})
+        .where(own)
+    )

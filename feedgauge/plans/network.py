@@ -23,5 +23,5 @@ def messenger_adoption_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spam_wave_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that wrote to three or more strangers within a clock hour, and how many of those answered."""
+    """The accounts that wrote to three or more strangers within any one hour, and how many of those answered."""
     return outreach.contact_bursts(Warehouse(spark, data_dir).messages)

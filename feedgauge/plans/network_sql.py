@@ -52,6 +52,12 @@ CONTACT_BURSTS = """
         SELECT user_id, time, count(DISTINCT user_id) OVER pair = 2 AS answered
         FROM message_actions WHERE user_id <> receiver_id AND time IS NOT NULL
         WINDOW pair AS (PARTITION BY least(user_id, receiver_id), greatest(user_id, receiver_id))
-        QUALIFY row_number() OVER (pair ORDER BY time, user_id) = 1)
-    SELECT user_id, date_trunc('hour', time) AS ts, count(*) AS contacts, count(*) FILTER (answered) AS answered
-    FROM openings GROUP BY 1, 2 HAVING contacts >= 3"""
+        QUALIFY row_number() OVER (pair ORDER BY time, user_id) = 1),
+    hours AS (
+        SELECT user_id, ts, count(*) AS contacts, count(*) FILTER (answered) AS answered,
+            ts >= lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 1 HOUR AS starts
+        FROM (SELECT DISTINCT user_id, time AS ts FROM openings) JOIN openings USING (user_id)
+        WHERE time >= ts AND time < ts + INTERVAL 1 HOUR GROUP BY 1, 2 HAVING contacts >= 3)
+    SELECT user_id, ts, contacts, answered
+    FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts) AS wave FROM hours)
+    QUALIFY row_number() OVER (PARTITION BY user_id, wave ORDER BY contacts DESC, ts) = 1"""

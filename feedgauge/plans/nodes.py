@@ -73,7 +73,7 @@ def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_stuck_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a gauge reports the same value, other than zero, for eight buckets or more."""
+    """The stretches in which a gauge reports the same value eight times or more in a row."""
     return gauges.stuck_gauges(Warehouse(spark, data_dir).readings)
 
 

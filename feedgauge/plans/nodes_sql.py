@@ -77,15 +77,12 @@ TRIMMED_BASELINES = f"""
     FROM passes QUALIFY rounds = max(rounds) OVER (PARTITION BY node_id, metric)"""
 
 STUCK_GAUGES = f"""
-    WITH repeats AS (
-        SELECT * FROM {NODE_POINTS} WINDOW series AS (PARTITION BY node_id, metric ORDER BY ts)
-        QUALIFY value IN (lag(value) OVER series, lead(value) OVER series))
-    SELECT node_id, metric, value, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS points
+    SELECT node_id, metric, value, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS points, value = 0 AS is_idle
     FROM (
-        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY node_id, metric, value ORDER BY ts) AS run
+        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY node_id, metric ORDER BY ts) AS run
         FROM (
-            SELECT *, ts > lag(ts) OVER (PARTITION BY node_id, metric, value ORDER BY ts) + INTERVAL 15 MINUTE AS starts
-            FROM repeats WHERE value <> 0))
+            SELECT *, value <> lag(value) OVER (PARTITION BY node_id, metric ORDER BY ts) AS starts
+            FROM {NODE_POINTS} WHERE value IS NOT NULL))
     GROUP BY node_id, metric, value, run HAVING points >= 8"""
 
 FLEET_OUTLIERS = f"""

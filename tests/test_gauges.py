@@ -50,9 +50,12 @@ def test_a_sick_node_stands_out_and_a_fleet_wide_jump_does_not(spark):
     assert {row.node_id for row in monitoring.node_verdicts(readings).where("is_alert").collect()} == set(range(8))
 
 
-def test_a_stuck_gauge_repeats_itself_without_a_break(spark):
-    frozen, idle, too_short = [1, *[5] * 8, 2, *[5] * 9], [0] * 20, [3] * 7
-    interrupted = [*[4] * 5, None, *[4] * 5]
-    found = gauges.stuck_gauges(readings_of(spark, frozen, idle, too_short, interrupted, [math.inf] * 9))
-    runs = [(1, 8), (10, 18)]
-    assert_same_rows(found, [(0, "load", 5.0, START + QUARTER * a, START + QUARTER * b, b - a + 1) for a, b in runs])
+def test_only_another_value_ends_a_stuck_run(spark):
+    frozen, idle, too_short = [1, *[5] * 8, 2, *[5] * 9], [0] * 40, [3] * 7
+    readings = readings_of(spark, frozen, idle, too_short, [*[4] * 5, None, *[4] * 5], [math.inf] * 9, [6] * 49)
+    every_seventh_missing = f"node_id <> 5 OR timestampdiff(MINUTE, TIMESTAMP_NTZ '{START}', ts) % (7 * 15) > 0"
+    runs = [(0, 5.0, 1, 8, 8), (0, 5.0, 10, 18, 9), (1, 0.0, 0, 39, 40), (3, 4.0, 0, 10, 10), (5, 6.0, 1, 48, 42)]
+    assert_same_rows(
+        gauges.stuck_gauges(readings.where(every_seventh_missing)).drop("metric"),
+        [(node, value, START + QUARTER * a, START + QUARTER * b, size, value == 0) for node, value, a, b, size in runs],
+    )

@@ -84,6 +84,13 @@ def test_only_opening_messages_count_toward_a_burst(spark):
     assert_same_rows(bursts, [(9, START, 3, 2)])
 
 
+def test_a_burst_may_straddle_the_clock_hour(spark):
+    straddling = [(1, 10 + n, minute) for n, minute in enumerate([58, 59, 60, 61, 500, 500, 559.99])]
+    an_hour_apart = [(2, 20 + n, minute) for n, minute in enumerate([30, 60, 90])]
+    bursts = outreach.contact_bursts(messages_of(spark, straddling + an_hour_apart))
+    assert_same_rows(bursts, [(1, START + timedelta(minutes=58), 4, 0), (1, START + timedelta(minutes=500), 3, 0)])
+
+
 def test_bursts_of_first_contacts_fall_in_the_marked_spam_waves(spark):
     folder, hour = sample_folder("sf0.1"), timedelta(hours=1)
     waves = rows_of(run_sql(folder, "SELECT started_at, ended_at FROM incident_labels WHERE kind = 'spam_wave'"))
