@@ -64,9 +64,15 @@ def build_session(
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
     """Change a setting for a while. A stream that starts meanwhile keeps it for as long as it runs."""
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
+    if before == str(value):
+        yield
+        return
     spark.conf.set(setting, str(value))
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)

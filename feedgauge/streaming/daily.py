@@ -1,7 +1,8 @@
 """Daily figures that stay live. No row is too late, so there is no watermark and state is never dropped.
 
-Both streams end in an aggregate by day, whose changed rows hold absolute figures. Writing a batch twice
-is therefore harmless.
+State is kept per *shard* of the users, by a hash of their id, and holds the ids seen. Choose ``shards`` so that each
+has at most some hundred thousand users, and keep it for the life of the stream. Both streams emit absolute figures,
+so writing a batch twice is harmless.
 """
 
 from collections.abc import Iterator
@@ -9,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -17,40 +18,44 @@ from feedgauge.functions.clock import day_of
 from feedgauge.operators.activity import has_user, sums, view_and_like_counts
 from feedgauge.operators.kpis import with_ctr
 
-# Audience state is kept per block of neighbouring user ids, as one bit per user and day.
-_BLOCK_BITS = 10
-_BLOCK_SIZE = 1 << _BLOCK_BITS
-# Membership is stored as one more day, which sorts before all real ones.
+SHARDS = 256
+
+# Membership is stored as a visit on one more day, which no real one equals.
 _MEMBERSHIP = int(np.iinfo(np.int32).min)
 
 
-def live_feed_kpis(feed: DataFrame) -> DataFrame:
-    """``day, dau, views, likes, ctr``. A user counts when they are first seen on a day, so ``dau`` is exact."""
-    events = _dated(feed)
-    first_sightings = _thinned(events.where(has_user()).select("day", "user_id")).dropDuplicates()
-    increments = events.select("day", "action").unionByName(first_sightings, allowMissingColumns=True)
-    return with_ctr(increments.groupBy("day").agg(F.count("user_id").alias("dau"), *view_and_like_counts()))
+def live_shard_counts(feed: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``day, shard, dau, views, likes``. A busy account's rows are merged ahead of the shuffle, inside the JVM."""
+    users = F.size(F.collect_set("user_id")).cast("long").alias("dau")
+    return _dated(feed).groupBy("day", _shard(shards)).agg(users, *view_and_like_counts())
+
 
+def feed_kpis_of_shards(counts: DataFrame) -> DataFrame:
+    """``day, dau, views, likes, ctr`` from all that :func:`live_shard_counts` has emitted. Counts only ever grow."""
+    names = ("dau", "views", "likes")
+    latest = counts.groupBy("day", "shard").agg(*(F.max(name).alias(name) for name in names))
+    return with_ctr(latest.groupBy("day").agg(*sums(*names)))
 
-def live_audiences(feed: DataFrame, messages: DataFrame) -> DataFrame:
+
+def live_audiences(feed: DataFrame, messages: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``day, shared, feed_only``. A user's first message moves all their days over to ``shared``."""
     visits = _dated(feed).select("user_id", F.unix_date("day").alias("day"))
     memberships = messages.select("user_id", F.lit(_MEMBERSHIP).alias("day"))
-    facts = _thinned(visits.unionByName(memberships).where(has_user())).select(
-        F.shiftright("user_id", _BLOCK_BITS).alias("block"),
-        F.pmod("user_id", _BLOCK_SIZE).alias("bit"),
-        "day",
-    )
-    changes = facts.groupBy("block").applyInPandasWithState(
+    facts = _thinned(visits.unionByName(memberships).where(has_user())).select("*", _shard(shards))
+    changes = facts.groupBy("shard").applyInPandasWithState(
         _audience_changes,
         "day int, shared long, feed_only long",
-        "days array<int>, bits binary",
+        "days array<int>, users array<binary>",
         "append",
         GroupStateTimeout.NoTimeout,
     )
     return changes.groupBy(F.date_from_unix_date("day").alias("day")).agg(*sums("shared", "feed_only"))
 
 
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("user_id"), shards).alias("shard")
+
+
 def _dated(feed: DataFrame) -> DataFrame:
     return feed.dropna(subset="time").withColumn("day", day_of("time"))
 
@@ -72,27 +77,25 @@ def _thinned(rows: DataFrame) -> DataFrame:
 
 
 def _audience_changes(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Record a block's new visits and members, and emit by how much each day's audiences change."""
-    known_days, packed = state.get if state.exists else ([_MEMBERSHIP], bytes(_BLOCK_SIZE // 8))
-    days = np.array(known_days)
-    seen = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, _BLOCK_SIZE).astype(bool)
+    """Record a shard's new visits and members, and emit by how much each day's audiences change."""
+    days, users = state.get if state.exists else ([_MEMBERSHIP], [b""])
+    seen = {day: np.frombuffer(ids, np.int64) for day, ids in zip(days, users)}
     before = _audience_sizes(seen)
-
     for facts in batches:
-        new_days = np.setdiff1d(facts["day"], days)
-        places = days.searchsorted(new_days)
-        days, seen = np.insert(days, places, new_days), np.insert(seen, places, False, axis=0)
-        seen[days.searchsorted(facts["day"]), facts["bit"]] = True
-    state.update((days.tolist(), np.packbits(seen).tobytes()))
+        ids = facts["user_id"].to_numpy()
+        for day, rows in facts.groupby("day").indices.items():
+            seen[int(day)] = np.union1d(seen.get(day, ids[:0]), ids[rows])
+    state.update((list(seen), [ids.tobytes() for ids in seen.values()]))
 
     change = _audience_sizes(seen)
-    change[days.searchsorted(known_days)] -= before
-    changed = change.any(axis=1) & (days != _MEMBERSHIP)
-    shared, feed_only = change[changed].T
-    yield pd.DataFrame({"day": days[changed], "shared": shared, "feed_only": feed_only})
+    change[: len(before)] -= before
+    changes = pd.DataFrame({"day": list(seen), "shared": change[:, 0], "feed_only": change[:, 1]})
+    yield changes[change.any(axis=1) & (changes["day"] != _MEMBERSHIP)]
 
 
-def _audience_sizes(seen: np.ndarray) -> np.ndarray:
-    """Per day, how many of the block's visitors are members and how many are not."""
-    members = seen[0]
-    return np.column_stack([(seen & members).sum(axis=1), (seen & ~members).sum(axis=1)])
+def _audience_sizes(seen: dict[int, np.ndarray]) -> np.ndarray:
+    """Per day, in the order in which the days were first seen, how many visitors are members and how many are not."""
+    sizes = np.array([len(ids) for ids in seen.values()])
+    is_member = np.isin(np.concatenate(list(seen.values())), seen[_MEMBERSHIP])
+    shared = np.bincount(np.repeat(np.arange(len(seen)), sizes)[is_member], minlength=len(seen))
+    return np.column_stack([shared, sizes - shared])

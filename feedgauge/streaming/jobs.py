@@ -14,6 +14,7 @@ from feedgauge.operators.bands import DEFAULT_DETECTOR, VERDICT_COLUMNS, Detecto
 from feedgauge.operators.series import METRIC, NODE_METRIC
 from feedgauge.session import overridden
 from feedgauge.sinks.outbox import Outbox
+from feedgauge.sinks.tables import replace_partitions
 from feedgauge.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, TEXT, TIME, Table, struct_of
 from feedgauge.streaming import buckets, daily
 from feedgauge.streaming.buckets import DEFAULT_LATENESS, Lateness
@@ -37,6 +38,7 @@ NODE_VERDICTS = Table(
     struct_of(node_id=LONG, metric=TEXT, ts=TIME, value=DOUBLE, up=DOUBLE, down=DOUBLE, is_alert=BOOLEAN),
 )
 DAILY_KPIS = Table("daily_kpis", struct_of(day=DATE, dau=LONG, views=LONG, likes=LONG, ctr=DOUBLE))
+SHARD_COUNTS = Table("daily_kpi_shards", struct_of(day=DATE, shard=LONG, dau=LONG, views=LONG, likes=LONG))
 DAILY_AUDIENCES = Table("daily_audiences", struct_of(day=DATE, shared=LONG, feed_only=LONG))
 
 
@@ -88,8 +90,8 @@ def run_hourly_users(
 def run_node_verdicts(
     readings: DataFrame, runner: Runner, detector: Detector = DEFAULT_DETECTOR
 ) -> StreamingQuery:
-    """Append the verdict of each new reading to :data:`NODE_VERDICTS`."""
-    neighbours = quotient(F.col("node_id"), _NODES_PER_STATE_ROW)
+    """Append the verdict of each new reading to :data:`NODE_VERDICTS`. A group is one metric of a few nodes."""
+    neighbours = F.xxhash64("metric", quotient(F.col("node_id"), _NODES_PER_STATE_ROW))
     verdicts = stream_verdicts(readings, NODE_METRIC, detector, "received_at", bundle=neighbours)
     return runner.append(verdicts.select(*NODE_METRIC, *VERDICT_COLUMNS), NODE_VERDICTS)
 
@@ -108,14 +110,27 @@ def run_silence_notices(
         return runner.each_batch(silence_notices(readings, patience), "silences", publish)
 
 
-def run_daily_kpis(feed: DataFrame, runner: Runner) -> StreamingQuery:
-    """Keep :data:`DAILY_KPIS` current, however late the events arrive."""
-    return runner.upsert_days(daily.live_feed_kpis(feed), DAILY_KPIS)
+def run_daily_kpis(feed: DataFrame, runner: Runner, shards: int = daily.SHARDS) -> StreamingQuery:
+    """Keep :data:`DAILY_KPIS` current, however late the events arrive.
 
+    A batch adds its changed shards to :data:`SHARD_COUNTS`, and their days are then summed up from there.
+    """
+
+    def upsert(changed: DataFrame) -> None:
+        with cached(changed):
+            days = [day for (day,) in changed.select(F.unix_date("day")).distinct().collect()]
+            changed.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(runner.path(SHARD_COUNTS))
+        counts = runner.read(changed.sparkSession, SHARD_COUNTS).where(F.unix_date("day").isin(days))
+        replace_partitions(daily.feed_kpis_of_shards(counts), runner.path(DAILY_KPIS), ["day"])
+
+    return runner.each_batch(daily.live_shard_counts(feed, shards), DAILY_KPIS.name, upsert, "update")
 
-def run_daily_audiences(feed: DataFrame, messages: DataFrame, runner: Runner) -> StreamingQuery:
+
+def run_daily_audiences(
+    feed: DataFrame, messages: DataFrame, runner: Runner, shards: int = daily.SHARDS
+) -> StreamingQuery:
     """Keep :data:`DAILY_AUDIENCES` current, however late the events arrive."""
-    return runner.upsert_days(daily.live_audiences(feed, messages), DAILY_AUDIENCES)
+    return runner.upsert_days(daily.live_audiences(feed, messages, shards), DAILY_AUDIENCES)
 
 
 def run_ingest(lines: DataFrame, runner: Runner) -> StreamingQuery:

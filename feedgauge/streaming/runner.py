@@ -1,12 +1,14 @@
 """Read arriving files as streams, and run streams into tables with saved progress."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedgauge.session import STREAMING_SETTINGS, overridden
 from feedgauge.sinks.tables import read_stored, replace_partitions
 from feedgauge.sources.schemas import Table
 
@@ -27,11 +29,12 @@ class Runner:
 
     With an ``interval`` such as ``"1 minute"`` a stream keeps running. Without one it works off what
     has arrived and stops before the call returns, which suits a scheduler. Either way, the next start
-    resumes where the last one ended.
+    resumes where the last one ended. State lives in RocksDB, unless ``state_settings`` say otherwise.
     """
 
     output: str
     interval: str | None = None
+    state_settings: Mapping[str, str] = field(default_factory=STREAMING_SETTINGS.copy)
 
     def path(self, table: Table) -> str:
         return f"{self.output}/{table.name}"
@@ -43,7 +46,7 @@ class Runner:
     def append(self, stream: DataFrame, table: Table) -> StreamingQuery:
         """Append each row exactly once to a table."""
         writer = stream.writeStream.format("parquet").option("path", self.path(table))
-        return self._start(writer, table.name)
+        return self._start(stream.sparkSession, writer, table.name)
 
     def upsert_days(self, stream: DataFrame, table: Table) -> StreamingQuery:
         """Keep an aggregate by ``day`` in a table, rewriting the days that each batch changes."""
@@ -55,12 +58,15 @@ class Runner:
     ) -> StreamingQuery:
         """Pass each batch to ``write``, which must be idempotent: a batch may be replayed after a failure."""
         writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: write(batch))
-        return self._start(writer, name)
+        return self._start(stream.sparkSession, writer, name)
 
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.output}/progress/{name}")
-        if self.interval:
-            return writer.trigger(processingTime=self.interval).start()
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with ExitStack() as settings:
+            for setting, value in self.state_settings.items():
+                settings.enter_context(overridden(spark, setting, value))
+            query = writer.trigger(**trigger).start()
+        if not self.interval:
+            query.awaitTermination()
         return query

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.addressing import bucket_period
-from feedgauge.functions.clock import HOUR, duration, slot_of, slot_start, to_event_time
+from feedgauge.functions.clock import HOUR, MICROSECOND, duration, epoch_micros, slot_of, slot_start
 from feedgauge.functions.text import escape_html, minute_text, render
 from feedgauge.operators.series import NODE_METRIC
 
 SILENCE_TEMPLATE = "<b>{metric}</b> on node {node_id} has not reported since <b>{last_seen}</b>"
 
-# Watermarks count milliseconds. Trailing by one keeps a sign that comes exactly on time from being late.
+# Watermarks count milliseconds, so event time runs a thousand times faster than the clock; that lasts until 2262.
+# Trailing by one tick keeps a sign that comes exactly on time from being late.
 _ONE_TICK = timedelta(milliseconds=1)
+_SPEED = _ONE_TICK // MICROSECOND
 
 
 def silence_notices(
@@ -25,9 +27,9 @@ def silence_notices(
     ``patience`` without one, and Spark emits that session as soon as other series' arrivals have carried
     the watermark past its end. The wall clock plays no part, and the state is one row per live series.
     """
-    signs = readings.withColumn("event_time", to_event_time("received_at"))
+    signs = readings.withColumn("event_time", F.timestamp_micros(epoch_micros("received_at") * _SPEED))
     sessions = signs.withWatermark("event_time", duration(_ONE_TICK)).groupBy(
-        *NODE_METRIC, F.session_window("event_time", duration(patience))
+        *NODE_METRIC, F.session_window("event_time", duration(patience * _SPEED))
     )
     last_seen = F.col("last_seen")
     overdue_at = last_seen + F.lit(patience)

@@ -18,6 +18,7 @@ from feedgauge.sources.schemas import DOUBLE, LONG, struct_of
 
 # The arrival time of the points that come from the state: before all others.
 _REMEMBERED = np.iinfo(np.int64).min
+_ROWS_PER_CHUNK = 10_000
 
 
 def stream_verdicts(
@@ -63,7 +64,8 @@ def stream_verdicts(
         recent = series.tail(detector.memory)
         state.update(tuple(recent[name].tolist() for name in point))
         rows = rows.assign(**{name: series["value"].shift(age) for name, age in lags.items()})
-        yield rows[rows["arrival"] != _REMEMBERED].drop(columns="arrival")
+        new = rows[rows["arrival"] != _REMEMBERED].drop(columns="arrival")
+        yield from (new.iloc[start : start + _ROWS_PER_CHUNK] for start in range(0, len(new), _ROWS_PER_CHUNK))
 
     rows = points.select(
         *keys,

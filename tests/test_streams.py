@@ -72,10 +72,9 @@ def reading(node: int, time: float, value: float | None = 1.0, arrival: float |
 
 
 @pytest.mark.parametrize("state_settings", [{}, STREAMING_SETTINGS], ids=["heap", "disk"])
-def test_a_bucket_is_emitted_once_when_it_closes(spark, stream, configure, state_settings):
-    for setting, value in state_settings.items():
-        configure(setting, value)
+def test_a_bucket_is_emitted_once_when_it_closes(spark, stream, state_settings):
     metrics = stream(jobs.run_bucket_metrics, FEED, MESSAGES)
+    metrics.runner = Runner(metrics.runner.output, state_settings=state_settings)
     from_the_future = event(8, 600, delay=-590)
     metrics.deliver([event(1, 0), event(None, 1), from_the_future, event(5, 44.99)], [event(9, 2), event(9, 16)])
     assert metrics.runner.read(spark, jobs.BUCKET_METRICS).isEmpty()
@@ -123,6 +122,21 @@ def test_verdicts_equal_a_replay_of_the_accepted_points_and_state_stays_small(sp
     assert sum(len(row.value.groupState.ts) for row in state.collect()) == 4 * bands.DEFAULT_DETECTOR.memory
 
 
+def test_one_node_with_many_metrics_spreads_over_the_tasks_with_its_state_on_disk(spark, stream):
+    verdicts = stream(jobs.run_node_verdicts, READINGS)
+    query = verdicts.deliver([{**reading(1, 0), "metric": f"gauge {n}"} for n in range(100)])
+    state = spark.read.format("statestore").load(f"{verdicts.runner.output}/progress/{jobs.NODE_VERDICTS.name}")
+    assert [30 < row["count"] < 70 for row in state.groupBy("partition_id").count().collect()] == [True, True]
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+
+
+@pytest.mark.parametrize("job", [jobs.run_daily_kpis, jobs.run_daily_audiences])
+def test_scattered_user_ids_share_their_state_rows(stream, job):
+    tables = [FEED] if job is jobs.run_daily_kpis else [FEED, MESSAGES]
+    query = stream(partial(job, shards=4), *tables).deliver([event(n * 2**50, 0) for n in range(500)])
+    assert max(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 4
+
+
 def test_an_alert_reaches_the_outbox_once_although_its_batch_is_replayed(spark, stream, monkeypatch):
     catalog = frame(spark, CATALOG, [{"metric": "views", "display_name": "Posts viewed"}])
     alerts = stream(partial(jobs.run_alerts, catalog=catalog), FEED, MESSAGES)
@@ -174,6 +188,17 @@ def test_a_silence_is_more_than_an_hour_without_a_sign(spark, stream):
     assert_same_rows(notices(), expected)
 
 
+def test_a_silence_is_decided_to_the_microsecond(spark, stream):
+    def sign(node: int, micros: int) -> dict:
+        return {**reading(node, 0), "received_at": START + timedelta(microseconds=micros)}
+
+    silences, hour = stream(jobs.run_silence_notices, READINGS), 3600 * 10**6
+    silences.deliver([sign(1, 0), sign(2, 499), sign(3, 500), sign(4, hour + 500)])
+    silences.deliver([sign(3, hour + 500)])
+    notices = Outbox(spark, silences.runner.output).messages(struct_of(node_id=LONG))
+    assert_same_rows(notices.select("node_id"), [(1,), (2,)])
+
+
 def test_signs_of_life_are_merged_before_the_shuffle(stream, capsys):
     stream(jobs.run_silence_notices, READINGS).deliver([reading(1, 0)]).explain()
     _, below_the_shuffle = capsys.readouterr().out.split("Exchange")
