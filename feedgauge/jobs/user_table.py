@@ -1,89 +1,133 @@
 """A stored table of each user's activity, merged forward so that reports needn't rescan history."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
-from feedgauge.functions.clock import WEEK, instant, slot_of
+from feedgauge.functions.clock import WEEK, day_of, floor_time, start_of
 from feedgauge.operators.activity import both_logs, sums
-from feedgauge.operators.periods import received_after
+from feedgauge.operators.periods import timed_between
 from feedgauge.sinks.tables import read_stored
 from feedgauge.sources.schemas import FEED, LONG, MESSAGES, TEXT, TIME, struct_of
 from feedgauge.sources.tables import Source, open_table
-from feedgauge.workspace import exists, stored
+from feedgauge.workspace import discard, exists, stored
 
-USER_SCHEMA = struct_of(
+_COUNTS = ("feed_events", "messages")
+_TIMES = ("first_time", "last_time", "first_sent")
+_USER_SCHEMA = struct_of(
     user_id=LONG,
-    feed_events=LONG,
-    messages=LONG,
-    first_time=TIME,
-    last_time=TIME,
-    first_sent=TIME,
+    **dict.fromkeys(_COUNTS, LONG),
+    **dict.fromkeys(_TIMES, TIME),
     segment=TEXT,
-    merged_through=TIME,
+    shares=ArrayType(struct_of(batch_id=TEXT, **dict.fromkeys(_COUNTS, LONG))),
 )
-_COPIES = ("user_activity_a", "user_activity_b")
+_LEDGER_SCHEMA = struct_of(version=LONG, batch_id=TEXT, rows=LONG, last_arrival=TIME)
+_COPIES = ("copy_a", "copy_b")
+
+
+class Merged(NamedTuple):
+    """How many log rows a batch had, and when the last of them arrived."""
+
+    rows: int
+    last_arrival: datetime | None
 
 
 @dataclass
 class UserTable:
-    """One row per user, covering the log rows received up to ``merged_through``.
+    """One row per user, and a ``ledger`` of the batches that they cover.
 
-    The folder holds two copies. A merge reads the current one and overwrites the other, which takes
-    over once Spark has marked it complete. The rows and their progress mark thus change together, and
-    a merge that fails leaves the table as it was.
+    The folder holds two copies. A merge reads the current one and overwrites the other, which takes over
+    once its ledger is complete. Rows and ledger thus change together, and a merge that fails leaves the
+    table as it was.
     """
 
     spark: SparkSession
     folder: str
-    current: str = _COPIES[0]
-    merged_through: datetime | None = None
+    version: int = 0
+    ledger: dict[str, Merged] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "UserTable":
-        """Find the complete copy that has merged the most."""
-        complete = []
+        """Find the latest complete copy."""
+        found = [cls(spark, folder)]
         for copy in _COPIES:
-            if exists(spark, f"{folder}/{copy}/_SUCCESS"):
-                marks = read_stored(spark, f"{folder}/{copy}", USER_SCHEMA).select("merged_through")
-                complete += [cls(spark, folder, copy, mark) for (mark,) in marks.take(1)]
-        return max(complete, key=lambda table: table.merged_through, default=cls(spark, folder))
+            if exists(spark, f"{folder}/{copy}/ledger/_SUCCESS"):
+                entries = read_stored(spark, f"{folder}/{copy}/ledger", _LEDGER_SCHEMA).collect()
+                ledger = {entry.batch_id: Merged(entry.rows, entry.last_arrival) for entry in entries}
+                found.append(cls(spark, folder, entries[0].version, ledger))
+        return max(found, key=lambda table: table.version)
 
     def read(self) -> DataFrame:
         """``user_id, feed_events, messages, first_time, last_time, first_sent, segment``."""
-        rows = read_stored(self.spark, f"{self.folder}/{self.current}", USER_SCHEMA)
-        return (rows if self.merged_through else rows.limit(0)).drop("merged_through")
-
-    def unmerged(self, log: DataFrame) -> DataFrame:
-        """The rows of a log that were received after the table's mark."""
-        return received_after(log, self.merged_through) if self.merged_through else log
+        return self._users().drop("shares")
 
     def sending_history(self, messages: DataFrame) -> DataFrame:
-        """``user_id, time``: far fewer rows than the message log, but with every sender's first message."""
+        """``user_id, time``: every merged sender's first message, and the messages since the last merged arrival."""
         firsts = self.read().select("user_id", F.col("first_sent").alias("time")).dropna()
-        return firsts.unionByName(self.unmerged(messages).select("user_id", "time"))
+        mark = max((batch.last_arrival for batch in self.ledger.values()), default=None)
+        return firsts.unionByName(timed_between(messages, mark, None, "received_at").select("user_id", "time"))
 
-    def merge(self, batch: DataFrame, through: datetime) -> None:
-        """Insert and update the users of a batch, unless the table has merged that far already.
+    def merge(self, batch: DataFrame, batch_id: str) -> None:
+        """Insert and update the users of a batch, which is the :func:`activity` of some log rows.
 
-        ``batch`` is the :func:`activity` of the rows received after the table's mark and up to ``through``.
+        Batches may be cut anywhere and come in any order. One that comes again under its id counts once, and if
+        it has gained rows meanwhile it takes the place of its earlier self. One that has lost rows is refused.
         """
-        if self.merged_through and through <= self.merged_through:
+        self._merge(batch, batch_id, Merged(*batch.agg(*_extent()).first()))
+
+    def merge_weeks(self, rows: DataFrame) -> None:
+        """Merge the :func:`activity` of whole weeks of arrival, oldest first, each under the date of its Monday."""
+        week = start_of("received_at", WEEK).alias("week")
+        per_week = rows.groupBy(week, "user_id").agg(*_totals(), F.max("received_at").alias("received_at"))
+        batches = stored(per_week.withColumn("week", day_of("week")), partitions=["week"])
+        for monday, *extent in sorted(batches.groupBy("week").agg(*_extent()).collect()):
+            self._merge(batches.where(F.col("week") == str(monday)), str(monday), Merged(*extent))
+        discard(batches)
+
+    def _merge(self, batch: DataFrame, batch_id: str, extent: Merged) -> None:
+        known = self.ledger.get(batch_id, Merged(0, None))
+        if extent.rows < known.rows:
+            raise ValueError(f"Batch {batch_id} had {known.rows} rows when it was merged, and now has {extent.rows}")
+        if extent == known:
             return
+
+        # Counts are kept per batch, so that one batch's can be replaced. Times can simply be merged again.
+        own = F.array(F.struct(F.lit(batch_id).alias("batch_id"), *_COUNTS))
+        others = F.filter("shares", lambda share: share["batch_id"] != batch_id)
+        new = batch.groupBy("user_id").agg(*_totals()).select("user_id", *_TIMES, own.alias("shares"))
         segment = (
             F.when(F.col("messages") == 0, "feed_only")
             .when(F.col("feed_events") == 0, "messenger_only")
             .otherwise("both")
         )
-        known = self.read().drop("segment")
-        merged = _combined(known.unionByName(batch.select(known.columns)))
-        (spare,) = set(_COPIES) - {self.current}
-        rows = merged.withColumns({"segment": segment, "merged_through": instant(through)})
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{spare}")
-        self.current, self.merged_through = spare, through
+        merged = (
+            new.union(self._users().select("user_id", *_TIMES, others))
+            .groupBy("user_id")
+            .agg(*_times(), F.flatten(F.collect_list("shares")).alias("shares"))
+            .withColumns({name: _sum_of(F.col("shares")[name]) for name in _COUNTS})
+            .withColumn("segment", segment)
+        )
+        version, ledger = self.version + 1, {**self.ledger, batch_id: extent}
+        entries = [{"version": version, "batch_id": name, **entry._asdict()} for name, entry in ledger.items()]
+        table = pa.Table.from_pylist(entries, to_arrow_schema(_LEDGER_SCHEMA))
+        record = self.spark.createDataFrame(table, _LEDGER_SCHEMA)
+        merged.select(_USER_SCHEMA.names).write.mode("overwrite").parquet(f"{self._copy(version)}/users")
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self._copy(version)}/ledger")
+        self.version, self.ledger = version, ledger
+
+    def _users(self) -> DataFrame:
+        rows = read_stored(self.spark, f"{self._copy(self.version)}/users", _USER_SCHEMA)
+        return rows if self.version else rows.limit(0)
+
+    def _copy(self, version: int) -> str:
+        return f"{self.folder}/{_COPIES[version % len(_COPIES)]}"
 
 
 def activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -101,27 +145,32 @@ def activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _combined(rows: DataFrame, groups: Sequence[Column] = (), extra: Sequence[Column] = ()) -> DataFrame:
-    return rows.groupBy(*groups, "user_id").agg(
-        *sums("feed_events", "messages"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.min("first_sent").alias("first_sent"),
-        *extra,
-    )
-
+def merge_user_activity(
+    spark: SparkSession, feed: Source, messages: Source, output: str, since: datetime | None = None
+) -> DataFrame:
+    """Merge every week of arrival that is new or has gained rows, and return the table as stored.
 
-def merge_user_activity(spark: SparkSession, feed: Source, messages: Source, output: str) -> DataFrame:
-    """Merge the rows that arrived after the table's mark, a week at a time; return the table as stored.
-
-    The logs are scanned once, however many weeks are due, and a run that is stopped resumes after its
-    last finished week. The logs must grow in order of arrival: a row that turns up behind the mark is
-    not merged.
+    The logs are scanned once, however many weeks are due, and a run that is stopped resumes after its last
+    finished week. ``since`` declares the weeks before its own closed, and leaves them unread.
     """
+    start = None if since is None else floor_time(since, WEEK)
+    logs = open_table(spark, feed, FEED), open_table(spark, messages, MESSAGES)
     table = UserTable.open(spark, output)
-    due = activity(table.unmerged(open_table(spark, feed, FEED)), table.unmerged(open_table(spark, messages, MESSAGES)))
-    week, last_arrival = slot_of("received_at", WEEK).alias("week"), F.max("received_at").alias("received_at")
-    batches = stored(_combined(due, [week], [last_arrival]), partitions=["week"])
-    for number, through in sorted(batches.groupBy("week").agg(last_arrival).collect()):
-        table.merge(batches.where(F.col("week") == number), through)
+    table.merge_weeks(activity(*(timed_between(log, start, None, "received_at") for log in logs)))
     return table.read()
+
+
+def _times() -> Sequence[Column]:
+    return [merge(name).alias(name) for merge, name in zip((F.min, F.max, F.min), _TIMES)]
+
+
+def _totals() -> Sequence[Column]:
+    return [*sums(*_COUNTS), *_times()]
+
+
+def _extent() -> Sequence[Column]:
+    return [F.zeroifnull(F.sum(F.col("feed_events") + F.col("messages"))), F.max("received_at")]
+
+
+def _sum_of(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from feedgauge.functions.addressing import DEFAULT_CHANNEL
 from feedgauge.sinks.tables import append_unseen, read_stored, replace_partitions
 from feedgauge.sources.schemas import BOOLEAN, DOUBLE, TEXT, TIME, struct_of
+from feedgauge.workspace import exists
 
 PARTITIONS = ("kind", "period")
 
@@ -83,9 +84,9 @@ class Outbox:
         schema = StructType([*MESSAGE_SCHEMA, *(details or [])])
         return read_stored(self.spark, self.messages_path, schema)
 
-    def charts(self) -> DataFrame:
-        """All chart points."""
-        return read_stored(self.spark, self.charts_path, CHART_SCHEMA)
+    def charts(self, details: StructType | None = None) -> DataFrame:
+        """All chart points, with further columns as for :meth:`messages`."""
+        return read_stored(self.spark, self.charts_path, StructType([*CHART_SCHEMA, *(details or [])]))
 
     def chart(self, kind: str, period: str | None) -> DataFrame:
         """The points of one period."""
@@ -93,6 +94,12 @@ class Outbox:
 
 
 def _replace_period(rows: DataFrame, path: str, kind: str, period: str) -> None:
+    """The new rows are written aside and then swapped in, so a run that fails leaves the old ones in place."""
     if not (kind.isidentifier() and period.isdigit()):
         raise ValueError(f"Not a kind and a period: {kind!r}, {period!r}")
-    rows.drop(*PARTITIONS).write.mode("overwrite").parquet(f"{path}/kind={kind}/period={period}")
+    folder = f"{path}/kind={kind}/period={period}"
+    if exists(rows.sparkSession, folder) and rows.isEmpty():
+        rows.drop(*PARTITIONS).limit(0).write.mode("overwrite").parquet(folder)
+    else:
+        filed = rows.withColumns({"kind": F.lit(kind), "period": F.lit(period)})
+        replace_partitions(filed, path, PARTITIONS, large=True)
