@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKET, DAY, MICROSECOND, day_of, floor_time, instant, slot_of, start_of
-from feedgauge.operators.skew import broadcast_if_small
+from feedgauge.operators.skew import look_up
 from feedgauge.sources.schemas import DAY_COLUMNS
 
 
@@ -67,11 +67,6 @@ def received_by(events: DataFrame, as_of: datetime) -> DataFrame:
     return timed_between(events, None, as_of + MICROSECOND, "received_at")
 
 
-def received_after(events: DataFrame, moment: datetime) -> DataFrame:
-    """The rows that :func:`received_by` leaves out."""
-    return timed_between(events, moment + MICROSECOND, None, "received_at")
-
-
 def per_day(events: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``keys, day`` and the aggregates: one row for each key and calendar day that has timed rows."""
     return _per_start(events, keys, start_of("time", DAY).alias("day"), aggregates).withColumn("day", day_of("day"))
@@ -85,8 +80,8 @@ def per_slot(events: DataFrame, keys: Sequence[str], *aggregates: Column, width:
 
 def join_days(events: DataFrame, days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each event beside every row of the stored table ``days`` that has the event's ``day`` and ``keys``."""
-    days = broadcast_if_small(days).withColumn("midnight", F.col("day").cast("timestamp_ntz"))
-    return events.withColumn("midnight", start_of("time", DAY)).join(days, ["midnight", *keys]).drop("midnight")
+    days = days.withColumn("midnight", F.col("day").cast("timestamp_ntz"))
+    return look_up(events.withColumn("midnight", start_of("time", DAY)), (days, ["midnight", *keys])).drop("midnight")
 
 
 def _per_start(events: DataFrame, keys: Sequence[str], start: Column, aggregates: Sequence[Column]) -> DataFrame:

@@ -23,10 +23,10 @@ TEXT = StringType()
 DATE = DateType()
 TIME = TimestampNTZType()
 
-# The days of ``time`` and of ``received_at``. Where a log has them, a run skips the files that it doesn't need.
+# The days of an event or reading and of its arrival. Where a table has them, a run skips the files it doesn't need.
 EVENT_DAY = "event_day"
 ARRIVAL_DAY = "arrival_day"
-DAY_COLUMNS = {"time": EVENT_DAY, "received_at": ARRIVAL_DAY}
+DAY_COLUMNS = {"time": EVENT_DAY, "ts": EVENT_DAY, "received_at": ARRIVAL_DAY}
 
 
 def struct_of(**columns: DataType) -> StructType:
@@ -99,3 +99,15 @@ INCIDENTS = Table(
     struct_of(incident_id=LONG, kind=TEXT, started_at=TIME, ended_at=TIME, note=TEXT),
     required=("incident_id", "started_at", "ended_at"),
 )
+
+_NOTIFICATION = {"kind": TEXT, "period": TEXT, "metric": TEXT, "node_id": LONG, "channel": TEXT}
+OUTBOX_MESSAGES = Table(
+    "outbox_messages",
+    struct_of(message_id=LONG, **_NOTIFICATION, body=TEXT, created_at=TIME),
+    required=(*_NOTIFICATION, "created_at"),
+)
+DELIVERY_RECEIPTS = Table(
+    "delivery_receipts",
+    struct_of(receipt_id=LONG, **_NOTIFICATION, outcome=TEXT, delivered_at=TIME),
+    required=("receipt_id", *_NOTIFICATION, "outcome", "delivered_at"),
+)

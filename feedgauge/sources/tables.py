@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from feedgauge.sources import schemas
 from feedgauge.sources.schemas import DAY_COLUMNS, Table
@@ -23,12 +24,15 @@ def bind(source: DataFrame, table: Table, columns: Mapping[str, str] | None = No
 
     ``columns`` maps declared names to the source's names where they differ. A source that lacks a
     required or a mapped column is refused, since reading it as nulls would report zeros.
+    Mapping ``event_day`` or ``arrival_day`` names the source's partition column, such as ``dt``.
     """
     columns = dict(columns or {})
-    if undeclared := sorted(set(columns) - set(table.schema.names)):
+    days = {day: time for time, day in DAY_COLUMNS.items() if time in table.schema.names}
+    fields = [*table.schema, *(StructField(day, schemas.DATE) for day in days)]
+    if undeclared := sorted(set(columns) - {field.name for field in fields}):
         raise SchemaError(f"{table.name} declares no column named {', '.join(undeclared)}")
 
-    origins = {name: columns.get(name, name) for name in table.schema.names}
+    origins = {field.name: columns.get(field.name, field.name) for field in fields}
     present = {name.lower() for name in source.columns}
     needed = {origins[name] for name in (*table.required, *columns)}
     if missing := sorted(name for name in needed if name.lower() not in present):
@@ -36,11 +40,12 @@ def bind(source: DataFrame, table: Table, columns: Mapping[str, str] | None = No
 
     bound = [
         F.col(f"`{origins[field.name]}`").cast(field.dataType).alias(field.name)
-        for field in table.schema
+        for field in fields
         if origins[field.name].lower() in present
     ]
-    days = [day for time, day in DAY_COLUMNS.items() if day in source.columns and time not in columns]
-    return source.select(*bound, *days)
+    # A day column that the caller didn't name belongs to the source's own time of that name, if it has one.
+    foreign = [day for day, time in days.items() if day not in columns and origins[time] != time and time in present]
+    return source.select(*bound).drop(*foreign)
 
 
 def feed_actions(
@@ -65,16 +70,22 @@ def open_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder that holds each input table as a Parquet file or folder, ``<name>.parquet``."""
+    """A folder that holds each input table as a Parquet file or folder, ``<name>.parquet``.
+
+    ``day_column`` is what the tables that are partitioned by the day of their events call that column.
+    """
 
     spark: SparkSession
     folder: str
+    day_column: str = schemas.EVENT_DAY
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        return open_table(self.spark, self.path(table.name), table)
+        source = self.spark.read.parquet(self.path(table.name))
+        is_dated = self.day_column in source.columns and schemas.EVENT_DAY in map(DAY_COLUMNS.get, table.schema.names)
+        return bind(source, table, {schemas.EVENT_DAY: self.day_column} if is_dated else None)
 
     def optional(self, table: Table) -> DataFrame | None:
         """The table, or ``None`` if the warehouse doesn't have it."""
@@ -111,3 +122,11 @@ class Warehouse:
     @cached_property
     def incidents(self) -> DataFrame:
         return self.read(schemas.INCIDENTS)
+
+    @cached_property
+    def outbox(self) -> DataFrame:
+        return self.read(schemas.OUTBOX_MESSAGES)
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        return self.read(schemas.DELIVERY_RECEIPTS)
