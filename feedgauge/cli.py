@@ -14,9 +14,9 @@ from pyspark.sql import SparkSession
 from feedgauge.jobs import alerts, delivery, ingest, refresh, reports, user_table
 from feedgauge.operators.changes import RULES
 from feedgauge.plans import all_plans
-from feedgauge.session import STREAMING_SETTINGS, build_session
+from feedgauge.session import build_session
 from feedgauge.sources.database import Database
-from feedgauge.sources.schemas import CATALOG, COLLECTOR_LINES, FEED, MESSAGES, READINGS
+from feedgauge.sources.schemas import CATALOG, COLLECTOR_LINES, EVENT_DAY, FEED, MESSAGES, READINGS
 from feedgauge.sources.tables import Warehouse
 from feedgauge.streaming import jobs as streams
 from feedgauge.streaming.runner import Runner, arriving
@@ -38,25 +38,25 @@ STREAMS = {
 
 def feed_report(spark: SparkSession, args: Namespace) -> None:
     """Publish the morning feed report."""
-    feed = Warehouse(spark, args.data).feed
+    feed = _warehouse(spark, args).feed
     reports.run_feed_report(spark, feed, args.as_of, args.output, args.channel, args.rule)
 
 
 def app_report(spark: SparkSession, args: Namespace) -> None:
     """Publish the morning app report."""
-    data = Warehouse(spark, args.data)
+    data = _warehouse(spark, args)
     reports.run_app_report(spark, data.feed, data.messages, args.as_of, args.output, args.channel, args.user_table)
 
 
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Judge the latest closed quarter hour and publish its alerts."""
-    data = Warehouse(spark, args.data)
+    data = _warehouse(spark, args)
     alerts.run_alerts(spark, data.feed, data.messages, args.as_of, args.output, args.channel, data.optional(CATALOG))
 
 
 def node_alerts(spark: SparkSession, args: Namespace) -> None:
     """Publish the alerts on the nodes' latest readings, or on all of them."""
-    data = Warehouse(spark, args.data)
+    data = _warehouse(spark, args)
     if args.full:
         alerts.run_node_alerts(spark, data.readings, args.output, data.optional(CATALOG))
     else:
@@ -65,12 +65,13 @@ def node_alerts(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish what every recorded attempt of a job would have published."""
-    data = Warehouse(spark, args.data)
+    data = _warehouse(spark, args)
     sources = (data.feed, data.messages, data.job_runs)
     if args.job == alerts.ALERT_KIND:
-        alerts.backfill_alerts(spark, *sources, args.output, args.channel, data.optional(CATALOG))
+        options = {"catalog": data.optional(CATALOG), "gapless": args.gapless, "with_charts": True}
+        alerts.backfill_alerts(spark, *sources, args.output, args.channel, **options)
     else:
-        reports.backfill_report(spark, args.job, *sources, args.output, args.channel)
+        reports.backfill_report(spark, args.job, *sources, args.output, args.channel, with_pictures=True)
 
 
 def deliver(spark: SparkSession, args: Namespace) -> None:
@@ -82,20 +83,20 @@ def deliver(spark: SparkSession, args: Namespace) -> None:
 
 def refresh_table(spark: SparkSession, args: Namespace) -> None:
     """Recompute the recent days of a stored metrics table."""
-    data = Warehouse(spark, args.data)
+    data = _warehouse(spark, args)
     job = refresh.refresh_daily if args.table == "daily" else refresh.refresh_intraday
     job(spark, data.feed, data.messages, args.as_of, args.output, full=args.full)
 
 
 def merge_users(spark: SparkSession, args: Namespace) -> None:
     """Merge new log rows into the per-user table."""
-    data = Warehouse(spark, args.data)
-    user_table.merge_user_activity(spark, data.feed, data.messages, args.output)
+    data = _warehouse(spark, args)
+    user_table.merge_user_activity(spark, data.feed, data.messages, args.output, args.since)
 
 
 def ingest_lines(spark: SparkSession, args: Namespace) -> None:
     """Load collector lines into the two logs and the quarantine."""
-    ingest.ingest_lines(spark, Warehouse(spark, args.data).collector_lines, args.output)
+    ingest.ingest_lines(spark, _warehouse(spark, args).collector_lines, args.output)
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +110,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in the warehouse's table folders."""
-    data = Warehouse(spark, args.data)
+    data = _warehouse(spark, args)
     job, tables = STREAMS[args.job]
     extras = {"catalog": data.optional(CATALOG), "with_charts": True} if job is streams.run_alerts else {}
     if args.batch_bytes and len(tables) > 1:
@@ -125,6 +126,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
     all_plans()[args.plan](spark, args.data, **dict(args.time)).write.parquet(args.output)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.data, args.day_column)
+
+
 def _named_time(text: str) -> tuple[str, datetime]:
     name, _, moment = text.partition("=")
     return name, datetime.fromisoformat(moment)
@@ -142,6 +147,8 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", required=True, help="folder to write to")
         if data:
             sub.add_argument("--data", required=True, help="warehouse folder that holds the input tables")
+        if data and run is not query:
+            sub.add_argument("--day-column", default=EVENT_DAY, help="the tables' partition column of the event's day")
         if as_of:
             now = datetime.now(UTC).replace(tzinfo=None)
             sub.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="run time (default: now, UTC)")
@@ -153,10 +160,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(app_report, as_of=True, channel=True).add_argument("--user-table", help="folder that merge-users keeps")
     command(alert, as_of=True, channel=True)
     command(node_alerts, as_of=True).add_argument("--full", action="store_true", help="replay all history")
-    command(backfill, channel=True).add_argument("job", choices=(*reports.REPORTS, alerts.ALERT_KIND))
-    command(merge_users)
+    command(merge_users).add_argument("--since", type=datetime.fromisoformat, help="leave earlier weeks unread")
     command(ingest_lines)
 
+    sub = command(backfill, channel=True)
+    sub.add_argument("job", choices=(*reports.REPORTS, alerts.ALERT_KIND))
+    sub.add_argument("--gapless", action="store_true", help="alert on empty buckets and on messenger users too")
+
     sub = command(deliver, data=False)
     sub.add_argument("--sender", type=pkgutil.resolve_name, required=True, help="module:function that sends a message")
     sub.add_argument("--since", type=date.fromisoformat, help="skip the periods before this day")
@@ -187,4 +197,4 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.run(build_session(master=args.master, settings=STREAMING_SETTINGS if args.run is stream else None), args)
+    args.run(build_session(master=args.master), args)

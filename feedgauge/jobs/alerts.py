@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.addressing import bucket_period
 from feedgauge.operators import attempts, bands, charts, digests, intraday, monitoring
+from feedgauge.operators.alert_attempts import AlertAttempts, first_alerts
 from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.series import METRIC, NODE_METRIC, latest_rows, with_deviation
 from feedgauge.sinks.outbox import Outbox
-from feedgauge.sources.schemas import CATALOG, FEED, JOB_RUNS, MESSAGES, READINGS
+from feedgauge.sources.schemas import CATALOG, FEED, JOB_RUNS, LONG, MESSAGES, READINGS, TIME, struct_of
 from feedgauge.sources.tables import Source, open_table
 from feedgauge.workspace import checkpointed
 
@@ -20,6 +21,8 @@ NODE_ALERT_KIND = "node_alert"
 
 # What the outbox keeps of an alert.
 ALERT_COLUMNS = ("period", "metric", "channel", "body", "ts", "value", "up", "down")
+# The columns that a backfilled chart point has besides those of every point.
+CHART_DETAILS = struct_of(alert_ts=TIME, run_id=LONG)
 
 
 def recent_bands(
@@ -73,19 +76,27 @@ def backfill_alerts(
     channel: str | None = None,
     catalog: Source | None = None,
     detector: Detector = DEFAULT_DETECTOR,
+    gapless: bool = False,
+    with_charts: bool = False,
 ) -> DataFrame:
     """Publish, once each, the alerts that the scheduler's recorded attempts raised, and return them.
 
     Retries and attempts that saw a stale last bucket raise the same alert again; the first attempt's
     version stands. The outcome depends on the inputs alone, so a stopped backfill is simply run again.
+
+    ``gapless`` also judges empty buckets and the messenger's users, so that a full outage alerts.
+    ``with_charts`` first publishes the lines behind each alert, as its own attempt saw them.
     """
     feed, messages = open_table(spark, feed, FEED), open_table(spark, messages, MESSAGES)
     runs = attempts.attempts_of(open_table(spark, job_runs, JOB_RUNS), ALERT_KIND)
-    raised = checkpointed(attempts.first_alerts(attempts.attempt_verdicts(feed, messages, runs, detector)))
-
-    alerts = _messages(raised, catalog).select(*ALERT_COLUMNS, "run_id", "raised")
-    Outbox(spark, output).publish_periods(alerts, ALERT_KIND, channel)
-    return raised.select("metric", "ts", "value", "run_id", "raised")
+    history = AlertAttempts.over(feed, messages, runs, detector, gapless)
+    raised, outbox = checkpointed(first_alerts(history.verdicts())), Outbox(spark, output)
+
+    if with_charts:
+        lines = charts.band_lines(history.charts(raised), CHART_DETAILS.names)
+        outbox.publish_charts(lines.withColumn("period", bucket_period(F.col("alert_ts"))), ALERT_KIND)
+    outbox.publish_periods(_messages(raised, catalog).select(*ALERT_COLUMNS, "run_id", "raised"), ALERT_KIND, channel)
+    return raised.select("metric", "ts", "value", "up", "down", "run_id", "raised")
 
 
 def run_node_alerts(

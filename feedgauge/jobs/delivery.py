@@ -11,8 +11,10 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedgauge.jobs.alerts import ALERT_KIND
+from feedgauge.jobs.reports import PICTURE_DETAILS
 from feedgauge.operators.drawings import draw
 from feedgauge.sinks.outbox import PARTITIONS, Outbox
 from feedgauge.sinks.tables import read_stored
@@ -46,7 +48,8 @@ def backlog(spark: SparkSession, output: str, since: date | None = None) -> Data
     """The messages that haven't gone out yet. ``since`` leaves earlier periods unread."""
     recent = F.lit(True) if since is None else F.col("period") >= f"{since:%Y%m%d}"
     identity = F.sha2(F.to_json(F.struct(*PARTITIONS, "metric", *_SUBJECT.names)), 256)
-    messages = Outbox(spark, output).messages(_SUBJECT).where(recent).withColumn("message_id", identity)
+    details = StructType([*_SUBJECT, PICTURE_DETAILS["picture"]])
+    messages = Outbox(spark, output).messages(details).where(recent).withColumn("message_id", identity)
     delivered = receipts(spark, output).where(recent & F.col("error").isNull())
     return messages.join(delivered, "message_id", "left_anti")
 
@@ -86,7 +89,7 @@ def deliver(
 
 
 def _with_charts(messages: DataFrame, points: DataFrame) -> DataFrame:
-    """Add ``svg``: all panels of the period for a digest, and the metric's own panel for an alert."""
+    """Add ``svg``: the message's own picture, or else the period's panels for a digest and its own for an alert."""
 
     def own_panel(rows: DataFrame, column: str) -> DataFrame:
         return rows.withColumn("own_panel", F.when(F.col("kind") == ALERT_KIND, F.col(column)).otherwise(""))
@@ -94,4 +97,5 @@ def _with_charts(messages: DataFrame, points: DataFrame) -> DataFrame:
     chart = [*PARTITIONS, "own_panel"]
     messages = own_panel(messages, "metric")
     wanted = own_panel(points, "panel").join(messages.select(chart).distinct(), chart, "left_semi")
-    return messages.join(draw(wanted, chart), chart, "left")
+    drawn = messages.join(draw(wanted, chart), chart, "left")
+    return drawn.withColumn("svg", F.coalesce(F.col("picture").cast("string"), "svg"))

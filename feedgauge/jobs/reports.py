@@ -8,21 +8,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
+from feedgauge.functions.addressing import day_period
 from feedgauge.functions.clock import day_of, instant
 from feedgauge.jobs.user_table import UserTable
 from feedgauge.operators import attempts, audience, charts, digests, kpis
 from feedgauge.operators.changes import day_over_day
+from feedgauge.operators.drawings import blank_picture, draw
 from feedgauge.operators.periods import midnight
 from feedgauge.sinks.outbox import Outbox
-from feedgauge.sources.schemas import FEED, JOB_RUNS, LONG, MESSAGES, struct_of
+from feedgauge.sources.schemas import DATE, DOUBLE, FEED, JOB_RUNS, LONG, MESSAGES, TEXT, struct_of
 from feedgauge.sources.tables import Source, open_table
 from feedgauge.workspace import checkpointed
 
 REPORTS = ("feed", "app")
+CHART_DAYS = 7
 
 # The columns that a backfilled digest has besides those of every message.
 BACKFILL_DETAILS = struct_of(run_id=LONG, attempts=LONG, users=LONG)
+# The points of its chart, and that chart as SVG.
+PICTURE_DETAILS = struct_of(points=ArrayType(struct_of(panel=TEXT, day=DATE, y=DOUBLE)), picture=BinaryType())
 
 
 def report_period(as_of: datetime) -> str:
@@ -81,18 +87,40 @@ def backfill_report(
     job_runs: Source,
     output: str,
     channel: str | None = None,
+    with_pictures: bool = False,
 ) -> None:
     """Publish the ``feed`` or ``app`` digest of every day in the scheduler's record of attempts.
 
     Each day keeps the digest of its last attempt, built from the rows that had arrived by then. The
     outcome depends on the inputs alone, so a backfill that was stopped is simply run again.
+
+    ``with_pictures`` puts the week's chart in the digest's own row, as :data:`PICTURE_DETAILS`, so
+    that text and picture are always replaced together.
     """
     if report not in REPORTS:
         raise ValueError(f"Unknown report {report!r}; choose from {REPORTS}")
     feed = open_table(spark, feed, FEED)
-    runs = attempts.attempts_of(open_table(spark, job_runs, JOB_RUNS), report)
+    winners = attempts.winning_attempts(attempts.attempts_of(open_table(spark, job_runs, JOB_RUNS), report))
     if report == "feed":
-        standing = attempts.standing_feed_digests(feed, runs)
+        seen = checkpointed(attempts.feed_days_seen(feed, winners, CHART_DAYS if with_pictures else 2))
+        standing = attempts.standing_feed_digests(winners, seen)
+        points = charts.daily_trend(seen, charts.FEED_PANELS, ["report_day"])
     else:
-        standing = attempts.standing_app_digests(feed, open_table(spark, messages, MESSAGES), runs)
-    Outbox(spark, output).publish_periods(standing, report, channel)
+        messages = open_table(spark, messages, MESSAGES)
+        seen = checkpointed(attempts.app_days_seen(feed, messages, winners, CHART_DAYS if with_pictures else 1))
+        standing = attempts.standing_app_digests(winners, seen)
+        points = charts.daily_trend(audience.app_figures(seen, ["report_day"]), charts.APP_PANELS, ["report_day"])
+    rows = _with_pictures(standing, points) if with_pictures else standing
+    Outbox(spark, output).publish_periods(rows, report, channel)
+
+
+def _with_pictures(standing: DataFrame, points: DataFrame) -> DataFrame:
+    points = points.withColumn("period", day_period(F.col("report_day")))
+    in_order = F.sort_array(F.collect_list(F.struct("panel", day_of("x").alias("day"), "y")))
+    return (
+        standing.join(points.groupBy("period").agg(in_order.alias("points")), "period", "left")
+        .join(draw(points, ["period"]), "period", "left")
+        .withColumn("points", F.coalesce("points", F.array()))
+        .withColumn("picture", F.coalesce("svg", blank_picture()).cast("binary"))
+        .drop("svg")
+    )

@@ -1,25 +1,18 @@
-"""What every recorded attempt of the scheduled jobs saw and published, worked out in one pass.
+"""The scheduler's recorded attempts, and the daily reports as each one saw them.
 
-An attempt sees only the rows that had arrived when it started. Running the jobs once per attempt would
-scan the logs thousands of times. Here the logs are instead reduced to counts by the moment at which
-they became visible, and the attempts are joined to those.
+An attempt sees only the rows that had arrived when it started. All attempts are worked out in one pass over the logs.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.addressing import day_period
-from feedgauge.functions.clock import BUCKETS_PER_DAY, MICROSECOND, day_of, quotient, slot_of, start_of
-from feedgauge.operators import audience, bands, digests, intraday, kpis
-from feedgauge.operators.activity import has_user, per_user, sums, tagged_events
-from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
+from feedgauge.functions.clock import MICROSECOND, day_of
+from feedgauge.operators import audience, digests, kpis
+from feedgauge.operators.activity import per_user, tagged_events
 from feedgauge.operators.changes import day_over_day
-from feedgauge.operators.periods import join_days, per_slot
-from feedgauge.operators.series import latest_rows
-from feedgauge.operators.skew import broadcast_if_small
-from feedgauge.workspace import checkpointed, stored
-
-_BUCKET_COUNTS = ("feed_rows", "views", "likes", "sent")
+from feedgauge.operators.periods import join_days, midnight, received_by, timed_between
+from feedgauge.workspace import stored
 
 
 def attempts_of(runs: DataFrame, job_name: str) -> DataFrame:
@@ -27,133 +20,32 @@ def attempts_of(runs: DataFrame, job_name: str) -> DataFrame:
     return runs.where(F.col("job_name") == job_name).select("run_id", "started_at")
 
 
-def attempt_verdicts(
-    feed: DataFrame, messages: DataFrame, attempts: DataFrame, detector: Detector = DEFAULT_DETECTOR
-) -> DataFrame:
-    """Each alert attempt's verdicts on the latest bucket that it saw, by ``run_id`` and ``metric``."""
-    arrivals = checkpointed(_arrivals(feed, messages, attempts))
-    seen = (
-        _last_buckets_seen(attempts, arrivals, detector.memory + 1)
-        .join(arrivals, "slot")
-        .where(F.col("visible_at") <= F.col("started_at"))
-        .groupBy("run_id", "slot")
-        .agg(*sums("dau", *_BUCKET_COUNTS))
-    )
-    points = intraday.metric_points(intraday.with_ts_and_ctr(seen), ["run_id"])
-    series = ["run_id", "metric"]
-    return latest_rows(bands.replay(points, series, detector), series)
-
-
-def first_alerts(verdicts: DataFrame) -> DataFrame:
-    """One verdict per alerting metric and bucket: the first attempt's, and how many ``raised`` it."""
-    details = F.struct(*(name for name in verdicts.columns if name not in ("metric", "ts")))
-    return (
-        verdicts.where("is_alert")
-        .groupBy("metric", "ts")
-        .agg(F.min_by(details, "run_id").alias("first"), F.count("*").alias("raised"))
-        .select("metric", "ts", "first.*", "raised")
-    )
-
-
-def alert_revisions(live: DataFrame, final: DataFrame) -> DataFrame:
-    """Compare the attempts' verdicts with those on the complete logs, wherever either alerts.
-
-    The ``outcome`` is ``confirmed`` if both alert, ``refuted`` if only an attempt did, ``missed`` if the
-    attempts judged the bucket normal, and ``unjudged`` if none of them judged it. ``live_value`` is what the
-    first alerting attempt saw, or else the first attempt.
-    """
-    attempted = live.groupBy("metric", "ts").agg(
-        F.bool_or("is_alert").alias("raised"),
-        F.min_by("value", F.struct(~F.col("is_alert"), "run_id")).alias("live_value"),
-    )
-    raised, stands = F.col("raised"), F.col("is_alert")
-    outcome = F.when(raised & stands, "confirmed").when(raised, "refuted").when(~raised, "missed").otherwise("unjudged")
-    return (
-        final.join(attempted, ["metric", "ts"], "left")
-        .where(raised | stands)
-        .select("metric", "ts", "live_value", F.col("value").alias("final_value"), outcome.alias("outcome"))
-    )
-
-
-def _arrivals(feed: DataFrame, messages: DataFrame, attempts: DataFrame) -> DataFrame:
-    """What each bucket gained by ``visible_at``: a few hundred rows per bucket at most.
-
-    A user is gained with their first row to arrive. Rows that arrived in one quarter hour with no attempt
-    starting between them are merged, since every attempt saw either all of them or none.
-    """
-    first_visits = per_slot(feed.where(has_user()), ["user_id"], F.min("received_at").alias("received_at"))
-    rows = tagged_events(feed, messages, ["received_at"])
-    gains = rows.select(start_of("time").alias("ts"), "received_at", *_BUCKET_COUNTS).unionByName(
-        first_visits.select("ts", "received_at", F.lit(1).alias("dau")), allowMissingColumns=True
-    )
-
-    starts = attempts.select(start_of("started_at").alias("start_bucket"), "started_at").distinct()
-    in_bucket = Window.partitionBy("start_bucket").orderBy("started_at")
-    starts = broadcast_if_small(stored(starts.withColumn("previous_start", F.lag("started_at").over(in_bucket))))
-    received, previous = F.col("received_at"), F.col("previous_start")
-    is_next_start = (received <= F.col("started_at")) & (previous.isNull() | (received > previous))
-
-    # An attempt looks only at buckets that have closed, and at none from before yesterday.
-    return (
-        gains.withColumn("arrival_bucket", F.greatest("ts", start_of("received_at")))
-        .join(starts, (F.col("arrival_bucket") == F.col("start_bucket")) & is_next_start, "left")
-        .groupBy("ts", "arrival_bucket", "started_at")
-        .agg(F.max("received_at").alias("visible_at"), *sums("dau", *_BUCKET_COUNTS))
-        .where(F.datediff(day_of("visible_at"), day_of("ts")) <= 1)
-        .select(slot_of("ts").alias("slot"), "visible_at", "dau", *_BUCKET_COUNTS)
-        .fillna(0)
-    )
-
-
-def _last_buckets_seen(attempts: DataFrame, arrivals: DataFrame, count: int) -> DataFrame:
-    """``run_id, started_at, slot``: the last ``count`` closed buckets in which an attempt saw feed rows."""
-    day = quotient(F.col("slot"), BUCKETS_PER_DAY)
-    newest_first = F.sort_array(F.collect_list(F.struct("slot", "visible_at")), asc=False)
-    two_days = (
-        arrivals.where(F.col("feed_rows") > 0)
-        .groupBy("slot")
-        .agg(F.min("visible_at").alias("visible_at"))
-        .withColumn("run_day", F.explode(F.array(day, day + 1)))
-        .groupBy("run_day")
-        .agg(newest_first.alias("buckets"))
-    )
-    open_slot = F.col("open_slot")
-    seen = F.filter("buckets", lambda b: (b.slot < open_slot) & (b.visible_at <= F.col("started_at")))
-    return (
-        attempts.withColumn("open_slot", slot_of("started_at"))
-        .withColumn("run_day", quotient(open_slot, BUCKETS_PER_DAY))
-        .join(two_days, "run_day")
-        .select("run_id", "started_at", F.explode(F.slice(seen, 1, count)["slot"]).alias("slot"))
-    )
+def within_reach(attempts: DataFrame, days_back: int, *logs: DataFrame) -> list[DataFrame]:
+    """Each log cut to the rows that any attempt could see, looking back to the midnight ``days_back`` days ago."""
+    first, last = attempts.agg(F.min("started_at"), F.max("started_at")).first()
+    if first is None:
+        return [log.limit(0) for log in logs]
+    return [received_by(timed_between(log, midnight(first, days_back), last), last) for log in logs]
 
 
 def winning_attempts(attempts: DataFrame) -> DataFrame:
-    """``day, run_id, started_at, attempts``: per reported day, the last attempt, whose digest stands."""
-    return (
-        attempts.groupBy(F.date_sub(day_of("started_at"), 1).alias("day"))
+    """A stored table of ``report_day, run_id, started_at, attempts``: the last attempt, whose digest stands."""
+    return stored(
+        attempts.groupBy(F.date_sub(day_of("started_at"), 1).alias("report_day"))
         .agg(F.max(F.struct("started_at", "run_id")).alias("last"), F.count("*").alias("attempts"))
-        .select("day", "last.run_id", "last.started_at", "attempts")
+        .select("report_day", "last.run_id", "last.started_at", "attempts")
     )
 
 
-def standing_feed_digests(feed: DataFrame, attempts: DataFrame, rule: str = "original") -> DataFrame:
-    """``period, run_id, attempts, users, body``: each day's feed digest as its last attempt saw it."""
-    winners = stored(winning_attempts(attempts))
-    both_days = F.explode(F.array("report_day", F.date_sub("report_day", 1)))
-    cutoffs = winners.select(F.col("day").alias("report_day"), "started_at").withColumn("day", both_days)
-    counts = _arrived(feed, cutoffs).groupBy("report_day", "day").agg(*kpis.feed_counts())
-
-    is_reported = F.col("day") == F.col("report_day")
-    zeros = {name: F.coalesce(name, F.when(is_reported, 0)) for name in ("dau", "views", "likes")}
-    daily = kpis.with_ctr(cutoffs.join(counts, ["report_day", "day"], "left").withColumns(zeros))
-    changes = day_over_day(daily, rule, keys=["report_day"]).where(is_reported)
-    return _standing(winners.join(digests.feed_digest(changes), "day"), headline="dau")
+def feed_days_seen(feed: DataFrame, winners: DataFrame, days: int) -> DataFrame:
+    """Per ``report_day``, the feed's figures for those of its last ``days`` days on which its attempt saw rows."""
+    (feed,) = within_reach(winners, days, feed)
+    return kpis.with_ctr(_arrived(feed, winners, days).groupBy("report_day", "day").agg(*kpis.feed_counts()))
 
 
-def standing_app_digests(feed: DataFrame, messages: DataFrame, attempts: DataFrame) -> DataFrame:
-    """``period, run_id, attempts, users, body``: each day's app digest as its last attempt saw it."""
-    winners = stored(winning_attempts(attempts))
-    events = _arrived(tagged_events(feed, messages, ["received_at"]), winners.select("day", "started_at"))
+def app_days_seen(feed: DataFrame, messages: DataFrame, winners: DataFrame, days: int) -> DataFrame:
+    """As :func:`feed_days_seen`, with the app's figures. Membership goes back over all messages that were seen."""
+    events = tagged_events(*within_reach(winners, days, feed, messages), ["received_at"])
     visible_at = F.greatest("received_at", F.col("time") + F.lit(MICROSECOND))
     memberships = (
         messages.dropna(subset=["user_id", "time"])
@@ -161,19 +53,38 @@ def standing_app_digests(feed: DataFrame, messages: DataFrame, attempts: DataFra
         .agg(F.min(visible_at).alias("member_since"))
     )
     user_days = (
-        per_user(events, "day", "started_at")
+        per_user(_arrived(events, winners, days), "report_day", "day", "started_at")
         .join(memberships, "user_id", "left")
         .withColumn("is_member", F.col("member_since") <= F.col("started_at"))
     )
-    totals = winners.join(audience.daily_app_totals(user_days), "day", "left")
-    return _standing(digests.app_digest(totals.fillna(0, ["shared", "feed_only"])), headline="shared")
+    return audience.daily_app_totals(user_days, ["report_day"])
+
+
+def standing_feed_digests(winners: DataFrame, seen: DataFrame, rule: str = "original") -> DataFrame:
+    """``period, run_id, attempts, users, body``: each winner's digest, from its :func:`feed_days_seen`."""
+    daily = seen.join(_reported_days(winners), ["report_day", "day"], "full").fillna(0, ["dau", "views", "likes"])
+    changes = day_over_day(daily, rule, keys=["report_day"]).where(F.col("day") == F.col("report_day"))
+    return _standing(winners, digests.feed_digest(changes), headline="dau")
+
+
+def standing_app_digests(winners: DataFrame, seen: DataFrame) -> DataFrame:
+    """``period, run_id, attempts, users, body``: each winner's digest, from its :func:`app_days_seen`."""
+    totals = _reported_days(winners).join(seen, ["report_day", "day"], "left").fillna(0, ["shared", "feed_only"])
+    return _standing(winners, digests.app_digest(totals), headline="shared")
+
+
+def _reported_days(winners: DataFrame) -> DataFrame:
+    return winners.select("report_day", F.col("report_day").alias("day"))
 
 
-def _arrived(log: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """The rows of each ``day`` in ``cutoffs`` that had arrived by its ``started_at``."""
+def _arrived(log: DataFrame, winners: DataFrame, days: int) -> DataFrame:
+    """The rows of the ``days`` days up to each ``report_day`` that had arrived by its ``started_at``."""
+    shown = F.explode(F.array(*(F.date_sub("report_day", age) for age in range(days))))
+    cutoffs = winners.select("report_day", "started_at", shown.alias("day"))
     return join_days(log, cutoffs).where(F.col("received_at") <= F.col("started_at"))
 
 
-def _standing(reports: DataFrame, headline: str) -> DataFrame:
-    users = F.col(headline).cast("long").alias("users")
-    return reports.select(day_period(F.col("day")).alias("period"), "run_id", "attempts", users, "body")
+def _standing(winners: DataFrame, reports: DataFrame, headline: str) -> DataFrame:
+    texts = reports.select(F.col("day").alias("report_day"), F.col(headline).cast("long").alias("users"), "body")
+    period = day_period(F.col("report_day")).alias("period")
+    return winners.join(texts, "report_day").select(period, "run_id", "attempts", "users", "body")

@@ -124,10 +124,10 @@ def events_per_user(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return days.withColumn("ratio", ratio("events", "users"))
 
 
-def daily_app_totals(flagged_user_days: DataFrame) -> DataFrame:
+def daily_app_totals(flagged_user_days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Every daily count and ratio of both logs, from :func:`user_days` flagged with ``is_member``."""
     in_feed = F.col("feed_rows") > 0
-    days = flagged_user_days.groupBy("day").agg(
+    days = flagged_user_days.groupBy(*keys, "day").agg(
         *group_totals(), F.count_if(in_feed & F.col("is_member")).alias("shared")
     )
     return days.withColumns(
@@ -153,7 +153,7 @@ def recent_app_totals(
     return daily_app_totals(recent.join(senders, "user_id", "left"))
 
 
-def app_figures(totals: DataFrame) -> DataFrame:
+def app_figures(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The app report's six figures, aligned on ``day``. An empty audience has no figure."""
     audiences = {name: F.nullif(F.col(name), F.lit(0)) for name in ("shared", "feed_only")}
-    return totals.withColumns(audiences).select("day", *APP_METRICS)
+    return totals.withColumns(audiences).select(*keys, "day", *APP_METRICS)

@@ -25,10 +25,11 @@ APP_PANELS = {
 }
 
 
-def daily_trend(daily: DataFrame, panels: Mapping[str, str]) -> DataFrame:
+def daily_trend(daily: DataFrame, panels: Mapping[str, str], keys: Sequence[str] = ()) -> DataFrame:
     """One panel per column of a daily frame; ``panels`` maps each column to its line's label."""
     labels = F.create_map(*(F.lit(text) for pair in panels.items() for text in pair))
-    return to_long(daily, ["day"], list(panels)).select(
+    return to_long(daily, [*keys, "day"], list(panels)).select(
+        *keys,
         F.col("metric").alias("panel"),
         labels[F.col("metric")].alias("series"),
         F.col("day").cast("timestamp_ntz").alias("x"),
@@ -55,6 +56,12 @@ def band_lines(banded: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return points.select(*keys, "panel", "series", "x", "y")
 
 
+def band_rows(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``metric, keys, x, value, up, down``: the points of :func:`band_lines` side by side again."""
+    wide = lines.groupBy("panel", *keys, "x").pivot("series", ["metric", "up", "down"]).agg(F.first("y"))
+    return wide.toDF("metric", *keys, "x", "value", "up", "down")
+
+
 def alert_context(verdicts: DataFrame) -> DataFrame:
     """The :func:`band_lines` of each metric whose latest point alerts."""
     alerting = F.max_by("is_alert", "ts").over(Window.partitionBy("metric"))

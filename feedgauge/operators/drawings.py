@@ -62,6 +62,11 @@ def draw(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return panels.groupBy("chart").agg(svg.alias("svg")).select("chart.*", "svg")
 
 
+def blank_picture() -> Column:
+    """The picture of a chart that has no points."""
+    return F.lit(_CHART.format(height=_TOP_MARGIN, panels=f'<text x="{_LEFT_MARGIN}" y="24">No data</text>'))
+
+
 def _pixel_columns(points: DataFrame, plot: Sequence[str]) -> DataFrame:
     """Per line and pixel ``column``, the pixel ``rows`` of its first, top, bottom and last point."""
     across = F.try_divide(micros_between("first", "x"), micros_between("first", "last"))

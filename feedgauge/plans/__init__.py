@@ -10,14 +10,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from feedgauge.plans import alerts, daily, engagement, estimates, logs, network, nodes, predictions, reports
+from feedgauge.plans import alerts, daily, deliveries, engagement, estimates, logs, network, nodes, predictions, reports
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every plan, by name."""
     return {
         name: function
-        for module in (reports, daily, alerts, nodes, engagement, logs, estimates, network, predictions)
+        for module in (reports, daily, alerts, deliveries, nodes, engagement, logs, estimates, network, predictions)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

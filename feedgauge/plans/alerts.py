@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.jobs import alerts
-from feedgauge.operators import attempts, bands, causes, incidents, intraday
+from feedgauge.operators import alert_attempts, attempts, bands, causes, charts, incidents, intraday
 from feedgauge.operators.bands import VERDICT_COLUMNS
 from feedgauge.operators.series import to_long, with_deviation
 from feedgauge.plans.dates import ALERT_TIME, HISTORY_END, HISTORY_START
@@ -40,15 +40,34 @@ def scheduled_alert_outbox(
 ) -> DataFrame:
     """Publish once each the alerts of all recorded runs, from what each run could see; return them."""
     data, output = Warehouse(spark, data_dir), output or new_folder(spark, "alerts")
-    return alerts.backfill_alerts(spark, data.feed, data.messages, data.job_runs, output, channel)
+    return alerts.backfill_alerts(spark, data.feed, data.messages, data.job_runs, output, channel).drop("up", "down")
+
+
+def scheduled_alert_charts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the alerts of all recorded runs, each with the chart that its run saw; return the points as stored."""
+    data, output = Warehouse(spark, data_dir), output or new_folder(spark, "alerts")
+    alerts.backfill_alerts(spark, data.feed, data.messages, data.job_runs, output, with_charts=True)
+    points = Outbox(spark, output).charts(alerts.CHART_DETAILS).dropna(subset="run_id")
+    return charts.band_rows(points, alerts.CHART_DETAILS.names).withColumnRenamed("alert_ts", "ts")
+
+
+def outage_alert_outbox(
+    spark: SparkSession, data_dir: str, output: str | None = None, channel: str | None = None
+) -> DataFrame:
+    """Publish, with charts, what all recorded runs find on gapless buckets and six metrics; return the alerts."""
+    data, output = Warehouse(spark, data_dir), output or new_folder(spark, "alerts")
+    raised = alerts.backfill_alerts(
+        spark, data.feed, data.messages, data.job_runs, output, channel, data.catalog, gapless=True, with_charts=True
+    )
+    return raised.select("metric", "ts", "run_id", "value", "up", "down")
 
 
 def alert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which alerts of the recorded runs the complete logs confirm or refute, and which the runs missed."""
     data = Warehouse(spark, data_dir)
     runs = attempts.attempts_of(data.job_runs, alerts.ALERT_KIND)
-    live = attempts.attempt_verdicts(data.feed, data.messages, runs)
-    return attempts.alert_revisions(live, bands.replay(_metric_history(data)))
+    live = alert_attempts.AlertAttempts.over(data.feed, data.messages, runs).verdicts()
+    return alert_attempts.alert_revisions(live, bands.replay(_metric_history(data)))
 
 
 def intraday_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +146,10 @@ def detector_tuning(
     return incidents.backtest_detector(data.feed, data.messages, data.incidents, start, end)
 
 
-def incident_detection_delays(
-    spark: SparkSession, data_dir: str, start: datetime = HISTORY_START, end: datetime = HISTORY_END
-) -> DataFrame:
+def incident_detection_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the detector notices each marked incident, and after how many minutes."""
     data = Warehouse(spark, data_dir)
-    return incidents.detection_delays(bands.replay(_metric_history(data)), data.incidents, start, end)
+    return incidents.detection_delays(bands.replay(_metric_history(data)), data.incidents)
 
 
 def _metric_history(data: Warehouse) -> DataFrame:

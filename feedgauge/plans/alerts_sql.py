@@ -55,6 +55,33 @@ ALERTS_OF_ALL_ATTEMPTS = f"""
     SELECT metric, ts, arg_min(value, run_id) AS value, min(run_id) AS run_id, count(*) AS raised
     FROM {_ATTEMPT_VERDICTS} WHERE is_alert GROUP BY metric, ts"""
 
+CHARTS_OF_ALL_ALERTS = f"""
+    WITH points AS {verdicts(long_form(_ATTEMPT_BUCKETS, "run_id, ts"), "run_id, metric", centred=True)},
+    alerts AS (
+        SELECT metric, ts, min(run_id) AS run_id
+        FROM (FROM points QUALIFY ts = max(ts) OVER (PARTITION BY run_id)) WHERE is_alert GROUP BY metric, ts)
+    SELECT metric, alerts.ts, run_id, points.ts AS x, value, up, down FROM alerts JOIN points USING (metric, run_id)"""
+
+_GAPLESS_ATTEMPT_BUCKETS = f"""(
+    WITH grid AS (
+        SELECT run_id, started_at, unnest(range(
+            (started_at::DATE - 1)::TIMESTAMP, time_bucket(INTERVAL 15 MINUTE, started_at), INTERVAL 15 MINUTE)) AS ts
+        FROM job_runs WHERE job_name = 'alert')
+    SELECT *, likes::DOUBLE / nullif(views, 0) AS ctr
+    FROM (
+        SELECT run_id, ts, {FEED_COUNTS}
+        FROM grid LEFT JOIN feed_actions ON {BUCKET} = ts AND received_at <= started_at GROUP BY 1, 2)
+    JOIN (
+        SELECT run_id, ts, count(receiver_id) AS sent, count(DISTINCT user_id) AS senders
+        FROM grid LEFT JOIN message_actions ON {BUCKET} = ts AND received_at <= started_at GROUP BY 1, 2
+    ) USING (run_id, ts))"""
+
+GAPLESS_ALERTS_OF_ALL_ATTEMPTS = f"""
+    WITH points AS {long_form(_GAPLESS_ATTEMPT_BUCKETS, "run_id, ts", "dau likes views ctr sent senders")}
+    SELECT metric, ts, run_id, value, up, down
+    FROM (FROM {verdicts("points", "run_id, metric")} QUALIFY ts = max(ts) OVER (PARTITION BY run_id))
+    WHERE is_alert QUALIFY run_id = min(run_id) OVER (PARTITION BY metric, ts)"""
+
 ALERT_REVISIONS = f"""
     SELECT metric, ts, live.value AS live_value, final.value AS final_value,
         CASE WHEN live.is_alert THEN if(final.is_alert, 'confirmed', 'refuted')
@@ -160,13 +187,13 @@ DETECTOR_BACKTEST = f"""
         FROM settings LEFT JOIN buckets USING (fence_width, window_rows) GROUP BY 1, 2)"""
 
 DETECTION_DELAYS = f"""
-    SELECT incident_id, kind, started_at, count(ts) AS alerts, first(metric ORDER BY ts, metric) AS first_metric,
+    SELECT incident_id, kind, started_at, end_assumed, count(ts) AS alerts,
+        first(metric ORDER BY ts, metric) AS first_metric,
         (epoch_us(min(ts)) - epoch_us(started_at)) / 6e7 + 15 AS minutes_to_detect
-    FROM incident_labels
-    LEFT JOIN (SELECT *, ts AS time FROM {verdicts(_points())} WHERE is_alert AND {HISTORY})
-        ON started_at < ts + INTERVAL 15 MINUTE
-        AND ts < if(ended_at > started_at, ended_at, started_at + INTERVAL 1 HOUR)
-    GROUP BY 1, 2, 3"""
+    FROM (SELECT *, (ended_at > started_at) IS NOT TRUE AS end_assumed FROM incident_labels)
+    LEFT JOIN (SELECT * FROM {verdicts(_points())} WHERE is_alert)
+        ON started_at < ts + INTERVAL 15 MINUTE AND (end_assumed OR ts < ended_at)
+    GROUP BY 1, 2, 3, 4"""
 
 ACCOUNT_CONTRIBUTIONS = f"""
     WITH alerts AS (

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedgauge.jobs import refresh, reports
 from feedgauge.operators import audience, charts, kpis
@@ -50,6 +51,20 @@ def scheduled_digest_outbox(
     )
 
 
+def digest_notifications(
+    spark: SparkSession, data_dir: str, output: str | None = None, channel: str | None = None
+) -> DataFrame:
+    """Publish both reports for every recorded run with text and picture in one row; return those rows."""
+    data, output = Warehouse(spark, data_dir), output or new_folder(spark, "reports")
+    sources = (data.feed, data.messages, data.job_runs)
+    for report in reports.REPORTS:
+        reports.backfill_report(spark, report, *sources, output, channel, with_pictures=True)
+    messages = Outbox(spark, output).messages(StructType([*reports.BACKFILL_DETAILS, *reports.PICTURE_DETAILS]))
+    return messages.where(messages["kind"].isin(*reports.REPORTS)).select(
+        "kind", "period", "run_id", "points", "body", "picture"
+    )
+
+
 def feed_trend_series(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME, output: str | None = None
 ) -> DataFrame:

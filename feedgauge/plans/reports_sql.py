@@ -1,4 +1,4 @@
-"""The results of :mod:`feedgauge.plans.reports`, in DuckDB SQL. Message bodies are left out."""
+"""The results of :mod:`feedgauge.plans.reports`, in DuckDB SQL. Message bodies and pictures are left out."""
 
 from feedgauge.plans.common_sql import BOTH_LOGS, FEED_COUNTS, bucket_metrics, daily_kpis, long_form, ratio
 from feedgauge.plans.daily_sql import ORIGINAL_CHANGE_LABELS
@@ -61,6 +61,41 @@ STANDING_DIGESTS = """
         FROM job_runs WHERE job_name IN ('feed', 'app')
         QUALIFY row_number() OVER (PARTITION BY kind, day ORDER BY started_at DESC, run_id DESC) = 1)"""
 
+DIGEST_CHART_POINTS = f"""
+    WITH winners AS (
+        SELECT job_name AS kind, started_at::DATE - 1 AS report_day, run_id, started_at
+        FROM job_runs WHERE job_name IN ('feed', 'app')
+        QUALIFY row_number() OVER (PARTITION BY kind, report_day ORDER BY started_at DESC, run_id DESC) = 1),
+    seen AS (
+        SELECT *, EXISTS (
+            FROM message_actions m WHERE m.user_id = e.user_id AND m.received_at <= started_at AND m.time < started_at
+        ) AS is_member
+        FROM (SELECT *, report_day - unnest([0, 1, 2, 3, 4, 5, 6]) AS day FROM winners)
+        JOIN (
+            SELECT *, true AS in_feed FROM feed_actions
+            UNION ALL BY NAME SELECT *, false AS in_feed FROM message_actions
+        ) e ON time::DATE = day AND received_at <= started_at),
+    counts AS (
+        SELECT kind, run_id, day, bool_or(in_feed) AS has_feed, count(DISTINCT user_id) FILTER (in_feed) AS dau,
+            count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes,
+            count(DISTINCT user_id) FILTER (in_feed AND is_member) AS members,
+            count(DISTINCT user_id) FILTER (NOT in_feed) AS senders,
+            count(user_id) FILTER (in_feed) AS feed_events, count(user_id) FILTER (NOT in_feed) AS messages
+        FROM seen GROUP BY 1, 2, 3),
+    figures AS (
+        SELECT *, {ratio("likes", "views")} AS ctr, nullif(members, 0) AS shared, nullif(dau - members, 0) AS feed_only,
+            if(has_feed, {ratio("dau", "senders")}, NULL) AS user_ratio,
+            if(has_feed, {ratio("feed_events", "messages")}, NULL) AS event_ratio,
+            {ratio("feed_events", "dau")} AS feed_per_user, {ratio("messages", "senders")} AS messages_per_user
+        FROM counts WHERE has_feed OR kind = 'app'),
+    points AS (
+        FROM {long_form("figures", "kind, run_id, day", "dau views likes ctr")} WHERE kind = 'feed'
+        UNION ALL FROM {long_form("figures", "kind, run_id, day", _APP_PANELS)} WHERE kind = 'app')
+    SELECT kind, strftime(report_day, '%Y%m%d') AS period, run_id,
+        coalesce(list({{'panel': metric, 'day': day, 'y': value}} ORDER BY metric, day) FILTER (day NOTNULL), [])
+            AS points
+    FROM winners LEFT JOIN points USING (kind, run_id) GROUP BY 1, 2, 3"""
+
 
 def _at_last_intraday_refresh(log: str) -> str:
     return f"""(

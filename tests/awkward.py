@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from feedgauge.functions.clock import floor_time
 from feedgauge.sources import schemas
 from feedgauge.sources.schemas import LONG, TEXT, TIME, Table, struct_of
 from tests.tables import QUARTER, at, write_table
@@ -69,6 +70,15 @@ def write_awkward_warehouse(folder: Path, seed: int = 1) -> None:
     write_table(folder, schemas.INCIDENTS, [_incident(rng, number) for number in range(20)])
     write_table(folder, CLICKSTREAM, clicks)
 
+    outcomes = ["delivered", "Delivered", "delivered ", "timeout", None]
+    written = [{**_notification(rng), "message_id": n, "created_at": _time(rng)} for n in range(300)]
+    answered = [
+        {**_notification(rng), "receipt_id": n, "outcome": rng.choice(outcomes), "delivered_at": _time(rng)}
+        for n in range(900)
+    ]
+    write_table(folder, schemas.OUTBOX_MESSAGES, written)
+    write_table(folder, schemas.DELIVERY_RECEIPTS, _with_repeats(rng, answered))
+
 
 def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:
     rows = rows + rng.choices(rows, k=len(rows) // 10)
@@ -142,7 +152,19 @@ def _catalog() -> list[dict]:
 
 def _run(rng: random.Random, number: int) -> dict:
     job_name = rng.choice(["alert", "alert", "alert", "feed", "app", "Feed"])
-    return {"run_id": number, "job_name": job_name, "started_at": _time(rng)}
+    started_at = _time(rng)
+    scheduled_at = max(floor_time(started_at), at("2025-03-02 22:07"))
+    return {"run_id": number, "job_name": job_name, "scheduled_at": scheduled_at, "started_at": started_at}
+
+
+def _notification(rng: random.Random) -> dict:
+    return {
+        "kind": rng.choice(["alert", "feed", None]),
+        "period": rng.choice(["202503090215", "202504052345", "20250405", None]),
+        "metric": rng.choice(["load", "", None]),
+        "node_id": rng.choice([2**63 - 1, None]),
+        "channel": rng.choice(["é", "e\u0301", "", None]),
+    }
 
 
 def _incident(rng: random.Random, number: int) -> dict:

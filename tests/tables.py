@@ -19,6 +19,8 @@ QUARTER = timedelta(minutes=15)
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -68,11 +70,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
-    """The result has the SQL's columns, types and rows; a ``body`` only has to be there. Returns the row count."""
+    """The result has the SQL's columns, types and rows, and any ``body`` or ``picture``. Returns the row count."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
-    if "body" in actual.column_names:
-        assert actual["body"].null_count == 0
-        actual = actual.drop_columns("body")
+    for name in {"body", "picture"}.intersection(actual.column_names):
+        assert actual[name].null_count == 0
+        actual = actual.drop_columns(name)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, f"{actual.schema} is not {expected.schema}"
     assert_same_rows(actual, expected)

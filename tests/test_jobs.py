@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +102,17 @@ def test_a_rerun_replaces_its_own_period_only(spark, feed, messages, outbox):
     assert others.items() <= files_under(Path(outbox.folder)).items()
 
 
+def test_a_failed_rerun_leaves_the_published_digest_and_chart(spark, feed, outbox):
+    reports.run_feed_report(spark, feed, AS_OF, outbox.folder)
+    before = rows_of(outbox.messages()), rows_of(outbox.charts())
+    failing = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("lost")).otherwise("new").alias("body"))
+    with pytest.raises(Exception, match="lost"):
+        outbox.publish(failing, "feed", "20240309", None)
+    with pytest.raises(Exception, match="lost"):
+        outbox.publish_chart(failing.toDF("panel"), "feed", "20240309")
+    assert (rows_of(outbox.messages()), rows_of(outbox.charts())) == before
+
+
 def test_a_day_without_feed_rows_has_no_digest(spark, feed, outbox):
     assert reports.run_feed_report(spark, feed, at("2024-03-06 11:00"), outbox.folder).isEmpty()
     assert outbox.messages().isEmpty()
@@ -133,6 +145,17 @@ def test_backfilled_digests_show_what_the_last_attempt_saw(spark, messages, outb
     assert_same_rows(standing, [("20240305", 0, 1, 0), ("20240309", 2, 2, 5)])
 
 
+def test_each_backfilled_digest_carries_its_own_picture(spark, feed, messages, outbox):
+    runs = attempts(spark, "feed", "2024-01-01 11:00", "2024-03-04 11:00", "2024-03-10 11:00")
+    reports.backfill_report(spark, "feed", feed, messages, runs, outbox.folder, with_pictures=True)
+    empty, early, late = outbox.messages(reports.PICTURE_DETAILS).orderBy("period").collect()
+    assert empty.points == [] and ElementTree.fromstring(bytes(empty.picture)).tag.endswith("svg")
+    assert [(point.day.day, point.y) for point in late.points if point.panel == "dau"] == [(3, 1), (8, 2), (9, 4)]
+    for digest, first_day in [(early, b"2024-03-02"), (late, b"2024-03-03")]:
+        panels = ElementTree.fromstring(bytes(digest.picture)).findall("{*}g")
+        assert len(panels) == digest.picture.count(first_day) == 4
+
+
 def test_an_alert_is_labelled_routed_and_charted(spark, no_messages, outbox):
     feed, catalog = frame(spark, FEED, views(10, 12, 11, 13, 12, 14, 11, 40)), frame(spark, CATALOG, [VIEWS_ENTRY])
     alerts.run_alerts(spark, feed, no_messages, AS_OF, outbox.folder, catalog=catalog)
@@ -159,10 +182,35 @@ def test_retries_stale_buckets_and_restarts_publish_an_alert_once(spark, no_mess
     starts = ["2024-03-10 10:45:30", "2024-03-10 11:00:30", "2024-03-10 11:05:30", "2024-03-10 11:15:30"]
     for so_far in (starts[:2], starts):
         raised = alerts.backfill_alerts(spark, feed, no_messages, attempts(spark, "alert", *so_far), outbox.folder)
-    assert_same_rows(raised, [("views", LAST_BUCKET, 30.0, 1, 3)])
+    assert_same_rows(raised, [("views", LAST_BUCKET, 30.0, 9.0, 9.0, 1, 3)])
     assert_same_rows(outbox.messages().select("kind", "period", "metric"), [("alert", "202403101045", "views")])
 
 
+def test_a_scheduled_chart_shows_only_what_its_attempt_saw(spark, no_messages, outbox):
+    feed = frame(spark, FEED, views(*[9] * 7, 30) + views(5, 5, delay=timedelta(minutes=33)))
+    runs = attempts(spark, "alert", "2024-03-10 11:00:30", "2024-03-10 11:20:30")
+    for _ in range(2):
+        alerts.backfill_alerts(spark, feed, no_messages, runs, outbox.folder, with_charts=True)
+    line = outbox.chart("alert", "202403101045").where("series = 'metric'").orderBy("x")
+    assert [(point.panel, point.y) for point in line.collect()] == [("views", 9)] * 7 + [("views", 30)]
+
+
+def test_a_full_outage_and_a_fall_in_senders_each_alert_once_with_a_chart(spark, outbox):
+    messages = [
+        {"user_id": user if age else 1, "receiver_id": 9, "time": LAST_BUCKET - QUARTER * age}
+        for age in range(8)
+        for user in range(4)
+    ]
+    logs = frame(spark, FEED, views(*[9] * 7, 0)), frame(spark, MESSAGES, messages)
+    runs = attempts(spark, "alert", "2024-03-10 11:00:30", "2024-03-10 11:05:30")
+    for _ in range(2):
+        alerts.backfill_alerts(spark, *logs, runs, outbox.folder, gapless=True, with_charts=True)
+    alerting = ("dau", "views", "senders")
+    assert_same_rows(outbox.messages().select("period", "metric"), [("202403101045", name) for name in alerting])
+    lines = outbox.charts().where("series = 'metric'").groupBy("panel").agg(F.count("y"))
+    assert_same_rows(lines, [(name, 96 + 44) for name in alerting])
+
+
 def test_node_alerts_are_published_once_even_without_a_catalog_entry(spark, outbox):
     rows = [
         {"node_id": 7, "metric": "queue", "ts": LAST_BUCKET - QUARTER * age, "value": 0.0 if age else 2.34567}
@@ -225,18 +273,33 @@ def test_the_user_table_survives_repeated_and_failed_batches(spark, feed, messag
     rows = activity(feed, messages)
     early = rows.where(f"received_at <= '{cut}'")
     for _ in range(2):
-        UserTable.open(spark, folder).merge(early, cut)
+        UserTable.open(spark, folder).merge(early, "early")
     before = rows_of(UserTable.open(spark, folder).read())
     assert [row[:3] for row in before] == [(1, 3, 1), (2, 1, 0), (5, 0, 1)]
 
-    failing = rows.withColumn("messages", F.when(F.col("user_id") == 6, F.raise_error("lost")).otherwise(0))
+    failing = rows.withColumn("last_time", F.coalesce(F.assert_true(F.col("user_id") != 6, "lost"), "last_time"))
     with pytest.raises(Exception, match="lost"):
-        UserTable.open(spark, folder).merge(failing.repartition(2), AS_OF)
+        UserTable.open(spark, folder).merge(failing.repartition(2), "late")
     assert rows_of(UserTable.open(spark, folder).read()) == before
 
-    resumed = merge_user_activity(spark, feed, messages, folder)
-    assert_same_rows(resumed, merge_user_activity(spark, feed, messages, str(tmp_path / "in one go")))
-    assert_same_rows(merge_user_activity(spark, feed, messages, folder), resumed)
+    resumed = UserTable.open(spark, folder)
+    resumed.merge(rows.where(f"received_at > '{cut}'"), "late")
+    assert_same_rows(resumed.read(), merge_user_activity(spark, feed, messages, str(tmp_path / "in one go")))
+
+
+def test_batches_cut_inside_a_tie_or_out_of_order_equal_one_pass(spark, no_messages, tmp_path):
+    arrivals = [(1, AS_OF), (2, AS_OF), (1, AS_OF), (3, AS_OF - 30 * DAY)]
+    rows = [{"user_id": user, "time": LAST_BUCKET, "received_at": arrival} for user, arrival in arrivals]
+    by_id, growing = UserTable.open(spark, str(tmp_path / "by id")), str(tmp_path / "growing")
+    for number in (3, 0, 2, 0, 1):
+        by_id.merge(activity(frame(spark, FEED, [rows[number]]), no_messages), f"file {number}")
+    for size in (1, 4, 4):
+        grown = merge_user_activity(spark, frame(spark, FEED, rows[:size]), no_messages, growing)
+    for table in (by_id.read(), grown):
+        assert_same_rows(table.select("user_id", "feed_events"), [(1, 2), (2, 1), (3, 1)])
+    assert UserTable.open(spark, growing).version == 3
+    with pytest.raises(ValueError, match="had 3 rows"):
+        merge_user_activity(spark, frame(spark, FEED, rows[:1]), no_messages, growing)
 
 
 @pytest.mark.parametrize("merged_through", ["2024-01-01", "2024-03-09", "2024-03-11"])

@@ -1,17 +1,21 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from feedgauge.functions.clock import day_of
+from feedgauge.jobs.alerts import backfill_alerts
 from feedgauge.jobs.ingest import clean_feed_log
-from feedgauge.operators import attribution, distributions, intraday, kpis, quality, retention, sessions
-from feedgauge.operators.periods import received_after
+from feedgauge.operators import attribution, distributions, intraday, kpis, monitoring, quality, retention, sessions
+from feedgauge.operators.periods import timed_between
 from feedgauge.operators.skew import BROADCAST_ROWS, broadcast_if_small, look_up
 from feedgauge.plans import alerts, daily, engagement, estimates, logs, nodes
 from feedgauge.plans.dates import ALERT_TIME
-from feedgauge.sources.tables import Warehouse
+from feedgauge.sources.schemas import FEED, MESSAGES, READINGS
+from feedgauge.sources.tables import Warehouse, feed_actions
 from tests.tables import assert_same_rows
 
 # Plans that run as one query, and how many table scans each needs.
@@ -70,11 +74,41 @@ def test_time_bounds_prune_a_log_that_is_stored_by_day(spark, awkward_folder, tm
     assert re.search(r"PartitionFilters: \[.*event_day#\d+ >= 2025-04-05", text)
 
 
+@pytest.fixture(scope="module")
+def by_day(spark, awkward_folder, tmp_path_factory) -> Warehouse:
+    """Tables partitioned by ``dt``. Each has a far day whose file is corrupted on purpose, so reading it fails."""
+    source, target = Warehouse(spark, awkward_folder), Warehouse(spark, str(tmp_path_factory.mktemp("by_day")), "dt")
+    for table, time in [(FEED, "time"), (MESSAGES, "time"), (READINGS, "ts")]:
+        source.read(table).withColumn("dt", day_of(time)).write.partitionBy("dt").parquet(target.path(table.name))
+        unread = Path(target.path(table.name), "dt=2025-04-30" if table is READINGS else "dt=2025-01-01")
+        unread.mkdir()
+        (unread / "broken.parquet").write_text("not Parquet")
+    return target
+
+
+def test_scheduled_runs_open_only_their_own_days(spark, by_day, awkward_folder, tmp_path):
+    whole = Warehouse(spark, awkward_folder)
+    for operator in (monitoring.latest_node_verdicts, monitoring.alerting_node_bands):
+        assert_same_rows(operator(by_day.readings, ALERT_TIME), operator(whole.readings, ALERT_TIME))
+    text = final_plan(monitoring.latest_node_verdicts(by_day.readings, ALERT_TIME))
+    assert re.search(r"PartitionFilters: \[.*dt#\d+ >= 2025-04-05", text)
+
+    one_day = whole.job_runs.where("date(started_at) = '2025-04-06'")
+    backfills = (backfill_alerts(spark, data.feed, data.messages, one_day, str(tmp_path)) for data in (by_day, whole))
+    assert_same_rows(*backfills)
+
+
+def test_a_mapped_source_is_pruned_by_the_column_that_its_caller_names(spark, by_day):
+    clicks = spark.read.parquet(by_day.path(FEED.name)).withColumnRenamed("time", "clicked_at")
+    feed = feed_actions(clicks, {"time": "clicked_at", "event_day": "dt"})
+    assert re.search(r"PartitionFilters: \[.*dt#\d+ >= 2025-03-30", final_plan(kpis.feed_kpis(feed, ALERT_TIME)))
+
+
 def test_rows_that_arrived_long_ago_are_not_even_read(spark, awkward_folder, tmp_path):
     stored = Warehouse(spark, str(tmp_path))
     clean_feed_log(spark, Warehouse(spark, awkward_folder).feed, stored.path("feed_actions"))
-    new = received_after(stored.feed, ALERT_TIME)
-    assert len(new.collect()) == stored.feed.where(f"received_at > '{ALERT_TIME}'").count() > 0
+    new = timed_between(stored.feed, ALERT_TIME, None, "received_at")
+    assert len(new.collect()) == stored.feed.where(f"received_at >= '{ALERT_TIME}'").count() > 0
     scan = new._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 0.7 * stored.feed.count()
 

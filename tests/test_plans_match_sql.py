@@ -13,6 +13,8 @@ from feedgauge.plans import (
     all_plans,
     daily,
     daily_sql,
+    deliveries,
+    deliveries_sql,
     engagement,
     engagement_sql,
     logs,
@@ -30,6 +32,7 @@ SQL = {
     reports.feed_daily_report: reports_sql.YESTERDAYS_CHANGES,
     reports.app_daily_report: reports_sql.LATEST_APP_FIGURES,
     reports.scheduled_digest_outbox: reports_sql.STANDING_DIGESTS,
+    reports.digest_notifications: reports_sql.DIGEST_CHART_POINTS,
     reports.feed_trend_series: reports_sql.FEED_CHART,
     reports.app_trend_series: reports_sql.APP_CHART,
     reports.refresh_intraday_table: reports_sql.REFRESHED_INTRADAY_TABLE,
@@ -48,6 +51,10 @@ SQL = {
     alerts.intraday_alert_run: alerts_sql.LATEST_BUCKET_VERDICTS,
     alerts.alert_context_series: alerts_sql.ALERT_CHARTS,
     alerts.scheduled_alert_outbox: alerts_sql.ALERTS_OF_ALL_ATTEMPTS,
+    alerts.scheduled_alert_charts: alerts_sql.CHARTS_OF_ALL_ALERTS,
+    alerts.outage_alert_outbox: alerts_sql.GAPLESS_ALERTS_OF_ALL_ATTEMPTS,
+    deliveries.outbox_delivery_backlog: deliveries_sql.UNDELIVERED_NOTIFICATIONS,
+    deliveries.schedule_delivery_audit: deliveries_sql.DUE_RUN_OUTCOMES,
     alerts.alert_revisions: alerts_sql.ALERT_REVISIONS,
     alerts.intraday_metrics: alerts_sql.BUCKET_METRICS,
     alerts.intraday_senders: alerts_sql.BUCKET_SENDERS,
