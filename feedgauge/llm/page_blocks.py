@@ -43,6 +43,7 @@ _NAMING_ATTRIBUTES = {"class", "id", "itemprop", "role"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" or "tag-cookies" describe an element's surroundings or topic, not its part in the page.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -93,8 +94,8 @@ class Page:
 def read_page(html: str) -> Page:
     """Split any text into blocks. Missing end tags are implied, stray ones ignored, and references decoded."""
     reader = _Reader()
-    # The standard parser rejects some marked sections, which browsers take for comments.
-    reader.feed(html.replace("<![", "<!_"))
+    # The standard parser fails on some marked sections, which browsers take for comments, and on endless numbers.
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!_")))
     reader.close()
     reader.end_block()
     return reader.page

@@ -8,8 +8,9 @@ from feedgauge.llm.page_blocks import Element, Mark, Page
 # Elements that are furniture by their very tag, however much they hold.
 _NEVER_WRAPPERS = {"aside", "dialog", "footer", "header", "menu", "nav"}
 _TEXT_TAGS = {"blockquote", "dd", "dl", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ol", "p", "pre", "ul"}
-# Text counts this many times as much toward being the article if the page's headline goes with it.
-_HEADLINE_FACTOR = 10
+_LANDMARKS = {"article", "main"}
+# Each sign of being the article, such as holding the headline, makes an element's prose count this many times more.
+_FAVOUR = 10
 
 
 class Region(IntEnum):
@@ -22,33 +23,19 @@ class Region(IntEnum):
 def block_regions(page: Page) -> list[Region]:
     """The region of each block. A page that marks no article has a likely one, where its prose is densest."""
     furniture = _furniture(page)
-    own = Counter[Element]()
+    own: Counter[Element] = Counter()
     for block in page.blocks:
         if block.element not in furniture:
             own[block.element] += len(block.text) * (1 - block.link_share)
     headlines = Counter(element for element in own if element.tag == "h1" and own[element])
-    prose, headed = _summed_upward(page, own), _summed_upward(page, headlines)
-
-    def merit(element: Element, amount: float) -> float:
-        return amount * (_HEADLINE_FACTOR if headed[element] else 1)
-
-    marked = [each for each in page.elements if each.mark > Mark.NONE and prose[each] and each.tag not in _TEXT_TAGS]
-    if marked:
-        # An article is narrower than the main part around it, and is preferred unless it is a mere teaser there.
-        article = max(reversed(marked), key=lambda each: merit(each, prose[each] * 10**each.mark))
-    else:
-        gathered = Counter[Element]()
-        for element, amount in own.items():
-            holder = _holder(element)
-            gathered[holder] += amount
-            gathered[holder.outer] += amount * (0.6 if element.tag in _TEXT_TAGS else 0.9)
-        article = max(gathered, key=lambda each: merit(each, gathered[each]), default=page.elements[0])
-
-    inside = {article}
+    headed = _summed_upward(page, headlines)
+
+    marked = _marked_article(page, _summed_upward(page, own), headed)
+    inside = set(marked or _densest(own, headed))
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
-    if not headed[article]:
+    if inside.isdisjoint(headlines):
         inside.update(_headline_before(page, inside, headlines))
     within = Region.MARKED_ARTICLE if marked else Region.LIKELY_ARTICLE
     return [
@@ -57,13 +44,41 @@ def block_regions(page: Page) -> list[Region]:
     ]
 
 
+def _marked_article(page: Page, prose: Counter[Element], headed: Counter[Element]) -> list[Element]:
+    """The element that is marked as the article, with its further parts if a name and not a tag marks it.
+
+    An article is narrower than the main part around it, and is preferred unless it is a mere teaser there. A name
+    is believed only of an element with a fair share of the page's prose.
+    """
+    marked = [each for each in page.elements if each.mark > Mark.NONE and prose[each]]
+    fair_share = prose[page.elements[0]] / 5
+    best = max(
+        (each for each in reversed(marked) if each.tag in _LANDMARKS or prose[each] >= fair_share),
+        key=lambda each: prose[each] * _FAVOUR ** (each.mark + bool(headed[each]) + (each.tag == "article")),
+        default=None,
+    )
+    if best is None or best.tag in _LANDMARKS:
+        return [best] if best else []
+    return [each for each in marked if each.outer is best.outer and each.mark == best.mark]
+
+
+def _densest(own: Counter[Element], headed: Counter[Element]) -> list[Element]:
+    """The element that has the most prose directly under it. Prose one level further down counts for less."""
+    gathered: Counter[Element] = Counter()
+    for element, amount in own.items():
+        holder = _holder(element)
+        gathered[holder] += amount
+        gathered[holder.outer] += amount * (0.6 if element.tag in _TEXT_TAGS else 0.9)
+    return [max(gathered, key=lambda each: gathered[each] * _FAVOUR ** bool(headed[each]))] if gathered else []
+
+
 def _furniture(page: Page) -> set[Element]:
     """Elements marked as furniture, and all inside them.
 
     One that holds a headline and most of the page's text is a wrapper with a misleading name. A header inside an
     article gives up its headings, which are the article's own.
     """
-    lengths = Counter[Element]()
+    lengths: Counter[Element] = Counter()
     for block in page.blocks:
         lengths[block.element] += len(block.text)
     text = _summed_upward(page, lengths)
