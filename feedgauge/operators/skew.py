@@ -47,10 +47,14 @@ def look_up(rows: DataFrame, *lookups: Lookup, how: str = "inner", broadcast_row
     return joined
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Enough to reach every shuffle partition for the keys that a frequent-items sketch finds hot, else 1."""
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is one that a frequent-items sketch, in one pass over ``rows``, finds hot."""
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys))
     leaders = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(_SKETCH_COUNTERS))
-    hot = [key for key, count in rows.agg(leaders).first()[0] if count > HOT_KEY_ROWS]
+    return key_hash.isin([key for key, count in rows.agg(leaders).first()[0] if count > HOT_KEY_ROWS])
+
+
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Enough to reach every shuffle partition for a hot key, else 1."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key_hash.isin(hot), 4 * partitions).otherwise(1)
+    return F.when(has_hot_key(rows, keys), 4 * partitions).otherwise(1)
