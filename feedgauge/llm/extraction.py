@@ -6,6 +6,7 @@ edges that cost to cut. So a short line inside the article stays, and a long one
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.boosting import sigmoid
 from feedgauge.llm.min_cut import cheapest_labels
-from feedgauge.llm.page_blocks import Block, Element, read_page
+from feedgauge.llm.page_blocks import HEADINGS, Block, Element, read_page
 from feedgauge.llm.page_regions import Region, block_regions
+from feedgauge.llm.selection import smallest, uniform
 
 EXAMPLE_PAGES = 1000
 EXAMPLE_BLOCKS = 50_000
@@ -33,7 +35,12 @@ _SHAPE_LIMIT = 3.0
 # Capacities are whole hundredths of log-odds.
 _UNIT = 100
 _ADJACENT_COST, _SIBLING_COST, _COUSIN_COST = 20, 120, 30
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+# What notices and labels say. They are short, so longer blocks aren't searched.
+_STOCK_PHRASE = re.compile(
+    r"©|\b(?:advertisement|all rights reserved|cookies|newsletter|privacy policy|share this|sign (?:in|up)|sponsored)\b"
+)
+_NOTICE_CHARS = 250
 
 
 def main_text(html: Column | str, weights: Sequence[float] = PRIOR_WEIGHTS) -> Column:
@@ -71,7 +78,7 @@ def fit_block_classifier(
     def labelled_shapes(htmls: pa.Array) -> pa.Array:
         return pa.array([_examples(html.as_py() or "") for html in htmls], pa.list_(pa.list_(pa.float64())))
 
-    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(example_pages)
+    chosen = smallest(pages.select("page_id").dropna(), example_pages, uniform("page_id"))
     examples = (
         pages.select("page_id", "html")
         .join(F.broadcast(chosen), "page_id", "left_semi")
@@ -85,10 +92,11 @@ def fit_block_classifier(
 
 
 def _shape(block: Block) -> tuple[float, ...]:
-    """A constant; length; share in links; and whether it ends a sentence, is a heading, or claims a copyright."""
+    """A constant; length; share in links; and whether it ends a sentence, is a heading, or sounds like a notice."""
     text = block.text
     length = math.log(max(len(text), 10) / 60)
-    return 1.0, length, block.link_share, text.endswith((".", "!", "?")), block.element.tag in _HEADINGS, "©" in text
+    is_notice = len(text) <= _NOTICE_CHARS and _STOCK_PHRASE.search(text.lower()) is not None
+    return 1.0, length, block.link_share, text.endswith((".", "!", "?")), block.element.tag in HEADINGS, is_notice
 
 
 def _examples(html: str) -> list[list[float]]:

@@ -6,6 +6,7 @@ from enum import IntEnum
 from html.parser import HTMLParser
 
 # Elements, by how they lay out text.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span "
@@ -66,6 +67,7 @@ class Element:
     mark: Mark = Mark.NONE
     unread: bool = False
     in_link: bool = False
+    classes: str = ""
     container: "Element | None" = None
 
     @property
@@ -89,6 +91,7 @@ class Page:
 
     elements: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
+    title: str = ""
 
 
 def read_page(html: str) -> Page:
@@ -126,7 +129,7 @@ class _Reader(HTMLParser):
             parent, values = self.current, dict(attrs)
             unread = parent.unread or tag in _UNREAD or _is_hidden(values)
             in_link = parent.in_link or (tag == "a" and "href" in values)
-            self.current = Element(tag, parent, _mark(tag, values), unread, in_link)
+            self.current = Element(tag, parent, _mark(tag, values), unread, in_link, values.get("class") or "")
             self.current.container = parent.container if tag in _INLINE else self.current
             self.page.elements.append(self.current)
             self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
@@ -144,7 +147,9 @@ class _Reader(HTMLParser):
             self.current = self.current.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.current.unread:
+        if self.current.tag == "title":
+            self.page.title = self.page.title or " ".join(data.split())
+        elif not self.current.unread:
             self.parts.append(data)
             if self.current.in_link:
                 self.linked += len("".join(data.split()))

@@ -1,16 +1,23 @@
-"""Where each block lies in its page: in the article, in furniture such as menus and comments, or in neither."""
+"""Where each block lies in its page: in the article, in furniture such as menus and comments, or in neither.
 
-from collections import Counter
+*Prose* is text outside links and furniture, measured in characters.
+"""
+
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable
 from enum import IntEnum
+from itertools import dropwhile, takewhile
 
-from feedgauge.llm.page_blocks import Element, Mark, Page
+from feedgauge.llm.page_blocks import HEADINGS, Block, Element, Mark, Page
 
 # Elements that are furniture by their very tag, however much they hold.
 _NEVER_WRAPPERS = {"aside", "dialog", "footer", "header", "menu", "nav"}
-_TEXT_TAGS = {"blockquote", "dd", "dl", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ol", "p", "pre", "ul"}
+_TEXT_TAGS = {*HEADINGS, "blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
 _LANDMARKS = {"article", "main"}
-# Each sign of being the article, such as holding the headline, makes an element's prose count this many times more.
+# Each sign of being the article, such as going with the headline, makes prose count this many times more.
 _FAVOUR = 10
+# Several divisions that are built alike count for less than one that holds as much, unless each is a mere paragraph.
+_SECTIONS_DISCOUNT = 0.6
 
 
 class Region(IntEnum):
@@ -21,29 +28,66 @@ class Region(IntEnum):
 
 
 def block_regions(page: Page) -> list[Region]:
-    """The region of each block. A page that marks no article has a likely one, where its prose is densest."""
+    """The region of each block. Where none is marked, the likely article is the densest prose of the main part."""
     furniture = _furniture(page)
-    own: Counter[Element] = Counter()
-    for block in page.blocks:
-        if block.element not in furniture:
-            own[block.element] += len(block.text) * (1 - block.link_share)
-    headlines = Counter(element for element in own if element.tag == "h1" and own[element])
-    headed = _summed_upward(page, headlines)
-
-    marked = _marked_article(page, _summed_upward(page, own), headed)
-    inside = set(marked or _densest(own, headed))
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    if inside.isdisjoint(headlines):
-        inside.update(_headline_before(page, inside, headlines))
-    within = Region.MARKED_ARTICLE if marked else Region.LIKELY_ARTICLE
+    blocks = [block for block in page.blocks if block.element not in furniture and block.link_share < 1]
+    own = _added_up((block.element, len(block.text) * (1 - block.link_share)) for block in blocks)
+    headline = _headline(page.title, blocks)
+    headed = _summed_upward(page, Counter([headline] if headline else []))
+
+    parts = _marked_article(page, _summed_upward(page, own), headed)
+    within, opening = Region.MARKED_ARTICLE, _opening(blocks, headline)
+    if not parts or parts[0].mark == Mark.MAIN:
+        area = _descendants(page, parts or page.elements[:1])
+        searched = Counter({element: amount for element, amount in own.items() if element in area})
+        within, parts = Region.LIKELY_ARTICLE, _densest(searched, set(map(_holder, opening)))
+    inside = _descendants(page, parts) - _insets(own, parts)
+    if not inside.isdisjoint(opening):
+        inside.add(headline)
     return [
         Region.FURNITURE if block.element in furniture else within if block.element in inside else Region.OUTSIDE
         for block in page.blocks
     ]
 
 
+def _furniture(page: Page) -> set[Element]:
+    """Elements marked as furniture, and all inside them.
+
+    One that holds a top heading and most of the page's text is a wrapper with a misleading name. A header inside
+    an article gives up its headings, which are the article's own.
+    """
+    lengths = _added_up((block.element, len(block.text)) for block in page.blocks)
+    text = _summed_upward(page, lengths)
+    headed = _summed_upward(page, Counter(each for each in page.elements if each.tag in ("h1", "main")))
+
+    furniture, in_article, in_its_header = set(), set(), set()
+    for element in page.elements:
+        if element.mark > Mark.NONE or element.parent in in_article:
+            in_article.add(element)
+        if element.parent in furniture:
+            furniture.add(element)
+        elif element.parent in in_its_header or (element.mark == Mark.HEADER and element in in_article):
+            in_its_header.add(element)
+        elif element.mark < Mark.NONE:
+            wraps = headed[element] and 2 * text[element] > text[page.elements[0]]
+            if element.tag in _NEVER_WRAPPERS or not wraps:
+                furniture.add(element)
+    return furniture | {element for element in in_its_header if element.tag not in HEADINGS}
+
+
+def _headline(title: str, blocks: list[Block]) -> Element | None:
+    """The longest of the top headings and those that the page's title quotes. A site's name is usually shorter."""
+    headings = [block for block in blocks if block.element.tag in HEADINGS]
+    candidates = [block for block in headings if block.element.tag == "h1" or block.text in title]
+    return max(candidates, key=lambda block: len(block.text)).element if candidates else None
+
+
+def _opening(blocks: list[Block], headline: Element | None) -> list[Element]:
+    """The headline and the two blocks after it, of which the first may be a byline. Another top heading ends them."""
+    elements = list(dropwhile(lambda element: element is not headline, (block.element for block in blocks)))
+    return elements[:1] + list(takewhile(lambda element: element.tag != "h1", elements[1:3]))
+
+
 def _marked_article(page: Page, prose: Counter[Element], headed: Counter[Element]) -> list[Element]:
     """The element that is marked as the article, with its further parts if a name and not a tag marks it.
 
@@ -62,65 +106,56 @@ def _marked_article(page: Page, prose: Counter[Element], headed: Counter[Element
     return [each for each in marked if each.outer is best.outer and each.mark == best.mark]
 
 
-def _densest(own: Counter[Element], headed: Counter[Element]) -> list[Element]:
-    """The element that has the most prose directly under it. Prose one level further down counts for less."""
-    gathered: Counter[Element] = Counter()
-    for element, amount in own.items():
-        holder = _holder(element)
-        gathered[holder] += amount
-        gathered[holder.outer] += amount * (0.6 if element.tag in _TEXT_TAGS else 0.9)
-    return [max(gathered, key=lambda each: gathered[each] * _FAVOUR ** bool(headed[each]))] if gathered else []
+def _densest(own: Counter[Element], favoured: Collection[Element]) -> list[Element]:
+    """The division with the most prose directly in it, or the like divisions and loose paragraphs of one parent."""
+    direct = _added_up((_holder(element), amount) for element, amount in own.items())
+    alike = defaultdict(list)
+    for holder in direct:
+        alike[holder.outer, holder.tag, holder.classes].append(holder)
 
+    def merit(group: list[Element]) -> float:
+        discount = 1 if len(group) == 1 or all(own[each] == direct[each] for each in group) else _SECTIONS_DISCOUNT
+        return discount * sum(map(direct.get, group)) * _FAVOUR ** any(holder in favoured for holder in group)
 
-def _furniture(page: Page) -> set[Element]:
-    """Elements marked as furniture, and all inside them.
-
-    One that holds a headline and most of the page's text is a wrapper with a misleading name. A header inside an
-    article gives up its headings, which are the article's own.
-    """
-    lengths: Counter[Element] = Counter()
-    for block in page.blocks:
-        lengths[block.element] += len(block.text)
-    text = _summed_upward(page, lengths)
-    headed = _summed_upward(page, Counter(element for element in lengths if element.tag == "h1"))
-
-    furniture, in_article, in_its_header = set(), set(), set()
-    for element in page.elements:
-        if element.mark > Mark.NONE or element.parent in in_article:
-            in_article.add(element)
-        if element.parent in furniture:
-            furniture.add(element)
-        elif element.parent in in_its_header or (element.mark == Mark.HEADER and element in in_article):
-            in_its_header.add(element)
-        elif element.mark < Mark.NONE:
-            wraps = headed[element] and 2 * text[element] > text[page.elements[0]]
-            if element.tag in _NEVER_WRAPPERS or not wraps:
-                furniture.add(element)
-    return furniture | {element for element in in_its_header if element.tag not in ("h1", "h2")}
+    best = max([*([holder] for holder in direct), *alike.values()], key=merit, default=[])
+    loose = (element for element in own if element.tag in _TEXT_TAGS and _holder(element) is best[0].outer)
+    return [*best, *loose] if len(best) > 1 else best
 
 
-def _summed_upward(page: Page, amounts: Counter[Element]) -> Counter[Element]:
-    sums = amounts.copy()
-    for element in page.elements[:0:-1]:
-        if element in sums:
-            sums[element.parent] += sums[element]
-    return sums
+def _insets(own: Counter[Element], parts: Collection[Element]) -> set[Element]:
+    """Divisions of bare text with a class of their own, where the prose is mostly in paragraphs: labels and adverts."""
+    by_class = _added_up((element.classes, amount) for element, amount in own.items() if element.tag == "div")
+    fair_share = own.total() / 5
+    minor = {classes for classes, amount in by_class.items() if classes and amount < fair_share}
+    return {element for element in own if element.tag == "div" and element.classes in minor}.difference(parts)
 
 
 def _holder(element: Element) -> Element:
     """The division that a paragraph, heading or list item stands in."""
-    for _ in range(3):
+    for _ in range(4):
         if element.tag in _TEXT_TAGS:
             element = element.outer
     return element
 
 
-def _headline_before(page: Page, article: set[Element], headlines: Counter[Element]) -> list[Element]:
-    """The last headline before the article's first block, if there is one."""
-    found = []
-    for block in page.blocks:
-        if block.element in article:
-            break
-        if block.element in headlines:
-            found = [block.element]
+def _descendants(page: Page, roots: Iterable[Element]) -> set[Element]:
+    found = set(roots)
+    for element in page.elements:
+        if element.parent in found:
+            found.add(element)
     return found
+
+
+def _added_up(amounts: Iterable[tuple[object, float]]) -> Counter:
+    sums = Counter()
+    for key, amount in amounts:
+        sums[key] += amount
+    return sums
+
+
+def _summed_upward(page: Page, amounts: Counter[Element]) -> Counter[Element]:
+    sums = amounts.copy()
+    for element in page.elements[:0:-1]:
+        if element in sums:
+            sums[element.parent] += sums[element]
+    return sums

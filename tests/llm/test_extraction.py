@@ -47,6 +47,14 @@ LAYOUTS = {
     "an article in parts": f"""<div><ul>{LINKS}</ul></div><div><h1>The headline</h1>
         <div class="story-part"><p>{ONE}</p><p>Yes</p></div><div class="promo">{OTHER}</div>
         <div class="story-part"><h2>Part two</h2><p>{TWO}</p></div></div><div>&copy; Someone</div>""",
+    "meaningless names": f"""<title>The headline | Site</title><div class="k1"><h1>Site</h1><p>A motto.</p></div>
+        <div class="k2"><div class="k3">{STORY.replace("h1", "h2").replace("<p>Y", '<div class="k4">Buy now</div><p>Y')}
+        </div><div class="k5">{f"<p>{OTHER}</p>" * 6}</div></div><div class="k6"><p>{OTHER}</p></div>""",
+    "divisions as paragraphs": f"""<div class="k1"><ul>{LINKS}</ul></div><div class="k2">{OTHER}</div><div class="k3">
+        {STORY.replace("<p>", '<div class="k4">').replace("</p>", "</div>")}</div>
+        <div class="k5">{f'<div class="k6">{OTHER}</div>' * 5}</div>""",
+    "nameless comments in the main part": f"""<main><div class="k1">{STORY}</div>
+        <div class="k2"><h3>Three replies</h3>{f'<div class="k3"><b>someone</b><p>{OTHER}</p></div>' * 3}</div></main>""",
     "nameless sections": f"""<div><ul>{LINKS}</ul></div><div><div><h1>The headline</h1><p>{ONE}</p><p>Yes</p></div>
         <div><h2>Part two</h2><p>{TWO}</p></div></div><div>&copy; Someone</div>""",
 }
