@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.rows import IDENTITY, identified
+from feedgauge.llm.selection import uniform
 from feedgauge.workspace import stored
 
 EXAMPLES_PER_DOMAIN = 2000
@@ -30,19 +31,21 @@ def fit_domain_model(
 ) -> DomainModel:
     """Learn from the rows (``text``, ``domain``) of ``domains``, about ``examples_per_domain`` of each at most.
 
-    Examples are chosen by a hash of their text. Rows with a null or another domain are ignored, and a domain
-    whose examples have no words is not learned.
+    Examples are chosen by a hash of their text, and copies count once. Rows with a null or another domain are
+    ignored, and a domain whose examples have no words is not learned.
     """
     domain = F.col("domain").cast("string")
     sizes = dict(labelled.where(domain.isin(list(domains))).groupBy(domain).count().collect())
     if not sizes:
-        return DomainModel((), labelled.sparkSession.createDataFrame([], "bucket int, log_chances array<double>"))
+        return DomainModel((), labelled.select(_bucket(F.col("text"))).limit(0))
 
     present = sorted(sizes)
     share = F.coalesce(*(F.when(domain == name, examples_per_domain / sizes[name]) for name in present))
     counts = stored(
         labelled.where(uniform("text") < share)
-        .select(domain.alias("domain"), F.explode(F.split("text", _WHITE_SPACE)).alias("word"))
+        .select(domain.alias("domain"), "text")
+        .distinct()
+        .select("domain", F.explode(F.split("text", _WHITE_SPACE)).alias("word"))
         .where(F.col("word") != "")
         .groupBy(_bucket(F.col("word")))
         .agg(F.array(*(F.count_if(domain == name) for name in present)).alias("counts"))
@@ -87,10 +90,5 @@ def domain_posteriors(documents: DataFrame, model: DomainModel) -> DataFrame:
     )
 
 
-def uniform(*columns: Column | str) -> Column:
-    """A number from 0 up to 1 that looks random, but depends only on ``columns``."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
-
-
 def _bucket(word: Column) -> Column:
     return F.hash(word).bitwiseAND(_BUCKETS - 1).alias("bucket")

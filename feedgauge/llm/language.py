@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.llm.selection import smallest
 from feedgauge.llm.texts import run_starts, slices, utf8_bytes
 from feedgauge.operators.skew import look_up
 from feedgauge.workspace import discard, stored
@@ -96,6 +97,7 @@ def fit_language_model(labelled: DataFrame, order: int = ORDER, max_grams: int =
 
     The model goes to every task, so it holds at most ``max_grams`` counts: those that are the greatest shares of
     their language. A byte whose count was pruned is coded in a shorter context, as an unseen one is.
+    An empty table gives a model without languages.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"A context has from 0 to {_MAX_ORDER} bytes, not {order}")
@@ -115,13 +117,8 @@ def fit_language_model(labelled: DataFrame, order: int = ORDER, max_grams: int =
     )
     sizes = stored(counts.groupBy("lang").agg(F.sum("count").alias("size")))
     # A gram is never more frequent than its shorter forms, which also sort first, so pruning leaves a tree.
-    kept = (
-        look_up(counts, (sizes, ["lang"]))
-        .orderBy((F.col("count") / F.col("size")).desc(), "gram", "lang")
-        .limit(max_grams)
-        .select("lang", "gram", "count")
-        .toArrow()
-    )
+    rarity = F.col("size") / F.col("count")
+    kept = smallest(look_up(counts, (sizes, ["lang"])), max_grams, rarity, "gram", "lang").drop("size").toArrow()
     discard(counts, sizes)
     trees = {}
     for lang in sorted(kept["lang"].unique().to_pylist()):
@@ -134,7 +131,8 @@ def predicted_language(text: Column | str, model: LanguageModel) -> Column:
     """A struct of ``lang`` and ``score``, that language's chance if all were equally likely beforehand.
 
     A tie goes to the first name. A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if the model has learned no language.
+    text if the model has learned no language. A long text is coded to its end. No other column or row matters,
+    so copies get the same result.
     """
 
     @F.arrow_udf("struct<lang: string, score: double>")

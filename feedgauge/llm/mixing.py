@@ -8,14 +8,16 @@ A step is one aggregation over all documents, which returns one number per domai
 steps: each document replays the short list of gradients. No Python runs on the executors.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.domains import DomainModel, domain_posteriors, uniform
+from feedgauge.llm.domains import DomainModel, domain_posteriors
 from feedgauge.llm.rows import IDENTITY, identity, with_match, with_private
+from feedgauge.llm.selection import uniform
 from feedgauge.operators.skew import broadcast_if_small
 from feedgauge.workspace import stored
 
@@ -76,7 +78,8 @@ def mixing_report(documents: DataFrame, model: DomainModel, mixture: Mixture) ->
     """``doc_id, tokens, posteriors, rate, copies`` for every row, with the posteriors as a map from domains.
 
     A null or empty text has no tokens, and the rate of a document with equal posteriors. A null id stays null.
-    Repeated rows each count toward the totals, and get the same result.
+    Repeated rows each count toward the totals, and get the same result. A long text counts with all its words,
+    other columns are ignored, and an empty table gives no rows.
     """
     marked, match = with_match(documents.select("doc_id", "text"), identity(), fit_rates(documents, model, mixture))
     domains = F.lit(list(model.domains)).cast("array<string>")
@@ -121,4 +124,5 @@ def _replayed(start: float, gradients: list[list[float]], max_rate: float) -> Co
         moved = _extrapolated(last["rate"], last["before"], last["step"]) - slope
         return state(F.least(F.greatest(moved, F.lit(0.0)), F.lit(max_rate)), last["rate"], last["step"] + 1)
 
-    return F.aggregate(F.lit(gradients), state(F.lit(float(start)), F.lit(float(start)), F.lit(0)), descend)["rate"]
+    steps, first = F.from_json(F.lit(json.dumps(gradients)), "array<array<double>>"), F.lit(float(start))
+    return F.aggregate(steps, state(first, first, F.lit(0)), descend)["rate"]

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.llm.dimension_scan import Quantiser, Shard, home_lists, probe_order
-from feedgauge.workspace import stored
+from feedgauge.llm.selection import smallest, uniform
+from feedgauge.workspace import stored, superseding
 
 NEIGHBOURS = 10
 
@@ -60,7 +61,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 
     Ties go to the smaller id, and a query gets all candidates if there are too few. These rows take no part on
     either side: a null id; a vector that is null, zero, or has a null or non-finite component; and one whose length
-    isn't the commonest among ``vectors``. Of rows that share an id, the least vector stands for it.
+    isn't the commonest among ``vectors``. Of rows that share an id, the least vector stands for it. Other
+    columns are ignored, and an empty table on either side gives no rows.
     """
     index = build_index(vectors, search)
     if index is None:
@@ -75,9 +77,9 @@ def build_index(vectors: DataFrame, search: Search = Search()) -> VectorIndex |
     if commonest is None:
         return None
     dimensions, count = commonest
-    usable = _one_per_id(vectors, dimensions)
+    usable = stored(_one_per_id(vectors, dimensions))
     sample_rows = max(1, min(search.sample_rows, search.sample_values // dimensions))
-    sample = _matrix(usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"])
+    sample = _matrix(smallest(usable, sample_rows, uniform("vec_id"), "vec_id").toArrow()["vector"])
     lists = max(1, min(math.isqrt(count), len(sample) // 16))
     quantiser = Quantiser.fit(sample, lists, search.neighbours, search.recall, search.seed)
     blocks = {f"block_{at}": slice(at, at + search.block_columns) for at in range(0, dimensions, search.block_columns)}
@@ -89,7 +91,7 @@ def build_index(vectors: DataFrame, search: Search = Search()) -> VectorIndex |
             yield pa.record_batch([*batch.columns, *added], [*batch.column_names, "list", *blocks])
 
     schema = ", ".join(["vec_id long, vector array<double>, list long", *(f"{name} array<double>" for name in blocks)])
-    rows = stored(usable.mapInArrow(indexed, schema))
+    rows = superseding(usable.mapInArrow(indexed, schema), usable)
     sizes = dict(rows.groupBy("list").count().collect())
     return VectorIndex(search, quantiser, rows, np.array([sizes.get(n, 0) for n in range(len(quantiser.centres))]))
 

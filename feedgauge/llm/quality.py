@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.boosting import Boosting, Forest, fit_forest
+from feedgauge.llm.selection import smallest, uniform
 from feedgauge.llm.texts import Words, slices, utf8_bytes
 from feedgauge.operators.skew import broadcast_if_small
-from feedgauge.workspace import discard, stored
+from feedgauge.workspace import discard, stored, superseding
 
 ACCEPTANCE = 0.7
 MAX_EXAMPLES = 50_000
@@ -109,16 +110,15 @@ def fit_quality_model(
     are fetched. A label that is null, lacks a document or is contradicted by another of its id is ignored.
     Without any example the model scores every text 0.5.
     """
-    quality, order = F.col("quality"), [F.xxhash64("doc_id"), "doc_id"]
-    chosen = stored(
+    quality = F.col("quality")
+    usable = stored(
         labels.where(quality.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(quality).alias("quality"))
         .where(quality.isin(0, 1))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(order)
-        .limit(max_examples)
     )
+    chosen = superseding(smallest(usable, max_examples, uniform("doc_id"), "doc_id"), usable)
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
@@ -139,7 +139,11 @@ def fit_quality_model(
 
 
 def quality_score(text: Column | str, model: Forest) -> Column:
-    """The chance, from 0 to 1, that a text would be labelled good. A null text scores as an empty one does."""
+    """The chance, from 0 to 1, that a text would be labelled good.
+
+    A null text scores as an empty one does, and a long one is measured whole. No other column or row matters, so
+    copies get the same score.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -149,5 +153,5 @@ def quality_score(text: Column | str, model: Forest) -> Column:
 
 
 def keep_good_documents(documents: DataFrame, model: Forest, acceptance: float = ACCEPTANCE) -> DataFrame:
-    """The rows whose text scores at least ``acceptance``. Each is judged alone, so copies share a verdict."""
+    """The rows, with all their columns, whose ``quality_score`` is ``acceptance`` or more; none of an empty table."""
     return documents.where(quality_score("text", model) >= acceptance)
