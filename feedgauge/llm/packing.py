@@ -4,6 +4,8 @@ Only the histogram of lengths is fetched, and ``patterns`` plans on it. Each pie
 its length, and takes the slot with that number.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import quotient
 from feedgauge.llm.patterns import MAX_CAPACITY, Slots, plan_packing
 from feedgauge.llm.tokens import SEQUENCE_TOKENS, token_pieces
-from feedgauge.operators.skew import look_up
+from feedgauge.operators.skew import has_hot_key, look_up
 from feedgauge.workspace import stored
 
 # A length's pieces are numbered in shards of at least this many, and all lengths have about this many shards at most.
@@ -23,31 +25,36 @@ _MAX_SHARDS = 1 << 16
 def pack_documents(
     documents: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
-    """The ``token_pieces`` of all documents, each with the place that ``pack`` gives it."""
+    """The ``token_pieces`` of all documents, each with the place that ``pack`` gives it.
+
+    Other columns are ignored, and an empty table gives no rows.
+    """
     return pack(token_pieces(documents, tokenizer_file, capacity), capacity)
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, key: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to any table with a ``length``, in place of columns of those names.
 
-    Sequences are numbered from 0, and their pieces lie side by side from offset 0. A repeated row gets a place of
+    Sequences are numbered from 0, and their pieces lie side by side from offset 0. Pieces of one length are
+    dealt out by a hash of ``key``, so where that is unique every run packs alike. A repeated row gets a place of
     its own. A piece whose length is null or zero needs none, and gets nulls. One beyond the capacity is refused.
     """
     if not 1 <= capacity <= MAX_CAPACITY:
         raise ValueError(f"The capacity is from 1 to {MAX_CAPACITY}, not {capacity}")
     spark, pieces, length = pieces.sparkSession, pieces.drop("sequence_id", "offset"), F.col("length")
-    rows = stored(pieces.select(F.struct("*").alias("piece"), length.cast("long")))
+    rows = stored(pieces.select(F.struct("*").alias("piece"), length.cast("long"), F.xxhash64(*key).alias("key")))
     histogram = _histogram(rows, capacity)
     shard_pieces = max(_MIN_SHARD_PIECES, histogram.sum() // _MAX_SHARDS)
 
     # A row's place in the stored table tells even copies apart, and is the same whenever a task is repeated.
     origin = F.struct(F.xxhash64("_metadata.file_name").alias("file"), "_metadata.row_index")
-    shard = F.pmod(F.xxhash64(origin), F.get(F.lit(histogram // shard_pieces + 1), length.cast("int")))
-    sharded = rows.where(length > 0).select("piece", length, origin.alias("origin"), shard.alias("shard"))
+    spread = F.when(has_hot_key(rows, ["key"]), F.xxhash64(origin)).otherwise(F.col("key"))
+    shard = F.pmod(spread, F.get(F.lit(histogram // shard_pieces + 1), length.cast("int")))
+    sharded = rows.where(length > 0).select("piece", length, "key", origin.alias("origin"), shard.alias("shard"))
     before = F.sum("count").over(Window.partitionBy(length).orderBy("shard")) - F.col("count")
     shards = stored(sharded.groupBy(length, "shard").count().select(length, "shard", before.alias("before")))
 
-    in_shard = F.row_number().over(Window.partitionBy(length, "shard").orderBy("origin")) - 1
+    in_shard = F.row_number().over(Window.partitionBy(length, "shard").orderBy("key", "origin")) - 1
     numbered = sharded.join(F.broadcast(shards), ["length", "shard"]).select(
         "piece", length, (F.col("before") + in_shard).alias("number")
     )
