@@ -4,5 +4,8 @@ A table of *documents* has an integer ``doc_id`` and a ``text``; a table of *pag
 ``html``. Other columns may have any name. An operator that reports on documents leaves them out, and one that
 filters or rewrites documents passes them through untouched.
 
+Every operator reads whole texts, however long, and gives no rows for an empty table. Its own docstring says what it
+does with nulls, empty texts, ties and repeated rows.
+
 A *word* is a run of characters other than ASCII white space. The rest of the library doesn't import this package.
 """

@@ -48,6 +48,7 @@ def main_text(html: Column | str, weights: Sequence[float] = PRIOR_WEIGHTS) -> C
 
     A page that is null, empty or all boilerplate gives an empty text. Broken markup is read as a browser would
     roughly read it, and plain text is one block. A tie between content and boilerplate goes to boilerplate.
+    Nothing is capped, however long or deep the page. No other column or row matters, so copies get the same text.
     """
 
     @F.arrow_udf("string")

@@ -57,7 +57,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     ``rules`` is any union of ``site_rules`` and ``wildcard_rules``. Of equal ranks a block wins, and then the last
     name. Where none fits, ``rule`` is null and the verdict is ``default``. A null or malformed URL has an empty host
-    and path. Repeated rows stay repeated, and are matched only once.
+    and path. Repeated rows stay repeated, and are matched only once. A long URL is matched whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     parsed = pages.select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path"))
     address = F.col("address")

@@ -23,7 +23,7 @@ _TERMS_AT_ONCE = 1 << 14
 
 
 def signature(text: Column | str, samples: int = SAMPLES, seed: int = 0) -> Column:
-    """The fingerprint of a whole text, as two bytes per sample.
+    """The fingerprint of a whole text, however long, as two bytes per sample.
 
     It depends on nothing but the text, so equal texts have equal fingerprints in any table. A null text, or one
     without words, gets all zeros.

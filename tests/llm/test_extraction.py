@@ -54,7 +54,7 @@ LAYOUTS = {
         {STORY.replace("<p>", '<div class="k4">').replace("</p>", "</div>")}</div>
         <div class="k5">{f'<div class="k6">{OTHER}</div>' * 5}</div>""",
     "nameless comments in the main part": f"""<main><div class="k1">{STORY}</div>
-        <div class="k2"><h3>Three replies</h3>{f'<div class="k3"><b>someone</b><p>{OTHER}</p></div>' * 3}</div></main>""",
+        <div class="k2"><h3>Replies</h3>{f'<div class="k3"><b>someone</b><p>{OTHER}</p></div>' * 3}</div></main>""",
     "nameless sections": f"""<div><ul>{LINKS}</ul></div><div><div><h1>The headline</h1><p>{ONE}</p><p>Yes</p></div>
         <div><h2>Part two</h2><p>{TWO}</p></div></div><div>&copy; Someone</div>""",
 }

@@ -6,9 +6,9 @@ import re
 import pyarrow as pa
 import pytest
 
-from feedgauge.llm import queries, urls
-from tests.llm.corpus import sample_rows, table_of
-from tests.tables import assert_same_rows, sample_folder
+from feedgauge.llm import queries, queries_sql, urls
+from tests.llm.corpus import table_of
+from tests.tables import assert_matches_sql, assert_same_rows, sample_folder
 
 # Made-up addresses.
 ODD_URLS = [
@@ -57,13 +57,10 @@ def plain_verdict(url: str | None, policy) -> tuple:
 
 
 def test_the_sample_pages_follow_the_policy_and_else_the_spam_patterns(spark):
-    expected = []
-    for page_id, url in sample_rows("sf0.1", "pages", "page_id", "url"):
-        host, path, rule, verdict = plain_verdict(url, queries.SITE_POLICY)
-        spam = [each for each in queries.SPAM_PATTERNS if not rule and re.search(each.replace("^", r"\b"), host + path)]
-        expected.append((page_id, host, path, rule, urls.BLOCK if spam else verdict, max(spam, default=None)))
-    assert any(row[-1] for row in expected)
-    assert_same_rows(queries.url_verdicts(spark, sample_folder("sf0.1")), expected)
+    folder = sample_folder("sf0.1")
+    verdicts = queries.url_verdicts(spark, folder)
+    assert_matches_sql(verdicts, folder, queries_sql.URL_VERDICTS)
+    assert verdicts.select("rule", "spam_pattern").distinct().count() > len(queries.SITE_POLICY) + 1
 
 
 def test_odd_and_repeated_urls(spark):
