@@ -1,23 +1,27 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the one before
-it kept. All but the last return the columns of ``documents``.
+it kept. All but the last return the columns of ``documents``. Nulls, empty texts, repeated rows and further columns
+are treated as each stage's operator describes, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.llm import mixing, packing, passages, quality, queries, simhash
+from feedgauge.session import build_session
 from feedgauge.workspace import superseding
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the corpus folder's labels, rejects."""
+    """Drop the documents that a classifier, trained on the corpus folder's labels, rejects. Null counts as empty."""
     return quality.keep_good_documents(docs, queries.corpus_quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that SimHash links."""
+    """Keep one row of each group that SimHash links: that with the least id. All blank texts are one group."""
     return simhash.drop_near_duplicates(docs)
 
 
@@ -33,7 +37,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with its place in a training sequence."""
+    """The token ids of every piece of every row, with its place in a sequence. A null text is its end id alone."""
     return packing.pack_documents(docs)
 
 
@@ -53,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = superseding(stage(spark, docs, sf_dir), *written)
         written = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    args = parser.parse_args()
+    packing.training_sequences(run(build_session(master=args.master), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
