@@ -14,7 +14,7 @@ from feedgauge.operators.bands import DEFAULT_DETECTOR, Detector
 from feedgauge.operators.periods import per_slot
 from feedgauge.operators.rankings import top
 from feedgauge.operators.series import METRIC, in_time_order, to_long
-from feedgauge.operators.skew import broadcast_if_small, look_up
+from feedgauge.operators.skew import look_up
 from feedgauge.operators.slice_sets import smallest_sets
 from feedgauge.workspace import checkpointed, stored
 
@@ -60,7 +60,7 @@ def account_contributions(
     totals = to_long(intraday.bucket_metrics(anonymous(feed), messages), ["ts"], list(_ACTORS))
     compared = stored(_with_previous_bucket(totals, detector))
     events = tagged_events(feed, messages).where(has_user()).withColumn("bucket", start_of("time"))
-    wanted = events.join(broadcast_if_small(compared.select("bucket").distinct()), "bucket", "left_semi")
+    wanted = look_up(events, (compared.select("bucket").distinct(), ["bucket"]))
     counts = per_user(wanted, "bucket").unpivot(["bucket", "user_id"], list(_ACTORS), "metric", "events")
 
     current = F.col("bucket") == F.col("ts")
@@ -97,7 +97,7 @@ def root_causes(
     has a single row with ``dimensions`` :data:`EVERYWHERE`.
     """
     compared = stored(_compared_buckets(feed, messages, detector))
-    cells = _cells(feed, messages, users, broadcast_if_small(compared.select("bucket").distinct()))
+    cells = _cells(feed, messages, users, compared.select("bucket").distinct())
     evidence = checkpointed(_evidence(cells.join(compared, "bucket")))
 
     alert, measures = ["metric", "ts"], ("actual", "basis", "actors", "past_likes", "past_views")
@@ -159,7 +159,7 @@ def _cells(feed: DataFrame, messages: DataFrame, users: DataFrame, buckets: Data
     events = tagged_events(feed, messages, DEVICE_DIMENSIONS).withColumn("bucket", start_of("time"))
     in_feed = (has_user() & (F.col("feed_rows") > 0)).cast("int")
     return (
-        per_user(events.join(buckets, "bucket", "left_semi"), "bucket", *DEVICE_DIMENSIONS)
+        per_user(look_up(events, (buckets, ["bucket"])), "bucket", *DEVICE_DIMENSIONS)
         .join(users.select("user_id", "acquired_via"), "user_id", "left")
         .withColumn("dau", F.try_divide(in_feed, F.sum(in_feed).over(Window.partitionBy("user_id", "bucket"))))
         .groupBy("bucket", *DIMENSIONS)
