@@ -26,6 +26,7 @@ def churn_scores(
     A user has churned who is not seen in the ``absent_days`` from that midnight on. The model learns
     from the same question asked at earlier cutoffs, whose answers were all known by then. Its features
     are how recently, how often and how much the user was active, and how new the account is.
+    ``training_cutoffs`` is the number of earlier cutoffs, and so bounds the labelled rows per user.
     """
     cutoff = midnight(cutoff)
     shifts = [absent_days * step for step in range(training_cutoffs + 1)]

@@ -59,7 +59,7 @@ def test_publishing_commands(spark, warehouse, tmp_path, command, kind):
     [
         (["refresh-table", "daily", *AT], "", 3),
         (["refresh-table", "daily", *AT, "--full"], "", 4),
-        (["merge-users"], "user_activity_b", 6),
+        (["merge-users"], "copy_b/users", 6),
         (["ingest-lines"], "quarantine.parquet", 1),
         (["query", "feed_trend_series", "--time", f"as_of={AS_OF}"], "", 12),
     ],
