@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedgauge.llm.rows import IDENTITY, identified, identity, with_match
 from feedgauge.llm.suffixes import FINDINGS, HEADS, SUFFIXES, SparseSuffixes
 from feedgauge.llm.texts import is_white_space
-from feedgauge.operators.skew import look_up
+from feedgauge.operators.skew import BROADCAST_ROWS, look_up
 from feedgauge.workspace import stored, superseding
 
 MIN_WORDS = 50
@@ -82,7 +82,7 @@ def passage_report(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     made only of repeats becomes empty. Null ids come after all others. Rows that agree in id and text are one
     document: they get the same result, and don't count as repeats of each other.
     """
-    marked, match = with_match(documents.select("doc_id", "text"), identity(), repeated_spans(documents, min_words))
+    marked, match = _with_spans(documents.select("doc_id", "text"), min_words)
     spans = F.coalesce(match["spans"], F.array())
     words = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return marked.select(
@@ -92,12 +92,19 @@ def passage_report(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
 def cut_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The rows, with all their columns and the texts of the ``passage_report``, less those made only of repeats."""
-    marked, match = with_match(documents, identity(), repeated_spans(documents, min_words))
+    marked, match = _with_spans(documents, min_words)
     first = match["spans"][0]
     has_more = (first["start"] > 0) | (first["stop"] < F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
     return marked.where(match.isNull() | has_more).withColumn("text", _without(match["spans"])).drop(match)
 
 
+def _with_spans(documents: DataFrame, min_words: int) -> tuple[DataFrame, Column]:
+    """While the spans are few they go to the texts, which saves shuffling those a second time."""
+    spans = repeated_spans(documents, min_words)
+    few = spans.select(F.explode("spans")).count() <= BROADCAST_ROWS
+    return with_match(documents, identity(), F.broadcast(spans) if few else spans)
+
+
 def _without(spans: Column) -> Column:
     """The text less its ``spans``. Only texts that have some leave the JVM."""
 
