@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.rows import IDENTITY, identified, identity, with_match
 from feedgauge.llm.suffixes import FINDINGS, HEADS, SUFFIXES, SparseSuffixes
-from feedgauge.llm.texts import is_white_space
-from feedgauge.operators.skew import BROADCAST_ROWS, look_up
+from feedgauge.llm.texts import MEGABYTE, is_white_space
+from feedgauge.operators.skew import look_up
 from feedgauge.workspace import stored, superseding
 
 MIN_WORDS = 50
 
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
+# What a document's row and each of its spans take in memory. A count of rows alone wouldn't bound their size.
+_ROW_BYTES, _SPAN_BYTES = 128, 32
+_BROADCAST_BYTES = 32 * MEGABYTE
 
 
 def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -80,7 +83,8 @@ def passage_report(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     The first occurrence of a passage stays. A text without repeats, null and empty ones included, is unchanged; one
     made only of repeats becomes empty. Null ids come after all others. Rows that agree in id and text are one
-    document: they get the same result, and don't count as repeats of each other.
+    document: they get the same result, and don't count as repeats of each other. A long text is searched whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     marked, match = _with_spans(documents.select("doc_id", "text"), min_words)
     spans = F.coalesce(match["spans"], F.array())
@@ -101,8 +105,8 @@ def cut_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> D
 def _with_spans(documents: DataFrame, min_words: int) -> tuple[DataFrame, Column]:
     """While the spans are few they go to the texts, which saves shuffling those a second time."""
     spans = repeated_spans(documents, min_words)
-    few = spans.select(F.explode("spans")).count() <= BROADCAST_ROWS
-    return with_match(documents, identity(), F.broadcast(spans) if few else spans)
+    size = spans.agg(F.sum(_ROW_BYTES + _SPAN_BYTES * F.size("spans").cast("long"))).first()[0] or 0
+    return with_match(documents, identity(), F.broadcast(spans) if size <= _BROADCAST_BYTES else spans)
 
 
 def _without(spans: Column) -> Column:
