@@ -11,16 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from feedgauge.llm.texts import MEGABYTE, slices, utf8_bytes
+from feedgauge.llm.encoder import ID_TYPE, Encoder
+from feedgauge.llm.texts import MEGABYTE, slices
 
 SEQUENCE_TOKENS = 2048
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-ID_TYPE = np.dtype("<u4")
-
-_WORDS_PER_CALL = 1000
 
 
 def token_pieces(
@@ -37,15 +33,13 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token")
-    definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
+    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    encoder = Encoder.of(path.read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         for batch in batches:
             for part in slices(batch["text"], 12 * MEGABYTE):
-                ids, bounds = encode(tokenizer, batch["text"][part])
+                ids, bounds = encoder.encode(batch["text"][part])
                 closed = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][part], closed, np.diff(bounds) + 1, capacity)
 
@@ -54,44 +48,6 @@ def token_pieces(
     )
 
 
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and the bounds of the texts among them.
-
-    Where the tokenizer can't join across a space, the texts are split there and each distinct word is encoded once.
-    """
-    data, bounds = utf8_bytes(texts)
-    is_edge = np.zeros(len(data) + 1, bool)
-    if _breaks_before_spaces(tokenizer):
-        is_edge[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        # No character that has two bytes and starts beyond 0xC2 is white space either.
-        is_edge[2:-1] |= (data[2:] == 0x20) & (data[:-2] > 0xC2)
-    is_edge[bounds] = True
-    edges = np.flatnonzero(is_edge)
-    split = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-    words = split.dictionary_encode()
-
-    ids, sizes = [np.zeros(0, ID_TYPE)], [np.zeros(1, np.int64)]
-    for first in range(0, len(words.dictionary), _WORDS_PER_CALL):
-        some = words.dictionary.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    used = pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(sizes)), np.concatenate(ids)).take(words.indices)
-    return used.flatten().to_numpy(), used.offsets.to_numpy()[np.searchsorted(edges, bounds)]
-
-
-def _breaks_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a space after anything but white space always starts a new token, whatever came before."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
-    )
-
-
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-totals // capacity)
     owners = np.repeat(np.arange(len(totals)), counts)
