@@ -43,7 +43,8 @@ _NAMING_ATTRIBUTES = {"class", "id", "itemprop", "role"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as "has-sidebar" or "tag-cookies" describe an element's surroundings or topic, not its part in the page.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
+# Generated ones such as "c4ad21" spell a word only by accident.
+_MISLEADING_NAME = re.compile(r"(?<![a-zA-Z0-9])(?:(?:category|has|no|tag|with)[-_]\S*|[a-zA-Z]*[0-9]+[a-zA-Z][^\W_]*)")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -137,6 +138,7 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE and not self.current.unread:
             self.end_block()
+        # Close everything up to the latest element with this tag, except that an inline tag never closes a block.
         still_open = self.open_tags.get(tag, 0) - 1
         while 0 <= still_open < self.open_tags[tag]:
             if self.current.tag not in _INLINE and not self.current.unread:
@@ -168,7 +170,7 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 def _mark(tag: str, attributes: dict[str, str | None]) -> Mark:
     words = {tag}
     for name in _NAMING_ATTRIBUTES.intersection(attributes):
-        words.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", attributes[name] or ""))))
+        words.update(map(str.lower, _NAME_WORD.findall(_MISLEADING_NAME.sub("", attributes[name] or ""))))
     if tag in _INLINE or tag in ("html", "head", "body"):
         return Mark.NONE
     if tag in _FURNITURE_TAGS or tag == "form" or words & _FURNITURE_WORDS:

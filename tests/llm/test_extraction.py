@@ -77,6 +77,12 @@ def test_text_is_decoded_and_spaced_but_otherwise_whole():
     assert extraction.extract(page) == "a&b <p> é bold link 1 < 2\nx\ny"
 
 
+def test_only_a_name_for_its_part_in_the_page_marks_an_element():
+    names = {"c4ad21": True, "tag-cookies": True, "reading": True, "ad1": False, "x topAd": False, "side_bar": False}
+    page = "".join(f'<p class="{name}">{name}</p>' for name in names)
+    assert extraction.extract(f"<article>{page}").splitlines() == [name for name, kept in names.items() if kept]
+
+
 def test_neighbours_keep_a_link_that_would_go_on_its_own():
     link = '<p><a href="/source">The source</a></p>'
     assert extraction.extract(f"<article><p>{ONE}</p>{link}<p>{TWO}</p></article>") == f"{ONE}\nThe source\n{TWO}"
