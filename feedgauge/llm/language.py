@@ -152,6 +152,7 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The longest gram that ends at each byte of the texts as they are read, and the bounds of the texts."""
     data, bounds = utf8_bytes(pc.utf8_lower(texts))
     in_word = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z")))
+    # A separator stays only if it follows a word or opens a text.
     kept = np.append(in_word, False) | np.append(False, in_word)
     kept[bounds] = True
     data = np.where(in_word, data, _SPACE)[kept[:-1]]
@@ -186,8 +187,8 @@ def _lengths(grams: np.ndarray) -> np.ndarray:
 
 
 def _last_bytes(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
-    marker = 1 << 8 * length
-    return grams & marker - 1 | marker
+    marker = 256**length
+    return (grams & (marker - 1)) | marker
 
 
 def _looked_up(keys: np.ndarray, wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:

@@ -1,4 +1,7 @@
-"""Arrow arrays of texts as NumPy arrays of bytes or words, for the work inside a task."""
+"""Arrow arrays of texts as NumPy arrays of bytes or words, for the work inside a task.
+
+Here and elsewhere in the package, ``a << 32 | b`` packs two indices into one integer that sorts as the pair does.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass

@@ -75,8 +75,9 @@ def _draws(seeds: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
     step, scale, shift = _gamma(one), _gamma(other), _uniform(one, 2)
     level = np.floor(log_weights / step + shift)
     rank = scale * np.exp(step * (shift - level - 1))
+    tag = ((other >> 48) + level.astype(np.uint32)) & 0xFFFF
     # Positive floats are ordered as their bit patterns are.
-    return rank.view(np.uint32).astype(np.uint64) << 16 | ((other >> 48) + level.astype(np.uint32)) & 0xFFFF
+    return rank.view(np.uint32).astype(np.uint64) << 16 | tag
 
 
 def _gamma(bits: np.ndarray) -> np.ndarray:
@@ -86,5 +87,5 @@ def _gamma(bits: np.ndarray) -> np.ndarray:
 
 def _uniform(bits: np.ndarray, field: int) -> np.ndarray:
     """A number strictly between 0 and 1 from one of three fields of random bits."""
-    whole = (bits >> field * _UNIFORM_BITS).astype(np.int32) & (1 << _UNIFORM_BITS) - 1
-    return (whole.astype(np.float32) + 0.5) / (1 << _UNIFORM_BITS)
+    whole = (bits >> (field * _UNIFORM_BITS)).astype(np.int32) & (2**_UNIFORM_BITS - 1)
+    return (whole.astype(np.float32) + 0.5) / 2**_UNIFORM_BITS

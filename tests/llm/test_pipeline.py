@@ -1,9 +1,12 @@
-"""The five stages together, and every query on empty tables."""
+"""The five stages together, and what holds for all queries."""
+
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from feedgauge.llm import queries
@@ -73,3 +76,17 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
         schema = pq.read_schema(f"{sample_folder('sf0.001')}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("query", [queries.domain_mixing_rates, queries.url_verdicts], ids=lambda query: query.__name__)
+def test_mixing_and_url_rules_run_no_python_and_no_cross_join(spark, monkeypatch, query):
+    frames, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    frames.append(query(spark, sample_folder("sf0.001")))
+    plans = [frame._jdf.queryExecution().sparkPlan().toString() for frame in frames]
+    assert len(plans) > 2 and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
