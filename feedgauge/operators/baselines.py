@@ -96,10 +96,14 @@ def _trim_once(blocks: DataFrame, ranges: DataFrame, size: int, fence_width: flo
     Only the blocks that hold a quartile, and the kept ones that reach beyond a fence, pass the scan.
     """
     low, high, start, values = F.col("low"), F.col("high"), F.col("start"), F.col("values")
-    per_series = F.broadcast if ranges.count() <= BROADCAST_ROWS else lambda table: table
+    few_series = ranges.count() <= BROADCAST_ROWS
+
+    def beside(per_series: DataFrame) -> DataFrame:
+        return blocks.join(F.broadcast(per_series) if few_series else per_series, "series")
+
     lower, upper = ((_kept_position(share) - start).between(-1, size) for share in (0.25, 0.75))
     quartiles = (
-        blocks.join(per_series(ranges), "series")
+        beside(ranges)
         .where(lower | upper)
         .groupBy(ranges.columns)
         .agg(_kept_quantile(0.25).alias("q25"), _kept_quantile(0.75).alias("q75"))
@@ -120,7 +124,7 @@ def _trim_once(blocks: DataFrame, ranges: DataFrame, size: int, fence_width: flo
         "high": F.when(shrunk, F.col("next_high")).otherwise(high),
     }
     return (
-        blocks.join(per_series(quartiles), "series")
+        beside(quartiles)
         .where(too_low | too_high | (start == 0))
         .groupBy(quartiles.columns)
         .agg(F.greatest(low, next_low).alias("next_low"), F.least(high, next_high).alias("next_high"))

@@ -18,13 +18,15 @@ from feedgauge.functions.clock import day_of
 from feedgauge.operators.activity import has_user, sums, view_and_like_counts
 from feedgauge.operators.kpis import with_ctr
 
-SHARDS = 256
+# An audience shard costs a call into Python per batch, so there are fewer of those.
+COUNT_SHARDS = 4096
+AUDIENCE_SHARDS = 1024
 
 # Membership is stored as a visit on one more day, which no real one equals.
 _MEMBERSHIP = int(np.iinfo(np.int32).min)
 
 
-def live_shard_counts(feed: DataFrame, shards: int = SHARDS) -> DataFrame:
+def live_shard_counts(feed: DataFrame, shards: int = COUNT_SHARDS) -> DataFrame:
     """``day, shard, dau, views, likes``. A busy account's rows are merged ahead of the shuffle, inside the JVM."""
     users = F.size(F.collect_set("user_id")).cast("long").alias("dau")
     return _dated(feed).groupBy("day", _shard(shards)).agg(users, *view_and_like_counts())
@@ -37,7 +39,7 @@ def feed_kpis_of_shards(counts: DataFrame) -> DataFrame:
     return with_ctr(latest.groupBy("day").agg(*sums(*names)))
 
 
-def live_audiences(feed: DataFrame, messages: DataFrame, shards: int = SHARDS) -> DataFrame:
+def live_audiences(feed: DataFrame, messages: DataFrame, shards: int = AUDIENCE_SHARDS) -> DataFrame:
     """``day, shared, feed_only``. A user's first message moves all their days over to ``shared``."""
     visits = _dated(feed).select("user_id", F.unix_date("day").alias("day"))
     memberships = messages.select("user_id", F.lit(_MEMBERSHIP).alias("day"))

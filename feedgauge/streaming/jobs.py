@@ -110,7 +110,7 @@ def run_silence_notices(
         return runner.each_batch(silence_notices(readings, patience), "silences", publish)
 
 
-def run_daily_kpis(feed: DataFrame, runner: Runner, shards: int = daily.SHARDS) -> StreamingQuery:
+def run_daily_kpis(feed: DataFrame, runner: Runner, shards: int = daily.COUNT_SHARDS) -> StreamingQuery:
     """Keep :data:`DAILY_KPIS` current, however late the events arrive.
 
     A batch adds its changed shards to :data:`SHARD_COUNTS`, and their days are then summed up from there.
@@ -127,7 +127,7 @@ def run_daily_kpis(feed: DataFrame, runner: Runner, shards: int = daily.SHARDS)
 
 
 def run_daily_audiences(
-    feed: DataFrame, messages: DataFrame, runner: Runner, shards: int = daily.SHARDS
+    feed: DataFrame, messages: DataFrame, runner: Runner, shards: int = daily.AUDIENCE_SHARDS
 ) -> StreamingQuery:
     """Keep :data:`DAILY_AUDIENCES` current, however late the events arrive."""
     return runner.upsert_days(daily.live_audiences(feed, messages, shards), DAILY_AUDIENCES)
