@@ -71,9 +71,9 @@ def close_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     nearest_first = Window.partitionBy(variant).orderBy(F.bit_count(own.bitwiseXOR(variant)), own)
     return (
         fingerprints.select(own)
+        .distinct()
         # Few rows become many here, so they are dealt out before Spark judges them too few to need it.
         .repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), own)
-        .distinct()
         .select(own, F.explode(flips).alias("flip"))
         .select(own, own.bitwiseXOR(F.col("flip")).alias("variant"))
         .select(own, F.first(own).over(nearest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("hub"))
