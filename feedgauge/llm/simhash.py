@@ -72,8 +72,8 @@ def close_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return (
         fingerprints.select(own)
         .distinct()
-        # Few rows become many here, so they are dealt out before Spark judges them too few to need it.
-        .repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), own)
+        # Few rows become many here. Spark would merge their partitions, and drop a shuffle on the same key.
+        .repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(own))
         .select(own, F.explode(flips).alias("flip"))
         .select(own, own.bitwiseXOR(F.col("flip")).alias("variant"))
         .select(own, F.first(own).over(nearest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("hub"))
@@ -108,6 +108,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits, and ``component_id`` is the
     least id that links lead to. Null and empty texts are linked like any others with fingerprint zero. A row with
     a null id takes part; ``component_id`` is null only if its whole group has none. Repeated rows stay repeated.
+    A long text counts with all its shingles, other columns are ignored, and an empty table gives no rows.
     """
     return _grouped(documents, shingle_words, max_bits).select(
         "doc_id",
@@ -121,7 +122,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``: that with the least id, nulls last.
 
-    Of rows that agree in both id and text, any one stays.
+    Of rows that agree in both id and text, any one stays. All columns are passed through.
     """
     leads = (F.col("leader.doc") == F.col("doc")) & (F.col("leader.digest") == F.col("digest"))
     surplus = stored(
