@@ -6,7 +6,7 @@ by the moment at which they became visible, and the attempts are joined to those
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import BUCKETS_PER_DAY, day_of, quotient, slot_of, start_of
@@ -117,22 +117,28 @@ def _arrivals(feed: DataFrame, messages: DataFrame, audiences: dict[str, DataFra
         firsts = per_slot(log.where(has_user()), ["user_id"], F.min(received).alias("received_at"))
         gains = gains.unionByName(firsts.select("ts", received, F.lit(1).alias(name)), allowMissingColumns=True)
 
-    starts = attempts.groupBy(start_of("started_at").alias("arrival_bucket")).agg(
-        F.collect_set("started_at").alias("starts")
-    )
-    next_start = F.array_min(F.filter("starts", lambda start: start >= received))
+    other_stretch = ((received <= F.col("after")) | (received > F.col("through"))).eqNullSafe(True)
     bucketed = gains.withColumn("arrival_bucket", F.greatest("ts", start_of(received)))
 
     # An attempt looks only at buckets that have closed, and at none from before yesterday.
     return (
-        look_up(bucketed, (stored(starts), ["arrival_bucket"]), how="left")
-        .groupBy("ts", "arrival_bucket", next_start)
+        look_up(bucketed, (_stretches(attempts), ["arrival_bucket"]), how="left")
+        .where(~other_stretch)
+        .groupBy("ts", "arrival_bucket", "through")
         .agg(F.max(received).alias("visible_at"), *sums(*counts))
         .where(F.datediff(day_of("visible_at"), day_of("ts")) <= 1)
         .select(slot_of("ts").alias("slot"), "visible_at", *counts)
     )
 
 
+def _stretches(attempts: DataFrame) -> DataFrame:
+    """``arrival_bucket, after, through``: each bucket cut at the starts of its attempts. Null leaves an end open."""
+    ends = F.explode(F.array("started_at", F.lit(None))).alias("through")
+    cuts = attempts.withColumn("arrival_bucket", start_of("started_at")).select("arrival_bucket", ends).distinct()
+    in_order = Window.partitionBy("arrival_bucket").orderBy(F.asc_nulls_last("through"))
+    return stored(cuts.withColumn("after", F.lag("through").over(in_order)))
+
+
 def _day_of(slot: Column) -> Column:
     return quotient(slot, BUCKETS_PER_DAY)
 
