@@ -31,17 +31,17 @@ _WORDS_PER_CALL = 5000
 
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer's ``definition``, and which shortcuts it allows. The tokenizer is built where it is first used."""
+    """A tokenizer's ``definition``, and the shortcuts that it allows. Each library is set up only when first needed."""
 
     definition: str
     splits_at_spaces: bool
-    merges_by_rank: bool
+    ranks: dict[bytes, int] | None
 
     @classmethod
     def of(cls, definition: str) -> "Encoder":
         tokenizer = Tokenizer.from_str(definition)
         splits = _breaks_before_spaces(tokenizer)
-        return cls(definition, splits, splits and _merges_by_rank(tokenizer))
+        return cls(definition, splits, _ranks(tokenizer) if splits and _merges_by_rank(tokenizer) else None)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of the texts among them."""
@@ -59,7 +59,7 @@ class Encoder:
         return used.flatten().to_numpy(), used.offsets.to_numpy()[np.searchsorted(edges, bounds)]
 
     def _id_lists(self, words: pa.Array) -> pa.Array:
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.merges_by_rank
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & bool(self.ranks)
         parts = [(np.zeros(0, ID_TYPE), np.zeros(1, np.int64))]
         for encoded, chosen in ((self._by_tokenizer, words.filter(~is_plain)), (self._by_rank, words.filter(is_plain))):
             for first in range(0, len(chosen), _WORDS_PER_CALL):
@@ -74,8 +74,8 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
 
     def _by_rank(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._ranks.encode_to_numpy(_SEPARATOR.join([*words, ""]), allowed_special="all")
-        is_end = ids == self._ranks.max_token_value
+        ids = self._merger.encode_to_numpy(_SEPARATOR.join([*words, ""]), allowed_special="all")
+        is_end = ids == self._merger.max_token_value
         return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
 
     @cached_property
@@ -86,15 +86,16 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _ranks(self) -> tiktoken.Encoding:
-        # A byte-level vocabulary writes a printable byte as itself, and the others in turn as U+0100 and up.
-        alphabet = set(map(ord, ByteLevel.alphabet()))
-        to_bytes = dict(enumerate(sorted(set(range(256)) - alphabet), start=256))
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
-        added = self._tokenizer.get_added_tokens_decoder()
-        ranks = {token.translate(to_bytes).encode("latin-1"): n for token, n in vocabulary.items() if n not in added}
-        separator = {_SEPARATOR: max(ranks.values()) + 1}
-        return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator)
+    def _merger(self) -> tiktoken.Encoding:
+        separator = {_SEPARATOR: max(self.ranks.values()) + 1}
+        return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=separator)
+
+
+def _ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The id of each token's bytes. The vocabulary writes a printable byte as itself, and the others from U+0100 up."""
+    to_bytes = dict(enumerate(sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet()))), start=256))
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+    return {token.translate(to_bytes).encode("latin-1"): n for token, n in vocabulary.items() if n not in added}
 
 
 def _breaks_before_spaces(tokenizer: Tokenizer) -> bool:

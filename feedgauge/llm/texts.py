@@ -16,10 +16,14 @@ MEGABYTE = 1 << 20
 
 
 def slices(texts: pa.Array, size: int = 2 * MEGABYTE) -> Iterator[slice]:
-    """Cut a batch between texts into parts of about ``size`` bytes, which bounds the working memory."""
+    """Cut a batch between texts into parts of about ``size`` bytes, which bounds the working memory.
+
+    That memory is handed back after the last part, since a Python worker outlives its task.
+    """
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     starts = run_starts((np.cumsum(lengths) - lengths) // size)
-    return (slice(start, stop) for start, stop in pairwise([0, *starts[1:].tolist(), len(texts)]))
+    yield from (slice(start, stop) for start, stop in pairwise([0, *starts[1:].tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -38,7 +38,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], 12 * MEGABYTE):
+            for part in slices(batch["text"], 3 * MEGABYTE):
                 ids, bounds = encoder.encode(batch["text"][part])
                 closed = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][part], closed, np.diff(bounds) + 1, capacity)

@@ -65,7 +65,7 @@ def test_encoding_distinct_words_once_gives_the_tokenizers_own_ids(tokenizer, en
 def test_both_shortcuts_apply_and_agree_on_every_latin_character(tokenizer, encoder):
     texts = [f"a{letter}b {letter * 3} 1{letter}. {letter}'s\n{letter} " for letter in map(chr, range(0x260))]
     ids, _ = encoder.encode(pa.array(texts))
-    assert encoder.splits_at_spaces and encoder.merges_by_rank
+    assert encoder.splits_at_spaces and encoder.ranks
     assert ids.tolist() == [n for text in texts for n in tokenizer.encode(text, add_special_tokens=False).ids]
 
 
