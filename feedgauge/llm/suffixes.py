@@ -77,7 +77,7 @@ class SparseSuffixes:
                 yield from self._compared(batch.slice(first, _SUFFIXES_AT_ONCE))
 
     def _scanned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Minimisers]]:
-        for batch in batches:
+        for batch in map(_distinct_documents, batches):
             for part in slices(batch["text"]):
                 words = Words.of(batch["text"][part])
                 if len(words.codes) >= self.window:
@@ -127,6 +127,12 @@ class SparseSuffixes:
         yield _rows_of(batch, rows, start=starts[rows], stop=stops[rows], window=pa.nulls(len(rows), pa.int64()))
 
 
+def _distinct_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One of each repeated row. Its copies agree in every key, so no shuffle could spread them over tasks."""
+    _, firsts = np.unique(_dense_ranks(*(batch[name].to_numpy() for name in IDENTITY)), return_index=True)
+    return batch if len(firsts) == batch.num_rows else batch.take(firsts)
+
+
 def _rows_of(batch: pa.RecordBatch, rows: np.ndarray, **columns: object) -> pa.RecordBatch:
     return pa.record_batch({**{name: batch[name].take(rows) for name in IDENTITY}, **columns})
 

@@ -3,9 +3,11 @@
 import random
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from feedgauge.llm import passages, queries
+from feedgauge.llm.suffixes import SparseSuffixes
 from tests.llm.corpus import assert_passes_through, documents_of, odd_rows, prose, sample_rows
 from tests.tables import assert_same_rows, sample_folder
 
@@ -80,3 +82,12 @@ def test_a_passage_in_thousands_of_documents_stays_once(spark):
     rows = [(n, f"before{n} {hot} after{n}") for n in range(4000)]
     report = passages.passage_report(documents_of(spark, rows))
     assert_same_rows(report.groupBy("removed_words").agg({"doc_id": "min"}), [(0, 0), (60, 1)])
+
+
+def test_copies_of_one_row_emit_their_suffixes_once():
+    rows = [{"doc": doc, "digest": digest, "text": prose(digest, 80)} for doc, digest in [(1, 1), (1, 2), (2, 1)]]
+    once, often = (pa.RecordBatch.from_pylist(rows * copies) for copies in (1, 500))
+    search = SparseSuffixes(window=50, head=12)
+    (heads,) = search.heads([once])
+    assert list(search.heads([often])) == [heads]
+    assert len({(row["doc"], row["digest"]) for row in heads.to_pylist()}) == len(rows)
