@@ -24,17 +24,19 @@ def component_labels(links: DataFrame) -> DataFrame:
     shape; a chain of any length takes a logarithmic number of passes (Bögeholz, Brand and Todor, 2020).
     """
     edges, merges = stored(_simple_edges(links)), []
-    while not merges or edges.count():
+    while (most_nodes := 2 * edges.count()) or not merges:
         merge = stored(_least_neighbours(edges, seed=F.lit(len(merges))))
-        merges.append(merge)
-        relabelled = look_up(edges, (merge.toDF("a", "label_a"), ["a"]), (merge.toDF("b", "label_b"), ["b"]))
+        merges.append((merge, most_nodes))
+        ends = [(merge.toDF(end, f"label_{end}"), [end]) for end in edges.columns]
+        relabelled = look_up(edges, *ends, at_most=most_nodes)
         edges = superseding(_simple_edges(relabelled.select("label_a", "label_b")), edges)
     discard(edges)
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        followed = look_up(merge, (labels.toDF("label", "final"), ["label"]), how="left")
+    labels, most_labels = merges.pop()
+    for merge, most_nodes in reversed(merges):
+        followed = look_up(merge, (labels.toDF("label", "final"), ["label"]), how="left", at_most=most_labels)
         labels = superseding(followed.select("node", F.coalesce("final", "label").alias("label")), labels, merge)
+        most_labels = most_nodes
     return labels
 
 

@@ -4,6 +4,7 @@ A table is broadcast only after its rows have been counted. Beyond that size the
 Spark splits a skewed join by itself only while no later step relies on the join's partitioning.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,18 +27,26 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def look_up(rows: DataFrame, *lookups: Lookup, how: str = "inner", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    *lookups: Lookup,
+    how: str = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
+    at_most: float = math.inf,
+) -> DataFrame:
     """Join ``rows`` to each lookup in turn, without sending all rows of a hot key to one task.
 
     A lookup that is too large to broadcast costs one more pass over ``rows``, to find the hot keys. Only those are
     salted. The salt is a hash of the row, so a task that is repeated sends it to the same place; copies of one row
     thus stay together, and should be merged beforehand.
+
+    ``at_most`` is a bound on each lookup's rows that the caller has already proven. A small one saves the count.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
     joined = rows
     for lookup, keys in lookups:
-        if lookup.count() <= broadcast_rows:
+        if at_most <= broadcast_rows or lookup.count() <= broadcast_rows:
             joined = joined.join(F.broadcast(lookup), list(keys), how)
         else:
             salts = _salts_per_key(rows, keys)
