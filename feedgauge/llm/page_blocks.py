@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass, field
 from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
 
 # Elements, by how they lay out text.
@@ -29,22 +30,30 @@ _IMPLIED_ENDS = {
 
 # Tags, ARIA roles, and words in class names and ids, by which pages mark their furniture and their article.
 _FURNITURE_TAGS = set("aside dialog footer menu nav".split())
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement advertising adverts".split())
 _FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "disqus foot footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo promotion rail recommended related replies reply respond search share sharing side sidebar "
-    "signup social sponsor sponsored subscribe teaser toolbar topbar trending widget".split()
+    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer discussion disqus foot footer gdpr login masthead menu menubar modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo promotion rail recommended related replies reply "
+    "respond search share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar "
+    "trending widget".split()
 )
 _HEADER_WORDS = {"head", "header"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MAIN_WORDS = {"content", "main"}
-_NAMING_ATTRIBUTES = {"class", "id", "itemprop", "role"}
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
+# On these elements, "header" names what they head within the text.
+_SELF_HEADING = {*HEADINGS, "th", "thead", "tr"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "has-sidebar" or "tag-cookies" describe an element's surroundings or topic, not its part in the page.
-# Generated ones such as "c4ad21" spell a word only by accident.
-_MISLEADING_NAME = re.compile(r"(?<![a-zA-Z0-9])(?:(?:category|has|no|tag|with)[-_]\S*|[a-zA-Z]*[0-9]+[a-zA-Z][^\W_]*)")
+# Names such as "has-sidebar", "tag-cookies" or "comments-open" describe an element's surroundings, topic or state, not
+# its part in the page. Generated ones such as "c4ad21" spell a word only by accident.
+_MISLEADING_NAME = re.compile(
+    r"(?<![a-zA-Z0-9])(?:(?:category|has|no|tag|with)[-_]\S*"
+    r"|(?:ads|comments)[-_](?:closed|enabled|open)"
+    r"|[a-zA-Z]*[0-9]+[a-zA-Z][^\W_]*)"
+)
+_HOME_PAGE = re.compile(r"(?:(?:https?:)?//[^/]*)?/?(?:index\.\w+|#)?")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -52,8 +61,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Mark(IntEnum):
     """What an element's tag and names say it is."""
 
-    FURNITURE = -2
-    HEADER = -1
+    FURNITURE = -3
+    HEADER = -2
+    ARTICLE_HEADER = -1
     NONE = 0
     MAIN = 1
     ARTICLE = 2
@@ -128,9 +138,10 @@ class _Reader(HTMLParser):
                 self.handle_endtag(self.current.container.tag)
         if tag not in _VOID:
             parent, values = self.current, dict(attrs)
-            unread = parent.unread or tag in _UNREAD or _is_hidden(values)
-            in_link = parent.in_link or (tag == "a" and "href" in values)
-            self.current = Element(tag, parent, _mark(tag, values), unread, in_link, values.get("class") or "")
+            mark = _mark(tag, " ".join(filter(None, map(values.get, _NAMING_ATTRIBUTES))) if values else "")
+            unread = parent.unread or tag in _UNREAD or _is_hidden(values) or (inline and mark == Mark.FURNITURE)
+            in_link = parent.in_link or (tag == "a" and _leads_away(values, parent))
+            self.current = Element(tag, parent, mark, unread, in_link, values.get("class") or "")
             self.current.container = parent.container if tag in _INLINE else self.current
             self.page.elements.append(self.current)
             self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
@@ -164,19 +175,35 @@ class _Reader(HTMLParser):
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return bool(attributes) and ("hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or "")))
+    return bool(attributes) and (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or bool(_INVISIBLE.search(attributes.get("style") or ""))
+    )
+
+
+def _leads_away(attributes: dict[str, str | None], parent: Element) -> bool:
+    """Whether an anchor is navigation. A top heading links to its own article, unless it is the site's logo."""
+    if "href" not in attributes:
+        return False
+    return parent.container.tag != "h1" or bool(_HOME_PAGE.fullmatch(attributes["href"] or ""))
 
 
-def _mark(tag: str, attributes: dict[str, str | None]) -> Mark:
-    words = {tag}
-    for name in _NAMING_ATTRIBUTES.intersection(attributes):
-        words.update(map(str.lower, _NAME_WORD.findall(_MISLEADING_NAME.sub("", attributes[name] or ""))))
-    if tag in _INLINE or tag in ("html", "head", "body"):
+@lru_cache(maxsize=4096)
+def _mark(tag: str, names: str) -> Mark:
+    words = {tag, *map(str.lower, _NAME_WORD.findall(_MISLEADING_NAME.sub("", names)))}
+    if tag in ("html", "head", "body"):
+        return Mark.NONE
+    if words & _ADVERT_WORDS:
+        return Mark.FURNITURE
+    if tag in _INLINE:
         return Mark.NONE
     if tag in _FURNITURE_TAGS or tag == "form" or words & _FURNITURE_WORDS:
         return Mark.FURNITURE
     if words & _HEADER_WORDS:
-        return Mark.HEADER
+        if tag in _SELF_HEADING and "site" not in words:
+            return Mark.NONE
+        return Mark.ARTICLE_HEADER if words & _ARTICLE_WORDS else Mark.HEADER
     if words & _ARTICLE_WORDS:
         return Mark.ARTICLE
     return Mark.MAIN if words & _MAIN_WORDS else Mark.NONE

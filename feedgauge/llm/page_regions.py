@@ -3,8 +3,9 @@
 *Prose* is text outside links and furniture, measured in characters.
 """
 
+import re
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from enum import IntEnum
 from itertools import dropwhile, takewhile
 
@@ -13,11 +14,25 @@ from feedgauge.llm.page_blocks import HEADINGS, Block, Element, Mark, Page
 # Elements that are furniture by their very tag, however much they hold.
 _NEVER_WRAPPERS = {"aside", "dialog", "footer", "header", "menu", "nav"}
 _TEXT_TAGS = {*HEADINGS, "blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
+_SUBHEADINGS = HEADINGS - {"h1"}
 _LANDMARKS = {"article", "main"}
 # Each sign of being the article, such as going with the headline, makes prose count this many times more.
 _FAVOUR = 10
 # Several divisions that are built alike count for less than one that holds as much, unless each is a mere paragraph.
 _SECTIONS_DISCOUNT = 0.6
+_WHOLE_PAGE = {"", "html", "body"}
+# A paragraph under the headline is the article's lead from this length on, and a byline or a date below it.
+_LEAD_CHARS = 100
+
+# Class names of divisions that are part of the running text.
+_PROSE_NAME = re.compile(r"(?<![a-z])(?:(?:block|pull)?quote|caption|code|intro|lead|lede|para(?:graph)?|standfirst)\b")
+# Headings that open reader comments or lists of other articles, in English, German, French and Spanish.
+_APPENDIX_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'? |user )?(?:comments?|replies|responses)|leave a (?:comment|reply)"
+    r"|(?:more|related)(?: articles| posts| stories)|related|read (?:also|more|next)|you (?:may|might) also like"
+    r"|kommentare?|ähnliche artikel|commentaires?|à lire aussi|comentarios?|artículos relacionados)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 class Region(IntEnum):
@@ -42,8 +57,10 @@ def block_regions(page: Page) -> list[Region]:
         searched = Counter({element: amount for element, amount in own.items() if element in area})
         within, parts = Region.LIKELY_ARTICLE, _densest(searched, set(map(_holder, opening)))
     inside = _descendants(page, parts) - _insets(own, parts)
+    if parts and parts[0].tag in _WHOLE_PAGE:
+        inside = {element for element in inside if _holder(element).tag != "div"}
     if not inside.isdisjoint(opening):
-        inside.add(headline)
+        inside.update([headline], (element for element in opening if _is_lead(element, headline, own[element])))
     return [
         Region.FURNITURE if block.element in furniture else within if block.element in inside else Region.OUTSIDE
         for block in page.blocks
@@ -51,22 +68,27 @@ def block_regions(page: Page) -> list[Region]:
 
 
 def _furniture(page: Page) -> set[Element]:
-    """Elements marked as furniture, and all inside them.
+    """Elements that are marked as furniture or appended to the article, and all inside them.
 
-    One that holds a top heading and most of the page's text is a wrapper with a misleading name. A header inside
-    an article gives up its headings, which are the article's own.
+    One that holds a headline and most of the page's text is a wrapper with a misleading name. A header that
+    belongs to an article gives up its headings, which are the article's own.
     """
-    lengths = _added_up((block.element, len(block.text)) for block in page.blocks)
-    text = _summed_upward(page, lengths)
-    headed = _summed_upward(page, Counter(each for each in page.elements if each.tag in ("h1", "main")))
-
-    furniture, in_article, in_its_header = set(), set(), set()
-    for element in page.elements:
-        if element.mark > Mark.NONE or element.parent in in_article:
+    text = _summed_upward(page, _added_up((block.element, len(block.text)) for block in page.blocks))
+    headlines = [block.element for block in _headlines(page.title, page.blocks)]
+    headed = _summed_upward(page, Counter([*headlines, *(each for each in page.elements if each.tag == "main")]))
+    sections = _sections(page)
+
+    furniture = {*_appendices(page), *_nested_articles(page), *_link_boxes(page)}.difference(headed)
+    in_article, in_its_header = set(), set()
+    for element in page.elements[1:]:
+        parent = element.parent
+        if element.mark > Mark.NONE or parent in in_article:
             in_article.add(element)
-        if element.parent in furniture:
+        if parent in furniture:
             furniture.add(element)
-        elif element.parent in in_its_header or (element.mark == Mark.HEADER and element in in_article):
+        elif parent in in_its_header or element.mark == Mark.ARTICLE_HEADER:
+            in_its_header.add(element)
+        elif element.mark == Mark.HEADER and (parent in in_article or parent in sections):
             in_its_header.add(element)
         elif element.mark < Mark.NONE:
             wraps = headed[element] and 2 * text[element] > text[page.elements[0]]
@@ -75,13 +97,68 @@ def _furniture(page: Page) -> set[Element]:
     return furniture | {element for element in in_its_header if element.tag not in HEADINGS}
 
 
+def _sections(page: Page) -> set[Element]:
+    """The parts of a page whose header is their own and not the site's: sections, and what holds full paragraphs."""
+    paragraphs = (block.element for block in page.blocks if block.element.tag == "p" and len(block.text) >= _LEAD_CHARS)
+    holders = {each.parent for each in paragraphs if each.parent.tag not in _WHOLE_PAGE}
+    return holders.union(each for each in page.elements if each.tag == "section")
+
+
+def _appendices(page: Page) -> Iterator[Element]:
+    """Headings such as "3 comments", and the elements that follow them up to the next heading of their rank."""
+    headings = (block for block in page.blocks if block.element.tag in _SUBHEADINGS)
+    openers = {block.element for block in headings if _APPENDIX_HEADING.fullmatch(block.text)}
+    ranks: dict[Element, str] = {}
+    for element in page.elements if openers else ():
+        if element.tag in HEADINGS and element.tag <= ranks.get(element.parent, ""):
+            del ranks[element.parent]
+        if element in openers:
+            ranks.setdefault(element.parent, element.tag)
+        if element.parent in ranks:
+            yield element
+
+
+def _nested_articles(page: Page) -> Iterator[Element]:
+    """Articles inside one whose own paragraphs have begun, which is how HTML marks comments on it."""
+    enclosing, begun = {}, set()
+    for element in page.elements:
+        outer = enclosing.get(element.parent)
+        enclosing[element] = element if element.tag == "article" else outer if element.mark >= Mark.NONE else None
+        if element.tag == "p" and outer:
+            begun.add(outer)
+        elif element.tag == "article" and outer in begun:
+            yield element
+
+
+def _link_boxes(page: Page) -> set[Element]:
+    """Divisions that hold nothing but a heading and the links that it announces."""
+    titled = {block.element.outer for block in page.blocks if block.element.tag in _SUBHEADINGS}
+    if not titled:
+        return titled
+    lines = [block for block in page.blocks if block.element.tag not in HEADINGS]
+    every = _summed_upward(page, Counter(block.element for block in lines))
+    linked = _summed_upward(page, Counter(block.element for block in lines if block.link_share == 1))
+    return {element for element in titled if linked[element] == every[element] > 1}
+
+
+def _headlines(title: str, blocks: list[Block]) -> list[Block]:
+    """The top headings, and those that the page's title quotes."""
+    headings = (block for block in blocks if block.element.tag in HEADINGS)
+    return [block for block in headings if block.element.tag == "h1" or block.text in title]
+
+
 def _headline(title: str, blocks: list[Block]) -> Element | None:
-    """The longest of the top headings and those that the page's title quotes. A site's name is usually shorter."""
-    headings = [block for block in blocks if block.element.tag in HEADINGS]
-    candidates = [block for block in headings if block.element.tag == "h1" or block.text in title]
+    """The longest of the ``_headlines``. A site's name is usually shorter."""
+    candidates = _headlines(title, blocks)
     return max(candidates, key=lambda block: len(block.text)).element if candidates else None
 
 
+def _is_lead(element: Element, headline: Element, length: float) -> bool:
+    """Whether an element of the opening introduces the article, although it stands outside its body."""
+    is_prose = (element.tag == "p" and length >= _LEAD_CHARS) or bool(_PROSE_NAME.search(element.classes))
+    return is_prose and element.outer is headline.outer
+
+
 def _opening(blocks: list[Block], headline: Element | None) -> list[Element]:
     """The headline and the two blocks after it, of which the first may be a byline. Another top heading ends them."""
     elements = list(dropwhile(lambda element: element is not headline, (block.element for block in blocks)))
@@ -126,15 +203,16 @@ def _insets(own: Counter[Element], parts: Collection[Element]) -> set[Element]:
     """Divisions of bare text with a class of their own, where the prose is mostly in paragraphs: labels and adverts."""
     by_class = _added_up((element.classes, amount) for element, amount in own.items() if element.tag == "div")
     fair_share = own.total() / 5
-    minor = {classes for classes, amount in by_class.items() if classes and amount < fair_share}
+    minor = {name for name, amount in by_class.items() if name and amount < fair_share and not _PROSE_NAME.search(name)}
     return {element for element in own if element.tag == "div" and element.classes in minor}.difference(parts)
 
 
 def _holder(element: Element) -> Element:
-    """The division that a paragraph, heading or list item stands in."""
+    """The division that a paragraph, heading, list item or quotation stands in."""
     for _ in range(4):
-        if element.tag in _TEXT_TAGS:
-            element = element.outer
+        if element.tag not in _TEXT_TAGS and not _PROSE_NAME.search(element.classes):
+            break
+        element = element.outer
     return element
 
 

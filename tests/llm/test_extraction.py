@@ -18,6 +18,7 @@ ONE, TWO, OTHER = (prose(seed, 40).capitalize() + "." for seed in range(3))
 STORY = f"<h1>The headline</h1><p>{ONE}</p><p>Yes</p><h2>Part two</h2><p>{TWO}</p>"
 STORY_TEXT = f"The headline\n{ONE}\nYes\nPart two\n{TWO}"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
+MENU, BODY = f"<div><ul>{LINKS}</ul></div>", STORY.removeprefix("<h1>The headline</h1>")
 
 LAYOUTS = {
     "semantic tags": f"""<!DOCTYPE html><html><head><title>Site</title><script>var end = "</p>";</script></head><body>
@@ -57,6 +58,34 @@ LAYOUTS = {
         <div class="k2"><h3>Replies</h3>{f'<div class="k3"><b>someone</b><p>{OTHER}</p></div>' * 3}</div></main>""",
     "nameless sections": f"""<div><ul>{LINKS}</ul></div><div><div><h1>The headline</h1><p>{ONE}</p><p>Yes</p></div>
         <div><h2>Part two</h2><p>{TWO}</p></div></div><div>&copy; Someone</div>""",
+    "a named header beside the body": f"""{MENU}<div class="post-header"><h1>The headline</h1><p>By someone</p></div>
+        <div class="post-body">{BODY}</div>""",
+    "a header among the paragraphs": f"{MENU}<div><header><h1>The headline</h1></header>{BODY}</div>",
+    "the site's header and a section's": f"""<header><h1>A long name of the site</h1>{MENU}</header>
+        <section><header><h1>The headline</h1></header><div>{BODY}</div></section>""",
+    "headings that are called headers": f"""{MENU}<div><h1 class="page-header">The headline</h1><p>{ONE}</p>
+        <table><tr class="header"><th>Yes</table><h2 class="section-header">Part two</h2><p>{TWO}</p></div>""",
+    "inline adverts, tags and decoration": f"""<article>{STORY}<ins class="adsbygoogle">{OTHER}</ins>
+        <span class="ad">Buy now.</span><p class="tags">Tags: news</p><p aria-hidden="true">{OTHER}</p></article>""",
+    "comments as articles in the article": f"""<article>{STORY}
+        <div>{f"<article><p>{OTHER}</article>" * 3}</div></article>""",
+    "nameless comments in the article": f"""<article>{STORY}
+        <div><h3>3 comments</h3>{f"<div><b>someone</b><p>{OTHER}</p></div>" * 3}</div></article>""",
+    "comments after the last paragraph": f"""{MENU}
+        <div>{STORY}<h3>Kommentare (9)</h3><ol>{f"<li>{OTHER}" * 9}</ol></div>""",
+    "other articles between two parts": f"""<article>
+        {STORY.replace("<h2>", f"<h3>Read also:</h3><h4>Another story</h4><p>{OTHER}</p><h2>")}</article>""",
+    "a box of links in the article": f"<article>{STORY}<div><h3>Worth a look</h3><ul>{LINKS}</ul></div></article>",
+    "a wrapper around a lesser headline": f"""<title>The headline</title>{MENU}<div class="content-sidebar-wrap">
+        <article>{STORY.replace("h1", "h2")}</article><div class="sidebar">{OTHER}</div></div>""",
+    "an article that is open for comments": f"""<article class="post comments-open">{STORY}</article>
+        <div id="comments">{f"<p>{OTHER}</p>" * 9}</div>""",
+    "paragraphs directly in the body": f"<body>{MENU}{STORY}<div>{OTHER}</div><div>&copy; Someone</div></body>",
+    "a lead and a quotation in divisions": f"""{MENU}<div><h1>The headline</h1><div class="lead">{ONE}</div>
+        <div class="text"><div class="pull-quote">Yes</div><h2>Part two</h2><p>{TWO}</p></div></div>""",
+    "a linked headline and a linked logo": f"""<h1><a href="/">A long name of the site</a></h1>{MENU}
+        <div class="k1"><h1><a href="/story">The headline</a></h1>{BODY}</div>
+        <div class="k2">{f"<p>{OTHER}</p>" * 5}</div>""",
 }
 
 
