@@ -25,7 +25,7 @@ SITE_POLICY = (
     ("com", "/de/", urls.BLOCK),
 )
 # Words that give away gambling, pill and adult spam. They block a URL on which the policy is silent.
-SPAM_PATTERNS = ("^betting^", "^casino^", "^pills^", "^porn^", "^viagra^", "^xxx^")
+SPAM_PATTERNS = ("^bets^", "^betting^", "^casino^", "^pills^", "^porn^", "^viagra^", "^xxx^")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
