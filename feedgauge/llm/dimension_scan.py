@@ -12,6 +12,8 @@ import numpy as np
 _LLOYD_STEPS = 10
 _TRIAL_QUERIES = 300
 _ROWS_AT_ONCE = 1024
+_VALUES_AT_ONCE = 1 << 21
+_DENSE_SHARE = 1 / 16
 # Rotating a vector rounds it by about this share of its length, which must not decide a tie.
 _ROUNDING = 1e-12
 
@@ -58,6 +60,16 @@ def _remoteness(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", others, others) - 2 * points @ others.T
 
 
+@dataclass(frozen=True)
+class Probes:
+    """The queries that scan a shard together: ids, original and rotated vectors, and how far each still looks."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    rotated: np.ndarray
+    bounds: np.ndarray
+
+
 @dataclass(frozen=True)
 class Shard:
     """Part of one list: ids, original vectors, and the rotated vectors as consecutive blocks of columns."""
@@ -66,32 +78,52 @@ class Shard:
     vectors: np.ndarray
     blocks: Sequence[np.ndarray]
 
-    def survivors(self, rows: np.ndarray, rotated: np.ndarray, bound: float, confidence: float) -> np.ndarray:
-        """The ``rows`` that no test has shown to be farther than ``bound`` from a rotated query."""
-        limit, partial, seen = bound + _ROUNDING * np.linalg.norm(rotated), np.zeros(len(rows)), 0
+    def survivors(
+        self, part: slice, rotated: np.ndarray, bounds: np.ndarray, confidence: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a rotated query and a row in ``part`` that no test has shown to be beyond that query's bound."""
+        limits, candidates = bounds + _ROUNDING * np.linalg.norm(rotated, axis=1), np.arange(len(self.ids))[part]
+        asking, rows = np.indices((len(rotated), len(candidates))).reshape(2, -1)
+        partial, seen = np.zeros(len(rows)), 0
         for block in self.blocks:
-            gaps = block[rows] - rotated[seen : seen + block.shape[1]]
-            partial += np.einsum("ij,ij->i", gaps, gaps)
+            partial += _squared_gaps(rotated[:, seen : seen + block.shape[1]], block[part], asking, rows)
             seen += block.shape[1]
-            share = min(1, np.sqrt(seen / len(rotated)) * (1 + confidence / np.sqrt(seen)))
-            plausible = partial <= (limit * (share + _ROUNDING)) ** 2
-            rows, partial = rows[plausible], partial[plausible]
-        return rows
-
-    def nearest(
-        self, own_id: int, query: np.ndarray, rotated: np.ndarray, bound: float, count: int, confidence: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact distances of up to ``count`` nearest survivors. The bound tightens as they are found."""
-        ids, distances = self.ids[:0], np.zeros(0)
-        candidates = np.flatnonzero(self.ids != own_id)
-        start, size = 0, _ROWS_AT_ONCE if np.isfinite(bound) else 4 * count
-        while start < len(candidates):
-            rows = self.survivors(candidates[start : start + size], rotated, bound, confidence)
-            ids = np.append(ids, self.ids[rows])
-            distances = np.append(distances, np.sqrt(((self.vectors[rows] - query) ** 2).sum(axis=1)))
-            best = np.lexsort((ids, distances))[:count]
-            ids, distances = ids[best], distances[best]
-            if len(best) == count:
-                bound = min(bound, distances[-1])
-            start, size = start + size, _ROWS_AT_ONCE
-        return ids, distances
+            share = min(1, np.sqrt(seen / rotated.shape[1]) * (1 + confidence / np.sqrt(seen)))
+            plausible = np.flatnonzero(partial <= np.square(limits * (share + _ROUNDING))[asking])
+            asking, rows, partial = asking[plausible], rows[plausible], partial[plausible]
+        return asking, candidates[rows]
+
+    def nearest(self, probes: Probes, count: int, confidence: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query id, id and exact distance of up to ``count`` nearest survivors of each query, other than itself.
+
+        The rows are scanned in growing parts, and what one part yields tightens the bounds for the next.
+        """
+        askers, ids, distances = np.zeros(0, np.intp), self.ids[:0], np.zeros(0)
+        bounds, largest = probes.bounds.copy(), max(1, _VALUES_AT_ONCE // probes.vectors.size)
+        start, size = 0, largest if np.isfinite(bounds).all() else min(4 * count, largest)
+        while start < len(self.ids):
+            asking, rows = self.survivors(slice(start, start + size), probes.rotated, bounds, confidence)
+            is_other = self.ids[rows] != probes.ids[asking]
+            asking, rows = asking[is_other], rows[is_other]
+            exact = np.linalg.norm(self.vectors[rows] - probes.vectors[asking], axis=1)
+            askers, ids, distances = map(np.append, (askers, ids, distances), (asking, self.ids[rows], exact))
+
+            order = np.lexsort((ids, distances, askers))
+            ranks = np.arange(len(order)) - np.searchsorted(askers[order], askers[order])
+            best, last = order[ranks < count], order[ranks == count - 1]
+            np.minimum.at(bounds, askers[last], distances[last])
+            askers, ids, distances = askers[best], ids[best], distances[best]
+            start, size = start + size, min(2 * size, largest)
+        return probes.ids[askers], ids, distances
+
+
+def _squared_gaps(points: np.ndarray, others: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The squared distance of each pair ``points[one], others[other]``.
+
+    While many pairs are left, a matrix product is cheaper than fetching their rows. It is rounded downward, so
+    that cancellation never abandons a candidate.
+    """
+    if len(one) < _DENSE_SHARE * len(points) * len(others):
+        return np.square(points[one] - others[other]).sum(axis=1)
+    lengths = np.add.outer(*((1 - _ROUNDING) * np.square(side).sum(axis=1) for side in (points, others)))
+    return (lengths - 2 * points @ others.T)[one, other]

@@ -16,13 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.llm.dimension_scan import Quantiser, Shard, home_lists, probe_order
+from feedgauge.llm.dimension_scan import Probes, Quantiser, Shard, home_lists, probe_order
 from feedgauge.llm.selection import smallest, uniform
 from feedgauge.workspace import stored, superseding
 
 NEIGHBOURS = 10
 
 _HITS = "query_id long, vec_id long, score double"
+_HIT_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 1024
 
 
@@ -133,13 +134,13 @@ def _scanned(index: VectorIndex, probes: DataFrame) -> DataFrame:
     groups = _per_list(np.array([-(-demand.get(n, 0) // search.group_queries) for n in range(len(index.sizes))]))
 
     def scan(members: pa.Table, asked: pa.Table) -> pa.Table:
+        if not (members.num_rows and asked.num_rows):
+            return _HIT_SCHEMA.empty_table()
         blocks = [_matrix(members[name]) for name in members.column_names if name.startswith("block_")]
         shard = Shard(members["vec_id"].to_numpy(), _matrix(members["vector"]), blocks)
-        query_ids, vectors = asked["query_id"].to_numpy(), _matrix(asked["query"])
-        queries = zip(query_ids, vectors, vectors @ rotation, asked["bound"].to_numpy())
-        ids, scores = zip(*(shard.nearest(*query, search.neighbours, search.confidence) for query in queries))
-        columns = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
+        vectors = _matrix(asked["query"])
+        queries = Probes(asked["query_id"].to_numpy(), vectors, vectors @ rotation, asked["bound"].to_numpy())
+        return pa.table(list(shard.nearest(queries, search.neighbours, search.confidence)), schema=_HIT_SCHEMA)
 
     def dealt(rows: DataFrame, **places: Column) -> DataFrame:
         # A cell costs far more than its bytes suggest, so Spark must not merge partitions by their size.

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from feedgauge.llm import queries
-from feedgauge.llm.dimension_scan import Shard
+from feedgauge.llm.dimension_scan import Probes, Shard
 from feedgauge.llm.neighbours import Search, nearest_neighbours
 from tests.llm.corpus import sample_rows, table_of
 from tests.tables import assert_same_rows, rows_of, sample_folder
@@ -65,6 +65,24 @@ def test_the_first_block_abandons_most_far_candidates_and_no_near_one():
     vectors = np.random.default_rng(1).normal(size=(2000, 128))
     vectors *= np.repeat([1.0, 2.5], 1000)[:, None] / np.linalg.norm(vectors, axis=1, keepdims=True)
     shard = Shard(np.arange(2000), vectors, [vectors[:, :16]])
-    left = shard.survivors(shard.ids, np.zeros(128), bound=1.1, confidence=2.1)
+    origin, bounds = np.zeros((1, 128)), np.array([1.1])
+    _, left = shard.survivors(slice(None), origin, bounds, confidence=2.1)
     assert (left < 1000).sum() == 1000 and (left >= 1000).sum() < 100
-    assert len(shard.survivors(shard.ids, np.zeros(128), bound=1.1, confidence=math.inf)) > 1800
+    assert len(shard.survivors(slice(None), origin, bounds, confidence=math.inf)[1]) > 1800
+
+
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_a_scan_without_tests_is_exact_among_ties_and_far_from_the_origin(offset):
+    vectors = np.random.default_rng(2).integers(3, size=(700, 12)) + float(offset)
+    ids = np.random.default_rng(3).permutation(700)
+    shard = Shard(ids, vectors, np.split(vectors, 3, axis=1))
+    found = shard.nearest(Probes(ids[:40], vectors[:40], vectors[:40], np.full(40, math.inf)), 10, math.inf)
+    expected = plain_neighbours(list(zip(ids, vectors)), list(ids[:40]))
+    assert list(zip(*found[:2])) == [row[::2] for row in expected]
+
+
+def test_cells_without_vectors_or_without_queries_lose_nothing(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(9, 3)).tolist()))
+    vectors = vectors_of(spark, rows)
+    found = nearest_neighbours(vectors, vectors, Search(shard_rows=1, group_queries=1))
+    assert_same_rows(found, plain_neighbours(rows, list(range(9))))
