@@ -27,6 +27,10 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.buffer.pageSize": "2m",
+    # One shuffle file per task, rather than one per partition that are then joined.
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    # The local file system keeps a checksum of every file by itself.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.streaming.checkpointFileManagerClass": (
