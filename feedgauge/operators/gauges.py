@@ -11,8 +11,12 @@ from feedgauge.operators.long_series import MAX_SERIES_ROWS, positioned
 from feedgauge.operators.series import NODE_METRIC, resolve_readings
 from feedgauge.operators.sessions import merge_runs
 from feedgauge.operators.skew import look_up
+from feedgauge.operators.task_sizes import tasks_for
 from feedgauge.workspace import stored
 
+# The task that looks for runs holds each of its readings in two sorts and four hash tables.
+RUN_TASK_READINGS = 150_000
+
 
 def fleet_outliers(
     readings: DataFrame, fence_width: float = DEFAULT_DETECTOR.fence_width, min_nodes: int = 5
@@ -40,7 +44,7 @@ def stuck_gauges(readings: DataFrame, min_points: int = 8, max_rows: int = MAX_S
     A frozen gauge never leaves its band, and so hides whatever happens to the node. Only another value ends a run;
     a missing reading doesn't. A run at zero ``is_idle``, which for some gauges is just rest.
     """
-    points = positioned(resolve_readings(readings), NODE_METRIC, max_rows)
+    points = positioned(resolve_readings(readings), NODE_METRIC, max_rows, tasks_for(readings, RUN_TASK_READINGS))
     # On a clock that ticks once per reading, equal readings are one tick apart exactly if none lies between them.
     ticks = points.withColumn("tick", from_epoch_micros(F.col("position")))
     measures = {"first_ts": (F.min, F.col("ts")), "last_ts": (F.max, F.col("ts")), "points": (F.sum, F.lit(1))}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import quotient
 from feedgauge.operators.skew import broadcast_if_small
+from feedgauge.operators.task_sizes import tasks_for
 from feedgauge.workspace import stored
 
 MAX_SERIES_ROWS = 50_000
@@ -74,14 +75,22 @@ def numbered(points: DataFrame, keys: Sequence[str], order: Sequence[str], max_r
     return placed.drop("part", "offset")
 
 
-def positioned(points: DataFrame, keys: Sequence[str], max_rows: int = MAX_SERIES_ROWS) -> DataFrame:
-    """The points that have a value, each with its ``position`` among those of its series, in time order."""
+def positioned(
+    points: DataFrame, keys: Sequence[str], max_rows: int = MAX_SERIES_ROWS, tasks: int | None = None
+) -> DataFrame:
+    """The points that have a value, each with its ``position`` among those of its series, in time order.
+
+    They are spread over ``tasks`` partitions, by default as many as their count calls for. Equal values of a series
+    share a partition, so steps that group them stay in those tasks.
+    """
+    tasks = tasks or tasks_for(points)
     short, long = split_by_length(points, keys, max_rows)
     position = (F.row_number().over(Window.partitionBy(*keys).orderBy("ts")) - 1).cast("long")
-    whole = short.dropna(subset="value").withColumn("position", position)
+    whole = short.dropna(subset="value").repartition(tasks, *keys).withColumn("position", position)
     if long is None:
         return whole
-    return whole.unionByName(numbered(long.dropna(subset="value"), keys, ["ts"], max_rows).drop("length"))
+    in_ranges = numbered(long.dropna(subset="value"), keys, ["ts"], max_rows).drop("length")
+    return whole.unionByName(in_ranges).repartition(tasks, *keys, "value")
 
 
 def time_blocks(points: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:

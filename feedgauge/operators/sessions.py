@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import HOUR, start_of
 from feedgauge.operators.activity import is_like, is_view
+from feedgauge.operators.task_sizes import tasks_for
 
 # An aggregate that can be applied to its own results, such as a sum, and the value it aggregates.
 Measure = tuple[Callable[[Column], Column], Column]
 
 
 def merge_runs(
-    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, measures: Mapping[str, Measure]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: timedelta,
+    measures: Mapping[str, Measure],
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per run of a key's rows in which each comes at most ``gap`` after the one before.
 
     The result has ``keys``, ``first_<time>``, ``last_<time>`` and the measures. Rows in one slot as
     wide as the gap always share a run, so they are merged before the shuffle. The window that links
-    slots then sees at most one row per slot, however busy the key is.
+    slots then sees at most one row per slot, however busy the key is. Where the slots are many,
+    ``tasks`` says how many tasks share the linking.
     """
     first, last = f"first_{time}", f"last_{time}"
     slots = rows.groupBy(*keys, start_of(time, gap)).agg(
@@ -28,6 +35,8 @@ def merge_runs(
         F.max(time).alias(last),
         *(merge(value).alias(name) for name, (merge, value) in measures.items()),
     )
+    if tasks is not None:
+        slots = slots.repartition(tasks, *keys)
     in_order = Window.partitionBy(*keys).orderBy(first)
     after_gap = F.col(first) - F.lag(last).over(in_order) > F.lit(gap)
     runs = slots.withColumn("starts", after_gap).withColumn("run", F.count_if("starts").over(in_order))
@@ -46,7 +55,7 @@ def feed_sessions(feed: DataFrame, gap: timedelta = timedelta(minutes=30)) -> Da
         "views": (F.sum, F.when(is_view(), 1).otherwise(0)),
         "likes": (F.sum, F.when(is_like(), 1).otherwise(0)),
     }
-    return merge_runs(feed.dropna(subset=["user_id", "time"]), ["user_id"], "time", gap, measures)
+    return merge_runs(feed.dropna(subset=["user_id", "time"]), ["user_id"], "time", gap, measures, tasks_for(feed))
 
 
 def alert_episodes(verdicts: DataFrame, keys: Sequence[str], gap: timedelta = HOUR) -> DataFrame:

@@ -10,6 +10,7 @@ from feedgauge.operators import gauges, monitoring
 from feedgauge.operators.distributions import exact_quantiles
 from feedgauge.sources.schemas import READINGS
 from tests.tables import QUARTER, assert_same_rows, at, frame
+from tests.test_plan_shapes import shuffle_sizes
 
 START = at("2025-01-01")
 
@@ -59,3 +60,17 @@ def test_only_another_value_ends_a_stuck_run(spark):
         gauges.stuck_gauges(readings.where(every_seventh_missing)).drop("metric"),
         [(node, value, START + QUARTER * a, START + QUARTER * b, size, value == 0) for node, value, a, b, size in runs],
     )
+
+
+@pytest.mark.parametrize("first_length", [100, 60_000])
+def test_more_readings_get_more_tasks_to_find_their_runs(spark, configure, first_length):
+    configure("spark.sql.shuffle.partitions", 1)
+    readings = spark.range(320_000).selectExpr(
+        f"if(id < {first_length}, 0, id div 100) AS node_id",
+        "'load' AS metric",
+        f"TIMESTAMP_NTZ '{START}' + if(id < {first_length}, id, id % 100) * INTERVAL 15 MINUTE AS ts",
+        "double(if(id % 160000 < 10, 0.5, id)) AS value",
+    )
+    runs = gauges.stuck_gauges(readings.withColumn("received_at", readings.ts))
+    assert max(map(len, shuffle_sizes(runs))) == 3
+    assert_same_rows(runs, [(node, "load", 0.5, START, START + QUARTER * 9, 10, False) for node in (0, 1600)])

@@ -137,6 +137,16 @@ def worst_imbalance(result: DataFrame) -> float:
     return max(max(sizes) * len(sizes) / sum(sizes) for sizes in shuffle_sizes(result) if sum(sizes) > 100_000)
 
 
+def test_a_larger_feed_gets_more_tasks_to_link_its_sessions(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    feed = spark.range(1_200_000).selectExpr(
+        "id % 100 AS user_id", "'view' AS action", "TIMESTAMP_NTZ '2025-01-01' + id % 3 * INTERVAL 1 HOUR AS time"
+    )
+    visits = sessions.feed_sessions(feed).select("user_id", "events")
+    assert max(map(len, shuffle_sizes(visits))) == 3
+    assert_same_rows(visits, [(user, 4000) for user in range(100)] * 3)
+
+
 HOT_THIRDS = {
     "one user on one post": ("7", "7", "id * 8"),
     "one bucket": ("id", "id", "id % 900"),
