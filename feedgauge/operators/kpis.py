@@ -9,6 +9,7 @@ from feedgauge.functions.clock import DAY, start_of
 from feedgauge.functions.numbers import ratio
 from feedgauge.operators.activity import has_user, is_like, is_view, sums, view_and_like_counts
 from feedgauge.operators.periods import on_day, per_day, trailing_days
+from feedgauge.operators.task_sizes import tasks_for
 
 FEED_METRICS = ("dau", "likes", "views", "ctr")
 REPORT_TIME_OF_DAY = timedelta(hours=11)
@@ -70,11 +71,12 @@ def kpi_cube(feed: DataFrame, users: DataFrame) -> DataFrame:
     ``rolled_up`` adds :data:`CUBE_FLAGS` for the columns that are summed over, which tells a total
     from a slice whose value is null. A user may appear under several systems and countries, so those
     are rolled up per user. A user has one channel, so that is rolled up on the small result.
+    A task holds four rows for each visit of its users, so the number of tasks follows the size of the feed.
     """
     cell = ("day", "rolled_up", *CUBE_FLAGS)
     visits = (
         per_day(feed, ["user_id", "os", "country"], *view_and_like_counts())
-        .repartition("user_id")
+        .repartition(tasks_for(feed), "user_id")
         .join(users.select("user_id", "acquired_via"), "user_id", "left")
         .withColumn("rolled_up", F.lit(0))
     )

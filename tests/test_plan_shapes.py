@@ -147,6 +147,25 @@ def test_a_larger_feed_gets_more_tasks_to_link_its_sessions(spark, configure):
     assert_same_rows(visits, [(user, 4000) for user in range(100)] * 3)
 
 
+def test_a_larger_feed_gets_more_tasks_to_roll_up_its_users(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    feed = spark.range(1_200_000).selectExpr(
+        "id % 1000 AS user_id",
+        "if(id % 5 = 0, 'like', 'view') AS action",
+        "TIMESTAMP_NTZ '2025-01-01' AS time",
+        "if(id < 300000, 'ios', 'android') AS os",
+        "'Ostrand' AS country",
+    )
+    cube = kpis.kpi_cube(feed, spark.range(1000).selectExpr("id AS user_id", "'organic' AS acquired_via"))
+    assert max(map(len, shuffle_sizes(cube))) == 3
+    assert {(row.os, row.dau, row.views, row.likes) for row in cube.collect()} == {
+        ("ios", 1000, 240_000, 60_000),
+        ("android", 1000, 720_000, 180_000),
+        (None, 1000, 960_000, 240_000),
+    }
+
+
 HOT_THIRDS = {
     "one user on one post": ("7", "7", "id * 8"),
     "one bucket": ("id", "id", "id % 900"),
