@@ -12,6 +12,8 @@ from feedgauge.functions.numbers import total
 from feedgauge.operators.activity import is_like, is_view
 from feedgauge.operators.kpis import feed_counts, with_ctr
 from feedgauge.operators.periods import per_day, per_slot, timed_between
+from feedgauge.operators.skew import has_hot_key
+from feedgauge.operators.task_sizes import tasks_for
 
 # Feed rows that agree in these columns are one event. Merging them sorts the log, which is quickest by time.
 EVENT_IDENTITY = ("time", "user_id", "post_id", "action")
@@ -34,14 +36,26 @@ def _quality(log: DataFrame, name: str, is_odd: Column, late_after: timedelta) -
         "future_rows": time > received,
         "late_rows": received - time > F.lit(late_after),
     }
-    distinct_rows = log.groupBy(log.columns).agg(F.count("*").alias("copies"))
-    return distinct_rows.groupBy(F.lit(name).alias("log_name"), day_of(received).alias("arrival_day")).agg(
+    return _distinct_rows(log).groupBy(F.lit(name).alias("log_name"), day_of(received).alias("arrival_day")).agg(
         F.sum("copies").alias("row_count"),
         *(total("copies", fault).alias(label) for label, fault in faults.items()),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
     )
 
 
+def _distinct_rows(log: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``.
+
+    Nearly all rows are distinct, so merging them before the shuffle would hold a whole input split in memory and
+    save nothing. They are spread first. Only the few rows whose copies would crowd a task are merged where they lie.
+    """
+    # Copies share their arrival time, so that one column usually shows that no row is hot.
+    is_hot = has_hot_key(log.where(has_hot_key(log, ["received_at"])), log.columns)
+    copies = F.count("*").alias("copies")
+    usual = log.where(~is_hot).repartition(tasks_for(log), *log.columns).groupBy(log.columns).agg(copies)
+    return usual.unionByName(log.where(is_hot).groupBy(log.columns).agg(copies))
+
+
 def silence_gaps(events: DataFrame, keys: Sequence[str], start: datetime, end: datetime) -> DataFrame:
     """``keys, gap_start, gap_end, buckets``: each run of buckets in which a key has no row.
 

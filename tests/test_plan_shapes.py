@@ -221,3 +221,28 @@ def test_only_a_table_that_was_counted_as_small_is_broadcast(spark, configure, s
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     joined = spark.range(10).join(broadcast_if_small(spark.range(size)), "id")
     assert ("Broadcast" in final_plan(joined)) == (size <= BROADCAST_ROWS)
+
+
+def log_of(spark, size: int, event: str) -> DataFrame:
+    """Rows that serve as either log; those with the same ``event``, an expression of ``id``, are copies."""
+    return spark.range(size).selectExpr(
+        f"nullif({event}, 0) AS user_id",
+        "7 AS receiver_id",
+        "'view' AS action",
+        "TIMESTAMP_NTZ '2025-01-01' AS time",
+        f"TIMESTAMP_NTZ '2025-01-01' + ({event}) % 60 * INTERVAL 1 SECOND AS received_at",
+    )
+
+
+def test_a_larger_log_gets_more_tasks_to_find_its_repeats(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    report = quality.log_quality(log_of(spark, 1_200_000, "id % 1100000"), log_of(spark, 0, "id")).drop("arrival_day")
+    assert max(map(len, shuffle_sizes(report))) == 3
+    assert_same_rows(report, [("feed", 1_200_000, 2, 0, 0, 0, 0, 100_000)])
+
+
+def test_a_flood_of_one_row_is_counted_exactly_without_crowding_a_task(spark):
+    log = log_of(spark, 150_000, "if(id % 3 = 0, 0, id)")
+    report = quality.log_quality(log, log).drop("arrival_day")
+    assert worst_imbalance(report) < 1.1
+    assert_same_rows(report, [(name, 150_000, 50_000, 0, 0, 0, 0, 49_999) for name in ("feed", "message")])
