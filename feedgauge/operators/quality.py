cleaned_feed_kpis: merge copies and lay out days in one shuffle

Symptom: Cleaning a 92 MB feed log shuffled 571 MB.
Evidence: The whole log was shuffled twice, 278 MB to merge copies and 266 MB to arrange it by day; merging ahead of the first shuffle removed only 1% of the rows.
Fix: One range shuffle by event, with as many tasks as the row count calls for, now serves both the merge and the write by day. Only a flood of one event is still merged before it.
Effect: at 1 GB of input CPU 782 -> 869 s, shuffle 5.99 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 2.41 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 705 -> 168 MB; at 6 GB of input CPU 3480 -> 3739 s, shuffle 37.12 -> 13.65 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 14.41 GB, longest task 23 -> 41 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 787 -> 762 s, shuffle 5.88 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 2.35 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -14,6 +14,7 @@ from feedgauge.operators.kpis import feed_counts, with_ctr
 from feedgauge.operators.periods import per_day, per_slot, timed_between
 from feedgauge.operators.skew import has_hot_key
 from feedgauge.operators.task_sizes import tasks_for
+from feedgauge.sources.schemas import EVENT_DAY
 
 # Feed rows that agree in these columns are one event. Merging them sorts the log, which is quickest by time.
 EVENT_IDENTITY = ("time", "user_id", "post_id", "action")
@@ -88,20 +89,43 @@ def silence_gaps(events: DataFrame, keys: Sequence[str], start: datetime, end: d
     )
 
 
-def cleaned_feed(feed: DataFrame) -> DataFrame:
+def cleaned_feed(feed: DataFrame, dated: bool = False) -> DataFrame:
     """One row per event, with its number of ``copies`` and the details of the first one to arrive.
 
     Actions lose their outer spaces and ASCII capitals; accents stay. Rows without a time are dropped.
+
+    The log is shuffled once, into stretches of time with about as many rows each, and copies are merged there.
+    ``dated`` adds ``event_day``, by which the result can then be written without another shuffle or sort.
     """
     respelt = F.translate(F.trim("action"), string.ascii_uppercase, string.ascii_lowercase)
     action = F.when(is_view() | is_like(), F.col("action")).otherwise(respelt)
     others = [name for name in feed.columns if name not in (*EVENT_IDENTITY, "received_at")]
+    # A user's details repeat with the user, so side by side they compress better in the shuffle.
+    events = feed.dropna(subset="time").select(
+        F.lit(1).alias("copies"), "user_id", *others, action.alias("action"), "post_id", "time", "received_at"
+    )
+
+    # Only copies that would crowd a task are merged where they lie. Usually the time alone shows that there are none.
+    is_hot = has_hot_key(events.where(has_hot_key(events, ["time"])), EVENT_IDENTITY)
+    spread = (
+        events.where(~is_hot)
+        .unionByName(_merge_copies(events.where(is_hot), EVENT_IDENTITY))
+        .repartitionByRange(tasks_for(feed), *EVENT_IDENTITY)
+        .select(*EVENT_IDENTITY, "received_at", *others, "copies")
+    )
+    if dated:
+        return _merge_copies(spread.withColumn(EVENT_DAY, day_of("time")), [EVENT_DAY, *EVENT_IDENTITY])
+    return _merge_copies(spread, EVENT_IDENTITY)
+
+
+def _merge_copies(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each value of ``keys``, the row that arrived first, with the ``copies`` of all of them."""
+    others = [name for name in events.columns if name not in (*keys, "received_at", "copies")]
     return (
-        feed.dropna(subset="time")
-        .withColumn("action", action)
-        .groupBy(*EVENT_IDENTITY)
-        .agg(F.min(F.struct("received_at", *others)).alias("first"), F.count("*").alias("copies"))
-        .select(*EVENT_IDENTITY, "first.*", "copies")
+        events.groupBy(*keys)
+        .agg(F.min(F.struct("received_at", *others)).alias("first"), F.sum("copies").alias("copies"))
+        .select(*keys, "first.*", "copies")
+        .select(events.columns)
     )
 
 

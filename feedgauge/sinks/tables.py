@@ -18,18 +18,21 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def replace_partitions(
-    frame: DataFrame, path: str, partitions: Sequence[str], *, large: bool = False
+    frame: DataFrame, path: str, partitions: Sequence[str], *, large: bool = False, arranged: bool = False
 ) -> None:
     """Replace the partitions that ``frame`` has rows for, and leave all others untouched.
 
     Each partition becomes one file, which suits aggregates. Pass ``large`` when partitions grow with
     the logs: Spark then spreads a big one over as many tasks and files as its size calls for.
+    Pass ``arranged`` when each task already holds a few neighbouring partitions; the rows then stay where they are.
     """
-    if large:
-        arranged = frame.hint("rebalance", *partitions)
+    if arranged:
+        rows = frame
+    elif large:
+        rows = frame.hint("rebalance", *partitions)
     else:
-        arranged = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *partitions)
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *partitions)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partitions).parquet(path)
 
 

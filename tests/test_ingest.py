@@ -10,6 +10,7 @@ import pytest
 from feedgauge.jobs import ingest
 from feedgauge.jobs.ingest import EventLogs, clean_feed_log, ingest_lines
 from feedgauge.operators.kpis import feed_kpis_on
+from feedgauge.operators.skew import HOT_KEY_ROWS
 from feedgauge.sources.collector import parse_lines
 from feedgauge.sources.schemas import COLLECTOR_LINES, FEED
 from feedgauge.sources.tables import Warehouse
@@ -141,3 +142,41 @@ def test_the_cleaned_log_keeps_the_first_copy_of_each_event(spark, tmp_path):
     ]
     cleaned = clean_feed_log(spark, frame(spark, FEED, rows), str(tmp_path))
     assert_same_rows(cleaned.select("action", "os", "copies"), [("view", "first", 2), ("vïew", "other", 1)])
+
+
+@pytest.mark.parametrize("resent", [1, HOT_KEY_ROWS + 1])
+def test_copies_with_null_fields_merge_alike_however_many_there_are(spark, tmp_path, resent):
+    late, midnight = at("2025-03-02 23:59:59.999999"), at("2025-03-03")
+    rows = [
+        *[{"time": late, "os": "android", "received_at": ARRIVAL}] * resent,
+        {"time": late, "os": "web"},
+        {"time": late, "os": "ios"},
+        {"time": late, "action": ""},
+        {"time": late, "action": "  ", "os": "ios"},
+        {"time": late, "user_id": 5},
+        {"time": late, "post_id": 5},
+        {"time": midnight},
+    ]
+    cleaned = clean_feed_log(spark, frame(spark, FEED, rows), str(tmp_path))
+    assert_same_rows(
+        cleaned.select("event_day", "user_id", "post_id", "action", "os", "copies"),
+        [
+            (late.date(), None, None, None, "ios", resent + 2),
+            (late.date(), None, None, "", None, 2),
+            (late.date(), 5, None, None, None, 1),
+            (late.date(), None, 5, None, None, 1),
+            (midnight.date(), None, None, None, None, 1),
+        ],
+    )
+
+
+def test_copies_that_were_filed_under_other_days_are_still_one_event(spark, tmp_path):
+    feed = frame(spark, FEED, [{"user_id": 1, "action": "view", "time": ARRIVAL}])
+    misfiled = feed.selectExpr("*", "explode(array(DATE '2020-01-01', NULL)) AS event_day")
+    cleaned = clean_feed_log(spark, misfiled, str(tmp_path))
+    assert_same_rows(cleaned.select("event_day", "arrival_day", "copies"), [(ARRIVAL.date(), ARRIVAL.date(), 2)])
+
+
+@pytest.mark.parametrize("rows", [[], [{"user_id": 1, "received_at": ARRIVAL}]])
+def test_a_log_without_timed_rows_is_cleaned_to_nothing(spark, tmp_path, rows):
+    assert clean_feed_log(spark, frame(spark, FEED, rows), str(tmp_path)).isEmpty()

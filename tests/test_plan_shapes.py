@@ -246,3 +246,17 @@ def test_a_flood_of_one_row_is_counted_exactly_without_crowding_a_task(spark):
     report = quality.log_quality(log, log).drop("arrival_day")
     assert worst_imbalance(report) < 1.1
     assert_same_rows(report, [(name, 150_000, 50_000, 0, 0, 0, 0, 49_999) for name in ("feed", "message")])
+
+
+def test_the_cleaned_log_is_written_by_the_tasks_that_merged_its_copies(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 1)
+    feed = log_of(spark, 1_200_000, "id % 1100000").withColumnRenamed("receiver_id", "post_id")
+    cleaned = clean_feed_log(spark, feed, str(tmp_path))
+    assert len(cleaned.inputFiles()) == 3
+    assert_same_rows(quality.cleaned_kpis(cleaned).drop("day"), [(1_100_000, 100_000, 1_099_999, 1_100_000, 0, 0.0)])
+
+
+def test_one_shuffle_and_one_sort_merge_the_copies_and_order_the_days(spark, awkward_folder):
+    cleaned = quality.cleaned_feed(Warehouse(spark, awkward_folder).feed, dated=True)
+    text = final_plan(cleaned.sortWithinPartitions("event_day"))
+    assert (text.count("Exchange"), text.count("Sort [")) == (1, 1)
