like_attribution: match likes to views in one shuffle

Symptom: Matching the likes of a 92 MB feed log shuffled 372 MB.
Evidence: Every user and post was guarded as if it were hot. Cutting timelines into blocks made 8.7 million rows, shuffled once to merge instants (182 MB) and again to sort the blocks (190 MB).
Fix: A sketch finds the hot keys, and only those are merged and cut into blocks. All rows then share one shuffle, with as many tasks as the row count calls for. message_reply_times uses the same matching.
Effect: at 1 GB of input CPU 500 -> 438 s, shuffle 4.25 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.85 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 705 -> 51 MB; at 6 GB of input CPU 2430 -> 1669 s, shuffle 26.01 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 11.10 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 682 -> 439 s, shuffle 4.13 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.80 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 738 -> 51 MB.

@@ -9,48 +9,62 @@ from pyspark.sql import functions as F
 from feedgauge.functions.clock import DAY, HOUR, MICROSECOND, day_of, epoch_micros, from_epoch_micros, quotient
 from feedgauge.functions.numbers import total
 from feedgauge.operators.activity import is_like, is_view
+from feedgauge.operators.skew import has_hot_key
+from feedgauge.operators.task_sizes import tasks_for
 from feedgauge.workspace import checkpointed
 
 _MICROS_PER_SECOND = 1_000_000
 _SHORTEST_BLOCK = 2 * HOUR
 
+# A message is sorted as two events, by a task that also holds the histogram of their waits.
+REPLY_TASK_MESSAGES = 125_000
+
 
 def waits_since_mark(
-    events: DataFrame, keys: Sequence[str], within: timedelta, simultaneous: bool
+    events: DataFrame, keys: Sequence[str], within: timedelta, simultaneous: bool, tasks: int | None = None
 ) -> DataFrame:
     """For every probe, the microseconds since its key's latest mark; null beyond ``within``.
 
     ``events`` has ``keys``, a position ``at`` in microseconds, and ``is_mark``; the other rows are the
-    probes. The result is ``at, probes, wait`` per key and instant. ``simultaneous`` lets a mark match a
-    probe at the same instant.
+    probes. The result is ``at, probes, wait``, where a row stands for that many ``probes`` of one key and
+    instant. ``simultaneous`` lets a mark match a probe at the same instant.
 
-    No pairs are formed. Rows of one instant are merged before the shuffle, and each key's timeline is
-    cut into blocks, so a hot key spreads over many tasks. A block also receives the last mark of the
-    block before it, which is as far back as a match can lie.
+    No pairs are formed. The events are shuffled once and sorted by key, in ``tasks`` tasks or as many as their
+    count calls for. Only a hot key is merged and cut into blocks first, so that it spreads over many tasks.
+    """
+    at, probes, wait = F.col("at"), F.col("probes"), F.col("wait")
+    is_hot = has_hot_key(events, keys)
+    # From here on, a mark is a row without probes.
+    usual = events.where(~is_hot).select(
+        F.lit(0).alias("block"), F.when(F.col("is_mark"), 0).otherwise(1).alias("probes"), *keys, "at"
+    )
+    in_block = Window.partitionBy(*keys, "block").orderBy(at)
+    so_far = in_block.rangeBetween(Window.unboundedPreceding, 0 if simultaneous else -1)
+    return (
+        usual.unionByName(_merged_in_blocks(events.where(is_hot), keys, within))
+        .repartition(tasks or tasks_for(events), *keys, "block")
+        .withColumn("wait", at - F.max(F.when(probes == 0, at)).over(so_far))
+        .where(probes > 0)
+        .select("at", "probes", F.when(wait <= within // MICROSECOND, wait).alias("wait"))
+    )
+
+
+def _merged_in_blocks(events: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
+    """``keys, block, probes, at``: each key's timeline in blocks, with the marks or probes of an instant as one row.
+
+    A block also receives the last mark of the block before it, which is as far back as a match can lie.
     """
     reach = within // MICROSECOND
     width = max(within, _SHORTEST_BLOCK) // MICROSECOND
     at, is_mark, carried = F.col("at"), F.col("is_mark"), F.col("carried")
     reaches_next_block = is_mark & (F.pmod(at, width) + reach >= width)
     copies = F.when(reaches_next_block, F.lit([0, 1])).otherwise(F.lit([0]))
-    instants = (
-        events.withColumn("carried", F.explode(copies))
-        .select(
-            *keys,
-            (at - F.pmod(at, width) + carried.cast("long") * width).alias("block"),
-            F.when(carried == 0, at).alias("at"),
-            F.when(is_mark, at).alias("mark"),
-        )
-        .groupBy(*keys, "block", "at")
-        .agg(F.count_if(F.col("mark").isNull()).alias("probes"), F.max("mark").alias("mark"))
-    )
-    in_block = Window.partitionBy(*keys, "block").orderBy(at.asc_nulls_first())
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0 if simultaneous else -1)
-    wait = F.col("wait")
+    block = at - F.pmod(at, width) + carried.cast("long") * width
     return (
-        instants.withColumn("wait", at - F.max("mark").over(so_far))
-        .where(F.col("probes") > 0)
-        .select("at", "probes", F.when(wait <= reach, wait).alias("wait"))
+        events.withColumn("carried", F.explode(copies))
+        .groupBy(*keys, block.alias("block"), F.when(carried == 0, at).alias("instant"), "is_mark")
+        .agg(F.when(is_mark, 0).otherwise(F.count("*")).alias("probes"), F.max("at").alias("at"))
+        .drop("instant", "is_mark")
     )
 
 
@@ -62,7 +76,7 @@ def like_attribution(feed: DataFrame, within: timedelta = timedelta(minutes=30))
         .where(is_like() | (is_view() & identified))
         .select("user_id", "post_id", epoch_micros("time").alias("at"), is_view().alias("is_mark"))
     )
-    waits = waits_since_mark(events, ["user_id", "post_id"], within, simultaneous=True)
+    waits = waits_since_mark(events, ["user_id", "post_id"], within, simultaneous=True, tasks=tasks_for(feed))
     matched = total("probes", F.col("wait").isNotNull())
     seconds = F.sum(F.col("wait") / _MICROS_PER_SECOND * F.col("probes"))
     return waits.groupBy(day_of(from_epoch_micros(F.col("at"))).alias("day")).agg(
@@ -85,8 +99,9 @@ def reply_times(messages: DataFrame, within: timedelta = DAY) -> DataFrame:
         .where(sender != receiver)
         .select((-epoch_micros("time")).alias("at"), F.inline(F.array(as_question, as_reply)))
     )
+    tasks = tasks_for(messages, REPLY_TASK_MESSAGES)
     histogram = checkpointed(
-        waits_since_mark(events, ["asker", "asked"], within, simultaneous=False)
+        waits_since_mark(events, ["asker", "asked"], within, simultaneous=False, tasks=tasks)
         .groupBy(day_of(from_epoch_micros(-F.col("at"))).alias("day"), "wait")
         .agg(F.sum("probes").alias("messages"))
     )

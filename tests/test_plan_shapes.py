@@ -260,3 +260,16 @@ def test_one_shuffle_and_one_sort_merge_the_copies_and_order_the_days(spark, awk
     cleaned = quality.cleaned_feed(Warehouse(spark, awkward_folder).feed, dated=True)
     text = final_plan(cleaned.sortWithinPartitions("event_day"))
     assert (text.count("Exchange"), text.count("Sort [")) == (1, 1)
+
+
+def test_likes_meet_their_views_in_one_shuffle_that_grows_with_the_feed(spark, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    feed = spark.range(1_200_000).selectExpr(
+        "id div 2 % 1000 AS user_id",
+        "id div 2000 AS post_id",
+        "if(id % 2 = 0, 'view', 'like') AS action",
+        "TIMESTAMP_NTZ '2025-01-01' + id % 2 * INTERVAL 5 SECOND AS time",
+    )
+    likes = attribution.like_attribution(feed).drop("day")
+    assert [len(sizes) for sizes in shuffle_sizes(likes) if sum(sizes) > 100_000] == [3]
+    assert_same_rows(likes, [(600_000, 600_000, 0, 5.0)])
