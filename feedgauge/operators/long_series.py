alert_episodes: resolve corrections and judge series in one shuffle

Symptom: Finding the episodes in 6 MB of readings shuffled 65 MB.
Evidence: The readings were shuffled twice, 35 MB by point to pick the latest correction and 30 MB by series for the bands; the first step removed under 2% of the rows.
Fix: Series that a count shows to be short are shuffled and sorted once for both steps, with as many tasks as the row count calls for. Busier series still have their corrections merged first, and long ones are still cut into blocks.
Effect: at 1 GB of input CPU 402 -> 277 s, shuffle 0.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.09 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 376 -> 207 MB; at 6 GB of input CPU 1386 -> 968 s, shuffle 4.73 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.54 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 372 -> 346 s, shuffle 0.76 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.09 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 376 -> 207 MB.

@@ -8,11 +8,11 @@ one that is too long is cut into overlapping blocks that give the same results.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import quotient
-from feedgauge.operators.skew import broadcast_if_small
+from feedgauge.operators.skew import MAX_HOT_KEYS, broadcast_if_small
 from feedgauge.operators.task_sizes import tasks_for
 from feedgauge.workspace import stored
 
@@ -24,6 +24,16 @@ BLOCK_POINTS = 1000
 SeriesOperator = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+def may_exceed(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Column:
+    """Whether a row's series may have more than ``max_rows`` rows; false only where an exact count rules it out.
+
+    If too many series do to list them, it is true for all.
+    """
+    series = F.xxhash64(*keys)
+    found = rows.groupBy(series).count().where(F.col("count") > max_rows).take(MAX_HOT_KEYS + 1)
+    return series.isin([key for key, _ in found]) if len(found) <= MAX_HOT_KEYS else F.lit(True)
+
+
 def split_by_length(points: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The series of up to ``max_rows`` points, and the longer ones or ``None``.
 
@@ -116,13 +126,16 @@ def along_series(
     back: int,
     ahead: int = 0,
     max_rows: int = MAX_SERIES_ROWS,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """``operator(points, keys)``, with long series worked on in blocks of ``max_rows`` points.
 
     The operator must keep its input columns, and its result for a row may depend on at most ``back``
     earlier and ``ahead`` later rows. Each block borrows that many rows from its neighbours.
+
+    ``at_most`` is a bound on each series' length that the caller has already proven. A small one saves the check.
     """
-    short, long = split_by_length(points, keys, max_rows)
+    short, long = (points, None) if at_most <= max_rows else split_by_length(points, keys, max_rows)
     whole = operator(short, keys)
     if long is None:
         return whole

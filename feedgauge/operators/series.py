@@ -22,10 +22,26 @@ def to_long(wide: DataFrame, ids: Sequence[str], metrics: Sequence[str]) -> Data
     return doubles.unpivot(list(ids), list(metrics), "metric", "value")
 
 
-def resolve_readings(readings: DataFrame) -> DataFrame:
-    """Node readings as series: the latest correction wins, and NaN and infinity become null."""
-    newest = F.max_by("value", "received_at")
-    return readings.groupBy(*NODE_METRIC, "ts").agg(finite(newest).alias("value"))
+def resolve_readings(readings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Node readings as series: the latest correction wins, and NaN and infinity become null.
+
+    With ``tasks``, whole series go to that many tasks and come out in time order, so windows along them need no
+    further shuffle or sort. Pass it only for series whose readings have been counted, corrections included.
+    """
+    if tasks is None:
+        newest = F.max_by("value", "received_at")
+        return readings.groupBy(*NODE_METRIC, "ts").agg(finite(newest).alias("value"))
+
+    as_received = Window.partitionBy(*NODE_METRIC).orderBy("ts", "received_at")
+    has_next = F.lead(F.lit(True), default=False).over(as_received)
+    value = F.when(F.col("received_at").isNotNull(), finite(F.col("value")))
+    return (
+        readings.select(*NODE_METRIC, "ts", "received_at", "value")
+        .repartition(tasks, *NODE_METRIC)
+        .withColumn("is_corrected", has_next & F.lead("ts").over(as_received).eqNullSafe(F.col("ts")))
+        .where(~F.col("is_corrected"))
+        .select(*NODE_METRIC, "ts", value.alias("value"))
+    )
 
 
 def latest_rows(points: DataFrame, keys: Sequence[str], count: int = 1) -> DataFrame:

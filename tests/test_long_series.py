@@ -11,8 +11,9 @@ import pytest
 from feedgauge.operators import gauges, monitoring
 from feedgauge.operators.baselines import trimmed_baseline
 from feedgauge.operators.level_shifts import level_shifts
-from feedgauge.operators.long_series import MAX_SERIES_ROWS, numbered, split_by_length
+from feedgauge.operators.long_series import MAX_SERIES_ROWS, may_exceed, numbered, split_by_length
 from feedgauge.operators.series import NODE_METRIC, resolve_readings
+from feedgauge.operators.skew import MAX_HOT_KEYS
 from feedgauge.operators.smoothing import smoothed_verdicts
 from feedgauge.sources.schemas import CATALOG, READINGS
 from feedgauge.sources.tables import Warehouse
@@ -42,6 +43,50 @@ def test_only_the_long_series_are_set_apart(spark):
     assert split_by_length(points, [*NODE_METRIC, "value"], 49)[1] is None
 
 
+def test_long_series_are_singled_out_unless_they_are_too_many_to_list(spark):
+    few = series_of(spark, range(3), range(2), [0])
+    assert_same_rows(few.where(may_exceed(few, NODE_METRIC, 2)), few.where("node_id = 0"))
+    many = series_of(spark, [0], *[range(3)] * (MAX_HOT_KEYS + 1))
+    assert many.where(~may_exceed(many, NODE_METRIC, 2)).isEmpty()
+
+
+@pytest.mark.parametrize("max_rows", [1, 4, MAX_SERIES_ROWS])
+def test_odd_readings_resolve_alike_in_short_and_busy_series(spark, max_rows):
+    first, second, third = (at("2025-01-01") + QUARTER * n for n in range(3))
+    early, late = at("2025-01-02"), at("2025-01-03")
+    rows = [
+        *[(1, "load", first, 1.0, late)] * 2,
+        (1, "load", first, 2.0, early),
+        (1, "load", first, 3.0, None),
+        (1, "load", second, math.nan, late),
+        (1, "load", second, 4.0, early),
+        (1, "load", third, None, late),
+        (1, "load", third, 5.0, early),
+        (1, "load", None, 6.0, early),
+        (2, "load", first, 7.0, None),
+        (2, "load", second, -math.inf, early),
+        (None, None, None, 8.0, late),
+        (None, None, None, 9.0, early),
+    ]
+    readings = frame(spark, READINGS, (dict(zip(READINGS.schema.names, row)) for row in rows))
+    assert_same_rows(
+        monitoring.node_verdicts(readings, max_rows=max_rows).select(*NODE_METRIC, "ts", "value"),
+        [
+            (1, "load", first, 1.0),
+            (1, "load", second, None),
+            (1, "load", third, None),
+            (1, "load", None, 6.0),
+            (2, "load", first, None),
+            (2, "load", second, None),
+            (None, None, None, 8.0),
+        ],
+    )
+
+
+def test_no_readings_give_no_verdicts(spark):
+    assert monitoring.node_verdicts(frame(spark, READINGS, [])).isEmpty()
+
+
 def test_points_are_numbered_across_ranges(spark):
     points = series_of(spark, range(50), [0], range(7))
     assert_same_rows(

@@ -273,3 +273,32 @@ def test_likes_meet_their_views_in_one_shuffle_that_grows_with_the_feed(spark, c
     likes = attribution.like_attribution(feed).drop("day")
     assert [len(sizes) for sizes in shuffle_sizes(likes) if sum(sizes) > 100_000] == [3]
     assert_same_rows(likes, [(600_000, 600_000, 0, 5.0)])
+
+
+def test_one_shuffle_takes_the_readings_from_corrections_to_episodes(spark, awkward_folder):
+    text = final_plan(nodes.alert_episodes(spark, awkward_folder))
+    assert (text.count("Exchange"), text.count("Sort [")) == (1, 2)
+
+
+def readings_of(spark, size: int, node: str, quarter: str) -> DataFrame:
+    """Readings whose ``node`` and ``quarter`` hour are expressions of ``id``, which is their value and arrival."""
+    return spark.range(size).selectExpr(
+        f"{node} AS node_id",
+        f"if(({node}) % 2 = 0, 'load', 'queue') AS metric",
+        f"TIMESTAMP_NTZ '2025-01-01' + ({quarter}) * INTERVAL 15 MINUTE AS ts",
+        "double(id) AS value",
+        "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 1 SECOND AS received_at",
+    )
+
+
+def test_more_readings_get_more_tasks_to_be_judged(spark, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    verdicts = monitoring.node_verdicts(readings_of(spark, 400_000, "id % 100", "id div 100 % 10"))
+    assert list(map(len, shuffle_sizes(verdicts))) == [3]
+
+
+def test_a_flood_of_corrections_is_resolved_without_crowding_a_task(spark):
+    readings = readings_of(spark, 180_000, "if(id % 3 = 0, -1, id div 30)", "id % 5")
+    verdicts = monitoring.node_verdicts(readings).select("node_id", "value", "is_alert")
+    assert worst_imbalance(verdicts) < 1.3
+    assert_same_rows(verdicts.where("node_id = -1"), [(-1, 180_000.0 - 3 * n, False) for n in range(1, 6)])
